@@ -71,16 +71,16 @@ def _with_recommendations(evidence: DataFrame, keep: Sequence[str], figures: str
 
     def joined(rule: Rule, path: str) -> str:
         parts = (f"slice({name}{path}, 1, {limit})" if limit else name + path for name, limit in rule.cites.items())
-        return f"concat_ws('; ', {', '.join(parts)})"
+        return f"coalesce(nullif(concat_ws('; ', {', '.join(parts)}), ''), {sql_string(rule.without_evidence)})"
 
     recommendations = (
         f"""struct(
             {rank} AS rank,
             '{rule.topic}' AS topic,
             '{rule.priority}' AS priority,
-            coalesce(nullif({joined(rule, figures)}, ''), {sql_string(rule.without_evidence)}) AS evidence,
+            {joined(rule, figures)} AS evidence,
             {sql_string(rule.action)} AS action,
-            concat_ws(' The brief shows: ', {sql_string(rule.reason)}, nullif({joined(rule, wording)}, '')) AS rationale
+            concat_ws(' This rests on: ', {sql_string(rule.reason)}, nullif({joined(rule, wording)}, '')) AS rationale
         )"""
         for rank, rule in enumerate(RULES, start=1)
     )
