@@ -102,27 +102,28 @@ def weighted_medians(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray)
 
     mass = summed(1.0)
     mean = summed(points) / mass
-    blur = np.repeat(_SMOOTHING * summed(np.abs(points - np.repeat(mean, sizes))) / mass + 1e-100, sizes)
+    centred = points - np.repeat(mean, sizes)
+    blur = np.repeat(_SMOOTHING * summed(np.abs(centred)) / mass + 1e-100, sizes)
 
     def offsets(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        offset = points - np.repeat(centres, sizes)
+        offset = centred - np.repeat(centres, sizes)
         return offset, np.hypot(np.abs(offset), blur)
 
-    medians, caution = mean, np.ones(len(sizes))
+    medians, caution = np.zeros_like(mean), np.ones(len(sizes))
     for _ in range(_MAX_STEPS):
         offset, distance = offsets(medians)
         direction = offset / distance
-        cost, pull = summed(distance), summed(direction)
+        pull = summed(direction)
         # Weak duality, with the directions shifted so that they cancel and scaled back to length 1.
-        reach = summed(np.abs(offset) ** 2 / distance) - (pull.conj() * (mean - medians)).real
+        reach = summed(np.abs(offset) ** 2 / distance) + (pull.conj() * medians).real
         lower_bound = reach / (1 + np.abs(pull) / mass)
-        unsettled = summed(np.abs(offset)) > (1 + TOLERANCE / 20) * lower_bound + 1e-13
+        unsettled = summed(np.abs(offset)) > (1 + TOLERANCE / 20) * lower_bound + mass * _INNERMOST / 10
         if not unsettled.any():
             break
-        stiffness = summed(1 / distance) * (1 + caution) / 2
+        stiffness = summed(1 / distance) - summed(np.abs(direction) ** 2 / distance) * (1 - caution) / 2
         skew = summed(direction**2 / distance) * (1 - caution) / 2
         trial = medians + (stiffness * pull + skew * pull.conj()) / (stiffness**2 - np.abs(skew) ** 2)
-        better = summed(offsets(trial)[1]) < cost
+        better = summed(offsets(trial)[1]) < summed(distance)
         medians = np.where(better & unsettled, trial, medians)
         caution = np.clip(np.where(better, caution / 4, caution * 8), 1e-9, 1)
-    return medians, lower_bound
+    return mean + medians, lower_bound

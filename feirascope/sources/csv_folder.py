@@ -11,7 +11,7 @@ def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
     """A table's CSV in `folder`: `<name>.csv`, or else the file of a bulk download."""
     if table.download is None:
         return []
-    return filesystem.glob(spark, f"{folder}/{table.name}.csv") or filesystem.glob(spark, f"{folder}/{table.download}")
+    return filesystem.glob(spark, folder, f"{table.name}.csv") or filesystem.glob(spark, folder, table.download)
 
 
 def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:

@@ -13,10 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    filesystem, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a relative pattern, sorted. They start with `folder` as given."""
+    filesystem, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString().split("/") for status in filesystem.globStatus(location) or [])
+    return sorted("/".join([str(folder), *parts[-depth:]]) for parts in found)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -41,7 +41,7 @@ class Outputs:
 
     def versions(self, name: str) -> list[str]:
         """The folders of an output's whole versions, oldest first. `name` may be a glob."""
-        markers = filesystem.glob(self.spark, f"{self.folder}/{name}/{_VERSION}/{MARKER}")
+        markers = filesystem.glob(self.spark, self.folder, f"{name}/{_VERSION}/{MARKER}")
         return [posixpath.dirname(marker) for marker in markers]
 
     def path(self, name: str) -> str:
@@ -57,7 +57,7 @@ class Outputs:
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the folder of a new version, then make that version current."""
-        taken = filesystem.glob(self.spark, f"{self.folder}/{name}/{_VERSION}")
+        taken = filesystem.glob(self.spark, self.folder, f"{name}/{_VERSION}")
         number = int(taken[-1][-6:]) + 1 if taken else 1
         path = f"{self.folder}/{name}/v{number:06d}"
         write(path)
