@@ -60,9 +60,15 @@ WITH predictions AS (
 FROM numbers UNION ALL BY NAME FROM texts
 """
 
-CSV_TO_PUBLISHED_OUTPUTS = f"""
-WITH monthly AS {monthly_series(LATEST_EXPORTED_ORDERS, exported(PAYMENTS))}
-SELECT month, coalesce(order_count, 0) AS order_count, revenue
-FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM monthly)
-LEFT JOIN monthly USING (month)
-"""
+
+def _both_series(orders: str, payments: str) -> str:
+    return f"""
+    WITH monthly AS {monthly_series(orders, payments)}
+    SELECT month, coalesce(order_count, 0) AS order_count, revenue
+    FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM monthly)
+    LEFT JOIN monthly USING (month)"""
+
+
+PUBLISHED_OUTPUTS = _both_series("market_orders", "order_payments")
+
+CSV_TO_PUBLISHED_OUTPUTS = _both_series(LATEST_EXPORTED_ORDERS, exported(PAYMENTS))
