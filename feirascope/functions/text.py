@@ -2,8 +2,10 @@
 
 import unicodedata
 
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
-_CODE_FENCE = r"\A```(?:json)?|```\z"
+# Unicode's white space: six control characters, and every separator.
+_WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c)[0] == "Z")
+# What lies between an optional opening and an optional closing fence. It is tried at one place only.
+_INSIDE_FENCE = r"(?s)\A(?:```(?:json)?)?+(.*+(?<!```)|.*(?=```)|.*)"
 
 # Every precomposed Latin letter, with the plain letter that is left when its accents come off.
 _PLAIN_LETTERS = {
@@ -20,12 +22,12 @@ def sql_string(text: str) -> str:
 
 def stripped(text: str) -> str:
     """Without Unicode white space at either end. Spark's `trim` removes plain spaces only."""
-    return f"regexp_replace({text}, {sql_string(_OUTER_SPACE)}, '')"
+    return f"btrim({text}, {sql_string(_WHITE_SPACE)})"
 
 
 def unfenced(text: str) -> str:
     """Without the Markdown code fence that language models like to put around JSON."""
-    return stripped(f"regexp_replace({stripped(text)}, {sql_string(_CODE_FENCE)}, '')")
+    return stripped(f"regexp_extract({stripped(text)}, {sql_string(_INSIDE_FENCE)})")
 
 
 def folded(text: str) -> str:

@@ -48,14 +48,16 @@ def low_score_from_text(reviews: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT)
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
     is_past = f"review_creation_date < TIMESTAMP_NTZ '{holdout.first_month}'"
-    past = terms.where(f"{is_past} AND is_low IS NOT NULL").selectExpr("double(is_low) AS label", "terms")
-    recent = terms.where(f"NOT ({is_past})")
+    comments = hashing.transform(terms)
+    past = materialize(
+        comments.where(f"{is_past} AND is_low IS NOT NULL").selectExpr("double(is_low) AS label", "features")
+    )
+    recent = comments.where(f"NOT ({is_past})")
 
     low_share = past.selectExpr("avg(label)").first()[0]
     if low_share in (None, 0, 1):
         scored = recent.withColumn("low_probability", F.lit(0.5 if low_share is None else low_share))
     else:
-        model = LogisticRegression(regParam=2e-3, standardization=False, maxIter=30).fit(hashing.transform(past))
-        scored = model.transform(hashing.transform(recent))
-        scored = scored.withColumn("low_probability", vector_to_array("probability")[1])
+        model = LogisticRegression(regParam=2e-3, standardization=False, maxIter=30).fit(past)
+        scored = model.transform(recent).withColumn("low_probability", vector_to_array("probability")[1])
     return scored.select("review_id", "order_id", "low_probability", "is_low")

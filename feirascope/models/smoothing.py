@@ -1,48 +1,62 @@
 """Exponential smoothing with a trend (Holt's method), tuned for each series on its own."""
 
+import sys
 from collections.abc import Sequence
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
+from feirascope.operators.forecast import with_leads
+
+# The executors get this module's code with the task, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The values tried for both the level's rate, alpha, and the slope's rate, beta.
 SMOOTHING_RATES = (0.1, 0.3, 0.5, 0.7, 0.9)
 # Errors this close to the least, in relative terms, are a tie.
 _TIE = 1e-9
 _SMALLEST_PREDICTION = 1e-6
+_FIT = ("alpha", "beta", "squared_error", "level", "slope")
 
 
 def smoothed_forecast(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, by: Sequence[str] = ()) -> DataFrame:
     """Forecast packed series that end at the cutoff, with the rates that fit each one best.
 
-    The recurrence is a fold over the series' array, once for each pair of rates, so the whole
-    search runs inside one row. Ties go to the smaller alpha and then the smaller beta.
+    Ties go to the smaller alpha and then the smaller beta. Spark can only interpret a recurrence
+    over an array, so the search runs in NumPy, on a whole Arrow batch of series at a time.
     """
-    rates = ", ".join(f"struct({a}D AS alpha, {b}D AS beta)" for a in SMOOTHING_RATES for b in SMOOTHING_RATES)
-    error = "(count - s.level - s.slope)"
-    fit = f"""aggregate(
-        slice(counts, 2, size(counts)),
-        struct(double(get(counts, 0)) AS level, 0D AS slope, 0D AS squared_error),
-        (s, count) -> struct(
-            s.level + s.slope + r.alpha * {error} AS level,
-            s.slope + r.alpha * r.beta * {error} AS slope,
-            s.squared_error + {error} * {error} AS squared_error
-        ),
-        s -> struct(r.alpha, r.beta, s.level, s.slope, s.squared_error)
-    )"""
-    prediction = "best.level + lead * best.slope"
-    return (
-        series.selectExpr(*by, f"transform(array({rates}), r -> {fit}) AS fits")
-        .selectExpr(*by, "fits", "array_min(fits.squared_error) AS least")
-        .selectExpr(*by, f"get(filter(fits, fit -> fit.squared_error - least <= {_TIE} * least), 0) AS best")
-        .selectExpr("*", f"explode(slice(sequence(1, {holdout.horizon}), 1, {max(holdout.horizon, 0)})) AS lead")
-        .selectExpr(
-            *by,
-            f"add_months(DATE '{holdout.last_training_month}', lead) AS month",
-            "best.alpha",
-            "best.beta",
-            "best.squared_error",
-            f"IF({prediction} < {_SMALLEST_PREDICTION}, 0, {prediction}) AS predicted_orders",
-        )
+    best_fit = F.arrow_udf(_best_fits, ", ".join(f"{name} DOUBLE" for name in _FIT))
+    prediction = "fit.level + lead * fit.slope"
+    return with_leads(series.select(*by, best_fit("counts").alias("fit")), holdout.horizon).selectExpr(
+        *by,
+        f"add_months(DATE '{holdout.last_training_month}', lead) AS month",
+        "fit.alpha",
+        "fit.beta",
+        "fit.squared_error",
+        f"IF({prediction} < {_SMALLEST_PREDICTION}, 0, {prediction}) AS predicted_orders",
     )
+
+
+def _best_fits(series: pa.Array) -> pa.Array:
+    counts, lengths = series.flatten().to_numpy(), series.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    alpha, beta = np.array(list(product(SMOOTHING_RATES, repeat=2))).T
+
+    # One row per series and one column per pair of rates.
+    level, slope, squared_error = np.zeros((3, len(series), len(alpha)))
+    level += counts[starts, None]
+    for month in range(1, lengths.max()):
+        running = lengths > month
+        error = counts[starts[running] + month, None] - level[running] - slope[running]
+        level[running] += slope[running] + alpha * error
+        slope[running] += alpha * beta * error
+        squared_error[running] += error**2
+
+    best = np.argmax(squared_error <= squared_error.min(axis=1, keepdims=True) * (1 + _TIE), axis=1)
+    chosen = (state[np.arange(len(series)), best] for state in (squared_error, level, slope))
+    return pa.StructArray.from_arrays([alpha[best], beta[best], *chosen], _FIT)

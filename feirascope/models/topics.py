@@ -13,6 +13,8 @@ from feirascope.operators.reshaping import no_rows
 from feirascope.sources.scratch import materialize
 
 _VOCABULARY_SIZE = 20_000
+_BATCHES = 20
+_BATCH_COMMENTS = 10_000
 _WORDS_PER_LABEL = 6
 _RESULT = "month DATE, topic_id INT, top_words STRING, reviews BIGINT, topic_share DOUBLE"
 
@@ -39,15 +41,16 @@ def complaint_topics(reviews: DataFrame, topics: int = 5, seed: int = 7) -> Data
         )
         .distinct()
     )
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
     complaints = complaints.where("size(words) > 0")
-    if complaints.isEmpty():
+    count = complaints.count()
+    if count == 0:
         return no_rows(reviews.sparkSession, _RESULT)
 
-    counter = vectorizer.fit(complaints)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE).fit(complaints)
     documents = counter.transform(complaints)
-    # Every pass reads all comments, so each update can be trusted almost in full.
-    lda = LDA(k=topics, seed=seed, maxIter=15, subsamplingRate=1.0, learningOffset=0.1, learningDecay=0.1)
+    # The mini-batches add up to at least the whole corpus, and each is large enough to trust almost in full.
+    share = min(max(_BATCH_COMMENTS / count, 1 / _BATCHES), 1.0)
+    lda = LDA(k=topics, seed=seed, maxIter=_BATCHES, subsamplingRate=share, learningOffset=0.1, learningDecay=0.1)
     model = lda.fit(documents)
 
     labels = [

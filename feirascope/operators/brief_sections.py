@@ -22,7 +22,9 @@ def section_bullets(text: str, section: str) -> str:
     first line that is neither a bullet nor that title again.
     """
     title = re.escape(SECTION_TITLES[section])
-    block = rf"(?<![^\r\n]){title}(?![^\r\n])((?:(?:\r\n|\r|\n)(?:- [^\r\n]*+|{title}(?![^\r\n])))*+)"
+    # A pattern that begins with plain text is found by skipping ahead, several times faster.
+    title_line = rf"{title}(?<![^\r\n]{title})(?![^\r\n])"
+    block = rf"{title_line}((?:(?:\r\n|\r|\n)(?:- [^\r\n]*+|{title_line}))*+)"
     ending = PREDICTION_ENDING if section == "forecast" else ""
     bullet = rf"[\r\n]- ([^\r\n]*{ending})(?![^\r\n])"
     return f"regexp_extract_all(coalesce(regexp_extract({text}, {sql_string(block)}), ''), {sql_string(bullet)})"

@@ -39,6 +39,11 @@ def cut_at(series: DataFrame, cutoff_month: Column) -> DataFrame:
     )
 
 
+def with_leads(rows: DataFrame, horizon: int) -> DataFrame:
+    """Each row once for every `lead` from 1 to `horizon`, and not at all without a horizon."""
+    return rows.selectExpr("*", f"explode(sequence(1, {horizon})) AS lead").where(f"{horizon} > 0")
+
+
 def signals(history: DataFrame, horizon: int) -> DataFrame:
     """One row per series of `cut_at` and `lead`, with its `month` and the three signals.
 
@@ -59,7 +64,7 @@ def signals(history: DataFrame, horizon: int) -> DataFrame:
     # The least-squares line has the slope 6 * tilt / (n * spread) and passes through the mean.
     line = sums.selectExpr("*", "greatest(n * n - 1, 1) AS spread", "(n - 1) * window_sum - 2 * aged_sum AS tilt")
     same_month = f"history_months - {SEASON_MONTHS} + (lead - 1) % {SEASON_MONTHS}"
-    return line.selectExpr("*", f"explode(slice(sequence(1, {horizon}), 1, {max(horizon, 0)})) AS lead").selectExpr(
+    return with_leads(line, horizon).selectExpr(
         *history.columns,
         "lead",
         "add_months(origin, lead) AS month",

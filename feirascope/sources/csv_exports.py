@@ -18,7 +18,13 @@ EXPORT_ORDER = ("exported_at", "file_id", "record_no")
 
 # Possessive quantifiers never backtrack, so a comment of any length takes linear time and no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+
+
+def _records(text: str) -> str:
+    """The non-blank records of a file. Without quotes, which is usual, they are simply its lines."""
+    lines = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    return f"""array_remove(IF(contains({text}, '"'), regexp_extract_all({text}, {sql_string(_RECORD)}), {lines}), '')"""
 
 
 def _fields(record: str) -> str:
@@ -57,11 +63,11 @@ def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """
     declared = ", ".join(f"'{table.name}', array({', '.join(map(sql_string, table.columns))})" for table in tables)
     file = ("table_name", "file_id", "exported_at")
-    records = f"array_remove(regexp_extract_all(content, {sql_string(_RECORD)}), '')"
     body = f"transform(slice(records, 2, size(records)), r -> named_struct('text', r, 'fields', {_fields('r')}))"
     return (
         files_of(files, tables)
-        .selectExpr(*file, f"{records} AS records")
+        .selectExpr(*file, "IF(startswith(content, '\N{BYTE ORDER MARK}'), substring(content, 2), content) AS text")
+        .selectExpr(*file, f"{_records('text')} AS records")
         .selectExpr(*file, "records", f"{_fields('get(records, 0)')} AS header")
         .selectExpr(
             *file,

@@ -4,9 +4,6 @@ Call one again with the same `output_dir` to take in what has landed since. The
 depends on how the input was divided into batches, on their order, or on restarts.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,37 +64,41 @@ def stream_monthly_demand(
 def stream_revenue_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Orders, payments and revenue per purchase month, whichever of the two streams is ahead."""
+    """Orders, payments and revenue per purchase month, whichever of the two streams is ahead.
+
+    A stream-stream join would keep every payment for ever, with all of one order's in one task.
+    Here the two streams meet in an aggregate instead, which keeps one small account per order.
+    """
     run = StreamRun(spark, data_dir, output_dir, batch_bytes)
-    orders = series.order_months(run.source(schemas.ORDERS))
-    matched = _subtotals(run.source(schemas.PAYMENTS)).join(orders, "order_id")
-    amounts = stacked(
-        [
-            orders.selectExpr("month", "1L AS orders", "0L AS payments"),
-            matched.selectExpr("month", "0L AS orders", "payments", "revenue"),
-        ]
+    payments = run.source(schemas.PAYMENTS).selectExpr("order_id", "coalesce(payment_value, 0) AS payment")
+    events = stacked([series.order_months(run.source(schemas.ORDERS)), payments])
+    accounts = events.groupBy("order_id").agg(
+        F.expr("max(month) AS account_month"),
+        F.expr("count(payment) AS account_payments"),
+        F.expr("sum(payment) AS account_revenue"),
     )
-    table = run.accumulate("monthly_revenue", amounts.withColumn("revenue", money("revenue")), key=["month"])
+    table = run.accumulate("monthly_revenue", stacked([events, accounts]), key=["month"], amounts=_newly_matched)
     run.drain()
     return table.read()
 
 
-def _subtotals(payments: DataFrame) -> DataFrame:
-    """Payments summed per order within each Arrow batch.
+def _newly_matched(batch: DataFrame) -> DataFrame:
+    """What a batch of events, with the accounts that they touched, adds to each order's month.
 
-    The join keeps every row that it is given, all of an order's in one task, and Spark allows no
-    streaming aggregate ahead of it. This map-side sum shrinks a hot order several thousandfold.
+    An order that arrives brings all that it has been paid so far. One that arrived earlier
+    brings only this batch's payments, and one that has not arrived brings nothing yet.
     """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by("order_id", use_threads=False)
-            sums = groups.aggregate([([], "count_all"), ("payment_value", "sum")])
-            types = {"order_id": pa.string(), "count_all": pa.int64(), "payment_value_sum": pa.decimal128(38, 2)}
-            yield from sums.cast(pa.schema(types)).rename_columns(["order_id", "payments", "revenue"]).to_batches()
-
-    amounts = payments.select("order_id", money("payment_value").alias("payment_value"))
-    return amounts.mapInArrow(combine, "order_id STRING, payments BIGINT, revenue DECIMAL(38, 2)")
+    return (
+        batch.groupBy("order_id")
+        .agg(
+            F.expr("max(account_month) AS month"),
+            F.expr("count(month) AS orders"),
+            F.expr("IF(count(month) > 0, sum(account_payments), count(payment)) AS payments"),
+            money("IF(count(month) > 0, sum(account_revenue), sum(payment))").alias("revenue"),
+        )
+        .where("month IS NOT NULL")
+        .drop("order_id")
+    )
 
 
 def stream_category_revenue(

@@ -27,6 +27,10 @@ _STATE_SETTINGS = {
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _as_it_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class StreamRun:
     """One run of a streaming job: it takes in all files that have landed, and then stops.
 
@@ -72,21 +76,27 @@ class StreamRun:
 
         self._add(name, aggregate.writeStream.outputMode("complete").foreachBatch(write))
 
-    def accumulate(self, name: str, amounts: DataFrame, key: Sequence[str], finish: Transform | None = None) -> KeyedTable:
-        """Keep a small table of the sums per `key` of all other columns of a stream.
-
-        This serves where Spark cannot aggregate the stream itself. A batch is added to the table
-        as it was after the batch before, so replaying one does not add it twice.
+    def accumulate(
+        self,
+        name: str,
+        stream: DataFrame,
+        key: Sequence[str],
+        amounts: Transform = _as_it_is,
+        finish: Transform = _as_it_is,
+    ) -> KeyedTable:
+        """Keep a small table of running sums per `key`, where Spark cannot aggregate the stream itself.
+
+        `amounts` turns a batch into the rows to add, and `finish` the sums into the rows to keep.
+        A batch is added to the table as it was after the batch before, so a replay counts once.
         """
         table = KeyedTable(self.outputs, name, key)
-        sums = [f"sum({column}) AS {column}" for column in amounts.columns if column not in key]
 
         def add(rows: DataFrame, batch: int) -> None:
-            so_far = rows.unionByName(table.read(batch - 1)) if batch else rows
-            totals = so_far.groupBy(*key).agg(*map(F.expr, sums))
-            table.upsert(finish(totals) if finish else totals, batch)
+            so_far = amounts(rows).unionByName(table.read(batch - 1)) if batch else amounts(rows)
+            sums = (F.expr(f"sum({column}) AS {column}") for column in so_far.columns if column not in key)
+            table.upsert(finish(so_far.groupBy(*key).agg(*sums)), batch)
 
-        self._add(name, amounts.writeStream.foreachBatch(add))
+        self._add(name, stream.writeStream.outputMode("update").foreachBatch(add))
         return table
 
     def drain(self) -> None:

@@ -173,7 +173,7 @@ def _exports(dice, tables):
             dice.shuffle(header)
             text, ending = io.StringIO(newline=""), dice.choice(["\n", "\r\n"])
             writer = csv.writer(text, lineterminator=ending, quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-            text.write(dice.choice(["", "﻿", "﻿" + ending]))
+            text.write(dice.choice(["", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}" + ending]))
             writer.writerow(header)
             for row in dice.choices(tables[table.name], k=20) + tables[table.name][:1] * 10:
                 values = dict(zip(table.columns, row, strict=False))
@@ -188,7 +188,7 @@ def _exports(dice, tables):
 
 def _archive(dice):
     titles = list(SECTION_TITLES.values())
-    bullets = ["- 2018-06: 1,200 orders", "- orders", "- ", "- BRL 1,200.50 at 9.5% ", "- 7 orders ", "- a b orders"]
+    bullets = ["- 2018-06: 1,200 orders", "- orders", "- ", "- BRL 1,200.50 at 9.5% ", "- 7 orders ", "- a\N{LINE SEPARATOR}b orders"]
     others = ["", "-tight", "* 3 orders", titles[3] + " ", titles[2].upper(), "See " + titles[4]]
 
     def brief():
@@ -198,8 +198,8 @@ def _archive(dice):
         return "".join(line + dice.choice(["\n", "\n", "\r\n", "\r"]) for line in lines)[: -dice.randint(1, 3)]
 
     def element():
-        texts = ["Cut 1,200.50 or 1200.50", " Grow 9.5%, by 200. \n", 'say "1..2"'] * 6
-        odd = ["", "  ", None, 7, 2.5, True, [1, "a"], {"z": 1, "a": [2.0]}]
+        texts = ["Cut 1,200.50 or 1200.50", "\N{NO-BREAK SPACE}Grow 9.5%, by 200.\N{EM SPACE}\n", 'say "1..2"'] * 6
+        odd = ["", " \N{NO-BREAK SPACE}", None, 7, 2.5, True, [1, "a"], {"z": 1, "a": [2.0]}]
         members = {
             "action": dice.choice(texts + odd),
             dice.choice(["rationale"] * 15 + ["Rationale"]): dice.choice(texts + odd),
@@ -210,7 +210,7 @@ def _archive(dice):
     def body():
         listed = [element() for _ in range(dice.choice([0, 2, 3, 4, 5, 7]))]
         shapes = [listed, {"recommendations": listed}] * 6 + [{"advice": listed}, {"recommendations": json.dumps(listed)}]
-        wrappers = ["%s"] * 8 + ["```json\n%s\n```", " ```\n%s``` ", "```json %s", "```JSON\n%s```", "So: %s", "%s Done."]
+        wrappers = ["%s"] * 8 + ["```json\n%s\n```", " ```\n%s```\N{NO-BREAK SPACE}", "```json %s", "```JSON\n%s```", "So: %s", "%s Done."]
         text = dice.choice(wrappers) % json.dumps(dice.choice(shapes), indent=dice.choice([None, 2]))
         good = reply(text, **dice.choice([{"model": "served"}, {"model": None}, {"model": 4}, {}]))
         broken = [None, "", "<html>", good[:-9], good + "]", f"[{good}]", good.replace("choices", "Choices")]

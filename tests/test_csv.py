@@ -17,7 +17,7 @@ from tests.compare import assert_rows, rows
 
 
 def records_of(text):
-    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("\N{BYTE ORDER MARK}"), newline="")) if record]
 
 
 def test_records_are_split_as_the_csv_module_splits_them(spark, data_dir):
