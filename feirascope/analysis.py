@@ -1,6 +1,7 @@
 """The whole analysis of a marketplace, from its metrics to its brief and recommendations."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -43,10 +44,10 @@ class Analysis:
         self.by = tuple(by)
 
     def overview(self) -> DataFrame:
-        return revenue.business_overview(self._totals, self.by)
+        return revenue.business_overview(self._monthly_totals, self.by)
 
     def revenue_by_month(self) -> DataFrame:
-        return revenue.revenue_by_month(self._totals, self.by)
+        return revenue.revenue_by_month(self._monthly_totals, self.by)
 
     def monthly_demand(self) -> DataFrame:
         return series.unpack(self._demand, self.by)
@@ -58,27 +59,20 @@ class Analysis:
         return forecast.timeline(self._demand, self.holdout, self.by)
 
     def top_categories(self, limit: int = 5) -> DataFrame:
-        # An empty product table means that every product is unknown. An absent one tells nothing.
-        has_products = self.market.optional(schemas.PRODUCTS) is not None
-        items = self._or_empty(schemas.ORDER_ITEMS).where(F.lit(has_products))
-        labelled = categories.label_items(items, self._or_empty(schemas.PRODUCTS), self.market.translation)
-        return categories.top_categories(self._in_segments(categories.order_categories(labelled)), limit, self.by)
+        return categories.top_categories(self._category_totals, limit, self.by)
 
     def payment_mix(self, limit: int = 5) -> DataFrame:
         per_order = payments.order_payment_types(self._or_empty(schemas.PAYMENTS))
         return payments.payment_mix(self._in_segments(per_order), limit, self.by)
 
     def review_summary(self) -> DataFrame:
-        return reviews.review_summary(self._reviews, self.by)
+        return reviews.review_summary(self._review_totals, self.by)
 
     def delivery_summary(self) -> DataFrame:
-        return delivery.delivery_summary(self._totals, self.by)
+        return delivery.delivery_summary(self._monthly_totals, self.by)
 
     def top_states(self, limit: int = 5) -> DataFrame:
-        if "customer_state" in self.by:
-            return customers.top_states(self._totals, limit, self.by)
-        placed = customers.with_customer(self._orders, self._or_empty(schemas.CUSTOMERS))
-        return customers.top_states(placed.withColumn("order_count", F.lit(1)), limit, self.by)
+        return customers.top_states(self._state_totals, limit, self.by)
 
     def cards(self) -> DataFrame:
         """The nine `CARD_PANELS` figures as rows of `panel`, `position`, `metric` and `value`.
@@ -87,8 +81,8 @@ class Analysis:
         """
         figures = [
             self.overview(),
-            reviews.review_figures(self._reviews, self.by),
-            delivery.delivery_figures(self._totals, self.by),
+            reviews.with_score_rates(self._review_totals),
+            delivery.delivery_figures(self._monthly_totals, self.by),
         ]
         cards = [
             f"'{panel}', {position}, '{metric}', double({metric})"
@@ -147,29 +141,54 @@ class Analysis:
             f"struct(model_used, {recommendations} AS recommendations) AS llm",
         )
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Inside this block, results that share category, review or state totals compute them once."""
+        totals = [table.cache() for table in (self._category_totals, self._review_totals, self._state_totals)]
+        try:
+            yield
+        finally:
+            for table in totals:
+                table.unpersist()
+
     @cached_property
     def _orders(self) -> DataFrame:
         orders = self.market.orders
         return customers.with_customer(orders, self.market.customers, self.by) if self.by else orders
 
     @cached_property
-    def _reviews(self) -> DataFrame:
-        return self._in_segments(self._or_empty(schemas.REVIEWS))
+    def _category_totals(self) -> DataFrame:
+        # An empty product table means that every product is unknown. An absent one tells nothing.
+        has_products = self.market.optional(schemas.PRODUCTS) is not None
+        items = self._or_empty(schemas.ORDER_ITEMS).where(F.lit(has_products))
+        labelled = categories.label_items(items, self._or_empty(schemas.PRODUCTS), self.market.translation)
+        return categories.category_totals(self._in_segments(categories.order_categories(labelled)), self.by)
+
+    @cached_property
+    def _review_totals(self) -> DataFrame:
+        return reviews.review_totals(self._in_segments(self._or_empty(schemas.REVIEWS)), self.by)
+
+    @cached_property
+    def _state_totals(self) -> DataFrame:
+        if "customer_state" in self.by:
+            return customers.state_totals(self._monthly_totals, self.by)
+        placed = customers.with_customer(self._orders, self._or_empty(schemas.CUSTOMERS))
+        return customers.state_totals(placed.withColumn("order_count", F.lit(1)), self.by)
 
     @cached_property
-    def _totals(self) -> DataFrame:
+    def _monthly_totals(self) -> DataFrame:
         self.market.require(schemas.ORDERS, schemas.PAYMENTS)
         return materialize(revenue.monthly_totals(self._orders, self.market.payments, self.by))
 
     @cached_property
     def _demand(self) -> DataFrame:
-        return series.pack(self._totals, self.by)
+        return series.pack(self._monthly_totals, self.by)
 
     @cached_property
     def _bullets(self) -> DataFrame:
         metrics = {
             "overview": self.overview(),
-            "revenue": revenue.recent_complete_revenue(self._totals, self.holdout, by=self.by),
+            "revenue": revenue.recent_complete_revenue(self._monthly_totals, self.holdout, by=self.by),
             "forecast": self.forecast(),
             "categories": self.top_categories(),
             "payments": self.payment_mix(),

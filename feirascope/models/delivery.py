@@ -18,6 +18,7 @@ from feirascope.functions.measures import DELIVERED, PROMISED, PURCHASED, SHIPPE
 from feirascope.holdout import Holdout
 from feirascope.models.linear import LinearModel
 from feirascope.operators.geography import densest_locations, located
+from feirascope.operators.reshaping import stacked
 from feirascope.session import concurrently
 from feirascope.sources.marketplace import Marketplace
 from feirascope.sources.outputs import Outputs
@@ -81,9 +82,11 @@ def parcels(market: Marketplace, holdout: Holdout) -> tuple[DataFrame, DataFrame
         .agg(F.expr("sum(product_weight_g) AS grams"), F.expr("double(avg(freight_value)) AS freight"))
         .join(located(market.sellers, "seller", locations), "seller_id", "left")
     )
+    addressed = orders.join(located(market.customers, "customer", locations), "customer_id", "left")
+    # Not one left join, since Spark cannot split a hot order on the optional side of it.
+    empty = addressed.join(market.items.select("order_id").distinct(), "order_id", "left_anti")
     rows = materialize(
-        orders.join(located(market.customers, "customer", locations), "customer_id", "left")
-        .join(contents, "order_id", "left")
+        stacked([addressed.join(contents, "order_id"), empty])
         .withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
         .drop("customer_id", "seller_lat", "seller_lng", "customer_lat", "customer_lng")
     )

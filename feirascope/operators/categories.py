@@ -44,14 +44,17 @@ def order_categories_with_total(labelled: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
-def top_categories(per_order: DataFrame, limit: int = 5, by: Sequence[str] = ()) -> DataFrame:
-    """The categories with the most revenue, from `order_categories`."""
-    totals = per_order.groupBy(*by, "category").agg(
+def category_totals(per_order: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`item_revenue` and distinct `orders` per category, from `order_categories`."""
+    return per_order.groupBy(*by, "category").agg(
         total("item_revenue").alias("item_revenue"), F.expr("count(*) AS orders")
     )
-    return top_k(totals, "item_revenue", "category", limit, by).select(
-        *by, "category", "rank", "item_revenue", "orders"
-    )
+
+
+def top_categories(totals: DataFrame, limit: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of `category_totals` with the most revenue."""
+    best = top_k(totals, "item_revenue", "category", limit, by)
+    return best.select(*by, "category", "rank", "item_revenue", "orders")
 
 
 def revenue_cube(labelled: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -25,11 +25,14 @@ def with_customer(orders: DataFrame, customers: DataFrame, columns: Sequence[str
     return orders.join(customers.select("customer_id", *columns).dropna(), "customer_id")
 
 
-def top_states(counts: DataFrame, limit: int = 5, by: Sequence[str] = ()) -> DataFrame:
-    """The states with the most orders, from rows with a `customer_state` and an `order_count`."""
-    keys = list(dict.fromkeys([*by, *STATE]))
-    totals = counts.groupBy(*keys).agg(F.expr("sum(order_count) AS orders"))
-    return top_k(totals, "orders", "customer_state", limit, by).select(*keys, "rank", "orders")
+def state_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`orders` per state, from rows with a `customer_state` and an `order_count`."""
+    return counts.groupBy(*dict.fromkeys([*by, *STATE])).agg(F.expr("sum(order_count) AS orders"))
+
+
+def top_states(totals: DataFrame, limit: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of `state_totals` with the most orders."""
+    return top_k(totals, "orders", "customer_state", limit, by).selectExpr("* EXCEPT (orders)", "orders")
 
 
 def customer_value(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

@@ -10,40 +10,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feirascope.functions.measures import PURCHASED, is_late, is_low_score, purchase_month
-from feirascope.functions.numbers import rounded_ratio
+from feirascope.functions.numbers import ratio, rounded_ratio
 
 
-def score_statistics() -> list[Column]:
-    """Aggregates: the unrounded `avg_review_score` and `low_score_share`."""
+def score_sums() -> list[Column]:
+    """Aggregates over review rows that can be added up further."""
     return [
-        F.expr("avg(review_score) AS avg_review_score"),
-        F.try_divide(F.count_if(is_low_score()), F.expr("count(*)")).alias("low_score_share"),
+        F.expr("count(*) AS review_rows"),
+        F.expr("count(review_score) AS scored_rows"),
+        F.expr("sum(review_score) AS score_sum"),
+        F.count_if(is_low_score()).alias("low_rows"),
     ]
 
 
-def review_figures(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`review_count` with the unrounded mean score and low-score share."""
-    return reviews.groupBy(*by).agg(F.expr("count(DISTINCT review_id) AS review_count"), *score_statistics())
+def with_score_rates(sums: DataFrame) -> DataFrame:
+    """Rows of `score_sums` with their unrounded mean score and low-score share."""
+    return sums.withColumns(
+        {"avg_review_score": ratio("score_sum", "scored_rows"), "low_score_share": ratio("low_rows", "review_rows")}
+    )
 
 
-def review_summary(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The review figures rounded for publication. There is no row without reviews."""
-    return (
-        reviews.groupBy(*by)
-        .agg(
-            F.expr("count(DISTINCT review_id) AS review_count"),
-            F.expr("count(*) AS review_rows"),
-            F.expr("count(review_score) AS scored_rows"),
-            F.expr("sum(review_score) AS score_sum"),
-            F.count_if(is_low_score()).alias("low_rows"),
-        )
-        .where("review_rows > 0")
-        .select(
-            *by,
-            "review_count",
-            rounded_ratio("score_sum", "scored_rows", 2).cast("double").alias("avg_review_score"),
-            rounded_ratio("low_rows", "review_rows", 4).cast("double").alias("low_score_share"),
-        )
+def review_totals(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`review_count` and the `score_sums` per segment."""
+    return reviews.groupBy(*by).agg(F.expr("count(DISTINCT review_id) AS review_count"), *score_sums())
+
+
+def review_summary(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The figures of `review_totals` rounded for publication. There is no row without reviews."""
+    return totals.where("review_rows > 0").select(
+        *by,
+        "review_count",
+        rounded_ratio("score_sum", "scored_rows", 2).cast("double").alias("avg_review_score"),
+        rounded_ratio("low_rows", "review_rows", 4).cast("double").alias("low_score_share"),
     )
 
 
@@ -59,13 +57,8 @@ def scores_by_delivery_outcome(reviews: DataFrame, orders: DataFrame) -> DataFra
         .agg(
             F.expr("count(DISTINCT order_id) AS orders"),
             F.expr("count(DISTINCT review_id) AS review_count"),
-            *score_statistics(),
+            *score_sums(),
         )
-    )
-
-
-def order_review_scores(reviews: DataFrame) -> DataFrame:
-    """Per order: `score_sum` and `scored_rows`, from which any coarser mean score follows."""
-    return reviews.groupBy("order_id").agg(
-        F.expr("sum(review_score) AS score_sum"), F.expr("count(review_score) AS scored_rows")
+        .transform(with_score_rates)
+        .select("month", "delivery_outcome", "orders", "review_count", "avg_review_score", "low_score_share")
     )

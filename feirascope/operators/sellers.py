@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feirascope.functions.measures import SHIPPED, is_delivered, is_late, item_revenue, purchase_month
+from feirascope.functions.measures import SHIPPED, is_late, item_revenue, purchase_month
 from feirascope.functions.numbers import money, ratio, total
 from feirascope.operators.categories import order_categories_with_total
-from feirascope.operators.reviews import order_review_scores
+from feirascope.operators.reviews import score_sums
+from feirascope.sources.scratch import materialize
 
 SELLER = ("seller_id",)
 
@@ -19,16 +20,20 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
     parcels = items.groupBy("order_id", "seller_id").agg(
         F.sum(item_revenue()).alias("item_revenue"), F.expr("min(shipping_limit_date) AS deadline")
     )
+    scores = reviews.groupBy("order_id").agg(*score_sums()).select("order_id", "score_sum", "scored_rows")
+    # Stored first, because Spark can split a hot order only in a join that shuffles both sides afresh.
+    outcomes = materialize(
+        orders.select("order_id", SHIPPED, is_late().alias("is_late")).join(scores, "order_id", "left")
+    )
     performance = (
-        parcels.join(orders, "order_id")
-        .join(order_review_scores(reviews), "order_id", "left")
+        parcels.join(outcomes, "order_id")
         .groupBy("seller_id")
         .agg(
             F.expr("sum(item_revenue) AS item_revenue"),
             F.expr("count(*) AS orders"),
             F.expr(f"count_if({SHIPPED} > deadline) AS missed_deadline_orders"),
-            F.count_if(is_delivered()).alias("delivered_orders"),
-            F.avg(is_late().cast("int")).alias("late_delivery_share"),
+            F.expr("count(is_late) AS delivered_orders"),
+            F.expr("avg(int(is_late)) AS late_delivery_share"),
             ratio("sum(score_sum)", "sum(scored_rows)").alias("avg_review_score"),
         )
     )

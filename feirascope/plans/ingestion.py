@@ -136,7 +136,7 @@ def refresh_monthly_series(spark: SparkSession, data_dir: str, output_dir: str |
     """
     market = Marketplace.at(spark, data_dir)
     stored = KeyedTable(Outputs(spark, output_dir), "monthly_series", key=["month"])
-    if not stored.has_batch(0):
+    if stored.last_batch() is None:
         totals = monthly_totals(market.orders, market.payments).where("month IS NOT NULL")
         stored.upsert(totals.select("month", "order_count", "revenue"), 0)
     before = stored.read(through_batch=0)

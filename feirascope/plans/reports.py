@@ -1,7 +1,5 @@
 """Jobs that turn the marketplace's metrics into briefs, recommendations and published reports."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feirascope.analysis import CARD_PANELS, Analysis
@@ -137,26 +135,26 @@ def exploration_report(
     tables = Marketplace.at(spark, data_dir, as_stored=True).business_tables()
     analysis = Analysis(market, holdout)
     outputs = Outputs(spark, output_dir)
-
-    def panel(name: str, ranking: Callable[[int], DataFrame], label: str, value: str) -> DataFrame:
-        return ranking(limit).selectExpr(
-            f"'{name}' AS panel", f"{label} AS label", "rank AS position", f"double({value}) AS value"
+    with analysis.cached():
+        advice, panels = analysis.rule_advice(), _panels(analysis, limit)
+        published, *_ = concurrently(
+            spark,
+            lambda: outputs.table("panels", panels),
+            lambda: outputs.csv("table_profile", profile.table_profile(tables).repartition(1)),
+            lambda: outputs.csv("time_coverage", profile.time_coverage(market.orders)),
+            lambda: outputs.monthly_csv("revenue_by_month", analysis.revenue_by_month()),
+            lambda: outputs.monthly_csv("forecast_timeline", analysis.forecast_timeline()),
+            lambda: outputs.text("brief", analysis.brief()),
+            lambda: outputs.json("recommendations", advice),
         )
+    return published
 
-    advice = analysis.rule_advice()
-    panels = [
-        analysis.cards().selectExpr("panel", "metric AS label", "position", "value"),
-        panel("categories", analysis.top_categories, "category", "item_revenue"),
-        panel("states", analysis.top_states, "customer_state", "orders"),
-    ]
-    published, *_ = concurrently(
-        spark,
-        lambda: outputs.table("panels", stacked(panels)),
-        lambda: outputs.csv("table_profile", profile.table_profile(tables).repartition(1)),
-        lambda: outputs.csv("time_coverage", profile.time_coverage(market.orders)),
-        lambda: outputs.monthly_csv("revenue_by_month", analysis.revenue_by_month()),
-        lambda: outputs.monthly_csv("forecast_timeline", analysis.forecast_timeline()),
-        lambda: outputs.text("brief", analysis.brief()),
-        lambda: outputs.json("recommendations", advice),
+
+def _panels(analysis: Analysis, limit: int) -> DataFrame:
+    """The cards and the two rankings, as rows of `panel`, `label`, `position` and `value`."""
+    return (
+        analysis.cards()
+        .selectExpr("panel", "metric AS label", "position", "value")
+        .union(analysis.top_categories(limit).selectExpr("'categories'", "category", "rank", "double(item_revenue)"))
+        .union(analysis.top_states(limit).selectExpr("'states'", "customer_state", "rank", "double(orders)"))
     )
-    return published

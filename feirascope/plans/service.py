@@ -11,7 +11,7 @@ from feirascope.sources.outputs import Outputs
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of reviews, mean score and share of low scores."""
-    return reviews.review_summary(Marketplace.at(spark, data_dir).reviews)
+    return reviews.review_summary(reviews.review_totals(Marketplace.at(spark, data_dir).reviews))
 
 
 def late_delivery_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:

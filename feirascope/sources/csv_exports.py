@@ -56,7 +56,7 @@ def unknown_files(files: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """One row per record in the files of `tables`. Works on batches and on streams.
+    """One row per record in the files of `tables`.
 
     A readable record has `cells`: its text fields in the order of the table's declared columns.
     A record with more fields than its header cannot be bound and has `rejected_record` instead.
@@ -86,9 +86,9 @@ def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def typed_rows(records: DataFrame, table: Table) -> DataFrame:
-    """The readable records of one table, with its declared columns after those of `EXPORT_ORDER`."""
+    """The readable records of one table, with its declared columns and then those of `EXPORT_ORDER`."""
     columns = (f"{typed_cell(f'cells[{i}]', kind)} AS {name}" for i, (name, kind) in enumerate(table.columns.items()))
-    return records.where(f"table_name = '{table.name}' AND rejected_record IS NULL").selectExpr(*EXPORT_ORDER, *columns)
+    return records.where(f"table_name = '{table.name}' AND rejected_record IS NULL").selectExpr(*columns, *EXPORT_ORDER)
 
 
 def exported_rows(files: DataFrame, table: Table) -> DataFrame:

@@ -1,7 +1,8 @@
 """A Parquet table that is kept up to date by writing only the rows that changed."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +10,27 @@ from pyspark.sql import functions as F
 from feirascope.sources.outputs import Outputs
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """Rows by key, changed in batches that are numbered from 0 without gaps.
 
-    A batch holds the new rows of the keys that it changes, and a reader takes each key's latest.
-    Every `compact_every`-th batch holds the whole table, so no reader goes back further than
-    that; keep the number the same for a table's life. Writing a batch again replaces it, which
-    makes `upsert` an exactly-once sink for `foreachBatch`.
+    A batch holds one row for each key that it changes. A reader takes a column from the key's
+    latest row, or merges its rows with the aggregate function that `combine` names for the column.
+    Every `compact_every`-th batch holds the whole table, so no reader goes back further than that;
+    keep the number the same for a table's life. Writing a batch again replaces it, which makes
+    `upsert` an exactly-once sink for `foreachBatch`.
     """
 
-    def __init__(self, outputs: Outputs, name: str, key: Sequence[str], compact_every: int = 20):
-        self.outputs = outputs
-        self.name = name
-        self.key = list(key)
-        self.compact_every = compact_every
-
-    def has_batch(self, batch: int) -> bool:
-        return bool(self.outputs.versions(self._batch_name(batch)))
+    outputs: Outputs
+    name: str
+    key: Sequence[str]
+    combine: Mapping[str, str] = field(default_factory=dict)
+    compact_every: int = 20
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Replace or add the rows of the keys in `rows`, which must hold each key once."""
-        changed = rows.withColumn("batch", F.lit(batch).cast("long"))
+        changed = rows.selectExpr("*", f"{batch}L AS batch")
         if batch > 0 and batch % self.compact_every == 0:
-            changed = self._latest(changed.unionByName(self._stored(batch - 1)))
+            changed = self._merged(changed.unionByName(self._stored(batch - 1)))
         self.outputs.publish(self._batch_name(batch), changed.write.parquet)
 
     def read(self, through_batch: int | None = None) -> DataFrame:
@@ -40,7 +39,7 @@ class KeyedTable:
         if batch is None:
             raise FileNotFoundError(f"nothing has been written to {self.name!r} in {self.outputs.folder}")
         stored = self._stored(batch)
-        return (self._latest(stored) if batch % self.compact_every else stored).drop("batch")
+        return (self._merged(stored) if batch % self.compact_every else stored).drop("batch")
 
     def last_batch(self) -> int | None:
         versions = self.outputs.versions(f"{self.name}/batch-*")
@@ -53,5 +52,7 @@ class KeyedTable:
         batches = range(through_batch - through_batch % self.compact_every, through_batch + 1)
         return self.outputs.spark.read.parquet(*(self.outputs.path(self._batch_name(batch)) for batch in batches))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*self.key).agg(F.expr("max_by(struct(*), batch) AS latest")).select("latest.*")
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        merged = {column: f"max_by({column}, batch)" for column in rows.columns if column not in self.key}
+        merged |= {column: f"{function}({column})" for column, function in self.combine.items()}
+        return rows.groupBy(*self.key).agg(*(F.expr(f"{value} AS {column}") for column, value in merged.items()))

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feirascope.functions.measures import DELIVERED, PROMISED, PURCHASED, delivery_days, is_delivered, is_late
-from feirascope.functions.numbers import money, total
+from feirascope.functions.numbers import money
 from feirascope.operators import delivery, responses, reviews, series
 from feirascope.operators.categories import label_items
 from feirascope.operators.customers import STATE, with_customer
-from feirascope.operators.reshaping import stacked
+from feirascope.operators.reshaping import side_by_side, stacked
 from feirascope.sources import csv_exports, schemas
+from feirascope.sources.keyed_table import KeyedTable
 from feirascope.sources.marketplace import Marketplace
-from feirascope.streaming.runner import DEFAULT_BATCH_BYTES, StreamRun
+from feirascope.sources.scratch import materialize
+from feirascope.streaming.runner import DEFAULT_BATCH_BYTES, StreamRun, first_arrivals
 
 
 def stream_order_files(
@@ -24,21 +26,27 @@ def stream_order_files(
     """The latest exported state of every order, and its number of versions.
 
     A file that is delivered again is ignored, and unreadable records go to `rejected_order_records`.
+    The stream's state holds file ids only.
     """
     run = StreamRun(spark, data_dir, output_dir, batch_bytes)
-    records = csv_exports.split_records(run.source(schemas.CSV_FILES), [schemas.ORDERS])
-    state = F.expr(f"struct(order_status, {PURCHASED}, {DELIVERED}, file_id, exported_at)")
-    current = (
-        csv_exports.typed_rows(records, schemas.ORDERS)
-        .where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.expr("count(*) AS versions"), F.max_by(state, csv_exports.export_position()).alias("latest"))
-        .select("order_id", "versions", "latest.*")
-    )
-    table = run.upsert("current_orders", current, key=["order_id"])
-    run.append("rejected_order_records", csv_exports.rejected_records(records))
+    current = KeyedTable(run.outputs, "current_orders", ["order_id"], combine={"versions": "sum", "latest": "max"})
+    quarantine = KeyedTable(run.outputs, "rejected_order_records", ["file_id", "record_no"])
+    # The export order comes first, so the greatest version is the latest whenever it arrives.
+    version = f"struct({', '.join(csv_exports.EXPORT_ORDER)}, order_status, {PURCHASED}, {DELIVERED})"
+
+    def ingest(batch: DataFrame, number: int) -> None:
+        new_files = side_by_side([batch], ["file_id"]).where("is_new")
+        records = materialize(csv_exports.split_records(new_files, [schemas.ORDERS]))
+        quarantine.upsert(csv_exports.rejected_records(records), number)
+        orders = csv_exports.typed_rows(records, schemas.ORDERS).where("order_id IS NOT NULL").groupBy("order_id")
+        current.upsert(orders.agg(F.expr("count(*) AS versions"), F.expr(f"max({version}) AS latest")), number)
+
+    files = run.source(schemas.CSV_FILES).where(f"table_name = '{schemas.ORDERS.name}'")
+    new_ids = first_arrivals(files.select("file_id")).withColumn("is_new", F.lit(True))
+    run.each_batch(current.name, stacked([files, new_ids]), ingest)
     run.drain()
-    return table.read()
+    shown = ("order_status", PURCHASED, DELIVERED, "file_id", "exported_at")
+    return current.read().select("order_id", "versions", *(f"latest.{column}" for column in shown))
 
 
 def stream_monthly_demand(
@@ -117,16 +125,17 @@ def stream_category_revenue(
     run.drain()
 
     items = run.follow(path, labelled.schema.toDDL())
-    first_sales = items.select("category", "order_id").dropDuplicates()
-    totals = (
-        stacked([items.drop("order_id"), first_sales])
-        .groupBy("category")
-        .agg(total("item_revenue").alias("item_revenue"), F.expr("count(order_id) AS orders"))
-    )
-    rank = "row_number() OVER (ORDER BY item_revenue DESC, category) AS rank"
-    run.republish("category_ranking", totals, lambda rows: rows.selectExpr("category", rank, "item_revenue", "orders"))
+    first_sales = first_arrivals(items.select("category", "order_id")).selectExpr("category", "1L AS orders")
+    amounts = stacked([items.select("category", money("item_revenue").alias("item_revenue")), first_sales])
+
+    def ranked(totals: DataFrame) -> DataFrame:
+        # The window sees one row per category.
+        rank = "row_number() OVER (ORDER BY item_revenue DESC, category) AS rank"
+        return totals.selectExpr("category", rank, "item_revenue", "orders")
+
+    table = run.accumulate("category_ranking", amounts, key=["category"], finish=ranked)
     run.drain()
-    return run.outputs.read("category_ranking")
+    return table.read()
 
 
 def stream_weekly_reviews(
@@ -134,24 +143,27 @@ def stream_weekly_reviews(
 ) -> DataFrame:
     """Review figures for the seven days from every midnight. Rows delivered twice count once."""
     run = StreamRun(spark, data_dir, output_dir, batch_bytes)
-    # The state remembers a digest of each row instead of its comment. JSON has only milliseconds.
+    # The state holds a digest of each row. Casting to text keeps the microseconds that JSON would drop.
     whole_row = ", ".join(f"CAST({column} AS STRING)" for column in schemas.REVIEWS.columns)
-    weeks = (
+    posts = (
         run.source(schemas.REVIEWS)
         .where("review_answer_timestamp IS NOT NULL")
         .selectExpr(
             f"unhex(sha2(to_json(array({whole_row})), 256)) AS digest",
-            "date(review_answer_timestamp) AS posted",
+            "date(review_answer_timestamp) AS day",
             "review_score",
         )
-        .dropDuplicates(["digest"])
-        .selectExpr("*", "explode(sequence(0, 6)) AS days_into_week")
-        .groupBy(F.expr("posted - days_into_week AS window_start"))
-        .agg(F.expr("count(*) AS review_rows"), *reviews.score_statistics())
     )
-    table = run.upsert("weekly_reviews", weeks, key=["window_start"])
+
+    def per_window(new_posts: DataFrame) -> DataFrame:
+        daily = new_posts.groupBy("day").agg(*reviews.score_sums())
+        return daily.selectExpr("* EXCEPT (day)", "explode(transform(sequence(0, 6), n -> day - n)) AS window_start")
+
+    table = run.accumulate(
+        "weekly_reviews", first_arrivals(posts), ["window_start"], amounts=per_window, finish=reviews.with_score_rates
+    )
     run.drain()
-    return table.read()
+    return table.read().select("window_start", "review_rows", "avg_review_score", "low_score_share")
 
 
 def stream_delivery_performance(

@@ -13,7 +13,7 @@ from feirascope.sources.marketplace import MissingTableError, parquet_path
 from feirascope.sources.outputs import Outputs
 from feirascope.sources.schemas import Table
 
-DEFAULT_BATCH_BYTES = 64 * 2**30
+DEFAULT_BATCH_BYTES = 256 * 2**30
 
 # State that is never evicted must not live on the heap. A session's own choice takes precedence.
 _STATE_SETTINGS = {
@@ -27,6 +27,17 @@ _STATE_SETTINGS = {
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    A streaming `dropDuplicates` sends every copy of a row to one task. An aggregate merges the
+    copies before the shuffle, and a row is new if it has been seen at one batch time only.
+    Spark logs each batch's time, so a replayed batch decides the same way.
+    """
+    copies = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    return copies.agg(F.expr("min(seen_at) = max(seen_at) AS is_new")).where("is_new").drop("is_new")
+
+
 def _as_it_is(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -62,20 +73,16 @@ class StreamRun:
         self._add(name, rows.writeStream.format("parquet").option("path", path))
         return path
 
+    def each_batch(self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+        """Give `write` every batch's new and changed rows with its number. A batch may come twice."""
+        self._add(name, stream.writeStream.outputMode("update").foreachBatch(write))
+
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> KeyedTable:
         """Keep a table equal to a streaming aggregate, by writing the groups that a batch changed."""
         table = KeyedTable(self.outputs, name, key)
-        self._add(name, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
+        self.each_batch(name, aggregate, table.upsert)
         return table
 
-    def republish(self, name: str, aggregate: DataFrame, finish: Transform) -> None:
-        """Publish `finish` of a small aggregate after every batch, for results that need all groups."""
-
-        def write(groups: DataFrame, _batch: int) -> None:
-            self.outputs.table(name, finish(groups))
-
-        self._add(name, aggregate.writeStream.outputMode("complete").foreachBatch(write))
-
     def accumulate(
         self,
         name: str,
@@ -84,19 +91,21 @@ class StreamRun:
         amounts: Transform = _as_it_is,
         finish: Transform = _as_it_is,
     ) -> KeyedTable:
-        """Keep a small table of running sums per `key`, where Spark cannot aggregate the stream itself.
+        """Keep a small table of running sums per `key`, which Spark cannot do after another aggregate.
 
-        `amounts` turns a batch into the rows to add, and `finish` the sums into the rows to keep.
-        A batch is added to the table as it was after the batch before, so a replay counts once.
+        `amounts` turns a batch into the rows to add, and `finish` completes the sums, for example
+        with a rank. A batch is added to the table as the batch before left it, so a replay counts once.
         """
         table = KeyedTable(self.outputs, name, key)
 
-        def add(rows: DataFrame, batch: int) -> None:
-            so_far = amounts(rows).unionByName(table.read(batch - 1)) if batch else amounts(rows)
-            sums = (F.expr(f"sum({column}) AS {column}") for column in so_far.columns if column not in key)
-            table.upsert(finish(so_far.groupBy(*key).agg(*sums)), batch)
+        def add(batch: DataFrame, number: int) -> None:
+            rows = amounts(batch)
+            if number > 0:
+                rows = rows.union(table.read(number - 1).select(*rows.columns))
+            sums = (F.expr(f"sum({column}) AS {column}") for column in rows.columns if column not in key)
+            table.upsert(finish(rows.groupBy(*key).agg(*sums)), number)
 
-        self._add(name, stream.writeStream.outputMode("update").foreachBatch(add))
+        self.each_batch(name, stream, add)
         return table
 
     def drain(self) -> None:

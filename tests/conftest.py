@@ -8,19 +8,23 @@ from tests import markets
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
+def session_settings(tmp_path_factory):
+    return {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
         # Clocks here skipped midnight in 2016 and 2017, which exposes any dependence on the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+
+
+@pytest.fixture(scope="module")
+def spark(session_settings):
+    """The running session. Modules share it, unless one has had to replace it."""
+    return build_session("local[*]", session_settings)
 
 
 @pytest.fixture(scope="session")

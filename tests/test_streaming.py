@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from feirascope import MissingTableError, Outputs
 from feirascope.plans import ingestion, service_sql
 from feirascope.sources import filesystem, schemas
+from feirascope.sources.keyed_table import KeyedTable
 from feirascope.streaming import jobs, jobs_sql
 from tests import markets
 from tests.compare import assert_matches_sql, rows, settings
@@ -73,8 +74,9 @@ def test_shuffled_batches_and_restarts(spark, awkward_dir, tmp_path, monkeypatch
         assert_matches_sql(alerts, f"SELECT order_id FROM ({service_sql.DELIVERY_FACTS}) WHERE is_late", awkward_dir)
     if job is jobs.stream_order_files:
         ingestion.load_orders_csv(spark, awkward_dir, tmp_path / "batch")
-        rejected = rows(Outputs(spark, tmp_path / "batch").read("rejected_records"))
-        assert rejected and rows(spark.read.parquet(f"{out}/rejected_order_records")) == rejected
+        rejected = Outputs(spark, tmp_path / "batch").read("rejected_records")
+        quarantine = KeyedTable(Outputs(spark, out), "rejected_order_records", ["file_id", "record_no"]).read()
+        assert rows(quarantine.select(rejected.columns)) == rows(rejected) != []
 
 
 def test_a_stream_leaves_the_session_as_it_was(spark, empty_dir):
