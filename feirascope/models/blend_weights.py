@@ -42,8 +42,8 @@ def fit_blend_weights(series: DataFrame) -> DataFrame:
     without_mean = on_side("ev + vv - eu - uv", "uu - 2 * uv + vv")
     determinant = "uu * vv - uv * uv"
     inside = (f"try_divide(ev * uv - eu * vv, {determinant})", f"try_divide(eu * uv - ev * uu, {determinant})")
-    candidates = [inside, (on_side("-eu", "uu"), "0D"), ("0D", on_side("-ev", "vv")), (without_mean, f"1 - {without_mean}")]
-    weights = f"array({', '.join(f'struct({s} AS s, {t} AS t)' for s, t in candidates)})"
+    sides = [(on_side("-eu", "uu"), "0D"), ("0D", on_side("-ev", "vv")), (without_mean, f"1 - {without_mean}")]
+    weights = f"array({', '.join(f'struct({s} AS s, {t} AS t)' for s, t in [inside, *sides])})"
     allowed = f"filter({weights}, w -> w.s >= 0 AND w.t >= 0 AND 1 - w.s - w.t >= 0)"
     best = f"array_min(transform({allowed}, w -> struct({rmse('w.s', 'w.t')} AS rmse, w.s, w.t)))"
     return moments.selectExpr("*", f"{best} AS best").selectExpr(

@@ -116,13 +116,15 @@ class DeliveryModel:
     def load(cls, outputs: Outputs, name: str) -> Self:
         path = outputs.path(name)
         read = outputs.spark.read.parquet
-        return cls(LinearModel.from_table(read(f"{path}/coefficients")), {r: read(f"{path}/{r}") for r in TRACK_RECORDS})
+        records = {record: read(f"{path}/{record}") for record in TRACK_RECORDS}
+        return cls(LinearModel.from_table(read(f"{path}/coefficients")), records)
 
     def save(self, outputs: Outputs, name: str) -> None:
         parts = {**self.records, "coefficients": self.regression.as_table(outputs.spark)}
 
         def write(path: str) -> None:
-            concurrently(outputs.spark, *(partial(rows.write.parquet, f"{path}/{part}") for part, rows in parts.items()))
+            writes = (partial(rows.write.parquet, f"{path}/{part}") for part, rows in parts.items())
+            concurrently(outputs.spark, *writes)
 
         outputs.publish(name, write)
 

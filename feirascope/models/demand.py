@@ -65,7 +65,8 @@ def _examples(sales: DataFrame, holdout: Holdout) -> DataFrame:
     return (
         _origins(demand, sales, holdout)
         .selectExpr("* EXCEPT (month)", "month AS origin", "posexplode(coming) AS (ahead, actual_orders)")
-        .withColumns({"month": F.expr("add_months(origin, ahead + 1)"), "market": market.selectExpr("struct(*)").scalar()})
+        .withColumn("month", F.expr("add_months(origin, ahead + 1)"))
+        .withColumn("market", market.selectExpr("struct(*)").scalar())
         .withColumn("year_ago", months_apart("market.first_month", "month") - 12)
         .selectExpr(
             "*",
@@ -100,10 +101,12 @@ def _origins(demand: DataFrame, sales: DataFrame, holdout: Holdout) -> DataFrame
         .selectExpr("*", f"{trailing('category_sellers_latest', 3, 'category')} AS category_sellers_recent")
         .selectExpr(
             "*",
-            *(f"sum(category_sellers_{n}) OVER (PARTITION BY month) AS market_sellers_{n}" for n in ("latest", "recent")),
+            "sum(category_sellers_latest) OVER (PARTITION BY month) AS market_sellers_latest",
+            "sum(category_sellers_recent) OVER (PARTITION BY month) AS market_sellers_recent",
         )
     )
-    following = f"PARTITION BY {', '.join(PAIR)} ORDER BY month ROWS BETWEEN CURRENT ROW AND {holdout.horizon} FOLLOWING"
+    in_time = f"PARTITION BY {', '.join(PAIR)} ORDER BY month"
+    coming = (f"lead(order_count, {lead}) OVER ({in_time})" for lead in range(1, holdout.horizon + 1))
     return (
         unpack(pack(demand, PAIR, holdout.last_month), PAIR)
         .selectExpr(
@@ -112,7 +115,7 @@ def _origins(demand: DataFrame, sales: DataFrame, holdout: Holdout) -> DataFrame
             "double(order_count) AS latest",
             f"{trailing('order_count', 3, *PAIR)} / 3 AS recent",
             f"{trailing('order_count', 12, *PAIR)} AS year",
-            f"slice(collect_list(order_count) OVER ({following}), 2, {holdout.horizon}) AS coming",
+            f"CAST(array({', '.join(coming)}) AS ARRAY<BIGINT>) AS coming",
         )
         .where(f"month BETWEEN DATE '{holdout.month(-_TRAINING_ORIGINS)}' AND DATE '{holdout.last_training_month}'")
         .repartition("month")

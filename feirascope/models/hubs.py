@@ -51,26 +51,27 @@ def _assigned(sites: DataFrame, centres: list[Point]) -> DataFrame:
 
 
 def _settle(sites: DataFrame, centres: list[Point], hubs: int) -> list[Point]:
-    """Lloyd's iterations that drop empty hubs and split the widest hub while there are too few."""
+    """Lloyd's iterations that drop empty hubs and, while there are too few, open one at an outlying site.
+
+    Every step lowers the weighted sum of squared distances, so the loop ends.
+    """
     while True:
+        # One row per hub that is not empty.
         clusters = (
             _assigned(sites, centres)
-            .groupBy("hub_id")
+            .groupBy("hub_lat", "hub_lng")
             .agg(
                 F.expr("struct(sum(lat * orders) / sum(orders), sum(lng * orders) / sum(orders)) AS mean"),
-                F.expr("array(min(struct(lat, lng)), max(struct(lat, lng))) AS ends"),
+                F.expr("array_distinct(array(min(struct(lat, lng)), max(struct(lat, lng)))) AS ends"),
             )
             .collect()
         )
-        if not clusters:
-            return centres
-        widest = max(clusters, key=lambda cluster: (math.dist(*cluster.ends), cluster.hub_id))
-        if len(clusters) < hubs and widest.ends[0] != widest.ends[1]:
-            moved = [cluster.mean for cluster in clusters if cluster is not widest] + widest.ends
-        elif len(clusters) == len(centres) and all(
-            math.dist(cluster.mean, centres[cluster.hub_id - 1]) <= _SETTLED for cluster in clusters
-        ):
-            return centres
+        means = [tuple(cluster.mean) for cluster in clusters]
+        outlying = [(math.dist(end, c.mean), tuple(end)) for c in clusters if len(c.ends) > 1 for end in c.ends]
+        if len(clusters) < hubs and outlying:
+            centres = [*means, max(outlying)[1]]
+        elif any(math.dist(c.mean, (c.hub_lat, c.hub_lng)) > _SETTLED for c in clusters):
+            centres = means
         else:
-            moved = [cluster.mean for cluster in clusters]
-        centres = sorted(map(tuple, moved))
+            occupied = {(c.hub_lat, c.hub_lng) for c in clusters}
+            return [centre for centre in dict.fromkeys(centres) if centre in occupied] or centres

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
@@ -24,21 +25,26 @@ class LinearModel:
     ) -> Self:
         """Fit the column `label`, weighted by the column `weight` if there is one.
 
-        The 'gaussian' family takes one pass over the examples and 'binomial' several, so
-        materialize them first. Without examples all coefficients are 0.
+        The examples are read several times, so materialize them first. A feature that never
+        varies tells nothing and gets the coefficient 0, as all do when there are no examples.
         """
-        if examples.isEmpty():
-            return cls(dict.fromkeys([INTERCEPT, *features], 0.0))
+        spread = (f"min({feature}) < max({feature})" for feature in features)
+        count, *varies = examples.selectExpr("count(*)", *spread).first()
+        useful = list(compress(features, varies))
+        coefficients = dict.fromkeys([INTERCEPT, *features], 0.0)
+        if count == 0 or not (useful or intercept):
+            return cls(coefficients)
+
         rows = examples.select(
             F.expr("double(label) AS label"),
             F.expr("double(weight) AS weight" if "weight" in examples.columns else "1D AS weight"),
-            array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")).alias("features"),
-        )
-        regression = GeneralizedLinearRegression(
-            family=family, regParam=ridge, fitIntercept=intercept, weightCol="weight", tol=1e-7
+            array_to_vector(F.expr(f"CAST(array({', '.join(useful)}) AS ARRAY<DOUBLE>)")).alias("features"),
         )
-        fitted = regression.fit(rows)
-        return cls({INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.tolist(), strict=True))})
+        fitted = GeneralizedLinearRegression(
+            family=family, regParam=ridge, fitIntercept=intercept, weightCol="weight"
+        ).fit(rows)
+        weights = zip(useful, fitted.coefficients.toArray().tolist(), strict=True)
+        return cls({**coefficients, INTERCEPT: fitted.intercept, **dict(weights)})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

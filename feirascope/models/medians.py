@@ -41,17 +41,16 @@ _SMOOTHING = 1e-5
 
 def geometric_medians(points: DataFrame, few_points: int = _FEW_POINTS) -> DataFrame:
     """Per prefix of `zip_points`: its number of `points`, its median and their `total_distance`."""
-    points = materialize(points.selectExpr(PREFIX, "lat AS y", "lng AS x"))
+    points = materialize(points.selectExpr(f"{PREFIX} AS place", "lat AS y", "lng AS x"))
     first_guess = "struct(percentile_approx(y, 0.5, 100) AS lat, percentile_approx(x, 0.5, 100) AS lng)"
-    unsolved = materialize(
-        points.groupBy(PREFIX).agg(F.expr("count(*) AS points"), F.expr(f"array({first_guess}) AS guesses"))
-    )
+    prefixes = points.groupBy(F.col("place").alias(PREFIX))
+    unsolved = materialize(prefixes.agg(F.expr("count(*) AS points"), F.expr(f"array({first_guess}) AS guesses")))
     is_proven = f"total_distance <= {1 + TOLERANCE} * lower_bound + points * {_INNERMOST}"
     finished = []
     for grids in range(1, _MAX_PASSES + 1):
-        solved = materialize(_solve_on_grids(points.join(unsolved, PREFIX), grids, few_points))
+        solved = materialize(_solve_on_grids(_beside(points, unsolved), grids, few_points))
         checked = materialize(
-            points.join(solved, PREFIX)
+            _beside(points, solved)
             .groupBy(*solved.columns)
             .agg(F.expr("count(*) AS points"), F.expr("sum(hypot(y - lat, x - lng)) AS total_distance"))
         )
@@ -64,12 +63,22 @@ def geometric_medians(points: DataFrame, few_points: int = _FEW_POINTS) -> DataF
     raise ArithmeticError(f"some medians were not within tolerance after {_MAX_PASSES} passes")
 
 
+def _beside(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each point with its prefix's row.
+
+    The join is on a copy of the key. Spark would otherwise keep a crowded prefix in one task, to
+    save the shuffle of the aggregate by prefix that follows.
+    """
+    return points.join(prefixes.withColumn("place", F.col(PREFIX)), "place")
+
+
 def _solve_on_grids(points: DataFrame, grids: int, few_points: int) -> DataFrame:
     """Per prefix: the median of its cells, and the `lower_bound` that they give."""
     cell = []
     for grid in range(grids):
         offset = f"y - guesses[{grid}].lat, x - guesses[{grid}].lng"
-        ring, sector = f"floor(ln(greatest(hypot({offset}), {_INNERMOST})) / {_CELL})", f"floor(atan2({offset}) / {_CELL})"
+        ring = f"floor(ln(greatest(hypot({offset}), {_INNERMOST})) / {_CELL})"
+        sector = f"floor(atan2({offset}) / {_CELL})"
         cell += [F.expr(f"IF(points > {few_points}, {ring}, y)"), F.expr(f"IF(points > {few_points}, {sector}, x)")]
     return (
         points.groupBy(PREFIX, *cell)

@@ -1,8 +1,14 @@
-"""The themes of complaints, found by latent Dirichlet allocation."""
+"""The themes of complaints, found by spectral clustering of the words that occur together.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Comments are too short for topic models such as LDA, which tend to settle on stock phrases. The
+leading eigenvectors of the word co-occurrence matrix give the broad themes, need one pass over
+the comments, and come out the same on every run.
+"""
+
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,58 +18,87 @@ from feirascope.functions.text import folded, sql_string
 from feirascope.operators.reshaping import no_rows
 from feirascope.sources.scratch import materialize
 
-_VOCABULARY_SIZE = 20_000
-_BATCHES = 20
-_BATCH_COMMENTS = 10_000
+# The themes are made of this many of the most frequent words, which fixes the size of the matrix.
+_VOCABULARY_SIZE = 2_000
 _WORDS_PER_LABEL = 6
 _RESULT = "month DATE, topic_id INT, top_words STRING, reviews BIGINT, topic_share DOUBLE"
 
 
-def _words(text: str) -> str:
-    return f"regexp_extract_all({folded(text)}, '[a-z]{{3,}}', 0)"
-
-
-def complaint_topics(reviews: DataFrame, topics: int = 5, seed: int = 7) -> DataFrame:
+def complaint_topics(reviews: DataFrame, topics: int = 5) -> DataFrame:
     """Per month and topic of the low-score comments: its `top_words`, `reviews` and `topic_share`.
 
-    A comment can mix topics. `topic_share` is the topic's mean weight in the month's comments,
-    and `reviews` counts those in which it weighs most. A word counts once per comment, so that
-    one long rant cannot claim a topic for itself.
+    A comment is divided between the topics of its words. `topic_share` is a topic's mean part of
+    the month's comments, and `reviews` counts those in which it has the largest part. A comment
+    without any word of a topic, such as a blank one, has no part in either.
     """
-    stop_words = _words(sql_string(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    complaints = materialize(
-        reviews.where(is_low_score())
-        .dropna(subset=["review_comment_message", "review_creation_date"])
-        .select(
-            "review_id",
-            month_of("review_creation_date").alias("month"),
-            F.expr(f"array_except({_words('review_comment_message')}, {stop_words}) AS words"),
-        )
-        .distinct()
+    complaints = materialize(_complaint_words(reviews))
+    frequent = (
+        complaints.selectExpr("explode(words) AS word")
+        .groupBy("word")
+        .count()
+        .orderBy(F.desc("count"), "word")
+        .limit(_VOCABULARY_SIZE)
     )
-    complaints = complaints.where("size(words) > 0")
-    count = complaints.count()
-    if count == 0:
+    vocabulary = [row.word for row in frequent.collect()]
+    if not vocabulary:
         return no_rows(reviews.sparkSession, _RESULT)
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE).fit(complaints)
-    documents = counter.transform(complaints)
-    # The mini-batches add up to at least the whole corpus, and each is large enough to trust almost in full.
-    share = min(max(_BATCH_COMMENTS / count, 1 / _BATCHES), 1.0)
-    lda = LDA(k=topics, seed=seed, maxIter=_BATCHES, subsamplingRate=share, learningOffset=0.1, learningDecay=0.1)
-    model = lda.fit(documents)
-
-    labels = [
-        ", ".join(counter.vocabulary[i] for i in (-weights).argsort(kind="stable")[:_WORDS_PER_LABEL])
-        for weights in model.topicsMatrix().toArray().T
-    ]
+    clusters = _spectral_clusters(_co_occurrence(complaints, vocabulary), topics)
+    themes = [np.array(vocabulary)[clusters == cluster].tolist() for cluster in dict.fromkeys(clusters)]
+    hits = ", ".join(f"size(filter(words, word -> word IN ({', '.join(map(sql_string, theme))})))" for theme in themes)
+    labels = ", ".join(sql_string(", ".join(theme[:_WORDS_PER_LABEL])) for theme in themes)
     return (
-        model.transform(documents)
-        .select("month", vector_to_array("topicDistribution").alias("weights"))
-        .selectExpr("month", "array_position(weights, array_max(weights)) AS main", "posexplode_outer(weights)")
-        .groupBy("month", F.expr("pos + 1 AS topic_id"))
-        .agg(F.expr("count_if(main = pos + 1) AS reviews"), F.expr("avg(col) AS topic_share"))
+        complaints.selectExpr("month", f"array({hits}) AS hits")
         .selectExpr(
-            "month", "topic_id", f"elt(topic_id, {', '.join(map(sql_string, labels))}) AS top_words", "reviews", "topic_share"
+            "month",
+            "array_position(hits, array_max(hits)) - 1 AS main_theme",
+            "nullif(aggregate(hits, 0, (sum, n) -> sum + n), 0) AS known_words",
+            "posexplode_outer(hits) AS (theme, theme_words)",
+        )
+        .groupBy("month", F.expr("theme + 1 AS topic_id"), F.expr(f"elt(theme + 1, {labels}) AS top_words"))
+        .agg(
+            F.expr("count_if(theme = main_theme AND theme_words > 0) AS reviews"),
+            F.expr("avg(theme_words / known_words) AS topic_share"),
         )
+        .where("topic_share IS NOT NULL")
+    )
+
+
+def _complaint_words(reviews: DataFrame) -> DataFrame:
+    """Each distinct low-score comment with its `month` and its set of meaningful `words`."""
+
+    def words(text: str) -> str:
+        return f"regexp_extract_all({folded(text)}, '[a-z]{{3,}}', 0)"
+
+    stop_words = words(sql_string(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    return (
+        reviews.where(is_low_score())
+        .dropna(subset=["review_comment_message", "review_creation_date"])
+        .select("review_id", "review_comment_message", month_of("review_creation_date").alias("month"))
+        .distinct()
+        .selectExpr("month", f"array_except({words('review_comment_message')}, {stop_words}) AS words")
     )
+
+
+def _co_occurrence(complaints: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often two words share a comment. A comment of n words counts 1 / n, so rants weigh little."""
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(complaints)
+    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counted).select("unit")
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
+    return matrix.computeGramianMatrix().toArray()
+
+
+def _spectral_clusters(affinity: np.ndarray, count: int) -> np.ndarray:
+    """A cluster number per word, by the pivoted-QR method of Damle, Minden and Ying (2019)."""
+    # Adding the mean degree keeps rare words, typos above all, from forming clusters of their own.
+    degree = affinity.sum(axis=1)
+    scale = 1 / np.sqrt(degree + degree.mean())
+    embedding = np.linalg.eigh(affinity * scale * scale[:, None]).eigenvectors[:, -count:]
+
+    anchors, rest = [], embedding
+    for _ in range(embedding.shape[1]):
+        anchors.append(np.argmax((rest**2).sum(axis=1)))
+        pivot = rest[anchors[-1]]
+        rest = rest - np.outer(rest @ pivot, pivot) / (pivot @ pivot)
+    left, _, right = np.linalg.svd(embedding[anchors].T)
+    return np.argmax(embedding @ left @ right, axis=1)

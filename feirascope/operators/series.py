@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feirascope.functions.dates import months_apart
 from feirascope.functions.measures import PURCHASED, purchase_month
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 
@@ -33,21 +32,21 @@ def pack(monthly: DataFrame, by: Sequence[str] = (), through: date | None = None
 
     A series ends at its last month with orders, or is padded with zeros to the month `through`.
     """
-    last_month = f"greatest(max(month), DATE '{through}')" if through else "max(month)"
+    last = f"greatest(max(month_no), {through.year * 12 + through.month})" if through else "max(month_no)"
     return (
         monthly.where("month IS NOT NULL")
+        .selectExpr("*", "year(month) * 12 + month(month) AS month_no")
         .groupBy(*by)
         .agg(
             F.expr("min(month) AS first_month"),
-            F.expr(f"{last_month} AS last_month"),
-            F.expr("map_from_entries(collect_list(struct(month, order_count))) AS observed"),
+            F.expr(f"sequence(min(month_no), {last}) AS calendar"),
+            F.expr("map_from_entries(collect_list(struct(month_no, order_count))) AS observed"),
         )
-        .withColumn("span", months_apart("first_month", "last_month"))
         .selectExpr(
             *by,
             "first_month",
-            """IF(size(observed) = 0, array(),
-                transform(sequence(0, span), i -> coalesce(observed[add_months(first_month, i)], 0))) AS counts""",
+            # Naming the map twice also keeps the optimizer from building it again for every month.
+            "IF(size(observed) = 0, array(), transform(calendar, m -> coalesce(observed[m], 0))) AS counts",
         )
     )
 
@@ -75,8 +74,9 @@ def split_at_cutoff(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, by: S
     The holdout is a series' first `horizon` months after the cutoff. Later months are left out.
     """
     holdout_end = f"add_months(greatest(first_month, DATE '{holdout.first_month}'), {max(holdout.horizon, 0)})"
+    split = f"IF(month < DATE '{holdout.first_month}', 'train', 'holdout')"
     return (
         unpack(series, [*by, "first_month"])
         .where(f"month < {holdout_end}")
-        .selectExpr(*by, "month", "order_count", f"IF(month < DATE '{holdout.first_month}', 'train', 'holdout') AS split")
+        .selectExpr(*by, "month", "order_count", f"{split} AS split")
     )

@@ -87,6 +87,7 @@ def frequent_products(items: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.expr("count(product_id) AS units"))
         .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(units) AS total_units")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (product_id, estimated_units)", "total_units")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total_units")
+        .toDF("product_id", "estimated_units", "total_units")
         .where(f"product_id IS NOT NULL AND estimated_units >= {0.75 * share} * total_units")
     )

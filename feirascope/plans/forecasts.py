@@ -27,6 +27,12 @@ def monthly_demand(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).monthly_csv("monthly_demand", demand)
 
 
+def monthly_demand_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer state's orders per month, without gaps between its first and its last."""
+    market = Marketplace.at(spark, data_dir)
+    return series.unpack(series.order_series(with_customer(market.orders, market.customers), STATE), STATE)
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
     """The marketplace's forecast, scored on the holdout."""
     demand = series.order_series(Marketplace.at(spark, data_dir).orders)

@@ -7,7 +7,6 @@ from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.operators import briefs, profile
 from feirascope.operators.chat import ChatService
 from feirascope.operators.customers import STATE
-from feirascope.operators.reshaping import stacked
 from feirascope.operators.rules import RULES
 from feirascope.operators.sellers import SELLER, seller_sales
 from feirascope.plans.sales import labelled_items
@@ -55,10 +54,22 @@ def marketplace_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
     """Publish the marketplace's five rule-based recommendations, with the prompt, as JSON."""
-    advice = Analysis(Marketplace.at(spark, data_dir), holdout).rule_advice()
-    published = Outputs(spark, output_dir).json("recommendations", advice)
-    return published.selectExpr("model_used", "inline(recommendations)").select(
-        "rank", "topic", "priority", "evidence", "model_used", "action", "rationale"
+    analysis = Analysis(Marketplace.at(spark, data_dir), holdout)
+    return _publish_rule_advice(analysis, Outputs(spark, output_dir), "recommendations")
+
+
+def state_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
+) -> DataFrame:
+    """Publish five rule-based recommendations for every customer state, as one JSON record each."""
+    analysis = Analysis(Marketplace.at(spark, data_dir), holdout, by=STATE)
+    return _publish_rule_advice(analysis, Outputs(spark, output_dir), "state_recommendations")
+
+
+def _publish_rule_advice(analysis: Analysis, outputs: Outputs, name: str) -> DataFrame:
+    published = outputs.json(name, analysis.rule_advice())
+    return published.selectExpr("*", "inline(recommendations)").select(
+        *analysis.by, "rank", "topic", "priority", "evidence", "model_used", "action", "rationale"
     )
 
 

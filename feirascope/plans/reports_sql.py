@@ -9,7 +9,9 @@ from feirascope.sources.schemas import PAYMENTS
 
 _OVERVIEW_CARDS = f"""
     unnest(['total_revenue', 'total_orders', 'avg_order_value']) AS metric,
-    unnest([coalesce(sum(paid), 0), count(*), {average_money("coalesce(sum(paid), 0)", "count(*)")}])::DOUBLE AS value"""
+    unnest([
+        coalesce(sum(paid), 0), count(*), {average_money("coalesce(sum(paid), 0)", "count(*)")}
+    ])::DOUBLE AS value"""
 _REVIEW_CARDS = """
     unnest(['review_count', 'avg_review_score', 'low_score_share']),
     unnest([

@@ -1,14 +1,12 @@
 """Jobs on revenue: in total, over time, and by category, product, payment method and customer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feirascope.analysis import Analysis
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.operators import categories, customers, payments, products, revenue, sellers
 from feirascope.operators.customers import STATE, with_customer
 from feirascope.operators.order_facts import order_facts
-from feirascope.operators.reshaping import stacked
 from feirascope.sources.marketplace import Marketplace
 from feirascope.sources.outputs import Outputs
 
@@ -72,20 +70,6 @@ def top_categories_by_state(spark: SparkSession, data_dir: str, limit: int = 5)
     return Analysis(Marketplace.at(spark, data_dir), by=STATE).top_categories(limit)
 
 
-def top_categories_missing_tables(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """What the category ranking would show without translations, and with empty or absent products."""
-    market = Marketplace.at(spark, data_dir)
-    scenarios = {
-        "no_translation": {"order_items": market.items, "products": market.products},
-        "empty_products": {"order_items": market.items, "products": market.products.limit(0)},
-        "no_products": {"order_items": market.items},
-    }
-    return stacked(
-        Analysis(Marketplace.of(spark, tables)).top_categories(limit).select(F.lit(name).alias("scenario"), "*")
-        for name, tables in scenarios.items()
-    )
-
-
 def item_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue and distinct orders by state, category and month, with all subtotals."""
     market = Marketplace.at(spark, data_dir)

@@ -61,19 +61,6 @@ FROM {ITEMS} JOIN {ORDERS} USING (order_id)
 WHERE customer_state IS NOT NULL GROUP BY customer_state, category QUALIFY rank <= 5
 """
 
-TOP_CATEGORIES_MISSING_TABLES = f"""
-WITH labelled AS (
-    SELECT 'no_translation' AS scenario, coalesce(product_category_name, 'unknown') AS category, order_id, amount
-    FROM {ITEMS} LEFT JOIN products USING (product_id)
-    UNION ALL
-    SELECT 'empty_products', 'unknown', order_id, amount FROM {ITEMS}
-)
-SELECT scenario, category,
-    CAST(row_number() OVER (PARTITION BY scenario ORDER BY sum(amount) DESC, category) AS INTEGER) AS rank,
-    sum(amount) AS item_revenue, count(DISTINCT order_id) AS orders
-FROM labelled GROUP BY scenario, category QUALIFY rank <= 5
-"""
-
 ITEM_REVENUE_CUBE = f"""
 SELECT CAST(grouping(place, kind, span) AS INTEGER) AS level,
     coalesce(place, 'all') AS customer_state, coalesce(kind, 'all') AS category, coalesce(span, 'all') AS period,

@@ -24,7 +24,8 @@ _RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 def _records(text: str) -> str:
     """The non-blank records of a file. Without quotes, which is usual, they are simply its lines."""
     lines = rf"split(replace({text}, '\r\n', '\n'), '\n')"
-    return f"""array_remove(IF(contains({text}, '"'), regexp_extract_all({text}, {sql_string(_RECORD)}), {lines}), '')"""
+    records = f"regexp_extract_all({text}, {sql_string(_RECORD)})"
+    return f"""array_remove(IF(contains({text}, '"'), {records}, {lines}), '')"""
 
 
 def _fields(record: str) -> str:

@@ -21,6 +21,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join([str(folder), *parts[-depth:]]) for parts in found)
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop remove a path when the application ends."""
+    filesystem, location = _locate(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one already."""
     filesystem, location = _locate(spark, path)

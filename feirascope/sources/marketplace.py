@@ -105,6 +105,11 @@ class Marketplace:
         names = (table.stored_name for table in schemas.BUSINESS_TABLES)
         return dict(zip(names, self.require(*schemas.BUSINESS_TABLES), strict=True))
 
+    def create_views(self) -> None:
+        """Make the nine business tables available to `spark.sql` under their stored names."""
+        for name, rows in self.business_tables().items():
+            rows.createOrReplaceTempView(name)
+
     orders = _required(schemas.ORDERS)
     items = _required(schemas.ORDER_ITEMS)
     payments = _required(schemas.PAYMENTS)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feirascope.sources import filesystem
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,9 +29,11 @@ def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Compute a table once, into shared storage, and continue from the stored copy.
 
     This cuts lineage, survives the loss of executors and tells the optimizer the table's true
-    size, so that it broadcasts the table only if it really is small.
+    size, so that it broadcasts the table only if it really is small. The copy is in a new folder
+    of its own, which is removed when the application ends.
     """
     spark = table.sparkSession
     path = new_folder(spark, "scratch")
     table.write.parquet(path, partitionBy=list(partition_by) or None)
+    filesystem.delete_on_exit(spark, path)
     return spark.read.schema(table.schema).parquet(path)

@@ -150,7 +150,7 @@ def _business_tables(dice, first_order=0):
         "products": [(f"p{n}", maybe(dice.choice(names)), *(maybe(n) for _ in range(7))) for n in range(25)],
         "sellers": [(f"s{n}", *address()) for n in [*range(12), 50]],
         "geolocation": with_copies([*geolocation, ("99999", 91.0, 0.0)]),
-        "category_translation": [("mesa", "table"), ("cama", "home"), ("banho", "home"), ("sofá", None), ("pet", "pet")],
+        "category_translation": [("mesa", "table"), ("cama", "home"), ("banho", "home"), ("sofá", None), ("x", "y")],
     }
 
 
@@ -188,7 +188,8 @@ def _exports(dice, tables):
 
 def _archive(dice):
     titles = list(SECTION_TITLES.values())
-    bullets = ["- 2018-06: 1,200 orders", "- orders", "- ", "- BRL 1,200.50 at 9.5% ", "- 7 orders ", "- a\N{LINE SEPARATOR}b orders"]
+    bullets = ["- 2018-06: 1,200 orders", "- orders", "- ", "- BRL 1,200.50 at 9.5% ", "- 7 orders "]
+    bullets += ["- one\N{LINE SEPARATOR}line of orders"]
     others = ["", "-tight", "* 3 orders", titles[3] + " ", titles[2].upper(), "See " + titles[4]]
 
     def brief():
@@ -209,8 +210,10 @@ def _archive(dice):
 
     def body():
         listed = [element() for _ in range(dice.choice([0, 2, 3, 4, 5, 7]))]
-        shapes = [listed, {"recommendations": listed}] * 6 + [{"advice": listed}, {"recommendations": json.dumps(listed)}]
-        wrappers = ["%s"] * 8 + ["```json\n%s\n```", " ```\n%s```\N{NO-BREAK SPACE}", "```json %s", "```JSON\n%s```", "So: %s", "%s Done."]
+        shapes = [listed, {"recommendations": listed}] * 6
+        shapes += [{"advice": listed}, {"recommendations": json.dumps(listed)}]
+        wrappers = ["%s"] * 8 + ["```json\n%s\n```", " ```\n%s```\N{NO-BREAK SPACE}", "```json %s"]
+        wrappers += ["```JSON\n%s```", "So: %s", "%s Done."]
         text = dice.choice(wrappers) % json.dumps(dice.choice(shapes), indent=dice.choice([None, 2]))
         good = reply(text, **dice.choice([{"model": "served"}, {"model": None}, {"model": 4}, {}]))
         broken = [None, "", "<html>", good[:-9], good + "]", f"[{good}]", good.replace("choices", "Choices")]

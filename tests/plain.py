@@ -43,7 +43,7 @@ def prediction(history, lead):
 
 def sold_items(market):
     """Items with their `category`, their `amount` and their `order`, which is None if unknown."""
-    english = {row["product_category_name"]: row["product_category_name_english"] for row in market["category_translation"]}
+    english = dict(row.values() for row in market["category_translation"])
     written = {row["product_id"]: row["product_category_name"] for row in market["products"]}
     orders = {row["order_id"]: row for row in placed_orders(market)}
     return [

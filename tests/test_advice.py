@@ -77,8 +77,8 @@ def test_requests_carry_the_brief_unchanged(spark, data_dir, tmp_path):
             {"role": "system", "content": prompts.SYSTEM_MESSAGE},
             {"role": "user", "content": f"{prompts.INSTRUCTIONS}\n\n{row.context}"},
         ]
-        settings = {"max_tokens": 1800, "temperature": 0.2, "include_reasoning": False}
-        assert json.loads(row.request_json) == written[row.brief_id] == {"model": row.model, "messages": messages, **settings}
+        settings = {"model": row.model, "max_tokens": 1800, "temperature": 0.2, "include_reasoning": False}
+        assert json.loads(row.request_json) == written[row.brief_id] == {"messages": messages, **settings}
 
 
 def test_cleaning_of_single_answers(spark):

@@ -65,7 +65,8 @@ def test_seller_briefs(spark, data_dir, tmp_path):
     bullets = reports.seller_briefs(spark, data_dir, tmp_path)
 
     figures = plain.seller_figures(markets.read(data_dir))
-    assert_rows(bullets.drop("line"), [(seller, *line) for seller in figures for line in plain.numbered(figures[seller])])
+    expected = [(seller, *line) for seller in figures for line in plain.numbered(figures[seller])]
+    assert_rows(bullets.drop("line"), expected)
     assert_worded(bullets)
     texts = dict(rows(Outputs(spark, tmp_path).read("seller_briefs")))
     assert texts.keys() == figures.keys()
@@ -75,17 +76,29 @@ def test_seller_briefs(spark, data_dir, tmp_path):
         assert_laid_out(text, [bullet for bullet in collected if bullet.seller_id == seller], titles)
 
 
-def test_marketplace_recommendations(spark, data_dir, tmp_path):
-    found = reports.marketplace_recommendations(spark, data_dir, tmp_path).orderBy("rank").collect()
-
-    _, _, forecast, categories, payments, reviews, delivery, states, _ = plain.brief_figures(markets.read(data_dir))
-    assert [(row.rank, row.topic, row.priority, row.evidence) for row in found] == [
+def expected_advice(market):
+    _, _, forecast, categories, payments, reviews, delivery, states, _ = plain.brief_figures(market)
+    return [
         (1, "forecast", "high", "; ".join(forecast[:3])),
         (2, "categories", "high", "; ".join(categories[:3])),
         (3, "delivery", "high", "; ".join(delivery + reviews)),
         (4, "payments", "medium", "; ".join(payments[:2])),
         (5, "states", "medium", "; ".join(states[:3])),
     ]
+
+
+def test_state_recommendations(spark, data_dir):
+    found = reports.state_recommendations(spark, data_dir)
+
+    alone = plain.state_markets(markets.read(data_dir))
+    expected = [(state, *advice) for state, market in alone.items() for advice in expected_advice(market)]
+    assert_rows(found.drop("model_used", "action", "rationale"), expected)
+
+
+def test_marketplace_recommendations(spark, data_dir, tmp_path):
+    found = reports.marketplace_recommendations(spark, data_dir, tmp_path).orderBy("rank").collect()
+
+    assert [row[:4] for row in found] == expected_advice(markets.read(data_dir))
     for row in found:
         assert row.action and row.rationale
         assert all(value in row.rationale for value in row.evidence.replace("; ", "|").split("|"))

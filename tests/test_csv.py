@@ -17,7 +17,8 @@ from tests.compare import assert_rows, rows
 
 
 def records_of(text):
-    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("\N{BYTE ORDER MARK}"), newline="")) if record]
+    lines = io.StringIO((text or "").removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    return [record for record in csv.reader(lines) if record]
 
 
 def test_records_are_split_as_the_csv_module_splits_them(spark, data_dir):
@@ -104,7 +105,8 @@ def test_exported_reviews_read_back_unchanged(spark, data_dir, tmp_path):
 
     outputs = Outputs(spark, tmp_path)
     written = [path.read_bytes().decode() for path in Path(outputs.path("reviews_csv")).glob("*.csv")]
-    files = markets.frame(spark, schemas.CSV_FILES, [(n, "reviews", "2018-01-01", text) for n, text in enumerate(written)])
+    exports = [(n, "reviews", "2018-01-01", text) for n, text in enumerate(written)]
+    files = markets.frame(spark, schemas.CSV_FILES, exports)
     reloaded = csv_exports.exported_rows(files, schemas.REVIEWS).drop(*csv_exports.EXPORT_ORDER)
     assert rows(reloaded) == rows(reviews.drop("file_id"))
     assert rows(outputs.csv("again", reviews)) == rows(reviews)
@@ -160,7 +162,12 @@ def download_dir(tmp_path_factory):
         ],
         "products.csv": ["product_id,product_category_name,weight.kg", "p1,mesa,1", "p2,cama,2"],
         "product_category_name_translation.csv": ["product_category_name,product_category_name_english", "mesa,tables"],
-        "customers.csv": ["customer_id,customer_zip_code_prefix,customer_state", "c1,01001,SP", "c2,20001,RJ", "c3,01001,SP"],
+        "customers.csv": [
+            "customer_id,customer_zip_code_prefix,customer_state",
+            "c1,01001,SP",
+            "c2,20001,RJ",
+            "c3,01001,SP",
+        ],
         "sellers.csv": ["seller_id", "s1"],
         "geolocation.csv": ["geolocation_zip_code_prefix,geolocation_lat"],
     }
@@ -192,7 +199,8 @@ def test_csv_files_keep_their_text_and_are_profiled_as_stored(spark, download_di
     market = Marketplace.at(spark, download_dir)
 
     assert {row.customer_zip_code_prefix for row in market.table("customers").collect()} == {"01001", "20001"}
-    assert_rows(market.reviews.select("review_score", "review_comment_message"), [(5, 'muito "bom",\nmesmo'), (2, None)])
+    comments = market.reviews.select("review_score", "review_comment_message")
+    assert_rows(comments, [(5, 'muito "bom",\nmesmo'), (2, None)])
     profile = {row[0]: row[1:] for row in rows(quality.table_profile(spark, download_dir))}
     assert profile["market_orders"] == (4, 5, 0)
     assert profile["order_reviews"] == (2, 4, 1)

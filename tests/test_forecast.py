@@ -67,9 +67,10 @@ def test_many_series_agree_with_exact_fractions(spark):
     histories = [
         [dice.randrange(largest) for _ in range(dice.randint(1, 26))] for largest in [3, 30, 10**10] for _ in range(400)
     ]
-    train = spark.createDataFrame([row for n, history in enumerate(histories) for row in ending_in_may(history, n)], SERIES)
+    months = [row for n, history in enumerate(histories) for row in ending_in_may(history, n)]
+    train = spark.createDataFrame(months, SERIES)
     holdout = Holdout(horizon=14)
-    expected = [(n, lead, plain.prediction(history, lead)) for n, history in enumerate(histories) for lead in range(1, 15)]
+    expected = [(n, lead, plain.prediction(past, lead)) for n, past in enumerate(histories) for lead in range(1, 15)]
 
     as_given = forecast.forecast_demand(train.repartition(5), holdout, by=["segment"])
     packed = forecast.forecast(series.pack(train, ["segment"]), holdout)

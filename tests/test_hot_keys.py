@@ -5,7 +5,6 @@ Spark's thresholds are scaled down to match, and its event log tells what each t
 """
 
 import json
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import SparkSession

@@ -66,7 +66,8 @@ def test_blend_weights_beat_every_point_of_a_grid(spark, data_dir):
     for _, *weights, fitted, default in found:
         assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
         assert (fitted, default) == pytest.approx((rmse(*weights), rmse(0.5, 0.3, 0.2)))
-        assert fitted <= min(rmse(s / 100, t / 100, 1 - (s + t) / 100) for s in range(101) for t in range(101 - s)) + 1e-9
+        grid = [(s / 100, t / 100) for s in range(101) for t in range(101 - s)]
+        assert fitted <= min(rmse(s, t, 1 - s - t) for s, t in grid) + 1e-9
 
 
 def test_pooled_demand_covers_every_pair(spark, data_dir):
@@ -157,7 +158,9 @@ def test_a_saved_delivery_model_needs_only_what_checkout_knows(
 
 @DELIVERY_MODELS
 @pytest.mark.parametrize("past_orders", [0, 1, 4])
-def test_delivery_models_with_nothing_to_learn_from(spark, tmp_path, past_orders, job, name, prediction, outcome, highest):
+def test_delivery_models_with_nothing_to_learn_from(
+    spark, tmp_path, past_orders, job, name, prediction, outcome, highest
+):
     orders = [(f"o{n}", "c", None, "2018-01-01", None, None, "2018-01-05", "2018-01-09") for n in range(past_orders)]
     orders.append(("new", "c", None, "2018-08-31 23:59:59", None, None, None, "2018-09-09"))
 
@@ -231,8 +234,10 @@ def test_topics_recover_planted_themes_and_their_shift(spark):
     damage = ["quebrado", "caixa", "amassada", "trincado", "defeito", "rasgada"]
     themes = [("2018-01-09", delay)] * 80 + [("2018-01-09", damage)] * 20
     themes += [("2018-02-09", delay)] * 30 + [("2018-02-09", damage)] * 70
-    reviews = [(f"r{n}", "o", 1, None, " que não ".join(dice.sample(words, 4)), day) for n, (day, words) in enumerate(themes)]
-    reviews += [*reviews[:9], ("happy", "o", 5, None, "adorei", "2018-01-09"), ("blank", "o", 1, None, " ", "2018-01-09")]
+    comments = [(" que não ".join(dice.sample(words, 4)), day) for day, words in themes]
+    reviews = [(f"r{n}", "o", 1, None, *comment) for n, comment in enumerate(comments)]
+    reviews += reviews[:9]
+    reviews += [("happy", "o", 5, None, "adorei", "2018-01-09"), ("blank", "o", 1, None, " ", "2018-01-09")]
 
     found = topics.complaint_topics(markets.frame(spark, schemas.REVIEWS, reviews), topics=2).collect()
 
@@ -254,14 +259,14 @@ def test_topic_shares_add_up_in_every_month(spark, data_dir):
 def least_distance_sum(points):
     """By nested ternary search, which a convex function allows."""
 
-    def lowest(function, low, high):
+    def lowest(function, span):
+        low, high = span.min(), span.max()
         for _ in range(45):
             left, right = (2 * low + high) / 3, (low + 2 * high) / 3
             low, high = (low, right) if function(left) < function(right) else (left, high)
         return function(low)
 
-    xs, ys = points.real, points.imag
-    return lowest(lambda x: lowest(lambda y: np.abs(points - complex(x, y)).sum(), ys.min(), ys.max()), xs.min(), xs.max())
+    return lowest(lambda x: lowest(lambda y: np.abs(points - complex(x, y)).sum(), points.imag), points.real)
 
 
 def assert_medians(found, points):
@@ -311,7 +316,8 @@ def assert_stable(sites, wanted):
     assert sorted(hub_id for hub_id, *_ in members) == list(range(1, count + 1))
     for (_, *hub), group in members.items():
         weights = [site.orders for site in group]
-        assert math.dist(hub, [statistics.fmean([site[axis] for site in group], weights) for axis in ("lat", "lng")]) <= 0.01
+        centre = [statistics.fmean([site[axis] for site in group], weights) for axis in ("lat", "lng")]
+        assert math.dist(hub, centre) <= 0.01
         for site in group:
             nearest = min(math.dist((site.lat, site.lng), other) for _, *other in members)
             assert math.dist((site.lat, site.lng), hub) <= nearest + 1e-9

@@ -28,7 +28,9 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
     assert rows(outputs.read("numbers")) == [(5,)]
 
 
-@pytest.mark.parametrize(("job", "header"), [(sales.revenue_by_month, "revenue"), (forecasts.monthly_demand, "order_count")])
+@pytest.mark.parametrize(
+    ("job", "header"), [(sales.revenue_by_month, "revenue"), (forecasts.monthly_demand, "order_count")]
+)
 def test_monthly_series_are_one_csv_file_in_order(spark, typical_dir, tmp_path, job, header):
     series = job(spark, typical_dir, tmp_path)
 
@@ -55,7 +57,7 @@ def test_every_order_lands_unchanged_in_one_validated_table(spark, awkward_dir,
 
     outputs = Outputs(spark, tmp_path)
     valid, invalid = outputs.read("valid_orders"), outputs.read("invalid_orders")
-    assert_rows(valid.union(invalid.drop("broken_rules")), [row.values() for row in markets.read(awkward_dir)["orders"]])
+    assert_rows(valid.union(invalid.drop("broken_rules")), markets.awkward()["orders"])
     assert rows(invalid.select("order_id")) == rows(broken.select("order_id").distinct())
 
 
