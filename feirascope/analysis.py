@@ -44,34 +44,44 @@ class Analysis:
         self.by = tuple(by)
 
     def overview(self) -> DataFrame:
+        """Total revenue and orders, the average order value, and the first and last month."""
         return revenue.business_overview(self._monthly_totals, self.by)
 
     def revenue_by_month(self) -> DataFrame:
-        return revenue.revenue_by_month(self._monthly_totals, self.by)
+        """Revenue of each month that has orders, ascending."""
+        return revenue.revenue_by_month(self._monthly_totals, self.by).orderBy(*self.by, "month")
 
     def monthly_demand(self) -> DataFrame:
-        return series.unpack(self._demand, self.by)
+        """Orders of every month from the first to the last, ascending."""
+        return series.unpack(self._demand, self.by).orderBy(*self.by, "month")
 
     def forecast(self) -> DataFrame:
+        """Predicted orders per month, with their RMSE and MAE over the months that have happened."""
         return forecast.scored(forecast.forecast(self._demand, self.holdout), self.by)
 
     def forecast_timeline(self) -> DataFrame:
+        """Training months, holdout months and predictions, ready to chart."""
         return forecast.timeline(self._demand, self.holdout, self.by)
 
     def top_categories(self, limit: int = 5) -> DataFrame:
+        """Categories ranked by item revenue."""
         return categories.top_categories(self._category_totals, limit, self.by)
 
     def payment_mix(self, limit: int = 5) -> DataFrame:
+        """Payment types ranked by the value paid."""
         per_order = payments.order_payment_types(self._or_empty(schemas.PAYMENTS))
         return payments.payment_mix(self._in_segments(per_order), limit, self.by)
 
     def review_summary(self) -> DataFrame:
+        """Reviews, mean score and share of low scores."""
         return reviews.review_summary(self._review_totals, self.by)
 
     def delivery_summary(self) -> DataFrame:
+        """Delivered orders, mean days to deliver and share of late ones."""
         return delivery.delivery_summary(self._monthly_totals, self.by)
 
     def top_states(self, limit: int = 5) -> DataFrame:
+        """Customer states ranked by orders."""
         return customers.top_states(self._state_totals, limit, self.by)
 
     def cards(self) -> DataFrame:

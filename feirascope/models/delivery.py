@@ -50,6 +50,8 @@ FEATURES = {
     "season": "avg(season_record)",
 }
 _RIDGE = 1e-4
+# An order unlike any seen before must not be extrapolated to an endless wait.
+_LONGEST_DAYS = 3650
 
 
 def parcels(market: Marketplace, holdout: Holdout) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +137,7 @@ class DeliveryModel:
 
     def predicted_days(self, parcels: DataFrame) -> DataFrame:
         """For a model of `fit_duration`."""
-        days = F.expm1(F.greatest(self.regression.margin(), F.lit(0)))
+        days = F.least(F.greatest(F.expm1(self.regression.margin()), F.lit(0)), F.lit(_LONGEST_DAYS))
         return _features(parcels, self.records).select("order_id", days.alias("predicted_days"), "delivery_days")
 
     @classmethod

@@ -80,7 +80,8 @@ def _examples(sales: DataFrame, holdout: Holdout) -> DataFrame:
             "month",
             "actual_orders",
             "baseline",
-            *(f"coalesce({correction}, 0) AS {name}" for name, correction in _CORRECTIONS.items()),
+            # Rounded, so that the regression cannot take floating-point noise for a signal.
+            *(f"round(coalesce({correction}, 0), 9) AS {name}" for name, correction in _CORRECTIONS.items()),
         )
     )
 

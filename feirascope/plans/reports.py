@@ -1,6 +1,7 @@
 """Jobs that turn the marketplace's metrics into briefs, recommendations and published reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feirascope.analysis import CARD_PANELS, Analysis
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
@@ -143,7 +144,7 @@ def exploration_report(
 ) -> DataFrame:
     """Publish the profile, chart data, brief and recommendations, and return the dashboard panels."""
     market = Marketplace.at(spark, data_dir)
-    tables = Marketplace.at(spark, data_dir, as_stored=True).business_tables()
+    sizes = profile.table_profile(Marketplace.at(spark, data_dir, as_stored=True).business_tables())
     analysis = Analysis(market, holdout)
     outputs = Outputs(spark, output_dir)
     with analysis.cached():
@@ -151,7 +152,7 @@ def exploration_report(
         published, *_ = concurrently(
             spark,
             lambda: outputs.table("panels", panels),
-            lambda: outputs.csv("table_profile", profile.table_profile(tables).repartition(1)),
+            lambda: outputs.csv("table_profile", sizes.repartition(1).sortWithinPartitions(F.desc("row_count"))),
             lambda: outputs.csv("time_coverage", profile.time_coverage(market.orders)),
             lambda: outputs.monthly_csv("revenue_by_month", analysis.revenue_by_month()),
             lambda: outputs.monthly_csv("forecast_timeline", analysis.forecast_timeline()),

@@ -64,7 +64,6 @@ def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """
     declared = ", ".join(f"'{table.name}', array({', '.join(map(sql_string, table.columns))})" for table in tables)
     file = ("table_name", "file_id", "exported_at")
-    body = f"transform(slice(records, 2, size(records)), r -> named_struct('text', r, 'fields', {_fields('r')}))"
     return (
         files_of(files, tables)
         .selectExpr(*file, "IF(startswith(content, '\N{BYTE ORDER MARK}'), substring(content, 2), content) AS text")
@@ -76,12 +75,14 @@ def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
             "size(header) AS width",
             f"transform(map({declared})[table_name], name -> int(array_position(header, name)) - 1) AS places",
         )
-        .selectExpr(*file, "width", "places", f"posexplode({body}) AS (position, record)")
+        .selectExpr(*file, "width", "places", "posexplode(slice(records, 2, size(records))) AS (position, record)")
+        # Later filters cannot be pushed below a generator, so no record is split a second time for them.
+        .selectExpr("*", f"explode(array({_fields('record')})) AS fields")
         .selectExpr(
             *file,
             "position + 1 AS record_no",
-            "IF(size(record.fields) <= width, transform(places, i -> get(record.fields, i)), NULL) AS cells",
-            "IF(size(record.fields) > width, record.text, NULL) AS rejected_record",
+            "IF(size(fields) <= width, transform(places, i -> get(fields, i)), NULL) AS cells",
+            "IF(size(fields) > width, record, NULL) AS rejected_record",
         )
     )
 

@@ -17,9 +17,10 @@ def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
 def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     """Read the columns that the files have, typed by their header names.
 
-    Columns that the schema does not know stay text. The files must share one header; a file
-    that does not fails the read instead of filling the wrong columns. Only free-text tables are
-    read in multi-line mode, because Spark cannot split such a file between tasks.
+    Columns that the schema does not know stay text, and fields beyond the header are ignored.
+    The files must share one header; a file that does not fails the read instead of filling the
+    wrong columns. Only free-text tables are read in multi-line mode, because Spark cannot split
+    such a file between tasks.
     """
     cells = spark.read.csv(paths, header=True, escape='"', multiLine=table.free_text, enforceSchema=False)
     quoted = {name: "`" + name.replace("`", "``") + "`" for name in cells.columns}
