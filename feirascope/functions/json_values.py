@@ -17,5 +17,14 @@ def whole_document(marked: str, text: str) -> str:
 
 def string_at(document: str, path: str) -> str:
     """The member of a variant at `path` if it is a JSON string, and null otherwise."""
+    return _text_of_kind(document, path, "= 'STRING'")
+
+
+def fraction_at(document: str, path: str) -> str:
+    """The member of a variant at `path` in plain digits if it is a decimal fraction, and null otherwise."""
+    return _text_of_kind(document, path, r"RLIKE r'^DECIMAL\(\d+,[1-9]'")
+
+
+def _text_of_kind(document: str, path: str, is_kind: str) -> str:
     member = f"try_variant_get({document}, '{path}')"
-    return f"IF(schema_of_variant({member}) = 'STRING', CAST({member} AS STRING), NULL)"
+    return f"IF(schema_of_variant({member}) {is_kind}, CAST({member} AS STRING), NULL)"

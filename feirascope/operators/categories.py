@@ -32,18 +32,6 @@ def order_categories(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("order_id", "category").agg(F.expr("sum(item_revenue) AS item_revenue"))
 
 
-def order_categories_with_total(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """As `order_categories`, plus a row with a null category for each whole order.
-
-    An order can span categories, so distinct orders do not add up over them. With these extra
-    rows they add up over everything else.
-    """
-    order = ["order_id", *by]
-    return labelled.groupingSets([[*order, "category"], order], *order, "category").agg(
-        F.expr("sum(item_revenue) AS item_revenue")
-    )
-
-
 def category_totals(per_order: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`item_revenue` and distinct `orders` per category, from `order_categories`."""
     return per_order.groupBy(*by, "category").agg(
@@ -61,30 +49,33 @@ def revenue_cube(labelled: DataFrame, orders: DataFrame, customers: DataFrame) -
     """Revenue and exact distinct orders by state, category and month, with every subtotal.
 
     `level` adds 4 where states are totalled, 2 for categories and 1 for months. An order has one
-    state and one month, so those subtotals come from the finest cells and not from the items.
+    state and one month, and where categories are totalled it is counted in its first one only.
+    So all subtotals are sums over the finest cells, and the items are not expanded eightfold.
     """
     placed = orders.join(customers, "customer_id", "left").select("order_id", "customer_state", purchase_month())
     cells = (
-        order_categories_with_total(labelled)
+        order_categories(labelled)
+        .selectExpr("*", "row_number() OVER (PARTITION BY order_id ORDER BY category) = 1 AS is_first")
         .join(placed, "order_id", "left")
         .groupBy("customer_state", "category", "month")
-        .agg(F.expr("sum(item_revenue) AS item_revenue"), F.expr("count(*) AS orders"))
-        .withColumns(
-            {
-                "customer_state": F.expr(f"coalesce(customer_state, '{UNKNOWN}')"),
-                "period": F.expr(f"coalesce({as_month('month')}, '{UNKNOWN}')"),
-            }
+        .agg(
+            F.expr("sum(item_revenue) AS item_revenue"),
+            F.expr("count(*) AS orders"),
+            F.expr("count_if(is_first) AS first_counts"),
         )
+        .withColumn("period", F.expr(as_month("month")))
+        .fillna(UNKNOWN)
     )
-    keys = ["customer_state", "category", "period"]
-    subtotals = cells.groupingSets([keys, keys[:2], keys[1:], ["category"]], *keys).agg(
-        total("item_revenue").alias("item_revenue"), F.expr("sum(orders) AS orders")
-    )
-    return subtotals.selectExpr(
-        "4 * int(customer_state IS NULL) + 2 * int(category IS NULL) + int(period IS NULL) AS level",
-        *(f"coalesce({key}, '{ALL}') AS {key}" for key in keys),
-        "item_revenue",
-        "orders",
+    keys = ("customer_state", "category", "period")
+    return (
+        cells.cube(*keys)
+        .agg(
+            F.expr("int(grouping_id()) AS level"),
+            total("item_revenue").alias("item_revenue"),
+            F.expr("IF(grouping(category) = 1, sum(first_counts), sum(orders)) AS orders"),
+        )
+        .select("level", *keys, "item_revenue", "orders")
+        .fillna(ALL)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feirascope.functions.dates import month_of
-from feirascope.functions.json_values import string_at, whole_document, with_end_marker
+from feirascope.functions.json_values import fraction_at, string_at, whole_document, with_end_marker
 from feirascope.functions.numbers import ratio
 from feirascope.functions.text import sql_string, stripped, unfenced
 from feirascope.operators.brief_sections import BRIEF
@@ -76,8 +76,10 @@ def parse(responses: DataFrame) -> DataFrame:
     """
 
     def member(name: str, default: str = "") -> str:
-        spelled = f"get_json_object(answer, concat(list_path, '[', i, '].{name}'))"
-        return stripped(f"coalesce({string_at('element', f'$.{name}')}, {spelled}, '{default}')")
+        # A variant reorders an object's members, and `get_json_object` gives large fractions an exponent.
+        string, fraction = (value_at("element", f"$.{name}") for value_at in (string_at, fraction_at))
+        other = f"get_json_object(answer, concat(list_path, '[', i, '].{name}'))"
+        return stripped(f"coalesce({string}, {fraction}, {other}, '{default}')")
 
     elements = "try_variant_get(document, list_path, 'ARRAY<VARIANT>')"
     members = f"""transform(slice({elements}, 1, {MOST_RECOMMENDATIONS}), (element, i) -> struct(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from feirascope.functions.measures import SHIPPED, is_late, item_revenue, purchase_month
 from feirascope.functions.numbers import money, ratio, total
-from feirascope.operators.categories import order_categories_with_total
 from feirascope.operators.reviews import score_sums
 from feirascope.sources.scratch import materialize
 
@@ -51,10 +50,13 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
 def seller_sales(labelled: DataFrame, orders: DataFrame) -> DataFrame:
     """`revenue` and `order_count` per seller, purchase month and category, over known orders.
 
-    Rows with a null category hold the seller's totals for the month.
+    An order can span categories, so distinct orders do not add up over them. Rows with a null
+    category hold the seller's totals for the month.
     """
+    parcel = ["order_id", *SELLER]
     return (
-        order_categories_with_total(labelled, SELLER)
+        labelled.groupingSets([[*parcel, "category"], parcel], *parcel, "category")
+        .agg(F.expr("sum(item_revenue) AS item_revenue"))
         .join(orders.select("order_id", purchase_month()), "order_id")
         .groupBy(*SELLER, "month", "category")
         .agg(total("item_revenue").alias("revenue"), F.expr("count(*) AS order_count"))

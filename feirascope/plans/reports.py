@@ -95,7 +95,7 @@ def analysis_summary(
 
 
 def publish_analysis(analysis: Analysis, advice: DataFrame, outputs: Outputs) -> DataFrame:
-    """Publish both monthly series, the brief, the advice and the summary.
+    """Publish an unsegmented analysis: both monthly series, the brief, the advice and the summary.
 
     Returns the two series as they were written, side by side.
     """

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feirascope.analysis import Analysis
 from feirascope.operators import delivery, geography, reviews
 from feirascope.operators.customers import STATE, with_customer
 from feirascope.operators.profile import time_coverage
@@ -11,7 +12,7 @@ from feirascope.sources.outputs import Outputs
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of reviews, mean score and share of low scores."""
-    return reviews.review_summary(reviews.review_totals(Marketplace.at(spark, data_dir).reviews))
+    return Analysis(Marketplace.at(spark, data_dir)).review_summary()
 
 
 def late_delivery_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:

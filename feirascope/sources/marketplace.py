@@ -49,6 +49,8 @@ class Marketplace:
         their key; CSV files are not, and keep one row per key. `as_stored` turns both off, to
         show the data as it is.
         """
+        if not filesystem.exists(spark, str(folder)):
+            raise FileNotFoundError(f"there is no data folder {folder}")
 
         def load(table: Table) -> DataFrame | None:
             path = parquet_path(folder, table)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feirascope.operators.reshaping import no_rows
 from feirascope.sources import filesystem
 from feirascope.sources.keyed_table import KeyedTable
 from feirascope.sources.marketplace import MissingTableError, parquet_path
@@ -54,7 +55,8 @@ class StreamRun:
         self.data_dir = data_dir
         self.outputs = Outputs(spark, output_dir)
         self.batch_bytes = batch_bytes
-        self._writers: list[DataStreamWriter] = []
+        self._writers: dict[str, DataStreamWriter] = {}
+        self._write_empty: dict[str, Callable[[], None]] = {}
 
     def source(self, table: Table) -> DataFrame:
         """An input table as a stream."""
@@ -70,12 +72,13 @@ class StreamRun:
     def append(self, name: str, rows: DataFrame) -> str:
         """Append each row of a stream exactly once to a Parquet table, and return the table's path."""
         path = f"{self.outputs.folder}/{name}"
-        self._add(name, rows.writeStream.format("parquet").option("path", path))
+        self._writers[name] = rows.writeStream.format("parquet").option("path", path)
         return path
 
     def each_batch(self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Give `write` every batch's new and changed rows with its number. A batch may come twice."""
-        self._add(name, stream.writeStream.outputMode("update").foreachBatch(write))
+        self._writers[name] = stream.writeStream.outputMode("update").foreachBatch(write)
+        self._write_empty[name] = lambda: write(no_rows(self.spark, stream.schema.toDDL()), 0)
 
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> KeyedTable:
         """Keep a table equal to a streaming aggregate, by writing the groups that a batch changed."""
@@ -110,20 +113,25 @@ class StreamRun:
 
     def drain(self) -> None:
         """Run the sinks declared since the last call, side by side, until no input is left."""
-        writers, self._writers = self._writers, []
+        writers, self._writers = self._writers, {}
         queries = []
         try:
             with _defaults(self.spark, _STATE_SETTINGS):
-                queries.extend(writer.start() for writer in writers)
+                for name, writer in writers.items():
+                    queries.append(writer.trigger(availableNow=True).start(checkpointLocation=self._checkpoint(name)))
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
 
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
-        checkpoint = f"{self.outputs.folder}/_checkpoints/{name}"
-        self._writers.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+        # Until a first file lands there is no batch. Empty tables stand in, and batch 0 will replace them.
+        for name, write_empty in self._write_empty.items():
+            if not filesystem.glob(self.spark, self._checkpoint(name), "commits/[0-9]*"):
+                write_empty()
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.outputs.folder}/_checkpoints/{name}"
 
 
 @contextmanager

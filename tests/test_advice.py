@@ -90,6 +90,7 @@ def test_cleaning_of_single_answers(spark):
         f" ```{three}": ["act 1", "act 2", "act 3"],
         json.dumps([six[0], 2, *six[2:]]): ["act 1", "act 3", "act 4", "act 5"],
         '[{"action": 2.0, "rationale": {"b": 1, "a": null}}, {"action": null, "rationale": "r"}]': ["2.0"],
+        '[{"action": 16008872.12, "rationale": true}, {"action": 0.0001, "rationale": 1}]': ["16008872.12", "0.0001"],
         f"```JSON\n{three}\n```": [],
         f"{three} I hope this helps!": [],
         f"{three}]": [],

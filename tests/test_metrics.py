@@ -91,6 +91,11 @@ def test_the_overview_names_an_absent_table(spark, tmp_path):
         sales.business_overview(spark, markets.write(tmp_path, {"orders": []}, only_given=True))
 
 
+def test_a_mistyped_folder_is_not_taken_for_a_marketplace_without_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        sales.top_categories(spark, tmp_path / "mistyped")
+
+
 def test_tables_can_be_queried_as_views(spark, awkward_dir):
     Marketplace.at(spark, awkward_dir).create_views()
 

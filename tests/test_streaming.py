@@ -61,6 +61,8 @@ def test_shuffled_batches_and_restarts(spark, awkward_dir, tmp_path, monkeypatch
             patch.setattr(filesystem, "touch", failing_touch)
             run()
 
+    land()
+    assert run().isEmpty()
     land(0, 1)
     run_and_crash(at_write=2, after_publishing=True)
     land(2)
