@@ -1 +1,5 @@
-"""Column expressions shared by the operators. All of them are built-in Spark functions."""
+"""Column expressions shared by the operators. All of them are built-in Spark functions.
+
+Scalar logic in this package is mostly written in Spark SQL's expression syntax. An expression
+then costs one call into the JVM instead of one per operator, which saves seconds on wide plans.
+"""

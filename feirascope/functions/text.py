@@ -1,4 +1,4 @@
-"""Text clean-up. Each function maps a SQL expression to another, so it also works inside lambdas."""
+"""Quoting for SQL, and text clean-up as functions from one SQL expression to another."""
 
 import unicodedata
 
@@ -20,6 +20,11 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_name(column: str) -> str:
+    """Any column name as a SQL identifier."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def stripped(text: str) -> str:
     """Without Unicode white space at either end. Spark's `trim` removes plain spaces only."""
     return f"btrim({text}, {sql_string(_WHITE_SPACE)})"

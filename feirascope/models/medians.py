@@ -1,11 +1,10 @@
 """The geometric median of each zip prefix's points, for prefixes of any size.
 
-A prefix's points never meet in one task. Spark reduces them to the weighted centroids of the
+A large prefix's points never meet in one task. Spark reduces them to the weighted centroids of the
 cells of a polar grid, whose cells grow with the distance from a first guess, and the median is
 solved on those. Merging points into their centroid can only shorten a sum of distances, so the
-cells also give a lower bound on the best possible sum. A prefix is finished when its true sum
-is within tolerance of that bound; for any other, a grid around the improved guess
-subdivides the cells further.
+cells also give a lower bound on the best possible sum. A prefix is finished when its true sum is
+within tolerance of that bound. For any other, a grid around the new guess divides the cells further.
 """
 
 import sys

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from feirascope.functions.dates import month_of
 from feirascope.functions.measures import PURCHASED
-from feirascope.functions.text import sql_string
+from feirascope.functions.text import sql_name, sql_string
 from feirascope.operators.reshaping import stacked
 from feirascope.operators.sketches import distinct_sketch
 
@@ -16,7 +16,7 @@ def _values(table: DataFrame) -> dict[str, str]:
     """Each column as a SQL expression that is null where the cell is missing, NaN included."""
     values = {}
     for field in table.schema:
-        column = "`" + field.name.replace("`", "``") + "`"
+        column = sql_name(field.name)
         is_real = isinstance(field.dataType, DoubleType | FloatType)
         values[field.name] = f"nanvl({column}, NULL)" if is_real else column
     return values

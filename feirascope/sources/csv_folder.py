@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feirascope.functions.text import sql_name
 from feirascope.sources import filesystem
 from feirascope.sources.csv_cells import typed_cell
-from feirascope.sources.schemas import TEXT, Table
+from feirascope.sources.schemas import TEXT, TIME, Table
 
 
 def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
@@ -23,7 +24,11 @@ def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     such a file between tasks.
     """
     cells = spark.read.csv(paths, header=True, escape='"', multiLine=table.free_text, enforceSchema=False)
-    quoted = {name: "`" + name.replace("`", "``") + "`" for name in cells.columns}
-    return cells.selectExpr(
-        *(f"{typed_cell(column, table.columns.get(name, TEXT))} AS {column}" for name, column in quoted.items())
-    )
+
+    def typed(name: str) -> str:
+        cell, kind = sql_name(name), table.columns.get(name, TEXT)
+        # Unlike the nightly exports, these files may write times in any ISO 8601 form.
+        value = f"try_cast({cell} AS {TIME})" if kind == TIME else typed_cell(cell, kind)
+        return f"{value} AS {cell}"
+
+    return cells.selectExpr(*map(typed, cells.columns))

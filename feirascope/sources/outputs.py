@@ -17,8 +17,8 @@ from feirascope.sources.scratch import new_folder
 MARKER = "_PUBLISHED"
 _VERSION = "v" + "[0-9]" * 6
 
-# RFC 4180 quoting, with values written exactly as they are.
-_CSV_OPTIONS = {
+# RFC 4180 quoting, with text written exactly as it is and times to the second.
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -69,8 +69,8 @@ class Outputs:
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Headed CSV. Commas, quotes, line breaks and white space in text are preserved."""
-        path = self.publish(name, rows.write.options(**_CSV_OPTIONS).csv)
-        return self.spark.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path, multiLine=True)
+        path = self.publish(name, rows.write.options(**CSV_OPTIONS).csv)
+        return self.spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(path, multiLine=True)
 
     def monthly_csv(self, name: str, series: DataFrame) -> DataFrame:
         """A series with one row per month, as a single CSV file with the months ascending."""

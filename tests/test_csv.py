@@ -139,7 +139,7 @@ def download_dir(tmp_path_factory):
         "shop_orders_dataset.csv": [
             f"customer_id,order_id,{times}",
             "c1,o1,2018-04-10 10:00:00,2018-04-15 10:00:00,2018-04-20",
-            "c2,o2,2018-05-12 10:00:00,2018-05-20 10:00:00,2018-05-18",
+            "c2,o2,2018-05-12T10:00:00.000,2018-05-20 10:00:00,2018-05-18",
             "c3,o3,2018-06-02 10:00:00,2018-06-07 10:00:00,2018-06-10",
             "c3,o3,2018-06-02 10:00:00,2018-06-07 10:00:00,2018-06-10",
         ],
