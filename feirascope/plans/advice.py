@@ -10,24 +10,37 @@ from feirascope.sources.outputs import Outputs
 
 
 def brief_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evidence bullets of every archived brief, by section."""
+    """The evidence bullets of every archived brief, by section.
+
+    It turns the text archive back into rows that can be searched and counted.
+    """
     return sections.brief_sections(Marketplace.at(spark, data_dir).stored_briefs)
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five rule-based recommendations for every archived brief."""
+    """The five rule-based recommendations for every archived brief.
+
+    Every brief gets all five, with empty evidence where its text lacks a section.
+    """
     advice = rules.recommend_from_text(Marketplace.at(spark, data_dir).stored_briefs)
     return advice.selectExpr("brief_id", "inline_outer(recommendations)")
 
 
 def recommendation_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a chat request for every archived brief as JSON, ready to send."""
+    """Publish a chat request for every archived brief as JSON, ready to send.
+
+    The result shows what the written requests hold. A brief without text gets none.
+    """
     requests = prompts.chat_requests(Marketplace.at(spark, data_dir).stored_briefs)
     return prompts.describe_requests(Outputs(spark, output_dir).json("requests", requests))
 
 
 def unwrapped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each logged attempt ended, with the answer's text and model where there is one."""
+    """How each logged attempt ended, with the answer's text and model where there is one.
+
+    The `outcome` is 'no_reply', 'http_error', 'bad_body' or 'ok', which tells an outage from a model
+    that misbehaves.
+    """
     market = Marketplace.at(spark, data_dir)
     unwrapped = responses.unwrap(responses.distinct_attempts(market.model_responses))
     return responses.with_model_used(unwrapped, market.stored_briefs).select(
@@ -36,24 +49,37 @@ def unwrapped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable recommendations in every logged reply."""
+    """The usable recommendations in every logged reply.
+
+    Code fences and padding are removed. An answer that is not one whole JSON list of them gives no
+    rows.
+    """
     return responses.cleaned_recommendations(Marketplace.at(spark, data_dir).model_responses)
 
 
 def recommendation_figure_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each model recommendation cites only figures that its brief contains."""
+    """Whether each model recommendation cites only figures that its brief contains.
+
+    This catches invented numbers. Figures are compared as written, so `1200.50` is not `1,200.50`.
+    """
     market = Marketplace.at(spark, data_dir)
     return responses.check_figures(market.model_responses, market.stored_briefs)
 
 
 def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successes, retries, rate limits and fallbacks per model and month."""
+    """Successes, retries, rate limits and fallbacks per model and month.
+
+    It is the basis for choosing a model. `fallback_share` is taken over the briefs that were sent.
+    """
     market = Marketplace.at(spark, data_dir)
     return responses.model_reliability(market.stored_briefs, market.model_responses)
 
 
 def final_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every brief's recommendations as JSON: a model's if it answered well, else the rules'."""
+    """Publish every brief's recommendations as JSON: a model's if it answered well, else the rules'.
+
+    Every brief ends up with three to five, all from one source, which `model_used` names.
+    """
     market = Marketplace.at(spark, data_dir)
     return _publish_choice(market.stored_briefs, market.model_responses, Outputs(spark, output_dir))
 

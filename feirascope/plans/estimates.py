@@ -10,23 +10,38 @@ from feirascope.sources.outputs import Outputs
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a sketch of the buyers per category and month, and estimate all totals from those."""
+    """Publish a sketch of the buyers per category and month, and estimate all totals from those.
+
+    Distinct counts cannot be added up, but sketches can be merged, so no coarser total needs the items
+    again. Estimates are typically within 1%.
+    """
     market = Marketplace.at(spark, data_dir)
     buyers = sketches.buyer_sketches(labelled_items(market), market.orders, market.customers)
     return sketches.distinct_buyers(Outputs(spark, output_dir).table("buyer_sketches", buyers))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and worst-case delivery times per state and month."""
+    """Estimated typical and worst-case delivery times per state and month.
+
+    Means hide the slow tail that customers complain about. An estimate is off by at most 0.05% of the
+    ranks.
+    """
     market = Marketplace.at(spark, data_dir)
     return sketches.delivery_percentiles(with_customer(market.orders, market.customers), STATE)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that make up at least 0.2% of the units sold."""
+    """The products that make up at least 0.2% of the units sold.
+
+    Nothing is shuffled by product, so this stays cheap for any catalogue. Products down to 0.1% may be
+    listed too.
+    """
     return sketches.frequent_products(Marketplace.at(spark, data_dir).items)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing cells and estimated distinct values of every column of the nine tables."""
+    """Missing cells and estimated distinct values of every column of the nine tables.
+
+    It shows which columns are keys, labels or mostly empty, in one scan and without a shuffle of rows.
+    """
     return profile.column_profile(Marketplace.at(spark, data_dir, as_stored=True).business_tables())

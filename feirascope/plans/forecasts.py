@@ -22,7 +22,11 @@ def seller_series(market: Marketplace, through: date) -> DataFrame:
 
 
 def monthly_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish orders per month, without gaps, as CSV."""
+    """Publish orders per month, without gaps, as CSV.
+
+    This is the series that the forecast learns from. Months without orders are 0, and the partial
+    months at either end stay in.
+    """
     demand = series.unpack(series.order_series(Marketplace.at(spark, data_dir).orders))
     return Outputs(spark, output_dir).monthly_csv("monthly_demand", demand)
 
@@ -34,25 +38,39 @@ def monthly_demand_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The marketplace's forecast, scored on the holdout."""
+    """The marketplace's forecast, scored on the holdout.
+
+    `rmse` and `mae` are the same on every row. They cover the predicted months that the data reaches,
+    and are null if it reaches none.
+    """
     demand = series.order_series(Marketplace.at(spark, data_dir).orders)
     return forecast.scored(forecast.forecast(demand, holdout)).drop("lead")
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The marketplace's training months, holdout months and forecast on one timeline."""
+    """The marketplace's training months, holdout months and forecast on one timeline.
+
+    This is the data behind the forecast chart. `error` is predicted minus actual.
+    """
     return forecast.timeline(series.order_series(Marketplace.at(spark, data_dir).orders), holdout)
 
 
 def demand_forecast_by_state(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The scored forecast of every customer state, as if each were a marketplace of its own."""
+    """The scored forecast of every customer state, as if each were a marketplace of its own.
+
+    So a state whose orders stopped before the cutoff is forecast from its own last month.
+    """
     market = Marketplace.at(spark, data_dir)
     demand = series.order_series(with_customer(market.orders, market.customers), STATE)
     return forecast.scored(forecast.forecast(demand, holdout), STATE).drop("lead", "model_name")
 
 
 def demand_forecast_by_seller(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The forecast of the holdout months for every registered seller, new and idle ones included."""
+    """The forecast of the holdout months for every registered seller, new and idle ones included.
+
+    Capacity planning needs the same months for all, so idle months up to the cutoff count as 0. A
+    seller without history is forecast 0.
+    """
     market = Marketplace.at(spark, data_dir)
     demand = market.sellers.select(*SELLER).join(seller_series(market, holdout.last_training_month), *SELLER, "left")
     return forecast.forecast(demand, holdout).select(*SELLER, "month", "history_months", "predicted_order_count")
@@ -61,46 +79,70 @@ def demand_forecast_by_seller(spark: SparkSession, data_dir: str, holdout: Holdo
 def demand_forecast_by_category(
     spark: SparkSession, data_dir: str, holdout: Holdout = Holdout(horizon=15)
 ) -> DataFrame:
-    """The forecast of every category for more than a year ahead, to plan inventory by."""
+    """The forecast of every category for more than a year ahead, to plan inventory by.
+
+    Beyond twelve months the last season repeats. Predictions are never fed back in as history.
+    """
     market = Marketplace.at(spark, data_dir)
     demand = series.item_series(labelled_items(market), market.orders, ["category"], holdout.last_training_month)
     return forecast.forecast(demand, holdout).select("category", "month", "predicted_order_count")
 
 
 def train_holdout_split_by_product(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """Every product's monthly demand without gaps, divided into training and holdout months."""
+    """Every product's monthly demand without gaps, divided into training and holdout months.
+
+    Other models can be trained and tested on this. Each series runs from the product's own first sale
+    to its own last.
+    """
     market = Marketplace.at(spark, data_dir)
     return series.split_at_cutoff(series.item_series(market.items, market.orders, PRODUCT), holdout, PRODUCT)
 
 
 def forecast_components_by_product(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The mean, trend and seasonal signals behind every product's forecast."""
+    """The mean, trend and seasonal signals behind every product's forecast.
+
+    They explain a surprising prediction. Products first sold after the cutoff have no rows.
+    """
     market = Marketplace.at(spark, data_dir)
     demand = series.item_series(market.items, market.orders, PRODUCT, holdout.last_training_month)
     return forecast.components(demand, holdout, PRODUCT)
 
 
 def forecast_accuracy_by_product(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """Every product's forecast against what it really sold in the holdout."""
+    """Every product's forecast against what it really sold in the holdout.
+
+    It tells which products' forecasts can be trusted. A month without sales is scored as 0.
+    """
     market = Marketplace.at(spark, data_dir)
     demand = series.item_series(market.items, market.orders, PRODUCT, holdout.last_month)
     return forecast_evaluation.accuracy(demand, holdout, PRODUCT)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The error of the seller forecasts from twelve rolling cutoffs, by lead."""
+    """The error of the seller forecasts from twelve rolling cutoffs, by lead.
+
+    One holdout can be lucky. This shows how error moves with the season and with distance; a negative
+    `bias` means that the forecast runs low.
+    """
     demand = seller_series(Marketplace.at(spark, data_dir), holdout.last_month)
     return forecast_evaluation.backtest(demand, holdout).withColumnRenamed("forecasts", "sellers")
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The blend ranked against its three signals on every established seller's holdout."""
+    """The blend ranked against its three signals on every established seller's holdout.
+
+    It shows whether blending is worth it. Rank 1 has the least squared error, and a seller needs a year
+    of history to take part.
+    """
     demand = seller_series(Marketplace.at(spark, data_dir), holdout.last_month)
     return forecast_evaluation.compare_models(demand, SELLER, holdout)
 
 
 def forecast_reconciliation(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The state forecasts, scaled to add up to the marketplace's."""
+    """The state forecasts, scaled to add up to the marketplace's.
+
+    Regional and central plans then agree. Orders without a state form the state 'unknown'.
+    """
     market = Marketplace.at(spark, data_dir)
     placed = market.orders.join(market.customers, "customer_id", "left").fillna(UNKNOWN, list(STATE))
     reconciled = forecast_evaluation.reconcile(series.monthly_order_counts(placed, STATE), *STATE, holdout)

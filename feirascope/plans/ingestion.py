@@ -72,13 +72,20 @@ def load_all_tables(
 
 
 def load_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the order exports into a table with parsed timestamps."""
+    """Load the order exports into a table with parsed timestamps.
+
+    Every readable record is kept, repeats included; `upsert_orders` is the job that picks the latest.
+    """
     loaded = load_exports(Marketplace.at(spark, data_dir).csv_files, [ORDERS], Outputs(spark, output_dir))
     return loaded[ORDERS.name].select("file_id", *ORDERS.columns)
 
 
 def load_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the review exports with every comment intact, and export them again as uniform CSV."""
+    """Load the review exports with every comment intact, and export them again as uniform CSV.
+
+    Comments keep their commas, quotes, line breaks and backslashes, and the new CSV reads back to the
+    same rows.
+    """
     outputs = Outputs(spark, output_dir)
     loaded = load_exports(Marketplace.at(spark, data_dir).csv_files, [schemas.REVIEWS], outputs)
     reviews = loaded[schemas.REVIEWS.name].select("file_id", *schemas.REVIEWS.columns)
@@ -87,7 +94,10 @@ def load_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def load_addresses_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the customer, seller and geolocation exports, and count their rows per zip prefix."""
+    """Load the customer, seller and geolocation exports, and count their rows per zip prefix.
+
+    Prefixes stay text, so leading zeros survive. The counts show which prefixes lack a location.
+    """
     kinds = {"customer": schemas.CUSTOMERS, "seller": schemas.SELLERS, "geolocation": schemas.GEOLOCATION}
     loaded = load_exports(Marketplace.at(spark, data_dir).csv_files, [*kinds.values()], Outputs(spark, output_dir))
     prefixes = stacked(
@@ -102,14 +112,22 @@ def load_addresses_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the order table with the new and corrected orders of the exports merged in."""
+    """Publish the order table with the new and corrected orders of the exports merged in.
+
+    An order's last exported version replaces its whole row, nulls included. Nothing is deleted, and the
+    input is left as it is.
+    """
     market = Marketplace.at(spark, data_dir)
     merged = changes.upsert_orders(market.orders, csv_exports.exported_rows(market.csv_files, ORDERS))
     return Outputs(spark, output_dir).table("merged_orders", merged)
 
 
 def append_new_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the payment table with each exported payment that it lacks added once."""
+    """Publish the payment table with each exported payment that it lacks added once.
+
+    A file that is sent again therefore never inflates revenue. `file_id` is null on the rows that were
+    there before.
+    """
     market = Marketplace.at(spark, data_dir)
     outputs = Outputs(spark, output_dir)
     exported = load_exports(market.csv_files, [PAYMENTS], outputs)[PAYMENTS.name]
@@ -123,7 +141,10 @@ def append_new_payments(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish which status each exported order had from when to when."""
+    """Publish which status each exported order had from when to when.
+
+    The order table knows only the present status. `valid_to` is null for the current period.
+    """
     exported = csv_exports.exported_rows(Marketplace.at(spark, data_dir).csv_files, ORDERS)
     return Outputs(spark, output_dir).table("order_status_history", status_history(exported))
 

@@ -15,18 +15,29 @@ from feirascope.sources.outputs import Outputs
 
 
 def smoothed_demand_forecast(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """Every seller's forecast by exponential smoothing with a trend, to set beside the blend."""
+    """Every seller's forecast by exponential smoothing with a trend, to set beside the blend.
+
+    `alpha` and `beta` are the rates that fit the seller's history best, and `squared_error` is that
+    fit.
+    """
     series = seller_series(Marketplace.at(spark, data_dir), holdout.last_training_month)
     return smoothing.smoothed_forecast(series, holdout, SELLER)
 
 
 def fit_blend_weights(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The blend weights that the sellers' history favours, and their error against the fixed ones."""
+    """The blend weights that the sellers' history favours, and their error against the fixed ones.
+
+    It tells how much retuning the forecast could gain. There is no row if no seller has over a year of
+    history.
+    """
     return blend_weights.fit_blend_weights(seller_series(Marketplace.at(spark, data_dir), holdout.last_training_month))
 
 
 def demand_model_with_drivers(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """The holdout forecast for every state and category, from one model learned across them all."""
+    """The holdout forecast for every state and category, from one model learned across them all.
+
+    These series are too thin for the blend, which sees each one alone.
+    """
     market = Marketplace.at(spark, data_dir)
     return demand.pooled_forecast(labelled_items(market), with_customer(market.orders, market.customers), holdout)
 
@@ -34,7 +45,11 @@ def demand_model_with_drivers(spark: SparkSession, data_dir: str, holdout: Holdo
 def late_delivery_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish a model of lateness, and score the holdout's orders with it."""
+    """Publish a model of lateness, and score the holdout's orders with it.
+
+    It uses only what checkout knows, so a risky order can be flagged at once. `DeliveryModel.load`
+    scores again without retraining.
+    """
     past, upcoming = parcels(Marketplace.at(spark, data_dir), holdout)
     model = DeliveryModel.fit_lateness(past)
     model.save(Outputs(spark, output_dir), "lateness_model")
@@ -44,7 +59,11 @@ def late_delivery_risk(
 def delivery_time_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish a model of delivery time, and score the holdout's orders with it."""
+    """Publish a model of delivery time, and score the holdout's orders with it.
+
+    It uses only what checkout knows, so it can improve the date that customers are promised.
+    `DeliveryModel.load` scores again without retraining.
+    """
     past, upcoming = parcels(Marketplace.at(spark, data_dir), holdout)
     model = DeliveryModel.fit_duration(past)
     model.save(Outputs(spark, output_dir), "delivery_time_model")
@@ -52,27 +71,42 @@ def delivery_time_model(
 
 
 def low_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much lateness and each day of waiting raise the odds of a low score."""
+    """How much lateness and each day of waiting raise the odds of a low score.
+
+    The two go together, and only a joint fit tells what a broken promise costs beyond the wait itself.
+    """
     market = Marketplace.at(spark, data_dir)
     return satisfaction.low_score_odds(market.reviews, market.orders)
 
 
 def review_text_low_score(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """How likely each comment after the cutoff is to come from a dissatisfied customer."""
+    """How likely each comment after the cutoff is to come from a dissatisfied customer.
+
+    Only the title and message are used, so the same model can triage text that comes without a score.
+    """
     return satisfaction.low_score_from_text(Marketplace.at(spark, data_dir).reviews, holdout)
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of the low-score comments, and each one's share month by month."""
+    """The themes of the low-score comments, and each one's share month by month.
+
+    Scores say that customers are unhappy; this says about what, without any labelled examples.
+    """
     return topics.complaint_topics(Marketplace.at(spark, data_dir).reviews)
 
 
 def zip_median_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zip prefix at the geometric median of its points, which stray ones cannot drag away."""
+    """Every zip prefix at the geometric median of its points, which stray ones cannot drag away.
+
+    The summed distance of each result is proven to be within 0.1% of the least possible.
+    """
     return medians.geometric_medians(zip_points(Marketplace.at(spark, data_dir).geolocation))
 
 
 def delivery_hubs(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Regional hubs placed where orders are dense, and the hub of every zip prefix."""
+    """Regional hubs placed where orders are dense, and the hub of every zip prefix.
+
+    They are first candidates for depot sites. Distances are straight lines in degrees.
+    """
     market = Marketplace.at(spark, data_dir)
     return hubs.place_hubs(hubs.demand_sites(market.orders, market.customers, market.geolocation), count)

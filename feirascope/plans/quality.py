@@ -9,17 +9,27 @@ from feirascope.sources.outputs import Outputs
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns and missing cells of each of the nine tables."""
+    """Rows, columns and missing cells of each of the nine tables.
+
+    Tables are taken as they are stored. A cell is missing if it is null or NaN, not if it is blank.
+    """
     return profile.table_profile(Marketplace.at(spark, data_dir, as_stored=True).business_tables())
 
 
 def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and the last purchase."""
+    """The first and the last purchase.
+
+    Check this before choosing a cutoff. There is always one row, of nulls if no order is dated.
+    """
     return profile.time_coverage(Marketplace.at(spark, data_dir).orders)
 
 
 def validate_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the valid orders, quarantine the others and list each rule that they break."""
+    """Publish the valid orders, quarantine the others and list each rule that they break.
+
+    The rules are `operators.quality.ORDER_RULES`. Every order lands unchanged in exactly one of
+    `valid_orders` and `invalid_orders`.
+    """
     outputs = Outputs(spark, output_dir)
     valid, invalid = quality.check_orders(Marketplace.at(spark, data_dir).orders)
     _, quarantine = concurrently(
@@ -29,5 +39,8 @@ def validate_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def join_path_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null keys, orphans and fan-out on every join path between the tables."""
+    """Null keys, orphans and fan-out on every join path between the tables.
+
+    It warns where an inner join would lose rows and where any join would multiply them.
+    """
     return quality.audit_join_paths(Marketplace.at(spark, data_dir).business_tables())

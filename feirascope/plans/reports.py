@@ -18,14 +18,21 @@ from feirascope.sources.scratch import materialize
 
 
 def kpi_cards_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine revenue, review and delivery cards of every customer state."""
+    """The nine revenue, review and delivery cards of every customer state.
+
+    There is one row per state and metric, which is the shape that a dashboard wants.
+    """
     return Analysis(Marketplace.at(spark, data_dir), by=STATE).cards().select(*STATE, "metric", "value")
 
 
 def analysis_brief(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish the marketplace's brief as text, and return its bullets."""
+    """Publish the marketplace's brief as text, and return its bullets.
+
+    The brief is what managers read and what a language model is given. Its sections are those of
+    `operators.briefs.SECTION_TITLES`.
+    """
     analysis = Analysis(Marketplace.at(spark, data_dir), holdout)
     Outputs(spark, output_dir).text("brief", analysis.brief())
     return analysis.bullets()
@@ -34,7 +41,11 @@ def analysis_brief(
 def state_briefs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish the full brief of every customer state in a folder of its own, and return the bullets."""
+    """Publish the full brief of every customer state in a folder of its own, and return the bullets.
+
+    A regional manager gets exactly the brief that the marketplace would have if it held only that
+    state's orders.
+    """
     analysis = Analysis(Marketplace.at(spark, data_dir), holdout, by=STATE)
     Outputs(spark, output_dir).text("state_briefs", analysis.brief(), by=STATE)
     return analysis.bullets()
@@ -43,7 +54,11 @@ def state_briefs(
 def seller_briefs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish a table with a short brief for every seller, and return the bullets."""
+    """Publish a table with a short brief for every seller, and return the bullets.
+
+    It has the seller's totals, latest complete months and best categories, all from item revenue, since
+    one payment can span several sellers.
+    """
     market = Marketplace.at(spark, data_dir)
     sales = materialize(seller_sales(labelled_items(market), market.orders))
     bullets = materialize(briefs.seller_bullets(sales, holdout))
@@ -54,7 +69,10 @@ def seller_briefs(
 def marketplace_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish the marketplace's five rule-based recommendations, with the prompt, as JSON."""
+    """Publish the marketplace's five rule-based recommendations, with the prompt, as JSON.
+
+    They need no language model. `evidence` holds the brief's figures that each one rests on.
+    """
     analysis = Analysis(Marketplace.at(spark, data_dir), holdout)
     return _publish_rule_advice(analysis, Outputs(spark, output_dir), "recommendations")
 
@@ -77,7 +95,11 @@ def _publish_rule_advice(analysis: Analysis, outputs: Outputs, name: str) -> Dat
 def analysis_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish the nested JSON summary, and return its figures and labels by path."""
+    """Publish the nested JSON summary, and return its figures and labels by path.
+
+    The summary is for other programs to read. The result is taken from the written file, with paths
+    such as `forecast.predictions.0.month`.
+    """
     analysis = Analysis(Marketplace.at(spark, data_dir), holdout)
     published = Outputs(spark, output_dir).json("analysis_summary", analysis.summary(analysis.rule_advice()))
 
@@ -118,7 +140,11 @@ def published_outputs(
     service: ChatService | None = None,
     model: str | None = None,
 ) -> DataFrame:
-    """Publish the five outputs of the analysis, asking `model` for advice if a service is given."""
+    """Publish the five outputs of the analysis, asking `model` for advice if a service is given.
+
+    They are the two monthly series, the brief, the recommendations and the summary. The result is the
+    two series side by side.
+    """
     if service and not model:
         raise ValueError("name the model that the service should ask")
     analysis = Analysis(Marketplace.at(spark, data_dir), holdout)
@@ -130,7 +156,10 @@ def published_outputs(
 def csv_to_published_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Publish the five outputs of the analysis from the raw CSV exports alone."""
+    """Publish the five outputs of the analysis from the raw CSV exports alone.
+
+    It fails if orders or payments have no file. Running it again completes or replaces the outputs.
+    """
     analysis = Analysis(Marketplace.from_exports(Marketplace.at(spark, data_dir).csv_files), holdout)
     return publish_analysis(analysis, analysis.rule_advice(), Outputs(spark, output_dir))
 
@@ -142,7 +171,10 @@ def exploration_report(
     holdout: Holdout = DEFAULT_HOLDOUT,
     limit: int = 10,
 ) -> DataFrame:
-    """Publish the profile, chart data, brief and recommendations, and return the dashboard panels."""
+    """Publish the profile, chart data, brief and recommendations, and return the dashboard panels.
+
+    This is the first look at a new marketplace, so all nine tables are required.
+    """
     market = Marketplace.at(spark, data_dir)
     sizes = profile.table_profile(Marketplace.at(spark, data_dir, as_stored=True).business_tables())
     analysis = Analysis(market, holdout)

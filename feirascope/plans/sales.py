@@ -17,7 +17,11 @@ def labelled_items(market: Marketplace) -> DataFrame:
 
 
 def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its purchase month and the sum of its payments."""
+    """Every order with its purchase month and the sum of its payments.
+
+    This is the grain from which all payment revenue is added up. An unpaid order is worth 0, and
+    repeated or negative payments count as they stand.
+    """
     market = Marketplace.at(spark, data_dir)
     return revenue.order_values(market.orders, market.payments).select(
         "order_id", "customer_id", "order_status", "month", "order_payment_value"
@@ -25,14 +29,21 @@ def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total revenue, number of orders and average order value."""
+    """Total revenue, number of orders and average order value.
+
+    These are the headline figures, in exactly one row. Cancelled, unpaid and undated orders all count,
+    and without orders all three are 0.
+    """
     market = Marketplace.at(spark, data_dir)
     overview = revenue.business_overview(revenue.monthly_totals(market.orders, market.payments))
     return overview.select("total_revenue", "total_orders", "avg_order_value")
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish revenue per purchase month as CSV."""
+    """Publish revenue per purchase month as CSV.
+
+    A month without orders has no row. Undated orders are in the overview but in no month.
+    """
     market = Marketplace.at(spark, data_dir)
     series = revenue.revenue_by_month(revenue.monthly_totals(market.orders, market.payments))
     return Outputs(spark, output_dir).monthly_csv("revenue_by_month", series)
@@ -41,88 +52,141 @@ def revenue_by_month(spark: SparkSession, data_dir: str, output_dir: str | None
 def recent_complete_revenue_by_state(
     spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Each state's revenue in its three latest complete months."""
+    """Each state's revenue in its three latest complete months.
+
+    Months after the holdout are still filling up and would look like a collapse, so they are left out.
+    `position` 1 is the oldest of the three.
+    """
     market = Marketplace.at(spark, data_dir)
     totals = revenue.monthly_totals(with_customer(market.orders, market.customers), market.payments, STATE)
     return revenue.recent_complete_revenue(totals, holdout, by=STATE)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that were not paid what their items cost, and why."""
+    """The orders that were not paid what their items cost, and why.
+
+    Revenue from payments and revenue from items never quite agree. The `difference` of these rows adds
+    up to exactly that gap.
+    """
     market = Marketplace.at(spark, data_dir)
     return revenue.reconcile_revenue(market.orders, market.payments, market.items)
 
 
 def item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sold item with a readable category and its revenue including freight."""
+    """Every sold item with a readable category and its revenue including freight.
+
+    This is the grain from which all category revenue is added up. Repeated items and those of unknown
+    orders keep their rows.
+    """
     return labelled_items(Marketplace.at(spark, data_dir)).selectExpr(
         "order_id", "order_item_id", "product_id", "seller_id", "category", "CAST(item_revenue AS DECIMAL(38, 2))"
     )
 
 
 def top_categories(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The categories that earn most."""
+    """The categories that earn most.
+
+    They are where stock and promotion matter most. 'unknown' competes like any other, and an order
+    counts once in each category that it buys from.
+    """
     return Analysis(Marketplace.at(spark, data_dir)).top_categories(limit)
 
 
 def top_categories_by_state(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The categories that earn most in each customer state."""
+    """The categories that earn most in each customer state.
+
+    Regional merchandising starts from this. Only items of orders with a known state count.
+    """
     return Analysis(Marketplace.at(spark, data_dir), by=STATE).top_categories(limit)
 
 
 def item_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item revenue and distinct orders by state, category and month, with all subtotals."""
+    """Item revenue and distinct orders by state, category and month, with all subtotals.
+
+    A dashboard can look any total up here, which matters because distinct orders cannot be added over
+    categories. A totalled column shows 'all', and a missing value 'unknown'.
+    """
     market = Marketplace.at(spark, data_dir)
     return categories.revenue_cube(labelled_items(market), market.orders, market.customers)
 
 
 def category_revenue_growth(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
-    """Each category's monthly revenue, with its growth on the month and on the year."""
+    """Each category's monthly revenue, with its growth on the month and on the year.
+
+    Only complete months are shown. A growth is null where the earlier month had no revenue.
+    """
     market = Marketplace.at(spark, data_dir)
     return categories.revenue_growth(labelled_items(market), market.orders, holdout)
 
 
 def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by revenue, with their running share of it."""
+    """All products ranked by revenue, with their running share of it.
+
+    The rank at which `cumulative_share` passes 0.8, say, tells how few products carry the marketplace.
+    """
     return products.revenue_concentration(Marketplace.at(spark, data_dir).items)
 
 
 def payment_mix(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The payment methods through which most is paid."""
+    """The payment methods through which most is paid.
+
+    Unlike the overview, this includes payments towards unknown orders. An order that was paid in
+    several ways counts once under each.
+    """
     return Analysis(Marketplace.at(spark, data_dir)).payment_mix(limit)
 
 
 def payment_mix_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment methods, split payments and installments per state and month."""
+    """Payment methods, split payments and installments per state and month.
+
+    It shows where and when checkout habits shift. There is one row per state, purchase month and
+    payment type.
+    """
     market = Marketplace.at(spark, data_dir)
     return payments.monthly_payment_mix(market.payments, with_customer(market.orders, market.customers), STATE)
 
 
 def top_customer_states(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The customer states that order most."""
+    """The customer states that order most.
+
+    They are where regional work pays off first. Orders without a known state are left out.
+    """
     return Analysis(Marketplace.at(spark, data_dir)).top_states(limit)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and total spend of every person who ordered."""
+    """Recency, frequency and total spend of every person who ordered.
+
+    A person gets a new customer id with every order, so repeat buyers show only at this grain.
+    """
     market = Marketplace.at(spark, data_dir)
     return customers.customer_value(market.orders, market.customers, market.payments)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's new buyers who buy in each later month."""
+    """The share of each month's new buyers who buy in each later month.
+
+    Every cohort runs to the latest purchase month, with 0 for months in which none of it came back.
+    """
     market = Marketplace.at(spark, data_dir)
     return customers.cohort_retention(market.orders, market.customers)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, punctuality and review scores of every registered seller."""
+    """Revenue, punctuality and review scores of every registered seller.
+
+    It tells which sellers need attention. Those who never sold have zero counts and no rates.
+    """
     market = Marketplace.at(spark, data_dir)
     return sellers.seller_scorecard(market.sellers, market.items, market.orders, market.reviews)
 
 
 def order_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one wide row per order, with its customer, items, payments and reviews."""
+    """Publish one wide row per order, with its customer, items, payments and reviews.
+
+    Joining the raw tables multiplies amounts by the number of matching rows. This table can be summed
+    safely.
+    """
     market = Marketplace.at(spark, data_dir)
     facts = order_facts(market.orders, market.customers, market.items, market.payments, market.reviews)
     return Outputs(spark, output_dir).table("order_facts", facts)

@@ -11,46 +11,73 @@ from feirascope.sources.outputs import Outputs
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of reviews, mean score and share of low scores."""
+    """Number of reviews, mean score and share of low scores.
+
+    This is the brief's measure of satisfaction: one row, or none if there are no reviews.
+    """
     return Analysis(Marketplace.at(spark, data_dir)).review_summary()
 
 
 def late_delivery_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review scores per month for late, punctual and undelivered orders."""
+    """Review scores per month for late, punctual and undelivered orders.
+
+    It shows what a broken promise costs in satisfaction, and whether that changes over time.
+    """
     market = Marketplace.at(spark, data_dir)
     return reviews.scores_by_delivery_outcome(market.reviews, market.orders)
 
 
 def delivery_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days to deliver, and lateness, of every delivered order."""
+    """Days to deliver, and lateness, of every delivered order.
+
+    The timestamps decide what is delivered, since statuses are unreliable.
+    """
     return delivery.delivery_facts(Marketplace.at(spark, data_dir).orders)
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of deliveries, mean days to deliver and share of late ones."""
+    """Number of deliveries, mean days to deliver and share of late ones.
+
+    This is the brief's measure of logistics: one row, or none if nothing was delivered.
+    """
     return delivery.delivery_summary(Marketplace.at(spark, data_dir).orders.agg(*delivery.delivery_sums()))
 
 
 def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that approval, handling and transit take in each state, with exact percentiles."""
+    """The days that approval, handling and transit take in each state, with exact percentiles.
+
+    It tells whether payment, sellers or carriers hold parcels up. An order counts in each stage for
+    which it has both timestamps, and 'total' runs from purchase to delivery.
+    """
     market = Marketplace.at(spark, data_dir)
     return delivery.stage_times(with_customer(market.orders, market.customers), STATE)
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's open and overdue orders at the end of every day."""
+    """Each state's open and overdue orders at the end of every day.
+
+    Delivery figures see only parcels that arrived; this shows those that have not. Cancelled and
+    unavailable orders are never open.
+    """
     market = Marketplace.at(spark, data_dir)
     placed = with_customer(market.orders, market.customers)
     return delivery.open_order_backlog(placed, time_coverage(market.orders), STATE)
 
 
 def zip_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one location per zip prefix, which unlike the raw points is safe to join on."""
+    """Publish one location per zip prefix, which unlike the raw points is safe to join on.
+
+    A prefix without a valid point keeps its row, with null coordinates.
+    """
     centroids = geography.zip_centroids(Marketplace.at(spark, data_dir).geolocation)
     return Outputs(spark, output_dir).table("zip_centroids", centroids)
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance, freight and lateness from each seller state to each customer state."""
+    """Distance, freight and lateness from each seller state to each customer state.
+
+    It points out lanes that are dear or late for their length. Distances are between the mean points of
+    the zip prefixes, for the `located_items` that have both.
+    """
     market = Marketplace.at(spark, data_dir)
     return geography.shipping_lanes(market.items, market.orders, market.customers, market.sellers, market.geolocation)

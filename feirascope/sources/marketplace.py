@@ -64,6 +64,19 @@ class Marketplace:
 
         return cls(spark, load, str(folder))
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, database: str) -> Self:
+        """The marketplace in a database of Spark's catalog, under the tables' stored names.
+
+        Where the tables are bucketed by `order_id`, joins and totals per order need no shuffle.
+        """
+
+        def load(table: Table) -> DataFrame | None:
+            name = f"{database}.{table.stored_name}"
+            return spark.table(name) if spark.catalog.tableExists(name) else None
+
+        return cls(spark, load, f"the database {database}")
+
     @classmethod
     def from_exports(cls, files: DataFrame) -> Self:
         """The marketplace that raw CSV exports describe. A table without any file is absent.

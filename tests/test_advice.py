@@ -34,6 +34,15 @@ def test_rule_recommendations(spark, data_dir):
     assert all(row.action and row.rationale and row.evidence in row.rationale for row in found.collect())
 
 
+def test_a_very_long_section_is_read_to_its_end(spark, tmp_path):
+    text = "Delivery performance:" + "".join(f"\r\n- parcel {n}" for n in range(1, 50_001))
+    folder = markets.write(tmp_path, {"stored_briefs": [(1, None, "2018-01-01", "model", text)]})
+
+    found = advice.brief_sections(spark, folder)
+
+    assert_rows(found.selectExpr("count(*)", "max_by(bullet, position)"), [(50_000, "parcel 50000")])
+
+
 def test_final_recommendations(spark, data_dir, tmp_path):
     found = advice.final_recommendations(spark, data_dir, tmp_path)
 

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from feirascope import Marketplace
+from feirascope.operators import revenue, series
 from feirascope.plans import advice, forecasts, sales, service
+from feirascope.sources import schemas
+from tests.compare import rows, settings
 
 
 def plan_of(table, capsys):
@@ -46,6 +50,23 @@ def test_forecasting_and_scoring_add_no_shuffle_to_building_the_series(spark, ty
     assert scored.count("+- Exchange") == series_only.count("+- Exchange")
 
 
+def test_tables_bucketed_by_order_are_never_shuffled_by_order(spark, typical_dir, capsys):
+    files = Marketplace.at(spark, typical_dir)
+    spark.sql("CREATE DATABASE bucketed")
+    for table in (schemas.ORDERS, schemas.ORDER_ITEMS, schemas.PAYMENTS):
+        files.optional(table).write.bucketBy(4, "order_id").saveAsTable(f"bucketed.{table.stored_name}")
+
+    def results(market):
+        totals = revenue.monthly_totals(market.orders, market.payments)
+        return totals, series.item_series(market.items, market.orders, ["seller_id"])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for bucketed, plain in zip(results(Marketplace.in_catalog(spark, "bucketed")), results(files), strict=True):
+            assert "hashpartitioning(order_id" in plan_of(plain, capsys)
+            assert "hashpartitioning(order_id" not in plan_of(bucketed, capsys)
+            assert rows(bucketed) == rows(plain)
+
+
 def test_rankings_keep_only_the_best_rows_of_each_task(spark, typical_dir, capsys):
     assert "TakeOrderedAndProject" in plan_of(sales.top_categories(spark, typical_dir), capsys)
     assert "WindowGroupLimit" in plan_of(sales.top_categories_by_state(spark, typical_dir), capsys)
