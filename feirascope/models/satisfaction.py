@@ -43,6 +43,8 @@ def low_score_from_text(reviews: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT)
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, following) -> concat_ws(' ', word, following))"
     terms = (
         reviews.dropna(subset=["review_comment_message", "review_creation_date"])
+        # Tokenising costs far more than a shuffle, so it should not depend on how the files are split.
+        .hint("rebalance")
         .withColumns({"is_low": is_low_score(), "words": F.expr(rf"regexp_extract_all({text}, r'[a-z]+|\p{{So}}', 0)")})
         .selectExpr("review_id", "order_id", "is_low", "review_creation_date", f"concat(words, {pairs}) AS terms")
     )

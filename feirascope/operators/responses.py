@@ -33,7 +33,10 @@ _FIGURE = r"[0-9]++(?:[.,][0-9]++)*+"
 
 
 def distinct_attempts(responses: DataFrame, key: Sequence[str] = BRIEF) -> DataFrame:
-    """Responses without the copies that a log may hold of one attempt."""
+    """Responses without the copies that a log may hold of one attempt.
+
+    Parsing a reply costs far more than shuffling it, so this goes first and also evens out that work.
+    """
     return responses.dropDuplicates([*key, "attempt"])
 
 
@@ -140,7 +143,7 @@ def choose_recommendations(briefs: DataFrame, responses: DataFrame, key: Sequenc
     """
     answer = "struct(attempt, model, recommendations)"
     answers = (
-        parse(responses)
+        parse(distinct_attempts(responses, key))
         .groupBy(*key)
         .agg(F.expr(f"min_by({answer}, attempt) FILTER (WHERE {IS_ACCEPTABLE}) AS accepted"), F.expr("true AS asked"))
     )
@@ -195,12 +198,10 @@ def decisions(responses: DataFrame, key: Sequence[str] = BRIEF) -> DataFrame:
 def model_reliability(briefs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per requested model and month: how its briefs ended, and how often it was rate-limited."""
     per_brief = (
-        parse(responses)
-        .selectExpr("brief_id", "attempt", "status", f"{IS_ACCEPTABLE} AS acceptable")
-        .distinct()
+        parse(distinct_attempts(responses))
         .groupBy("brief_id")
         .agg(
-            F.expr("min(attempt) FILTER (WHERE acceptable) AS accepted"),
+            F.expr(f"min(attempt) FILTER (WHERE {IS_ACCEPTABLE}) AS accepted"),
             F.expr("count_if(status = 429) AS rate_limited"),
             F.expr("true AS asked"),
         )
