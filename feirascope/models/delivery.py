@@ -54,22 +54,29 @@ _RIDGE = 1e-4
 _LONGEST_DAYS = 3650
 
 
-def parcels(market: Marketplace, holdout: Holdout) -> tuple[DataFrame, DataFrame]:
-    """One row per order and seller: for the orders delivered by the cutoff, and for the holdout's.
+def past_and_holdout(market: Marketplace, holdout: Holdout) -> tuple[DataFrame, DataFrame]:
+    """The `parcels` to learn from, which were delivered by the cutoff, and those ordered in the holdout."""
+    start, end = (f"TIMESTAMP_NTZ '{holdout.month(n)}'" for n in (1, holdout.horizon + 1))
+    is_past = f"{PURCHASED} < {start}"
+    orders = market.orders.where(f"{is_past} AND {DELIVERED} < {start} OR NOT {is_past} AND {PURCHASED} < {end}")
+    rows = materialize(parcels(market, orders))
+    return rows.where(is_past), rows.where(f"NOT {is_past}")
+
+
+def parcels(market: Marketplace, orders: DataFrame) -> DataFrame:
+    """What the models take as input for any `orders`: one row per order and seller.
 
     An order without items, customer or location keeps its row, with nulls.
     """
-    start, end = (f"TIMESTAMP_NTZ '{holdout.month(n)}'" for n in (1, holdout.horizon + 1))
-    is_past = f"{PURCHASED} < {start} AND {DELIVERED} < {start}"
 
     def log_days(since: str, until: str) -> Column:
         days = elapsed_days(since, until)
         return F.when(days >= 0, F.log1p(days))
 
-    orders = market.orders.where(f"{is_past} OR {PURCHASED} >= {start} AND {PURCHASED} < {end}").select(
+    timed = orders.select(
         "order_id",
         "customer_id",
-        F.expr(f"{PURCHASED} < {start} AS is_past"),
+        PURCHASED,
         F.expr(f"month({PURCHASED}) AS month_of_year"),
         elapsed_days(PURCHASED, PROMISED).alias("promised_days"),
         log_days(PURCHASED, SHIPPED).alias("log_handling"),
@@ -84,15 +91,14 @@ def parcels(market: Marketplace, holdout: Holdout) -> tuple[DataFrame, DataFrame
         .agg(F.expr("sum(product_weight_g) AS grams"), F.expr("double(avg(freight_value)) AS freight"))
         .join(located(market.sellers, "seller", locations), "seller_id", "left")
     )
-    addressed = orders.join(located(market.customers, "customer", locations), "customer_id", "left")
+    addressed = timed.join(located(market.customers, "customer", locations), "customer_id", "left")
     # Not one left join, since Spark cannot split a hot order on the optional side of it.
     empty = addressed.join(market.items.select("order_id").distinct(), "order_id", "left_anti")
-    rows = materialize(
+    return (
         stacked([addressed.join(contents, "order_id"), empty])
         .withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
         .drop("customer_id", "seller_lat", "seller_lng", "customer_lat", "customer_lng")
     )
-    return rows.where("is_past"), rows.where("NOT is_past")
 
 
 @dataclass(frozen=True)

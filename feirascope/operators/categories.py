@@ -17,7 +17,11 @@ ALL = "all"
 
 
 def label_items(items: DataFrame, products: DataFrame, translation: DataFrame | None = None) -> DataFrame:
-    """Items with their `item_revenue` and a `category`: in English, else as written, else unknown."""
+    """Items with their `item_revenue` and a `category`: in English, else as written, else unknown.
+
+    Neither join has a hint, since neither table has a known bound. Spark broadcasts one that it
+    measures to be small, and otherwise splits the partition of a best-selling product.
+    """
     name = "product_category_name"
     if translation is not None:
         products = products.join(translation, name, "left")

@@ -70,7 +70,7 @@ class ChatService:
     transport: Transport
     tasks: int = 8
     requests_per_task: int = 4
-    requests_per_wave: int = 50_000
+    requests_per_wave: int = 5_000
     retry_pause_seconds: float = 2
 
 

@@ -21,7 +21,10 @@ PERSON = ("customer_unique_id",)
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, columns: Sequence[str] = STATE) -> DataFrame:
-    """Orders with the given columns of their customer. Orders that lack a value are left out."""
+    """Orders with the given columns of their customer. Orders that lack a value are left out.
+
+    There are as many customers as orders, so this is a shuffle join of two narrow tables.
+    """
     return orders.join(customers.select("customer_id", *columns).dropna(), "customer_id")
 
 

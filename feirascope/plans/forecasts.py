@@ -12,6 +12,7 @@ from feirascope.operators.sellers import SELLER
 from feirascope.plans.sales import labelled_items
 from feirascope.sources.marketplace import Marketplace
 from feirascope.sources.outputs import Outputs
+from feirascope.sources.schemas import ORDERS
 
 PRODUCT = ("product_id",)
 
@@ -37,14 +38,21 @@ def monthly_demand_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.unpack(series.order_series(with_customer(market.orders, market.customers), STATE), STATE)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT, train: DataFrame | None = None
+) -> DataFrame:
     """The marketplace's forecast, scored on the holdout.
 
     `rmse` and `mae` are the same on every row. They cover the predicted months that the data reaches,
-    and are null if it reaches none.
+    and are null if it reaches none. With `train`, that series is forecast instead of the marketplace's
+    own, and the marketplace's orders, if it has any, only score it.
     """
-    demand = series.order_series(Marketplace.at(spark, data_dir).orders)
-    return forecast.scored(forecast.forecast(demand, holdout)).drop("lead")
+    market = Marketplace.at(spark, data_dir)
+    if train is None:
+        return forecast.scored(forecast.forecast(series.order_series(market.orders), holdout)).drop("lead")
+    orders = market.optional(ORDERS)
+    actuals = None if orders is None else series.unpack(series.order_series(orders))
+    return forecast.forecast_demand(train, holdout, actuals).drop("lead")
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.models import blend_weights, demand, hubs, medians, satisfaction, smoothing, topics
-from feirascope.models.delivery import DeliveryModel, parcels
+from feirascope.models.delivery import DeliveryModel, past_and_holdout
 from feirascope.operators.customers import with_customer
 from feirascope.operators.geography import zip_points
 from feirascope.operators.sellers import SELLER
@@ -50,7 +50,7 @@ def late_delivery_risk(
     It uses only what checkout knows, so a risky order can be flagged at once. `DeliveryModel.load`
     scores again without retraining.
     """
-    past, upcoming = parcels(Marketplace.at(spark, data_dir), holdout)
+    past, upcoming = past_and_holdout(Marketplace.at(spark, data_dir), holdout)
     model = DeliveryModel.fit_lateness(past)
     model.save(Outputs(spark, output_dir), "lateness_model")
     return model.late_probability(upcoming)
@@ -64,7 +64,7 @@ def delivery_time_model(
     It uses only what checkout knows, so it can improve the date that customers are promised.
     `DeliveryModel.load` scores again without retraining.
     """
-    past, upcoming = parcels(Marketplace.at(spark, data_dir), holdout)
+    past, upcoming = past_and_holdout(Marketplace.at(spark, data_dir), holdout)
     model = DeliveryModel.fit_duration(past)
     model.save(Outputs(spark, output_dir), "delivery_time_model")
     return model.predicted_days(upcoming)

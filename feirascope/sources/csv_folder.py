@@ -20,10 +20,10 @@ def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
 
     Columns that the schema does not know stay text, and fields beyond the header are ignored.
     The files must share one header; a file that does not fails the read instead of filling the
-    wrong columns. Only free-text tables are read in multi-line mode, because Spark cannot split
-    such a file between tasks.
+    wrong columns. In a file with CRLF line ends, Spark reads a CRLF inside quotes as LF.
     """
-    cells = spark.read.csv(paths, header=True, escape='"', multiLine=table.free_text, enforceSchema=False)
+    multi_line = _has_quoted_line_breaks(spark, paths)
+    cells = spark.read.csv(paths, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
 
     def typed(name: str) -> str:
         cell, kind = sql_name(name), table.columns.get(name, TEXT)
@@ -32,3 +32,13 @@ def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
         return f"{value} AS {cell}"
 
     return cells.selectExpr(*map(typed, cells.columns))
+
+
+def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether some line leaves a quote open.
+
+    Only multi-line mode reads such a file correctly, but it gives each file to a single task. A
+    scan of the raw lines is cheap next to that.
+    """
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not spark.read.text(paths).where(f"({quotes}) % 2 = 1").isEmpty()

@@ -14,8 +14,7 @@ class Table:
     """`name` is what code and CSV exports call a table; `stored_name` is its Parquet name.
 
     `key` names the column that has no value twice, if there is one. `download` is the glob
-    for the table's file in a bulk CSV download. `free_text` tables may have line breaks
-    inside a value.
+    for the table's file in a bulk CSV download.
     """
 
     name: str
@@ -23,7 +22,6 @@ class Table:
     columns: dict[str, str]
     key: str | None = None
     download: str | None = None
-    free_text: bool = False
 
     @property
     def ddl(self) -> str:
@@ -85,7 +83,6 @@ REVIEWS = Table(
         "review_answer_timestamp": TIME,
     },
     download="*_order_reviews_dataset.csv",
-    free_text=True,
 )
 CUSTOMERS = Table(
     "customers",

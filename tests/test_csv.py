@@ -168,7 +168,7 @@ def download_dir(tmp_path_factory):
             "c2,20001,RJ",
             "c3,01001,SP",
         ],
-        "sellers.csv": ["seller_id", "s1"],
+        "sellers.csv": ["seller_id,seller_city", 's1,"rio\nclaro"'],
         "geolocation.csv": ["geolocation_zip_code_prefix,geolocation_lat"],
     }
     folder = tmp_path_factory.mktemp("download")
@@ -205,6 +205,7 @@ def test_csv_files_keep_their_text_and_are_profiled_as_stored(spark, download_di
     assert profile["market_orders"] == (4, 5, 0)
     assert profile["order_reviews"] == (2, 4, 1)
     assert profile["products"] == (2, 3, 0)
+    assert profile["sellers"] == (1, 2, 0)
 
 
 def test_an_unreadable_table_is_not_taken_for_an_absent_one(spark, tmp_path):

@@ -87,6 +87,14 @@ def test_a_supplied_series_is_sorted_but_neither_filled_nor_cut(spark):
     assert_rows(found.select("month", "predicted_order_count"), [(date(2019, 8, 1), 21)])
 
 
+def test_a_supplied_series_is_scored_against_the_orders_if_there_are_any(spark, typical_dir, tmp_path):
+    train = forecasts.monthly_demand(spark, typical_dir).where("month < '2018-06-01'")
+    own = forecasts.demand_forecast(spark, typical_dir).collect()
+
+    assert_rows(forecasts.demand_forecast(spark, typical_dir, train=train), own)
+    assert_rows(forecasts.demand_forecast(spark, tmp_path, train=train), [(*row[:3], None, None) for row in own])
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="month, order_count"):
         forecast.forecast_demand(spark.range(1))

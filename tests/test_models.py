@@ -11,7 +11,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from feirascope import Holdout, Marketplace, Outputs
+from feirascope import Marketplace, Outputs
 from feirascope.models import hubs, medians, topics
 from feirascope.models.delivery import DeliveryModel, parcels
 from feirascope.plans import modelling
@@ -150,7 +150,8 @@ def test_a_saved_delivery_model_needs_only_what_checkout_knows(
         for order in tables["orders"]
     ]
     at_checkout = markets.write(tmp_path / "checkout", tables)
-    _, upcoming = parcels(Marketplace.at(spark, at_checkout), Holdout())
+    market = Marketplace.at(spark, at_checkout)
+    upcoming = parcels(market, market.orders.join(found, "order_id", "left_semi"))
     saved = DeliveryModel.load(Outputs(spark, tmp_path / "out"), name)
     for again in (getattr(saved, prediction)(upcoming), job(spark, at_checkout)):
         assert_rows(again.drop(outcome), rows(found.drop(outcome)))
