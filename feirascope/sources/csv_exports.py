@@ -11,28 +11,12 @@ from pyspark.sql import functions as F
 
 from feirascope.functions.text import sql_string
 from feirascope.sources.csv_cells import typed_cell
+from feirascope.sources.csv_text import fields_in, records_in
 from feirascope.sources.schemas import BUSINESS_TABLE_NAMES, Table
 
 # The columns that put all exported records in one order, from oldest to newest.
 EXPORT_ORDER = ("exported_at", "file_id", "record_no")
 
-# Possessive quantifiers never backtrack, so a comment of any length takes linear time and no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
-
-
-def _records(text: str) -> str:
-    """The non-blank records of a file. Without quotes, which is usual, they are simply its lines."""
-    lines = rf"split(replace({text}, '\r\n', '\n'), '\n')"
-    records = f"regexp_extract_all({text}, {sql_string(_RECORD)})"
-    return f"""array_remove(IF(contains({text}, '"'), {records}, {lines}), '')"""
-
-
-def _fields(record: str) -> str:
-    written = f"regexp_extract_all(concat(',', {record}), {sql_string(f',({_FIELD})')})"
-    unquoted = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""IF(contains({record}, '"'), transform({written}, f -> {unquoted}), split({record}, ','))"""
-
 
 def export_position() -> Column:
     """A value that is greater for a record exported later."""
@@ -67,8 +51,8 @@ def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return (
         files_of(files, tables)
         .selectExpr(*file, "IF(startswith(content, '\N{BYTE ORDER MARK}'), substring(content, 2), content) AS text")
-        .selectExpr(*file, f"{_records('text')} AS records")
-        .selectExpr(*file, "records", f"{_fields('get(records, 0)')} AS header")
+        .selectExpr(*file, f"{records_in('text')} AS records")
+        .selectExpr(*file, "records", f"{fields_in('get(records, 0)')} AS header")
         .selectExpr(
             *file,
             "records",
@@ -77,7 +61,7 @@ def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
         )
         .selectExpr(*file, "width", "places", "posexplode(slice(records, 2, size(records))) AS (position, record)")
         # Later filters cannot be pushed below a generator, so no record is split a second time for them.
-        .selectExpr("*", f"explode(array({_fields('record')})) AS fields")
+        .selectExpr("*", f"explode(array({fields_in('record')})) AS fields")
         .selectExpr(
             *file,
             "position + 1 AS record_no",

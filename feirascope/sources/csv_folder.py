@@ -1,10 +1,12 @@
 """Tables kept as ordinary headed CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feirascope.functions.text import sql_name
-from feirascope.sources import filesystem
+from feirascope.sources import csv_multiline, filesystem
 from feirascope.sources.csv_cells import typed_cell
+from feirascope.sources.csv_text import fields_in
 from feirascope.sources.schemas import TEXT, TIME, Table
 
 
@@ -20,10 +22,11 @@ def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
 
     Columns that the schema does not know stay text, and fields beyond the header are ignored.
     The files must share one header; a file that does not fails the read instead of filling the
-    wrong columns. In a file with CRLF line ends, Spark reads a CRLF inside quotes as LF.
+    wrong columns. A large file is shared among tasks, even if its records span lines.
     """
-    multi_line = _has_quoted_line_breaks(spark, paths)
-    cells = spark.read.csv(paths, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    cells = spark.read.csv(paths, header=True, escape='"', enforceSchema=False)
+    if csv_multiline.has_quoted_line_breaks(spark, paths):
+        cells = _multiline_cells(spark, paths, cells.columns)
 
     def typed(name: str) -> str:
         cell, kind = sql_name(name), table.columns.get(name, TEXT)
@@ -34,11 +37,9 @@ def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     return cells.selectExpr(*map(typed, cells.columns))
 
 
-def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether some line leaves a quote open.
-
-    Only multi-line mode reads such a file correctly, but it gives each file to a single task. A
-    scan of the raw lines is cheap next to that.
-    """
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(paths).where(f"({quotes}) % 2 = 1").isEmpty()
+def _multiline_cells(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """The text cells of files that Spark's own reader could not split among tasks."""
+    records = csv_multiline.read_records(spark, paths).selectExpr("record_no", f"{fields_in('record')} AS fields")
+    if records.where("record_no = 0").distinct().count() > 1:
+        raise ValueError(f"the CSV files do not share one header: {', '.join(paths)}")
+    return records.where("record_no > 0").select(*(F.get("fields", i).alias(name) for i, name in enumerate(columns)))
