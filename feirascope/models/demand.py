@@ -5,6 +5,8 @@ category's recent demand and its state's share of the market, and learns from pa
 far to correct that for the pair's own mix, its category's momentum and sellers, and the season.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,44 +89,51 @@ def _examples(sales: DataFrame, holdout: Holdout) -> DataFrame:
 
 
 def _origins(demand: DataFrame, sales: DataFrame, holdout: Holdout) -> DataFrame:
-    """Per pair and recent month: trailing demand at every level, and the `coming` counts.
-
-    The windows see one row per pair and month, however many orders there are.
-    """
-
-    def trailing(column: str, months: int, *key: str) -> str:
-        calendar = f"PARTITION BY {', '.join(key)} ORDER BY year(month) * 12 + month(month)"
-        return f"double(sum({column}) OVER ({calendar} RANGE {months - 1} PRECEDING))"
-
-    supply = (
-        sales.groupBy("category", "month")
-        .agg(F.expr("double(count(DISTINCT seller_id)) AS category_sellers_latest"))
-        .selectExpr("*", f"{trailing('category_sellers_latest', 3, 'category')} AS category_sellers_recent")
-        .selectExpr(
-            "*",
-            "sum(category_sellers_latest) OVER (PARTITION BY month) AS market_sellers_latest",
-            "sum(category_sellers_recent) OVER (PARTITION BY month) AS market_sellers_recent",
-        )
-    )
+    """Per pair and recent month: trailing demand at every level, and the `coming` counts."""
     in_time = f"PARTITION BY {', '.join(PAIR)} ORDER BY month"
     coming = (f"lead(order_count, {lead}) OVER ({in_time})" for lead in range(1, holdout.horizon + 1))
-    return (
+    pairs = materialize(
         unpack(pack(demand, PAIR, holdout.last_month), PAIR)
         .selectExpr(
             *PAIR,
             "month",
             "double(order_count) AS latest",
-            f"{trailing('order_count', 3, *PAIR)} / 3 AS recent",
-            f"{trailing('order_count', 12, *PAIR)} AS year",
+            f"{_trailing('order_count', 3, PAIR)} / 3 AS recent",
+            f"{_trailing('order_count', 12, PAIR)} AS year",
             f"CAST(array({', '.join(coming)}) AS ARRAY<BIGINT>) AS coming",
         )
         .where(f"month BETWEEN DATE '{holdout.month(-_TRAINING_ORIGINS)}' AND DATE '{holdout.last_training_month}'")
-        .repartition("month")
-        .selectExpr(
-            "*",
-            "sum(year) OVER (PARTITION BY month, customer_state) AS state_year",
-            *(f"sum({n}) OVER (PARTITION BY month, category) AS category_{n}" for n in ("latest", "recent", "year")),
-            *(f"sum({n}) OVER (PARTITION BY month) AS market_{n}" for n in ("latest", "recent", "year")),
-        )
-        .join(supply, ["category", "month"], "left")
     )
+    spans = ("latest", "recent", "year")
+    levels = {
+        ("month", *STATE): {"state_year": "year"},
+        ("month", "category"): {f"category_{span}": span for span in spans},
+        ("month",): {f"market_{span}": span for span in spans},
+    }
+    return _with_totals(pairs, levels).join(_supply(sales), ["category", "month"], "left")
+
+
+def _supply(sales: DataFrame) -> DataFrame:
+    """Per category and month: its active sellers then and lately, beside those of all categories."""
+    active = (
+        sales.groupBy("category", "month")
+        .agg(F.expr("double(count(DISTINCT seller_id)) AS category_sellers_latest"))
+        .selectExpr("*", f"{_trailing('category_sellers_latest', 3, ['category'])} AS category_sellers_recent")
+    )
+    market = {f"market_sellers_{span}": f"category_sellers_{span}" for span in ("latest", "recent")}
+    return _with_totals(active, {("month",): market})
+
+
+def _trailing(column: str, months: int, by: Sequence[str]) -> str:
+    """SQL for the sum of a column over a series' latest calendar months."""
+    calendar = f"PARTITION BY {', '.join(by)} ORDER BY year(month) * 12 + month(month)"
+    return f"double(sum({column}) OVER ({calendar} RANGE {months - 1} PRECEDING))"
+
+
+def _with_totals(rows: DataFrame, levels: Mapping[tuple[str, ...], Mapping[str, str]]) -> DataFrame:
+    """Add named sums of columns at each level. A window would put all rows of a level in one task."""
+    joined = rows
+    for level, sums in levels.items():
+        totals = rows.groupBy(*level).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+        joined = joined.join(totals, list(level))
+    return joined

@@ -1,8 +1,9 @@
 """The themes of complaints, found by spectral clustering of the words that occur together.
 
 Comments are too short for topic models such as LDA, which tend to settle on stock phrases. The
-leading eigenvectors of the word co-occurrence matrix give the broad themes, need one pass over
-the comments, and come out the same on every run.
+leading eigenvectors of the co-occurrence matrix of the common words give the broad themes, and
+come out the same on every run. Every other word then joins the theme of the comments that it
+occurs in, so no word is ignored for being rare.
 """
 
 import numpy as np
@@ -15,44 +16,36 @@ from pyspark.sql import functions as F
 from feirascope.functions.dates import month_of
 from feirascope.functions.measures import is_low_score
 from feirascope.functions.text import folded, sql_string
-from feirascope.operators.reshaping import no_rows
+from feirascope.operators.reshaping import no_rows, stacked
 from feirascope.sources.scratch import materialize
 
-# The themes are made of this many of the most frequent words, which fixes the size of the matrix.
-_VOCABULARY_SIZE = 2_000
 _WORDS_PER_LABEL = 6
 _RESULT = "month DATE, topic_id INT, top_words STRING, reviews BIGINT, topic_share DOUBLE"
 
 
-def complaint_topics(reviews: DataFrame, topics: int = 5) -> DataFrame:
+def complaint_topics(reviews: DataFrame, topics: int = 5, common_words: int = 2_000) -> DataFrame:
     """Per month and topic of the low-score comments: its `top_words`, `reviews` and `topic_share`.
 
     A comment is divided between the topics of its words. `topic_share` is a topic's mean part of
     the month's comments, and `reviews` counts those in which it has the largest part. A comment
-    without any word of a topic, such as a blank one, has no part in either.
+    without any word of a topic, such as a blank one, has no part in either. `common_words` sets
+    the size of the matrix, whatever the size of the vocabulary.
     """
     complaints = materialize(_complaint_words(reviews))
-    frequent = (
-        complaints.selectExpr("explode(words) AS word")
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(_VOCABULARY_SIZE)
-    )
-    vocabulary = [row.word for row in frequent.collect()]
-    if not vocabulary:
+    usage = complaints.selectExpr("explode(words) AS word").groupBy("word").count()
+    common = [row.word for row in usage.orderBy(F.desc("count"), "word").take(common_words)]
+    if not common:
         return no_rows(reviews.sparkSession, _RESULT)
 
-    clusters = _spectral_clusters(_co_occurrence(complaints, vocabulary), topics)
-    themes = [np.array(vocabulary)[clusters == cluster].tolist() for cluster in dict.fromkeys(clusters)]
-    hits = ", ".join(f"size(filter(words, word -> word IN ({', '.join(map(sql_string, theme))})))" for theme in themes)
+    clusters = _spectral_clusters(_co_occurrence(complaints, common), topics)
+    themes = [np.array(common)[clusters == cluster].tolist() for cluster in dict.fromkeys(clusters)]
     labels = ", ".join(sql_string(", ".join(theme[:_WORDS_PER_LABEL])) for theme in themes)
     return (
-        complaints.selectExpr("month", f"array({hits}) AS hits")
+        _words_per_theme(complaints, themes)
         .selectExpr(
             "month",
             "array_position(hits, array_max(hits)) - 1 AS main_theme",
-            "nullif(aggregate(hits, 0, (sum, n) -> sum + n), 0) AS known_words",
+            "nullif(aggregate(hits, 0L, (sum, n) -> sum + n), 0) AS known_words",
             "posexplode_outer(hits) AS (theme, theme_words)",
         )
         .groupBy("month", F.expr("theme + 1 AS topic_id"), F.expr(f"elt(theme + 1, {labels}) AS top_words"))
@@ -64,8 +57,43 @@ def complaint_topics(reviews: DataFrame, topics: int = 5) -> DataFrame:
     )
 
 
+def _words_per_theme(complaints: DataFrame, themes: list[list[str]]) -> DataFrame:
+    """Each comment's `month` and `hits`, its number of words in each theme.
+
+    Common words are looked up in place, so only the rare ones, which are no hot keys, are joined.
+    A rare word has no theme only if it never shares a comment with a common one.
+    """
+
+    def is_one_of(words: list[str]) -> str:
+        return f"word IN ({', '.join(map(sql_string, words))})"
+
+    numbers = range(len(themes))
+    common = [word for theme in themes for word in theme]
+    comments = complaints.selectExpr(
+        "comment",
+        "month",
+        f"filter(words, word -> NOT {is_one_of(common)}) AS rare_words",
+        *(f"size(filter(words, word -> {is_one_of(themes[n])})) AS hits_{n}" for n in numbers),
+    )
+    rare_uses = comments.withColumn("word", F.explode("rare_words"))
+    common_hits = sum(F.col(f"hits_{n}") for n in numbers)
+    rare_themes = (
+        rare_uses.groupBy("word")
+        .agg(F.array(*(F.sum(F.try_divide(f"hits_{n}", common_hits)) for n in numbers)).alias("affinity"))
+        .selectExpr("word", "array_position(affinity, array_max(affinity)) - 1 AS theme")
+    )
+    rare_hits = rare_uses.join(rare_themes, "word").selectExpr(
+        "comment", "month", *(f"int(theme = {n}) AS hits_{n}" for n in numbers)
+    )
+    return (
+        stacked([comments.drop("rare_words"), rare_hits])
+        .groupBy("comment", "month")
+        .agg(F.array(*(F.sum(f"hits_{n}") for n in numbers)).alias("hits"))
+    )
+
+
 def _complaint_words(reviews: DataFrame) -> DataFrame:
-    """Each distinct low-score comment with its `month` and its set of meaningful `words`."""
+    """Each distinct low-score `comment`, as a digest, with its `month` and its set of meaningful `words`."""
 
     def words(text: str) -> str:
         return f"regexp_extract_all({folded(text)}, '[a-z]{{3,}}', 0)"
@@ -76,7 +104,11 @@ def _complaint_words(reviews: DataFrame) -> DataFrame:
         .dropna(subset=["review_comment_message", "review_creation_date"])
         .select("review_id", "review_comment_message", month_of("review_creation_date").alias("month"))
         .distinct()
-        .selectExpr("month", f"array_except({words('review_comment_message')}, {stop_words}) AS words")
+        .selectExpr(
+            "unhex(md5(concat(md5(review_id), review_comment_message))) AS comment",
+            "month",
+            f"array_except({words('review_comment_message')}, {stop_words}) AS words",
+        )
     )
 
 

@@ -12,6 +12,7 @@ from feirascope.functions.numbers import money
 from feirascope.operators import delivery, responses, reviews, series
 from feirascope.operators.categories import label_items
 from feirascope.operators.customers import STATE, with_customer
+from feirascope.operators.ranking import rank_all
 from feirascope.operators.reshaping import side_by_side, stacked
 from feirascope.sources import csv_exports, schemas
 from feirascope.sources.keyed_table import KeyedTable
@@ -129,9 +130,8 @@ def stream_category_revenue(
     amounts = stacked([items.select("category", money("item_revenue").alias("item_revenue")), first_sales])
 
     def ranked(totals: DataFrame) -> DataFrame:
-        # The window sees one row per category.
-        rank = "row_number() OVER (ORDER BY item_revenue DESC, category) AS rank"
-        return totals.selectExpr("category", rank, "item_revenue", "orders")
+        ranking = rank_all(totals, "item_revenue", "category")
+        return ranking.selectExpr("category", "int(rank) AS rank", "item_revenue", "orders")
 
     table = run.accumulate("category_ranking", amounts, key=["category"], finish=ranked)
     run.drain()

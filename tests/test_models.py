@@ -251,6 +251,18 @@ def test_topics_recover_planted_themes_and_their_shift(spark):
     assert all(row.topic_share == pytest.approx(row.reviews / 100, abs=0.1) for row in found)
 
 
+def test_rare_words_join_the_theme_that_they_occur_with(spark):
+    # Made-up comments. March's hold rare words only, and one of them a word that occurs nowhere else.
+    january = ["atraso prazo"] * 30 + ["caixa quebrada"] * 20 + ["atraso prazo extraviado", "caixa lascada"]
+    march = ["extraviado", "extraviado", "lascada", "sozinha"]
+    comments = [(text, "2018-01-09") for text in january] + [(text, "2018-03-09") for text in march]
+    reviews = markets.frame(spark, schemas.REVIEWS, [(f"r{n}", "o", 1, None, *c) for n, c in enumerate(comments)])
+
+    found = topics.complaint_topics(reviews, topics=2, common_words=4).where("month(month) = 3")
+
+    assert_rows(found.drop("month", "topic_id"), [("atraso, prazo", 2, 2 / 3), ("caixa, quebrada", 1, 1 / 3)])
+
+
 def test_topic_shares_add_up_in_every_month(spark, data_dir):
     shares = modelling.review_complaint_topics(spark, data_dir).groupBy("month").sum("topic_share")
 
