@@ -8,21 +8,41 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from feirascope.operators.calendar import latest_holdout
 from feirascope.operators.chat import ChatService, HttpTransport
-from feirascope.plans import advice, estimates, forecasts, ingestion, modelling, quality, reports, sales, service
+from feirascope.plans import (
+    advice,
+    estimates,
+    forecasts,
+    ingestion,
+    modelling,
+    planning,
+    quality,
+    reports,
+    sales,
+    service,
+)
 from feirascope.session import build_session
+from feirascope.sources.marketplace import Marketplace
 from feirascope.sources.outputs import Outputs
 from feirascope.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
+_MODULES = (sales, service, forecasts, planning, reports, advice, quality, ingestion, streams, estimates, modelling)
 JOBS: dict[str, Job] = {
     name: function
-    for module in (sales, service, forecasts, reports, advice, quality, ingestion, streams, estimates, modelling)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
+AUTOMATIC = "auto"
+
+
+def _cutoff(text: str) -> date | str:
+    return text if text == AUTOMATIC else date.fromisoformat(text)
+
 
 def _parser() -> argparse.ArgumentParser:
     catalogue = "\n".join(f"  {name:34} {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
@@ -35,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="job")
     parser.add_argument("data_dir", help="the folder with the marketplace's tables")
     parser.add_argument("--output", help="the folder to publish in; the result goes to results/JOB there")
-    parser.add_argument("--cutoff", type=date.fromisoformat, help="the last day of training data")
+    parser.add_argument("--cutoff", type=_cutoff, help=f"the last training day, or {AUTOMATIC} to find it in the data")
     parser.add_argument("--horizon", type=int, help="the number of months to forecast")
     parser.add_argument("--chat-url", help="a chat-completions URL; executors read its key from FEIRASCOPE_API_KEY")
     parser.add_argument("--model", help="the language model to ask")
@@ -52,7 +72,8 @@ def _options(job: Job, arguments: argparse.Namespace) -> dict:
     if split := {name: value for name in ("cutoff", "horizon") if (value := getattr(arguments, name)) is not None}:
         if "holdout" not in signature.parameters:
             raise TypeError("takes neither a cutoff nor a horizon")
-        options["holdout"] = replace(signature.parameters["holdout"].default, **split)
+        given = {name: value for name, value in split.items() if value != AUTOMATIC}
+        options["holdout"] = replace(signature.parameters["holdout"].default, **given)
     if arguments.chat_url:
         options["service"] = ChatService(HttpTransport(arguments.chat_url))
     if arguments.model:
@@ -71,6 +92,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{arguments.job}: {mismatch}")
 
     spark = build_session(arguments.master)
+    if arguments.cutoff == AUTOMATIC:
+        orders = Marketplace.at(spark, arguments.data_dir).orders
+        options["holdout"] = latest_holdout(orders, options["holdout"].horizon)
     result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         result = Outputs(spark, arguments.output).table(f"results/{arguments.job}", result)

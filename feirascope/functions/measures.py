@@ -12,6 +12,8 @@ DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
 
 HIGHEST_LOW_SCORE = 2
+# Nobody is waiting for an order with one of these statuses.
+ABANDONED_STATUSES = ("canceled", "unavailable")
 
 
 def purchase_month() -> Column:
@@ -23,6 +25,11 @@ def item_revenue() -> Column:
     return F.expr("coalesce(price, 0) + coalesce(freight_value, 0)")
 
 
+def is_abandoned() -> Column:
+    """Whether an order was given up. One without a status was not."""
+    return F.coalesce(F.col("order_status").isin(*ABANDONED_STATUSES), F.lit(False))
+
+
 def is_delivered() -> Column:
     """An order is delivered when it has both timestamps, whatever its status says."""
     return F.expr(f"{PURCHASED} IS NOT NULL AND {DELIVERED} IS NOT NULL")

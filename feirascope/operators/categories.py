@@ -106,3 +106,25 @@ def revenue_growth(labelled: DataFrame, orders: DataFrame, holdout: Holdout = DE
             "year_growth": ratio("item_revenue - previous_year_revenue", "previous_year_revenue"),
         }
     )
+
+
+def supply_concentration(labelled: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per category and purchase month: its sellers, its units and the share of the largest seller.
+
+    `effective_sellers` is the number of equally large sellers that would be as concentrated: the
+    inverse of the Herfindahl index. Among equally large sellers, the smaller id is the top one.
+    """
+    units = F.col("sold").cast("double")
+    return (
+        labelled.join(order_months(orders), "order_id")
+        .groupBy("category", "month", "seller_id")
+        .agg(F.count("*").alias("sold"))
+        .groupBy("category", "month")
+        .agg(
+            F.count("*").alias("sellers"),
+            F.sum("sold").alias("units"),
+            F.min_by("seller_id", F.struct(-F.col("sold"), "seller_id")).alias("top_seller_id"),
+            (F.max(units) / F.sum(units)).alias("top_seller_share"),
+            (F.sum(units) ** 2 / F.sum(units**2)).alias("effective_sellers"),
+        )
+    )

@@ -14,6 +14,7 @@ from feirascope.functions.measures import (
     SHIPPED,
     delivery_days,
     delivery_seconds,
+    is_abandoned,
     is_delivered,
     is_late,
 )
@@ -28,8 +29,6 @@ STAGES = {
     "transit": (SHIPPED, DELIVERED),
     "total": (PURCHASED, DELIVERED),
 }
-# Nobody is waiting for an order with one of these statuses.
-ABANDONED_STATUSES = ("canceled", "unavailable")
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -103,7 +102,7 @@ def open_order_backlog(orders: DataFrame, coverage: DataFrame, by: Sequence[str]
     An order is not listed once per day that it is open. It gives up to three events that move
     the two counts, and the counts are running sums of those events.
     """
-    waiting = orders.where(~F.coalesce(F.col("order_status").isin(*ABANDONED_STATUSES), F.lit(False))).selectExpr(
+    waiting = orders.where(~is_abandoned()).selectExpr(
         *by, f"date({PURCHASED}) AS opened", f"date({DELIVERED}) AS closed", f"date({PROMISED}) AS promised"
     )
     spans = waiting.where("opened IS NOT NULL").selectExpr(

@@ -26,12 +26,17 @@ def accuracy(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, by: Sequence
     )
 
 
-def backtest(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, cutoffs: int = 12) -> DataFrame:
-    """Errors over all series per lead and cutoff, for the months up to the holdout's own cutoff."""
+def rolling_forecasts(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, cutoffs: int = 12) -> DataFrame:
+    """`predict` from each `cutoff_month` up to the holdout's own, for the series begun by then."""
     cutoff_months = ", ".join(f"DATE '{holdout.month(-back)}'" for back in range(cutoffs))
     history = cut_at(series, F.expr(f"explode(array({cutoff_months}))")).where("first_month <= cutoff_month")
+    return predict(history, holdout.horizon)
+
+
+def backtest(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, cutoffs: int = 12) -> DataFrame:
+    """The errors of `rolling_forecasts` over all series, per cutoff and lead."""
     return (
-        predict(history, holdout.horizon)
+        rolling_forecasts(series, holdout, cutoffs)
         .groupBy("cutoff_month", "lead")
         .agg(
             F.expr("count(*) AS forecasts"),
@@ -42,13 +47,22 @@ def backtest(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, cutoffs: int
     )
 
 
+def model_predictions() -> dict[str, str]:
+    """SQL for the orders that the blend, and each signal on its own, predict on a row of `signals`.
+
+    The blend stands in for a signal that the history is too short for.
+    """
+    estimates = {signal: f"coalesce(scaled_{signal} / scale, {blend()})" for signal in SEASONAL_WEIGHTS}
+    return {model: whole_orders(estimate) for model, estimate in {"blend": blend(), **estimates}.items()}
+
+
 def compare_models(series: DataFrame, by: Sequence[str], holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
     """The blend ranked against each signal on its own, per series with a whole season of history."""
-    estimates = {"blend": blend()} | {signal: f"scaled_{signal} / scale" for signal in SEASONAL_WEIGHTS}
-    errors = ", ".join(f"'{model}', {whole_orders(estimate)} - actual" for model, estimate in estimates.items())
+    models = model_predictions()
+    errors = ", ".join(f"'{model}', {prediction} - actual" for model, prediction in models.items())
     return (
         forecast(series.where(f"first_month <= DATE '{holdout.month(-11)}'"), holdout)
-        .selectExpr(*by, f"stack({len(estimates)}, {errors}) AS (model, error)")
+        .selectExpr(*by, f"stack({len(models)}, {errors}) AS (model, error)")
         .groupBy(*by, "model")
         .agg(*error_scores(), F.expr("sum(pow(error, 2)) AS squared_error"))
         .selectExpr(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feirascope.functions.dates import elapsed_days
+from feirascope.functions.measures import APPROVED, PURCHASED, is_abandoned
 from feirascope.functions.numbers import ratio, total
 from feirascope.operators.ranking import top_k
 from feirascope.operators.series import order_months
@@ -58,3 +60,26 @@ def monthly_payment_mix(payments: DataFrame, orders: DataFrame, by: Sequence[str
             ratio("payment_value", f"sum(payment_value) OVER (PARTITION BY {', '.join(period)})", default=0),
         )
     )
+
+
+def approval_friction(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: the wait for approval, and the orders that were given up.
+
+    An approval is slow if it took over a day. The mean and the share are over approved orders, and
+    an order that was paid in several ways counts under each with what was paid that way.
+    """
+    wait, abandoned = F.col("days_to_approval"), F.col("is_abandoned")
+    outcomes = {"days_to_approval": elapsed_days(PURCHASED, APPROVED), "is_abandoned": is_abandoned()}
+    return (
+        order_payment_types(payments)
+        .join(order_months(orders.withColumns(outcomes), list(outcomes)), "order_id")
+        .groupBy("month", "payment_type")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(wait.isNull()).alias("unapproved_orders"),
+            (F.avg(wait) * 24).alias("avg_approval_hours"),
+            F.avg((wait > 1).cast("int")).alias("slow_approval_share"),
+            F.count_if(abandoned).alias("abandoned_orders"),
+            total("IF(is_abandoned, payment_value, NULL)").alias("abandoned_value"),
+        )
+    )

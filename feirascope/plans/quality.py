@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feirascope.operators import profile, quality
+from feirascope.operators import calendar, profile, quality
 from feirascope.session import concurrently
 from feirascope.sources.marketplace import Marketplace
 from feirascope.sources.outputs import Outputs
@@ -24,6 +24,15 @@ def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.time_coverage(Marketplace.at(spark, data_dir).orders)
 
 
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which purchase months are whole, and which are empty, cut off or suspiciously thin.
+
+    A partial month looks like a collapse in a report and drags a forecast down. `--cutoff auto` ends
+    the holdout with the last month that this finds complete.
+    """
+    return calendar.month_completeness(Marketplace.at(spark, data_dir).orders)
+
+
 def validate_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the valid orders, quarantine the others and list each rule that they break.
 

@@ -66,3 +66,22 @@ JOIN_PATH_AUDIT = " UNION ALL ".join(
         _audit("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
     ]
 )
+
+MONTH_COMPLETENESS = f"""
+WITH dated AS (
+    SELECT {PURCHASE_MONTH} AS month, order_purchase_timestamp::DATE AS day FROM market_orders
+), counted AS (
+    SELECT month, count(day) AS order_count,
+        avg(count(day)) OVER (ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS usual_orders
+    FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM dated)
+    LEFT JOIN dated USING (month) GROUP BY month
+)
+SELECT *, CASE
+    WHEN order_count = 0 THEN 'empty'
+    WHEN month < (SELECT min(day) FROM dated) THEN 'starts_late'
+    WHEN last_day(month) > (SELECT max(day) FROM dated) THEN 'ends_early'
+    WHEN 2 * order_count < usual_orders THEN 'low_volume'
+    ELSE 'complete'
+END AS finding
+FROM counted
+"""

@@ -17,6 +17,13 @@ def test_a_job_runs_with_its_options_and_its_result_is_stored(spark, typical_dir
     assert "predicted_order_count" in capsys.readouterr().out
 
 
+def test_the_cutoff_can_be_found_in_the_data(spark, typical_dir, tmp_path):
+    main(["demand_forecast", typical_dir, "--output", str(tmp_path), "--cutoff", "auto", "--horizon", "2"])
+
+    stored = Outputs(spark, tmp_path).read("results/demand_forecast")
+    assert_rows(stored.select("month"), [(date(2018, 7, 1),), (date(2018, 8, 1),)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

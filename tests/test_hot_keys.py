@@ -10,7 +10,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feirascope import Marketplace, build_session
-from feirascope.plans import advice, estimates, forecasts, ingestion, modelling, quality, reports, sales, service
+from feirascope.plans import (
+    advice,
+    estimates,
+    forecasts,
+    ingestion,
+    modelling,
+    planning,
+    quality,
+    reports,
+    sales,
+    service,
+)
 from feirascope.streaming import jobs
 from tests import markets
 
@@ -34,6 +45,10 @@ JOBS = [
     service.zip_centroids,
     forecasts.demand_forecast_by_category,
     forecasts.demand_forecast_by_seller,
+    planning.category_supply_risk,
+    planning.delivery_promises_by_lane,
+    planning.forecast_ranges_by_seller,
+    planning.payment_friction,
     reports.state_briefs,
     reports.seller_briefs,
     advice.final_recommendations,

@@ -9,6 +9,8 @@ from feirascope.plans import (
     forecasts_sql,
     ingestion,
     ingestion_sql,
+    planning,
+    planning_sql,
     quality,
     quality_sql,
     reports,
@@ -26,6 +28,7 @@ MODULES = {
     sales: sales_sql,
     service: service_sql,
     forecasts: forecasts_sql,
+    planning: planning_sql,
     quality: quality_sql,
     ingestion: ingestion_sql,
     reports: reports_sql,
