@@ -63,9 +63,11 @@ def forecast_ranges(
     # Counting noise dominates small forecasts, and a relative error of about a quarter large ones.
     noise = F.sqrt(1 + predicted + F.pow(predicted / 4, 2))
     pool = ["lead", "is_idle"]
-    misses = (
+    misses = materialize(
         rolling_forecasts(series, holdout)
         .where(F.col("month") <= holdout.last_training_month)
+        .groupBy("lead", predicted, "error")
+        .agg(F.count("*").alias("weight"))
         .withColumns({"is_idle": predicted == 0, "value": F.floor(-F.col("error") * _STEPS / noise)})
     )
     bounds = exact_quantiles(misses, pool, {"low": tail_percent, "high": 100 - tail_percent})

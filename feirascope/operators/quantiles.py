@@ -17,13 +17,15 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], percents: Mapping[str,
 
     The quantile for p percent is the value at position ceil(p * size / 100) in ascending order.
     A histogram shows which bucket holds that position, and finer histograms of that one bucket
-    narrow it down to a single value. Only bucket counts are sorted. `values` is read twice.
+    narrow it down to a single value. Only bucket counts are sorted. `values` is read twice, and
+    if it has a column `weight`, each row stands for that many.
     """
-    coarse = values.selectExpr(*by, "value", f"shiftright(value, {_COARSE_SHIFT}) AS bucket")
+    weight = "weight" if "weight" in values.columns else "1 AS weight"
+    coarse = values.selectExpr(*by, "value", weight, f"shiftright(value, {_COARSE_SHIFT}) AS bucket")
     group = f"OVER (PARTITION BY {', '.join(by)})"
     histogram = (
         coarse.groupBy(*by, "bucket")
-        .agg(F.expr("count(*) AS weight"), F.expr("sum(CAST(value AS DOUBLE)) AS amount"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(CAST(value AS DOUBLE) * weight) AS amount"))
         .selectExpr("*", f"sum(weight) {group} AS size", f"sum(amount) {group} / sum(weight) {group} AS mean")
         .selectExpr("*", f"explode(array({', '.join(map(str, set(percents.values())))})) AS percent")
         .selectExpr("*", "greatest((size * percent + 99) DIV 100, 1) AS position")
@@ -31,7 +33,7 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], percents: Mapping[str,
     targets = materialize(_bucket_at_position(histogram, by))
 
     candidates = (
-        coarse.join(targets, [*by, "bucket"], "left_semi").groupBy(*by, "value").agg(F.expr("count(*) AS weight"))
+        coarse.join(targets, [*by, "bucket"], "left_semi").groupBy(*by, "value").agg(F.expr("sum(weight) AS weight"))
     )
     for outer, inner in zip((_COARSE_SHIFT, *_FINER_SHIFTS), _FINER_SHIFTS, strict=False):
         finer = candidates.groupBy(

@@ -12,9 +12,9 @@ from feirascope.operators.reshaping import side_by_side, stacked
 from feirascope.operators.revenue import monthly_totals
 from feirascope.operators.status_history import status_history
 from feirascope.session import concurrently
-from feirascope.sources import csv_exports, schemas
+from feirascope.sources import csv_exports, filesystem, schemas
 from feirascope.sources.keyed_table import KeyedTable
-from feirascope.sources.marketplace import Marketplace, MissingTableError
+from feirascope.sources.marketplace import Marketplace, MissingTableError, table_paths
 from feirascope.sources.outputs import Outputs
 from feirascope.sources.schemas import ORDERS, PAYMENTS, Table
 from feirascope.sources.scratch import materialize
@@ -152,15 +152,12 @@ def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_monthly_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored monthly orders and revenue for the exports, and compare before with after.
 
-    The series of the stored tables is computed once per `output_dir`. A refresh then works out
-    how the exported orders and payments move it, and writes only the months that moved.
+    The series of the stored tables is computed again only if their files have changed. A refresh
+    works out how the exported orders and payments move it, and writes only the months that moved.
     """
     market = Marketplace.at(spark, data_dir)
     stored = KeyedTable(Outputs(spark, output_dir), "monthly_series", key=["month"])
-    if stored.last_batch() is None:
-        totals = monthly_totals(market.orders, market.payments).where("month IS NOT NULL")
-        stored.upsert(totals.select("month", "order_count", "revenue"), 0)
-    before = stored.read(through_batch=0)
+    before = _series_before_exports(market, data_dir, stored)
 
     revised = csv_exports.latest_per_key(csv_exports.exported_rows(market.csv_files, ORDERS), ORDERS)
     added = changes.new_payments(market.payments, csv_exports.exported_rows(market.csv_files, PAYMENTS))
@@ -179,3 +176,16 @@ def refresh_monthly_series(spark: SparkSession, data_dir: str, output_dir: str |
         )
         .selectExpr("*", "order_count != order_count_before OR revenue != revenue_before AS changed")
     )
+
+
+def _series_before_exports(market: Marketplace, data_dir: str, stored: KeyedTable) -> DataFrame:
+    """Batch 0 of the stored series, which is marked with the files that it was computed from."""
+    spark = market.spark
+    orders, payments = market.require(ORDERS, PAYMENTS)
+    sources = [*table_paths(spark, data_dir, ORDERS), *table_paths(spark, data_dir, PAYMENTS)]
+    marker = f"_SOURCE-{filesystem.fingerprint(spark, sources)}"
+    if stored.last_batch() is None or not filesystem.exists(spark, f"{stored.batch_path(0)}/{marker}"):
+        totals = monthly_totals(orders, payments).where("month IS NOT NULL")
+        stored.upsert(totals.select("month", "order_count", "revenue"), 0)
+        filesystem.touch(spark, f"{stored.batch_path(0)}/{marker}")
+    return stored.read(through_batch=0)

@@ -1,10 +1,14 @@
 """How the text of a CSV cell becomes a typed value. A cell that does not fit its type is null."""
 
+from collections.abc import Sequence
+
 from feirascope.functions.text import sql_string
 from feirascope.sources.schemas import INTEGER, MONEY, REAL, TEXT, TIME
 
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "null", "NULL", "None")
+# Further spellings, which spreadsheets, C libraries and pandas write. In the nightly exports they are text.
+TOOL_TOKENS = ("#N/A", "#N/A N/A", "#NA", "<NA>", "nan", "-nan", "-NaN", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 # Spark's casts accept more than the exports mean, such as `2018` for a time or `1d` for a number.
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?\z"
@@ -16,9 +20,9 @@ _SPELLINGS = {
 }
 
 
-def typed_cell(cell: str, kind: str) -> str:
+def typed_cell(cell: str, kind: str, missing: Sequence[str] = MISSING_TOKENS) -> str:
     """The SQL expression that reads the text expression `cell` as the type `kind`."""
     if kind == TEXT:
-        return f"IF({cell} IN ({', '.join(map(sql_string, MISSING_TOKENS))}), NULL, {cell})"
+        return f"IF({cell} IN ({', '.join(map(sql_string, missing))}), NULL, {cell})"
     value = f"substring_index({cell}, '.', 1)" if kind == INTEGER else cell
     return f"IF({cell} RLIKE {sql_string(_SPELLINGS[kind])}, try_cast({value} AS {kind}), NULL)"

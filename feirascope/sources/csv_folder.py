@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feirascope.functions.text import sql_name
 from feirascope.sources import csv_multiline, filesystem
-from feirascope.sources.csv_cells import typed_cell
+from feirascope.sources.csv_cells import MISSING_TOKENS, TOOL_TOKENS, typed_cell
 from feirascope.sources.csv_text import fields_in
 from feirascope.sources.schemas import TEXT, TIME, Table
 
@@ -31,7 +31,7 @@ def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     def typed(name: str) -> str:
         cell, kind = sql_name(name), table.columns.get(name, TEXT)
         # Unlike the nightly exports, these files may write times in any ISO 8601 form.
-        value = f"try_cast({cell} AS {TIME})" if kind == TIME else typed_cell(cell, kind)
+        value = f"try_cast({cell} AS {TIME})" if kind == TIME else typed_cell(cell, kind, MISSING_TOKENS + TOOL_TOKENS)
         return f"{value} AS {cell}"
 
     return cells.selectExpr(*map(typed, cells.columns))

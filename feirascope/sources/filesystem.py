@@ -1,6 +1,7 @@
 """Path operations through Hadoop, so that they work on any storage that Spark can read."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +22,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join([str(folder), *parts[-depth:]]) for parts in found)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file under `paths` is added, removed or rewritten. No file is opened."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have Hadoop remove a path when the application ends."""
     filesystem, location = _locate(spark, path)

@@ -45,12 +45,16 @@ class KeyedTable:
         versions = self.outputs.versions(f"{self.name}/batch-*")
         return int(posixpath.dirname(versions[-1]).rpartition("-")[2]) if versions else None
 
+    def batch_path(self, batch: int) -> str:
+        """The folder that holds a batch's rows."""
+        return self.outputs.path(self._batch_name(batch))
+
     def _batch_name(self, batch: int) -> str:
         return f"{self.name}/batch-{batch:09d}"
 
     def _stored(self, through_batch: int) -> DataFrame:
         batches = range(through_batch - through_batch % self.compact_every, through_batch + 1)
-        return self.outputs.spark.read.parquet(*(self.outputs.path(self._batch_name(batch)) for batch in batches))
+        return self.outputs.spark.read.parquet(*map(self.batch_path, batches))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         merged = {column: f"max_by({column}, batch)" for column in rows.columns if column not in self.key}

@@ -20,6 +20,12 @@ def parquet_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.stored_name}.parquet"
 
 
+def table_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """Where a folder keeps a table: as Parquet, or else as CSV, or nowhere."""
+    path = parquet_path(folder, table)
+    return [path] if filesystem.exists(spark, path) else csv_folder.find_csv(spark, folder, table)
+
+
 def _required(table: Table) -> property:
     return property(lambda market: market.require(table)[0], doc=f"The {table.name} table, which must exist.")
 
@@ -53,12 +59,11 @@ class Marketplace:
             raise FileNotFoundError(f"there is no data folder {folder}")
 
         def load(table: Table) -> DataFrame | None:
-            path = parquet_path(folder, table)
-            if filesystem.exists(spark, path):
-                return (spark.read if as_stored else spark.read.schema(table.ddl)).parquet(path)
-            paths = csv_folder.find_csv(spark, folder, table)
+            paths = table_paths(spark, folder, table)
             if not paths:
                 return None
+            if paths == [parquet_path(folder, table)]:
+                return (spark.read if as_stored else spark.read.schema(table.ddl)).parquet(*paths)
             rows = csv_folder.read_csv(spark, paths, table)
             return rows if as_stored else _conformed(rows, table)
 

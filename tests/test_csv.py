@@ -208,6 +208,14 @@ def test_csv_files_keep_their_text_and_are_profiled_as_stored(spark, download_di
     assert profile["sellers"] == (1, 2, 0)
 
 
+def test_spreadsheet_spellings_of_nothing_are_missing_in_a_csv_folder(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text("seller_id,seller_city\ns1,#N/A\ns2,nan\ns3,<NA>\ns4,nanuque")
+
+    cities = Marketplace.at(spark, str(tmp_path)).sellers.select("seller_id", "seller_city")
+
+    assert_rows(cities, [("s1", None), ("s2", None), ("s3", None), ("s4", "nanuque")])
+
+
 def test_an_unreadable_table_is_not_taken_for_an_absent_one(spark, tmp_path):
     folder = markets.write(tmp_path, markets.awkward())
     (tmp_path / "products.parquet").write_text("deliberately not Parquet")

@@ -110,3 +110,14 @@ def test_a_cluster_must_name_its_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+
+
+def test_a_refresh_notices_that_the_stored_tables_have_changed(spark, tmp_path):
+    orders, payments = [("o1", "c", None, "2018-01-05")], [("o1", 1, "boleto", 1, 10)]
+    folder = markets.write(tmp_path / "data", {"orders": orders, "payments": payments})
+    ingestion.refresh_monthly_series(spark, folder, str(tmp_path / "out"))
+    markets.write(folder, {"orders": orders, "payments": [*payments, ("o1", 2, "voucher", 1, 5)]})
+
+    refreshed = ingestion.refresh_monthly_series(spark, folder, str(tmp_path / "out"))
+
+    assert rows(refreshed.select("revenue_before", "revenue", "changed")) == [(15, 15, False)]
