@@ -88,7 +88,7 @@ def parcels(market: Marketplace, orders: DataFrame) -> DataFrame:
     contents = (
         market.items.join(market.products, "product_id", "left")
         .groupBy("order_id", "seller_id")
-        .agg(F.expr("sum(product_weight_g) AS grams"), F.expr("double(avg(freight_value)) AS freight"))
+        .agg(F.sum("product_weight_g").alias("grams"), F.avg(F.col("freight_value").cast("double")).alias("freight"))
         .join(located(market.sellers, "seller", locations), "seller_id", "left")
     )
     addressed = timed.join(located(market.customers, "customer", locations), "customer_id", "left")
@@ -152,7 +152,7 @@ class DeliveryModel:
         means = past.selectExpr(*(f"coalesce(avg({duration}), 0)" for duration in durations)).first()
         centred = past.withColumns({name: F.col(name) - mean for name, mean in zip(durations, means, strict=True)})
         sums = (
-            centred.groupBy(key).agg(F.expr(f"count({duration}) AS parcels"), F.expr(f"sum({duration}) AS excess"))
+            centred.groupBy(key).agg(F.count(duration).alias("parcels"), F.sum(duration).alias("excess"))
             for key, duration in TRACK_RECORDS.values()
         )
         stored = concurrently(past.sparkSession, *(partial(materialize, record) for record in sums))
@@ -175,7 +175,7 @@ def _features(parcels: DataFrame, records: Mapping[str, DataFrame], leave_own_ou
             "* EXCEPT (parcels, excess)", f"coalesce({shrunk}, 0) AS {name}"
         )
     return parcels.groupBy("order_id").agg(
-        F.expr("max(delivery_days) AS delivery_days"),
-        F.expr("max(is_late) AS is_late"),
+        F.max("delivery_days").alias("delivery_days"),
+        F.max("is_late").alias("is_late"),
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in FEATURES.items()),
     )

@@ -61,8 +61,8 @@ def pooled_forecast(labelled: DataFrame, placed: DataFrame, holdout: Holdout = D
 
 def _examples(sales: DataFrame, holdout: Holdout) -> DataFrame:
     """Per pair, recent `origin` and later `month`: what was known at the origin, and what came."""
-    demand = materialize(sales.groupBy(*PAIR, "month").agg(F.expr("count(DISTINCT order_id) AS order_count")))
-    market = pack(demand.groupBy("month").agg(F.expr("sum(order_count) AS order_count")))
+    demand = materialize(sales.groupBy(*PAIR, "month").agg(F.count_distinct("order_id").alias("order_count")))
+    market = pack(demand.groupBy("month").agg(F.sum("order_count").alias("order_count")))
     before, then, after = (f"nullif(get(market.counts, year_ago + {n}), 0)" for n in (-1, 0, 1))
     return (
         _origins(demand, sales, holdout)

@@ -22,7 +22,7 @@ def demand_sites(orders: DataFrame, customers: DataFrame, geolocation: DataFrame
     return (
         with_customer(orders, customers, [f"customer_{PREFIX}"])
         .groupBy(F.col(f"customer_{PREFIX}").alias(PREFIX))
-        .agg(F.expr("count(*) AS orders"))
+        .agg(F.count("*").alias("orders"))
         .join(zip_locations(geolocation), PREFIX)
     )
 

@@ -43,7 +43,7 @@ def geometric_medians(points: DataFrame, few_points: int = _FEW_POINTS) -> DataF
     points = materialize(points.selectExpr(f"{PREFIX} AS place", "lat AS y", "lng AS x"))
     first_guess = "struct(percentile_approx(y, 0.5, 100) AS lat, percentile_approx(x, 0.5, 100) AS lng)"
     prefixes = points.groupBy(F.col("place").alias(PREFIX))
-    unsolved = materialize(prefixes.agg(F.expr("count(*) AS points"), F.expr(f"array({first_guess}) AS guesses")))
+    unsolved = materialize(prefixes.agg(F.count("*").alias("points"), F.expr(f"array({first_guess}) AS guesses")))
     is_proven = f"total_distance <= {1 + TOLERANCE} * lower_bound + points * {_INNERMOST}"
     finished = []
     for grids in range(1, _MAX_PASSES + 1):
@@ -51,7 +51,7 @@ def geometric_medians(points: DataFrame, few_points: int = _FEW_POINTS) -> DataF
         checked = materialize(
             _beside(points, solved)
             .groupBy(*solved.columns)
-            .agg(F.expr("count(*) AS points"), F.expr("sum(hypot(y - lat, x - lng)) AS total_distance"))
+            .agg(F.count("*").alias("points"), F.expr("sum(hypot(y - lat, x - lng)) AS total_distance"))
         )
         finished.append(checked.where(is_proven))
         unproven = checked.where(f"NOT ({is_proven})")

@@ -130,7 +130,7 @@ def seller_bullets(sales: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, limit:
     categories = (
         sales.where("category IS NOT NULL")
         .groupBy(*SELLER, "category")
-        .agg(F.expr("sum(revenue) AS revenue"), F.expr("sum(order_count) AS orders"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("order_count").alias("orders"))
     )
     best = top_k(categories, "revenue", "category", limit, SELLER)
     return stacked(

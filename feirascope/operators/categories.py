@@ -33,13 +33,13 @@ def label_items(items: DataFrame, products: DataFrame, translation: DataFrame |
 
 def order_categories(labelled: DataFrame) -> DataFrame:
     """`item_revenue` per order and category, so that counting rows counts distinct orders."""
-    return labelled.groupBy("order_id", "category").agg(F.expr("sum(item_revenue) AS item_revenue"))
+    return labelled.groupBy("order_id", "category").agg(F.sum("item_revenue").alias("item_revenue"))
 
 
 def category_totals(per_order: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`item_revenue` and distinct `orders` per category, from `order_categories`."""
     return per_order.groupBy(*by, "category").agg(
-        total("item_revenue").alias("item_revenue"), F.expr("count(*) AS orders")
+        total("item_revenue").alias("item_revenue"), F.count("*").alias("orders")
     )
 
 
@@ -63,9 +63,9 @@ def revenue_cube(labelled: DataFrame, orders: DataFrame, customers: DataFrame) -
         .join(placed, "order_id", "left")
         .groupBy("customer_state", "category", "month")
         .agg(
-            F.expr("sum(item_revenue) AS item_revenue"),
-            F.expr("count(*) AS orders"),
-            F.expr("count_if(is_first) AS first_counts"),
+            F.sum("item_revenue").alias("item_revenue"),
+            F.count("*").alias("orders"),
+            F.count_if("is_first").alias("first_counts"),
         )
         .withColumn("period", F.expr(as_month("month")))
         .fillna(UNKNOWN)

@@ -63,11 +63,11 @@ def monthly_changes(orders: DataFrame, payments: DataFrame, revised: DataFrame,
         .groupBy("order_id")
         .agg(
             F.expr("count(revised) > 0 AS revised"),
-            F.expr("max(month) AS revised_month"),
+            F.max("month").alias("revised_month"),
             total("payment_value").alias("added"),
         )
     )
-    paid = payments.groupBy("order_id").agg(F.expr("sum(payment_value) AS paid"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
     return (
         touched.join(orders.select("order_id", purchase_month()), "order_id", "left")
         .join(paid, "order_id", "left")
@@ -80,7 +80,7 @@ def monthly_changes(orders: DataFrame, payments: DataFrame, revised: DataFrame,
         )
         .where("month IS NOT NULL")
         .groupBy("month")
-        .agg(F.expr("sum(order_count) AS order_count"), total("revenue").alias("revenue"))
+        .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
         .where("order_count != 0 OR revenue != 0")
     )
 
@@ -91,9 +91,9 @@ def changed_months(series: DataFrame, changes: DataFrame) -> DataFrame:
         stacked([series, changes.withColumn("touched", F.lit(True))])
         .groupBy("month")
         .agg(
-            F.expr("sum(order_count) AS order_count"),
+            F.sum("order_count").alias("order_count"),
             total("revenue").alias("revenue"),
-            F.expr("max(touched) AS touched"),
+            F.max("touched").alias("touched"),
         )
         .where("touched")
         .drop("touched")

@@ -30,7 +30,7 @@ def with_customer(orders: DataFrame, customers: DataFrame, columns: Sequence[str
 
 def state_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`orders` per state, from rows with a `customer_state` and an `order_count`."""
-    return counts.groupBy(*dict.fromkeys([*by, *STATE])).agg(F.expr("sum(order_count) AS orders"))
+    return counts.groupBy(*dict.fromkeys([*by, *STATE])).agg(F.sum("order_count").alias("orders"))
 
 
 def top_states(totals: DataFrame, limit: int = 5, by: Sequence[str] = ()) -> DataFrame:
@@ -45,10 +45,10 @@ def customer_value(orders: DataFrame, customers: DataFrame, payments: DataFrame)
         order_values(with_customer(orders, customers, PERSON), payments)
         .groupBy(*PERSON)
         .agg(
-            F.expr("count(*) AS orders"),
+            F.count("*").alias("orders"),
             total("order_payment_value").alias("revenue"),
-            F.expr(f"min({PURCHASED}) AS first_purchase"),
-            F.expr(f"max({PURCHASED}) AS last_purchase"),
+            F.min(PURCHASED).alias("first_purchase"),
+            F.max(PURCHASED).alias("last_purchase"),
         )
         .select(
             *PERSON,
@@ -68,10 +68,10 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
         order_months(with_customer(orders, customers, PERSON), PERSON)
         .groupBy(*PERSON)
         # A person's set of months is bounded by the calendar, however many orders they place.
-        .agg(F.expr("collect_set(month) AS months"))
+        .agg(F.collect_set("month").alias("months"))
         .selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
         .groupBy("cohort_month", "month")
-        .agg(F.expr("count(*) AS persons"))
+        .agg(F.count("*").alias("persons"))
     )
     return (
         active.groupBy("cohort_month")

@@ -61,7 +61,7 @@ def with_delivery_rates(sums: DataFrame) -> DataFrame:
 
 def delivery_figures(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows of `delivery_sums` added up, with their rates. There is no row without deliveries."""
-    added = (F.expr(f"sum({name}) AS {name}") for name in ("delivered_orders", "late_orders", "delivery_seconds"))
+    added = (F.sum(name).alias(name) for name in ("delivered_orders", "late_orders", "delivery_seconds"))
     return with_delivery_rates(sums.groupBy(*by).agg(*added).where("delivered_orders > 0"))
 
 
@@ -121,7 +121,7 @@ def open_order_backlog(orders: DataFrame, coverage: DataFrame, by: Sequence[str]
         )
         .where("since IS NOT NULL")
         .groupBy(*by, "since")
-        .agg(F.expr("sum(open_change) AS open_change"), F.expr("sum(overdue_change) AS overdue_change"))
+        .agg(F.sum("open_change").alias("open_change"), F.sum("overdue_change").alias("overdue_change"))
     )
     # Each row holds until the next event. The first also covers the days before it, with zeros.
     timeline = f"OVER (PARTITION BY {', '.join(by)} ORDER BY since)"

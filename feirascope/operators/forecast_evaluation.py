@@ -19,8 +19,8 @@ def accuracy(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, by: Sequence
         forecast(begun, holdout)
         .groupBy(*by)
         .agg(
-            F.expr("sum(predicted_order_count) AS predicted_orders"),
-            F.expr("sum(actual) AS actual_orders"),
+            F.sum("predicted_order_count").alias("predicted_orders"),
+            F.sum("actual").alias("actual_orders"),
             *error_scores(),
         )
     )
@@ -39,8 +39,8 @@ def backtest(series: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT, cutoffs: int
         rolling_forecasts(series, holdout, cutoffs)
         .groupBy("cutoff_month", "lead")
         .agg(
-            F.expr("count(*) AS forecasts"),
-            F.expr("avg(error) AS bias"),
+            F.count("*").alias("forecasts"),
+            F.avg("error").alias("bias"),
             F.expr("avg(abs(error)) AS mae"),
             F.expr("sqrt(avg(pow(error, 2))) AS rmse"),
         )
@@ -84,7 +84,7 @@ def reconcile(monthly: DataFrame, segment: str, holdout: Holdout = DEFAULT_HOLDO
     with_whole = (
         monthly.where(f"month <= DATE '{cutoff_month}'")
         .groupingSets([[segment, "month"], ["month"]], segment, "month")
-        .agg(F.expr("sum(order_count) AS order_count"))
+        .agg(F.sum("order_count").alias("order_count"))
     )
     predictions = materialize(
         forecast(pack(with_whole, [segment], cutoff_month), holdout).select(segment, "month", "predicted_order_count")

@@ -27,7 +27,7 @@ def zip_points(geolocation: DataFrame) -> DataFrame:
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
     """The mean of each prefix's points. A prefix without points has no row."""
-    return zip_points(geolocation).groupBy(PREFIX).agg(F.expr("avg(lat) AS lat"), F.expr("avg(lng) AS lng"))
+    return zip_points(geolocation).groupBy(PREFIX).agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
 
 
 def densest_locations(geolocation: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def densest_locations(geolocation: DataFrame) -> DataFrame:
     return (
         squares.agg(F.expr("struct(count(*) AS points, avg(lat) AS lat, avg(lng) AS lng) AS square"))
         .groupBy(PREFIX)
-        .agg(F.expr("max(square) AS square"))
+        .agg(F.max("square").alias("square"))
         .select(PREFIX, "square.lat", "square.lng")
     )
 
@@ -50,13 +50,13 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     rows = (
         _plain_names(geolocation)
         .groupBy(PREFIX, "lat", "lng", "city", "state")
-        .agg(F.expr("count(*) AS copies"))
+        .agg(F.count("*").alias("copies"))
     )
     tallies = rows.groupingSets(
         [[PREFIX, "lat", "lng"], [PREFIX, "city"], [PREFIX, "state"]], PREFIX, "lat", "lng", "city", "state"
-    ).agg(F.expr("count(*) AS votes"), F.expr("IF(grouping(state) = 0, sum(copies), 0) AS copies"))
+    ).agg(F.count("*").alias("votes"), F.expr("IF(grouping(state) = 0, sum(copies), 0) AS copies"))
     return tallies.groupBy(PREFIX).agg(
-        F.expr("sum(copies) AS raw_rows"),
+        F.sum("copies").alias("raw_rows"),
         F.expr(f"count_if({_ON_EARTH}) AS points"),
         *(F.expr(f"avg({axis}) FILTER (WHERE {_ON_EARTH}) AS {axis}") for axis in ("lat", "lng")),
         *(
@@ -86,23 +86,23 @@ def shipping_lanes(
     lane = ("seller_state", "customer_state")
     per_order = (
         items.groupBy("order_id", "seller_id")
-        .agg(F.expr("count(*) AS item_rows"), F.expr("sum(freight_value) AS freight_value"))
+        .agg(F.count("*").alias("item_rows"), F.sum("freight_value").alias("freight_value"))
         .join(origins, "seller_id")
         .join(destinations, "order_id")
         .withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
         .groupBy("order_id", "is_late", *lane)
         .agg(
-            F.expr("sum(item_rows) AS item_rows"),
-            F.expr("sum(freight_value) AS freight_value"),
+            F.sum("item_rows").alias("item_rows"),
+            F.sum("freight_value").alias("freight_value"),
             F.expr("sum(IF(km IS NULL, 0, item_rows)) AS located_items"),
             F.expr("sum(km * item_rows) AS km"),
         )
     )
     return per_order.groupBy(*lane).agg(
-        F.expr("sum(item_rows) AS item_rows"),
+        F.sum("item_rows").alias("item_rows"),
         total("freight_value").alias("freight_value"),
-        F.expr("count(*) AS orders"),
-        F.expr("count_if(is_late) AS late_orders"),
-        F.expr("sum(located_items) AS located_items"),
+        F.count("*").alias("orders"),
+        F.count_if("is_late").alias("late_orders"),
+        F.sum("located_items").alias("located_items"),
         ratio("sum(km)", "sum(located_items)").alias("avg_distance_km"),
     )

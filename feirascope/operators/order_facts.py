@@ -16,15 +16,15 @@ def order_facts(
     leaves them partitioned alike, so the joins between them need no further shuffle.
     """
     sold = items.groupBy("order_id").agg(
-        F.expr("count(*) AS item_count"),
-        F.expr("count(DISTINCT seller_id) AS seller_count"),
+        F.count("*").alias("item_count"),
+        F.count_distinct("seller_id").alias("seller_count"),
         F.sum(item_revenue()).alias("item_revenue"),
     )
     paid = payments.groupBy("order_id").agg(
-        F.expr("count(*) AS payment_count"), F.expr("sum(payment_value) AS payment_value")
+        F.count("*").alias("payment_count"), F.sum("payment_value").alias("payment_value")
     )
     rated = reviews.groupBy("order_id").agg(
-        F.expr("count(DISTINCT review_id) AS review_count"), F.expr("avg(review_score) AS avg_review_score")
+        F.count_distinct("review_id").alias("review_count"), F.avg("review_score").alias("avg_review_score")
     )
     placed = orders.select(
         "order_id", "customer_id", purchase_month(), delivery_days().alias("delivery_days"), is_late().alias("is_late")

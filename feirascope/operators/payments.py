@@ -21,9 +21,9 @@ def order_payment_types(payments: DataFrame) -> DataFrame:
         payments.where("payment_type IS NOT NULL")
         .groupBy("order_id", "payment_type")
         .agg(
-            F.expr("sum(payment_value) AS payment_value"),
-            F.expr("sum(payment_installments) AS installments"),
-            F.expr("count(payment_installments) AS installment_plans"),
+            F.sum("payment_value").alias("payment_value"),
+            F.sum("payment_installments").alias("installments"),
+            F.count("payment_installments").alias("installment_plans"),
         )
     )
 
@@ -31,7 +31,7 @@ def order_payment_types(payments: DataFrame) -> DataFrame:
 def payment_mix(per_order: DataFrame, limit: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """The payment types with the most value, from `order_payment_types`."""
     totals = per_order.groupBy(*by, "payment_type").agg(
-        total("payment_value").alias("payment_value"), F.expr("count(*) AS orders")
+        total("payment_value").alias("payment_value"), F.count("*").alias("orders")
     )
     return top_k(totals, "payment_value", "payment_type", limit, by).select(
         *by, "payment_type", "rank", "payment_value", "orders"
@@ -51,8 +51,8 @@ def monthly_payment_mix(payments: DataFrame, orders: DataFrame, by: Sequence[str
         .groupBy(*period, "payment_type")
         .agg(
             total("payment_value").alias("payment_value"),
-            F.expr("count(*) AS orders"),
-            F.expr("count_if(is_split) AS split_orders"),
+            F.count("*").alias("orders"),
+            F.count_if("is_split").alias("split_orders"),
             ratio("sum(installments)", "sum(installment_plans)").alias("avg_installments"),
         )
         .withColumn(

@@ -25,7 +25,7 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], percents: Mapping[str,
     group = f"OVER (PARTITION BY {', '.join(by)})"
     histogram = (
         coarse.groupBy(*by, "bucket")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(CAST(value AS DOUBLE) * weight) AS amount"))
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(CAST(value AS DOUBLE) * weight) AS amount"))
         .selectExpr("*", f"sum(weight) {group} AS size", f"sum(amount) {group} / sum(weight) {group} AS mean")
         .selectExpr("*", f"explode(array({', '.join(map(str, set(percents.values())))})) AS percent")
         .selectExpr("*", "greatest((size * percent + 99) DIV 100, 1) AS position")
@@ -33,17 +33,17 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], percents: Mapping[str,
     targets = materialize(_bucket_at_position(histogram, by))
 
     candidates = (
-        coarse.join(targets, [*by, "bucket"], "left_semi").groupBy(*by, "value").agg(F.expr("sum(weight) AS weight"))
+        coarse.join(targets, [*by, "bucket"], "left_semi").groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
     )
     for outer, inner in zip((_COARSE_SHIFT, *_FINER_SHIFTS), _FINER_SHIFTS, strict=False):
         finer = candidates.groupBy(
             *by, F.expr(f"shiftright(value, {outer}) AS parent"), F.expr(f"shiftright(value, {inner}) AS bucket")
-        ).agg(F.expr("sum(weight) AS weight"))
+        ).agg(F.sum("weight").alias("weight"))
         targets = _bucket_at_position(finer.join(targets.withColumnRenamed("bucket", "parent"), [*by, "parent"]), by)
 
     return targets.groupBy(*by).agg(
-        F.expr("max(size) AS size"),
-        F.expr("max(mean) AS mean"),
+        F.max("size").alias("size"),
+        F.max("mean").alias("mean"),
         *(F.expr(f"max(bucket) FILTER (WHERE percent = {p}) AS {name}") for name, p in percents.items()),
     )
 

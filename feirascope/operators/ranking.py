@@ -42,7 +42,7 @@ def rank_all(table: DataFrame, measure: str, label: str) -> DataFrame:
     # One row per shuffle partition, whatever the size of the table.
     offsets = (
         rows.groupBy("slice")
-        .agg(F.expr("count(*) AS size"), F.expr(f"sum({measure}) AS amount"))
+        .agg(F.count("*").alias("size"), F.sum(measure).alias("amount"))
         .selectExpr(
             "slice",
             "sum(size) OVER (ORDER BY slice) - size AS rows_before",

@@ -210,7 +210,7 @@ def model_reliability(briefs: DataFrame, responses: DataFrame) -> DataFrame:
         briefs.join(per_brief, "brief_id", "left")
         .groupBy("requested_model", month_of("created_at").alias("month"))
         .agg(
-            F.expr("count(*) AS briefs"),
+            F.count("*").alias("briefs"),
             F.expr("count_if(accepted = 1) AS first_try"),
             F.expr("count_if(accepted = 2) AS second_try"),
             F.expr("count_if(asked AND accepted IS NULL) AS fallback"),

@@ -17,7 +17,7 @@ from feirascope.operators.reshaping import stacked
 
 def order_values(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders with their purchase `month` and the `order_payment_value` of all their payments."""
-    paid = payments.groupBy("order_id").agg(F.expr("sum(payment_value) AS paid"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
     return orders.join(paid, "order_id", "left").select(
         *orders.columns, purchase_month(), money("paid").alias("order_payment_value")
     )
@@ -32,7 +32,7 @@ def monthly_totals(orders: DataFrame, payments: DataFrame, by: Sequence[str] = (
     return (
         order_values(orders, payments)
         .groupBy(*by, "month")
-        .agg(F.expr("count(*) AS order_count"), total("order_payment_value").alias("revenue"), *delivery_sums())
+        .agg(F.count("*").alias("order_count"), total("order_payment_value").alias("revenue"), *delivery_sums())
     )
 
 
@@ -41,8 +41,8 @@ def business_overview(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sums = totals.groupBy(*by).agg(
         total("revenue").alias("total_revenue"),
         F.expr("coalesce(sum(order_count), 0) AS total_orders"),
-        F.expr("min(month) AS first_month"),
-        F.expr("max(month) AS last_month"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
     )
     return sums.withColumn("avg_order_value", rounded_ratio("total_revenue", "greatest(total_orders, 1)", 2))
 
@@ -88,7 +88,7 @@ def reconcile_revenue(orders: DataFrame, payments: DataFrame, items: DataFrame)
     END"""
     return (
         entries.groupBy("order_id")
-        .agg(F.expr("max(known) AS known"), F.expr("sum(paid) AS paid"), F.expr("sum(billed) AS billed"))
+        .agg(F.max("known").alias("known"), F.sum("paid").alias("paid"), F.sum("billed").alias("billed"))
         .select(
             "order_id",
             money("paid").alias("paid"),

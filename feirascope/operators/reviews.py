@@ -16,9 +16,9 @@ from feirascope.functions.numbers import ratio, rounded_ratio
 def score_sums() -> list[Column]:
     """Aggregates over review rows that can be added up further."""
     return [
-        F.expr("count(*) AS review_rows"),
-        F.expr("count(review_score) AS scored_rows"),
-        F.expr("sum(review_score) AS score_sum"),
+        F.count("*").alias("review_rows"),
+        F.count("review_score").alias("scored_rows"),
+        F.sum("review_score").alias("score_sum"),
         F.count_if(is_low_score()).alias("low_rows"),
     ]
 
@@ -32,7 +32,7 @@ def with_score_rates(sums: DataFrame) -> DataFrame:
 
 def review_totals(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`review_count` and the `score_sums` per segment."""
-    return reviews.groupBy(*by).agg(F.expr("count(DISTINCT review_id) AS review_count"), *score_sums())
+    return reviews.groupBy(*by).agg(F.count_distinct("review_id").alias("review_count"), *score_sums())
 
 
 def review_summary(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,8 +55,8 @@ def scores_by_delivery_outcome(reviews: DataFrame, orders: DataFrame) -> DataFra
         reviews.join(outcomes, "order_id")
         .groupBy("month", "delivery_outcome")
         .agg(
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("count(DISTINCT review_id) AS review_count"),
+            F.count_distinct("order_id").alias("orders"),
+            F.count_distinct("review_id").alias("review_count"),
             *score_sums(),
         )
         .transform(with_score_rates)

@@ -17,7 +17,7 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
     An order that sellers share counts, with its reviews, once for each of them.
     """
     parcels = items.groupBy("order_id", "seller_id").agg(
-        F.sum(item_revenue()).alias("item_revenue"), F.expr("min(shipping_limit_date) AS deadline")
+        F.sum(item_revenue()).alias("item_revenue"), F.min("shipping_limit_date").alias("deadline")
     )
     scores = reviews.groupBy("order_id").agg(*score_sums()).select("order_id", "score_sum", "scored_rows")
     # Stored first, because Spark can split a hot order only in a join that shuffles both sides afresh.
@@ -28,10 +28,10 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
         parcels.join(outcomes, "order_id")
         .groupBy("seller_id")
         .agg(
-            F.expr("sum(item_revenue) AS item_revenue"),
-            F.expr("count(*) AS orders"),
+            F.sum("item_revenue").alias("item_revenue"),
+            F.count("*").alias("orders"),
             F.expr(f"count_if({SHIPPED} > deadline) AS missed_deadline_orders"),
-            F.expr("count(is_late) AS delivered_orders"),
+            F.count("is_late").alias("delivered_orders"),
             F.expr("avg(int(is_late)) AS late_delivery_share"),
             ratio("sum(score_sum)", "sum(scored_rows)").alias("avg_review_score"),
         )
@@ -56,8 +56,8 @@ def seller_sales(labelled: DataFrame, orders: DataFrame) -> DataFrame:
     parcel = ["order_id", *SELLER]
     return (
         labelled.groupingSets([[*parcel, "category"], parcel], *parcel, "category")
-        .agg(F.expr("sum(item_revenue) AS item_revenue"))
+        .agg(F.sum("item_revenue").alias("item_revenue"))
         .join(orders.select("order_id", purchase_month()), "order_id")
         .groupBy(*SELLER, "month", "category")
-        .agg(total("item_revenue").alias("revenue"), F.expr("count(*) AS order_count"))
+        .agg(total("item_revenue").alias("revenue"), F.count("*").alias("order_count"))
     )

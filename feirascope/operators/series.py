@@ -24,7 +24,7 @@ def order_months(orders: DataFrame, by: Sequence[str] = (), through: date | None
 
 def monthly_order_counts(orders: DataFrame, by: Sequence[str] = (), through: date | None = None) -> DataFrame:
     """`order_count` for each month that has orders. `by` names columns of `orders`."""
-    return order_months(orders, by, through).groupBy(*by, "month").agg(F.expr("count(*) AS order_count"))
+    return order_months(orders, by, through).groupBy(*by, "month").agg(F.count("*").alias("order_count"))
 
 
 def pack(monthly: DataFrame, by: Sequence[str] = (), through: date | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def pack(monthly: DataFrame, by: Sequence[str] = (), through: date | None = None
         .selectExpr("*", "year(month) * 12 + month(month) AS month_no")
         .groupBy(*by)
         .agg(
-            F.expr("min(month) AS first_month"),
+            F.min("month").alias("first_month"),
             F.expr(f"sequence(min(month_no), {last}) AS calendar"),
             F.expr("map_from_entries(collect_list(struct(month_no, order_count))) AS observed"),
         )

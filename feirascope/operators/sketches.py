@@ -31,7 +31,7 @@ def buyer_sketches(labelled: DataFrame, orders: DataFrame, customers: DataFrame)
     return (
         labelled.join(buyers, "order_id")
         .groupBy("category", "month")
-        .agg(F.expr("count(*) AS item_rows"), F.expr(f"{distinct_sketch('customer_unique_id')} AS sketch"))
+        .agg(F.count("*").alias("item_rows"), F.expr(f"{distinct_sketch('customer_unique_id')} AS sketch"))
     )
 
 
@@ -44,7 +44,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
         sketches.cube("category", "month")
         .agg(
             F.expr("int(grouping_id()) AS level"),
-            F.expr("sum(item_rows) AS item_rows"),
+            F.sum("item_rows").alias("item_rows"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS buyers"),
         )
         .selectExpr(
@@ -64,7 +64,7 @@ def delivery_percentiles(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame
         .select(*by, purchase_month(), delivery_days().alias("days"))
         .groupBy(*by, "month")
         .agg(
-            F.expr("count(*) AS delivered_orders"),
+            F.count("*").alias("delivered_orders"),
             F.expr(f"percentile_approx(days, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS days"),
         )
         .selectExpr(
@@ -85,7 +85,7 @@ def frequent_products(items: DataFrame, share: float = 0.002) -> DataFrame:
         # Spark cannot merge zero sketches, so one row that counts for nothing is always there.
         .unionByName(items.sparkSession.sql("SELECT NULL AS product_id, 0 AS merge_group"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.expr("count(product_id) AS units"))
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.count("product_id").alias("units"))
         .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(units) AS total_units")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total_units")
         .toDF("product_id", "estimated_units", "total_units")

@@ -55,11 +55,11 @@ def _seams(runs: DataFrame) -> DataFrame:
     return (
         runs.groupBy("order_id", "slice")
         .agg(
-            F.expr("count(*) AS runs"),
+            F.count("*").alias("runs"),
             F.expr("min_by(order_status, run_no) AS first_status"),
             F.expr("max_by(order_status, run_no) AS last_status"),
-            F.expr("min(valid_from) AS first_start"),
-            F.expr("min(valid_to) AS second_start"),
+            F.min("valid_from").alias("first_start"),
+            F.min("valid_to").alias("second_start"),
         )
         .selectExpr("*", f"int(first_status <=> lag(last_status) OVER ({across})) AS continued")
         .selectExpr(

@@ -24,7 +24,7 @@ def best_model_forecast_by_seller(spark: SparkSession, data_dir: str, holdout: H
 def forecast_ranges_by_seller(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
     """Every seller's forecast with a range that held at least eight in ten past outcomes.
 
-    Capacity that is sized to the forecast alone falls short about every other month. Size it to
+    Capacity that is sized to the forecast alone leaves no room for a good month. Size it to
     `high_orders` instead.
     """
     demand = seller_series(Marketplace.at(spark, data_dir), holdout.last_month)

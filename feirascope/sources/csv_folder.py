@@ -40,6 +40,7 @@ def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
 def _multiline_cells(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
     """The text cells of files that Spark's own reader could not split among tasks."""
     records = csv_multiline.read_records(spark, paths).selectExpr("record_no", f"{fields_in('record')} AS fields")
-    if records.where("record_no = 0").distinct().count() > 1:
-        raise ValueError(f"the CSV files do not share one header: {', '.join(paths)}")
+    header_widths = records.where("record_no = 0").distinct().select(F.size("fields"))
+    if [width for (width,) in header_widths.take(2)] != [len(columns)]:
+        raise ValueError(f"the CSV files do not share one header line ending in LF or CRLF: {', '.join(paths)}")
     return records.where("record_no > 0").select(*(F.get("fields", i).alias(name) for i, name in enumerate(columns)))

@@ -40,7 +40,7 @@ def stream_order_files(
         records = materialize(csv_exports.split_records(new_files, [schemas.ORDERS]))
         quarantine.upsert(csv_exports.rejected_records(records), number)
         orders = csv_exports.typed_rows(records, schemas.ORDERS).where("order_id IS NOT NULL").groupBy("order_id")
-        current.upsert(orders.agg(F.expr("count(*) AS versions"), F.expr(f"max({version}) AS latest")), number)
+        current.upsert(orders.agg(F.count("*").alias("versions"), F.max(version).alias("latest")), number)
 
     files = run.source(schemas.CSV_FILES).where(f"table_name = '{schemas.ORDERS.name}'")
     new_ids = first_arrivals(files.select("file_id")).withColumn("is_new", F.lit(True))
@@ -82,9 +82,9 @@ def stream_revenue_by_month(
     payments = run.source(schemas.PAYMENTS).selectExpr("order_id", "coalesce(payment_value, 0) AS payment")
     events = stacked([series.order_months(run.source(schemas.ORDERS)), payments])
     accounts = events.groupBy("order_id").agg(
-        F.expr("max(month) AS account_month"),
-        F.expr("count(payment) AS account_payments"),
-        F.expr("sum(payment) AS account_revenue"),
+        F.max("month").alias("account_month"),
+        F.count("payment").alias("account_payments"),
+        F.sum("payment").alias("account_revenue"),
     )
     table = run.accumulate("monthly_revenue", stacked([events, accounts]), key=["month"], amounts=_newly_matched)
     run.drain()
@@ -100,8 +100,8 @@ def _newly_matched(batch: DataFrame) -> DataFrame:
     return (
         batch.groupBy("order_id")
         .agg(
-            F.expr("max(account_month) AS month"),
-            F.expr("count(month) AS orders"),
+            F.max("account_month").alias("month"),
+            F.count("month").alias("orders"),
             F.expr("IF(count(month) > 0, sum(account_payments), count(payment)) AS payments"),
             money("IF(count(month) > 0, sum(account_revenue), sum(payment))").alias("revenue"),
         )

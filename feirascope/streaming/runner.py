@@ -105,7 +105,7 @@ class StreamRun:
             rows = amounts(batch)
             if number > 0:
                 rows = rows.union(table.read(number - 1).select(*rows.columns))
-            sums = (F.expr(f"sum({column}) AS {column}") for column in rows.columns if column not in key)
+            sums = (F.sum(column).alias(column) for column in rows.columns if column not in key)
             table.upsert(finish(rows.groupBy(*key).agg(*sums)), number)
 
         self.each_batch(name, stream, add)

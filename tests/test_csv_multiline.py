@@ -57,3 +57,10 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 
     with pytest.raises(ValueError, match="do not share one header"):
         Marketplace.at(spark, str(tmp_path)).table("reviews")
+
+
+def test_a_file_with_bare_carriage_returns_is_not_taken_for_one_long_header(spark, tmp_path):
+    (tmp_path / "reviews.csv").write_bytes(b'review_id,review_comment_message\rr1,"um\rdois"\rr2,bom')
+
+    with pytest.raises(ValueError, match="LF or CRLF"):
+        Marketplace.at(spark, str(tmp_path)).table("reviews")
