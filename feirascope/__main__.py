@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="job")
     parser.add_argument("data_dir", help="the folder with the marketplace's tables")
     parser.add_argument("--output", help="the folder to publish in; the result goes to results/JOB there")
+    parser.add_argument("--exports", help="the folder with the exports to merge, if it is not the data folder")
     parser.add_argument("--cutoff", type=_cutoff, help=f"the last training day, or {AUTOMATIC} to find it in the data")
     parser.add_argument("--horizon", type=int, help="the number of months to forecast")
     parser.add_argument("--chat-url", help="a chat-completions URL; executors read its key from FEIRASCOPE_API_KEY")
@@ -74,6 +75,8 @@ def _options(job: Job, arguments: argparse.Namespace) -> dict:
             raise TypeError("takes neither a cutoff nor a horizon")
         given = {name: value for name, value in split.items() if value != AUTOMATIC}
         options["holdout"] = replace(signature.parameters["holdout"].default, **given)
+    if arguments.exports:
+        options["exports_dir"] = arguments.exports
     if arguments.chat_url:
         options["service"] = ChatService(HttpTransport(arguments.chat_url))
     if arguments.model:

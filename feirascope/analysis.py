@@ -11,7 +11,7 @@ from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.operators import briefs, categories, customers, delivery, forecast, payments, revenue, reviews, series
 from feirascope.operators.chat import ChatService, ask_model
 from feirascope.operators.prompts import prompt
-from feirascope.operators.reshaping import no_rows, side_by_side
+from feirascope.operators.reshaping import side_by_side
 from feirascope.operators.responses import NOT_ASKED, choose_recommendations
 from feirascope.operators.rules import recommend_from_bullets
 from feirascope.sources import schemas
@@ -69,7 +69,7 @@ class Analysis:
 
     def payment_mix(self, limit: int = 5) -> DataFrame:
         """Payment types ranked by the value paid."""
-        per_order = payments.order_payment_types(self._or_empty(schemas.PAYMENTS))
+        per_order = payments.order_payment_types(self.market.or_empty(schemas.PAYMENTS))
         return payments.payment_mix(self._in_segments(per_order), limit, self.by)
 
     def review_summary(self) -> DataFrame:
@@ -170,19 +170,19 @@ class Analysis:
     def _category_totals(self) -> DataFrame:
         # An empty product table means that every product is unknown. An absent one tells nothing.
         has_products = self.market.optional(schemas.PRODUCTS) is not None
-        items = self._or_empty(schemas.ORDER_ITEMS).where(F.lit(has_products))
-        labelled = categories.label_items(items, self._or_empty(schemas.PRODUCTS), self.market.translation)
+        items = self.market.or_empty(schemas.ORDER_ITEMS).where(F.lit(has_products))
+        labelled = categories.label_items(items, self.market.or_empty(schemas.PRODUCTS), self.market.translation)
         return categories.category_totals(self._in_segments(categories.order_categories(labelled)), self.by)
 
     @cached_property
     def _review_totals(self) -> DataFrame:
-        return reviews.review_totals(self._in_segments(self._or_empty(schemas.REVIEWS)), self.by)
+        return reviews.review_totals(self._in_segments(self.market.or_empty(schemas.REVIEWS)), self.by)
 
     @cached_property
     def _state_totals(self) -> DataFrame:
         if "customer_state" in self.by:
             return customers.state_totals(self._monthly_totals, self.by)
-        placed = customers.with_customer(self._orders, self._or_empty(schemas.CUSTOMERS))
+        placed = customers.with_customer(self._orders, self.market.or_empty(schemas.CUSTOMERS))
         return customers.state_totals(placed.withColumn("order_count", F.lit(1)), self.by)
 
     @cached_property
@@ -208,10 +208,6 @@ class Analysis:
         }
         return materialize(briefs.analysis_bullets(metrics, self.holdout, self.by))
 
-    def _or_empty(self, table: schemas.Table) -> DataFrame:
-        rows = self.market.optional(table)
-        return no_rows(self.market.spark, table.ddl) if rows is None else rows
-
     def _in_segments(self, rows: DataFrame) -> DataFrame:
         """Rows that refer to an order, with the order's segment. Unsegmented, unknown orders count too."""
         return rows.join(self._orders.select("order_id", *self.by), "order_id") if self.by else rows

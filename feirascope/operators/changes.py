@@ -1,4 +1,4 @@
-"""Applying exported records to the order and payment tables, and to what is derived from them.
+"""Applying exported records to the stored tables, and to what is derived from them.
 
 `exported` always means rows of `csv_exports.typed_rows`. Results depend on the order in which
 records were exported and never on the order in which their files arrived.
@@ -11,42 +11,54 @@ from feirascope.functions.measures import purchase_month
 from feirascope.functions.numbers import money, total
 from feirascope.operators.reshaping import stacked
 from feirascope.sources.csv_exports import export_position, latest_per_key
-from feirascope.sources.schemas import ORDERS, PAYMENTS
+from feirascope.sources.schemas import Table
 
-PAYMENT_IDENTITY = ("order_id", "payment_sequential")
-_HAS_IDENTITY = " AND ".join(f"{column} IS NOT NULL" for column in PAYMENT_IDENTITY)
+OUTCOMES = ("unchanged", "updated", "inserted")
 
 
-def upsert_orders(orders: DataFrame, exported: DataFrame) -> DataFrame:
-    """Orders with each one's last exported version in place of its row, and the `outcome`."""
-    details = f"struct({', '.join(column for column in ORDERS.columns if column != 'order_id')})"
-    stored = orders.selectExpr("order_id", f"{details} AS stored")
-    latest = latest_per_key(exported, ORDERS).selectExpr("order_id", f"{details} AS latest")
-    outcome = "CASE WHEN stored IS NULL THEN 'inserted' WHEN latest != stored THEN 'updated' ELSE 'unchanged' END"
-    return (
-        stored.join(latest, "order_id", "full")
-        .selectExpr("order_id", "coalesce(latest, stored) AS merged", f"{outcome} AS outcome")
-        .select("order_id", "merged.*", "outcome")
-    )
+def merge(stored: DataFrame, exported: DataFrame, table: Table) -> DataFrame:
+    """A table with its exports applied, and each row's `outcome`. Events are added but never changed."""
+    if table.key:
+        return upsert(stored, exported, table)
+    added = new_events(stored, exported, table).select(*table.columns, F.lit("inserted").alias("outcome"))
+    return stored.withColumn("outcome", F.lit("unchanged")).unionByName(added)
 
 
-def unidentified_payments(exported: DataFrame) -> DataFrame:
-    """The exported payments that cannot be told apart from others, and so cannot be added."""
-    return exported.where(f"NOT ({_HAS_IDENTITY})")
+def upsert(stored: DataFrame, exported: DataFrame, table: Table) -> DataFrame:
+    """A keyed table with each key's last exported version in place of its row, and the `outcome`."""
+    details = F.struct(*(column for column in table.columns if column != table.key))
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
+    return (
+        stored.select(table.key, details.alias("old"))
+        .join(latest_per_key(exported, table).select(table.key, details.alias("new")), table.key, "full")
+        .select(table.key, F.coalesce(new, old).alias("merged"), outcome.alias("outcome"))
+        .select(table.key, "merged.*", "outcome")
+    )
 
 
-def new_payments(payments: DataFrame, exported: DataFrame) -> DataFrame:
-    """The first exported record of each payment that `payments` lacks, with its `file_id`."""
-    details = [column for column in PAYMENTS.columns if column not in PAYMENT_IDENTITY]
+def new_events(stored: DataFrame, exported: DataFrame, table: Table) -> DataFrame:
+    """The first exported record of each event that `stored` lacks, with its `file_id`."""
+    identity = list(table.identity)
+    details = [column for column in table.columns if column not in identity]
     return (
-        exported.where(_HAS_IDENTITY)
-        .groupBy(*PAYMENT_IDENTITY)
+        exported.where(_is_identified(table))
+        .groupBy(*identity)
         .agg(F.min_by(F.struct(*details, "file_id"), export_position()).alias("first"))
-        .join(payments.select(*PAYMENT_IDENTITY).distinct(), list(PAYMENT_IDENTITY), "left_anti")
-        .select(*PAYMENT_IDENTITY, "first.*")
+        .join(stored.select(*identity).distinct(), identity, "left_anti")
+        .select(*identity, "first.*")
     )
 
 
+def unidentified(exported: DataFrame, table: Table) -> DataFrame:
+    """The exported records that cannot be told apart from others, and so cannot be applied."""
+    return exported.where(f"NOT ({_is_identified(table)})")
+
+
+def _is_identified(table: Table) -> str:
+    return " AND ".join(f"{column} IS NOT NULL" for column in table.identity)
+
+
 def monthly_changes(orders: DataFrame, payments: DataFrame, revised: DataFrame, added: DataFrame) -> DataFrame:
     """How much `revised` orders and `added` payments move each month's count and revenue.
 

@@ -14,12 +14,13 @@ from feirascope.operators.status_history import status_history
 from feirascope.session import concurrently
 from feirascope.sources import csv_exports, filesystem, schemas
 from feirascope.sources.keyed_table import KeyedTable
-from feirascope.sources.marketplace import Marketplace, MissingTableError, table_paths
+from feirascope.sources.marketplace import Marketplace, MissingTableError, parquet_path, table_paths
 from feirascope.sources.outputs import Outputs
 from feirascope.sources.schemas import ORDERS, PAYMENTS, Table
 from feirascope.sources.scratch import materialize
 
 QUARANTINE = "rejected_records"
+MERGED_MARKETPLACE = "marketplace"
 
 
 def load_exports(files: DataFrame, tables: Sequence[Table], outputs: Outputs) -> dict[str, DataFrame]:
@@ -118,7 +119,7 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     input is left as it is.
     """
     market = Marketplace.at(spark, data_dir)
-    merged = changes.upsert_orders(market.orders, csv_exports.exported_rows(market.csv_files, ORDERS))
+    merged = changes.upsert(market.orders, csv_exports.exported_rows(market.csv_files, ORDERS), ORDERS)
     return Outputs(spark, output_dir).table("merged_orders", merged)
 
 
@@ -131,15 +132,52 @@ def append_new_payments(spark: SparkSession, data_dir: str, output_dir: str | No
     market = Marketplace.at(spark, data_dir)
     outputs = Outputs(spark, output_dir)
     exported = load_exports(market.csv_files, [PAYMENTS], outputs)[PAYMENTS.name]
-    extended = stacked([market.payments, changes.new_payments(market.payments, exported)])
+    extended = stacked([market.payments, changes.new_events(market.payments, exported, PAYMENTS)])
     published, _ = concurrently(
         spark,
         lambda: outputs.table("extended_payments", extended),
-        lambda: outputs.table("unidentified_payments", changes.unidentified_payments(exported)),
+        lambda: outputs.table("unidentified_payments", changes.unidentified(exported, PAYMENTS)),
     )
     return published
 
 
+def merge_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exports_dir: str | None = None
+) -> DataFrame:
+    """Publish a new data folder with all exports applied, and count the rows that changed per table.
+
+    Every other job can then run on `Outputs.path("marketplace")`, whose tables appear together or not
+    at all. Keyed tables take the latest version of a row; items, payments, reviews and points are added
+    once. The exports are read from `exports_dir`, if that is not the data folder itself.
+    """
+    market, outputs = Marketplace.at(spark, data_dir), Outputs(spark, output_dir)
+    files = Marketplace.at(spark, exports_dir or data_dir).csv_files
+    has_files = csv_exports.exported_tables(files)
+    tables = [t for t in schemas.BUSINESS_TABLES if t.name in has_files or market.optional(t) is not None]
+    if not tables:
+        raise MissingTableError(f"there are neither tables in {data_dir} nor exports of any")
+
+    records = materialize(csv_exports.split_records(files, tables), partition_by=["table_name"])
+    exported = {table.name: csv_exports.typed_rows(records, table) for table in tables}
+    set_aside = [csv_exports.as_rejected(changes.unidentified(exported[t.name], t), t, "no identity") for t in tables]
+    outputs.table(QUARANTINE, stacked([csv_exports.rejected_records(records), *set_aside]))
+
+    def write_table(folder: str, table: Table) -> None:
+        changes.merge(market.or_empty(table), exported[table.name], table).write.parquet(parquet_path(folder, table))
+
+    def write_tables(folder: str) -> None:
+        concurrently(spark, *(partial(write_table, folder, table) for table in tables))
+
+    merged_dir = outputs.publish(MERGED_MARKETPLACE, write_tables)
+    return stacked(_outcome_counts(spark, merged_dir, table) for table in tables)
+
+
+def _outcome_counts(spark: SparkSession, merged_dir: str, table: Table) -> DataFrame:
+    outcomes = spark.read.schema("outcome STRING").parquet(parquet_path(merged_dir, table))
+    counts = (F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_rows") for outcome in changes.OUTCOMES)
+    return outcomes.select(F.lit(table.name).alias("table_name"), *counts)
+
+
 def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish which status each exported order had from when to when.
 
@@ -160,7 +198,7 @@ def refresh_monthly_series(spark: SparkSession, data_dir: str, output_dir: str |
     before = _series_before_exports(market, data_dir, stored)
 
     revised = csv_exports.latest_per_key(csv_exports.exported_rows(market.csv_files, ORDERS), ORDERS)
-    added = changes.new_payments(market.payments, csv_exports.exported_rows(market.csv_files, PAYMENTS))
+    added = changes.new_events(market.payments, csv_exports.exported_rows(market.csv_files, PAYMENTS), PAYMENTS)
     moves = changes.monthly_changes(market.orders, market.payments, revised, added)
     stored.upsert(changes.changed_months(before, moves), 1)
 

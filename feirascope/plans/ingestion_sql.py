@@ -56,6 +56,21 @@ def _load_report(table: Table) -> str:
     FROM {exported(table)}"""
 
 
+def _merge_report(table: Table) -> str:
+    columns, identity = ", ".join(table.columns), ", ".join(table.identity)
+    updated = "(SELECT count(*) FROM (FROM latest EXCEPT FROM stored)) - inserted" if table.key else "0"
+    return f"""(
+        WITH stored AS (SELECT {columns} FROM {table.stored_name}), latest AS (
+            SELECT {columns} FROM {exported(table)}
+            WHERE {" AND ".join(f"{column} IS NOT NULL" for column in table.identity)}
+            QUALIFY row_number() OVER (PARTITION BY {identity} ORDER BY {_NEWEST_FIRST}) = 1
+        )
+        SELECT '{table.name}' AS table_name, (SELECT count(*) FROM stored) - ({updated}) AS unchanged_rows,
+            {updated} AS updated_rows, inserted AS inserted_rows
+        FROM (SELECT count(*) AS inserted FROM latest ANTI JOIN stored USING ({identity}))
+    )"""
+
+
 def monthly_series(orders: str, payments: str) -> str:
     """A subquery for orders and revenue per purchase month of the given two tables."""
     return f"""(
@@ -72,6 +87,8 @@ LATEST_EXPORTED_ORDERS = f"""(
 
 LOAD_ALL_TABLES = " UNION ALL ".join(map(_load_report, schemas.BUSINESS_TABLES))
 
+MERGE_EXPORTS = " UNION ALL ".join(map(_merge_report, schemas.BUSINESS_TABLES))
+
 LOAD_ORDERS_CSV = f"SELECT * EXCLUDE (exported_at, record_no) FROM {exported(ORDERS)}"
 
 LOAD_REVIEWS_CSV = f"SELECT * EXCLUDE (exported_at, record_no) FROM {exported(schemas.REVIEWS)}"

@@ -89,6 +89,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
+def as_rejected(rows: DataFrame, table: Table, reason: str) -> DataFrame:
+    """Some of a table's `typed_rows` in the shape of `rejected_records`, each record as JSON."""
+    record = F.to_json(F.struct(*table.columns)).alias("record")
+    return rows.select(F.lit(table.name).alias("table_name"), *EXPORT_ORDER, record, F.lit(reason).alias("reason"))
+
+
 def latest_per_key(rows: DataFrame, table: Table) -> DataFrame:
     """The most recently exported of a keyed table's `typed_rows` for each non-null key.
 

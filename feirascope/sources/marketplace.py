@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feirascope.operators.reshaping import no_rows
 from feirascope.sources import csv_exports, csv_folder, filesystem, schemas
 from feirascope.sources.schemas import Table
 from feirascope.sources.scratch import materialize
@@ -109,6 +110,11 @@ class Marketplace:
             self._loaded[table.name] = self._load(table)
         return self._loaded[table.name]
 
+    def or_empty(self, table: Table) -> DataFrame:
+        """A table, or one with its columns and no rows if it is absent."""
+        rows = self.optional(table)
+        return no_rows(self.spark, table.ddl) if rows is None else rows
+
     def require(self, *tables: Table) -> list[DataFrame]:
         """The given tables; fails with the names of all that are absent."""
         missing = [table.name for table in tables if self.optional(table) is None]

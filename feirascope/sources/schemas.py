@@ -13,16 +13,22 @@ TIME = "TIMESTAMP_NTZ"
 class Table:
     """`name` is what code and CSV exports call a table; `stored_name` is its Parquet name.
 
-    `key` names the column that has no value twice, if there is one. `download` is the glob
-    for the table's file in a bulk CSV download.
+    `key` names the column that has no value twice, if there is one. The other tables record events,
+    whose rows may repeat, and `event` names the columns that tell one from another. `download` is
+    the glob for the table's file in a bulk CSV download.
     """
 
     name: str
     stored_name: str
     columns: dict[str, str]
     key: str | None = None
+    event: tuple[str, ...] = ()
     download: str | None = None
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        return (self.key,) if self.key else self.event
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
@@ -56,6 +62,7 @@ ORDER_ITEMS = Table(
         "price": MONEY,
         "freight_value": MONEY,
     },
+    event=("order_id", "order_item_id"),
     download="*_order_items_dataset.csv",
 )
 PAYMENTS = Table(
@@ -68,6 +75,7 @@ PAYMENTS = Table(
         "payment_installments": INTEGER,
         "payment_value": MONEY,
     },
+    event=("order_id", "payment_sequential"),
     download="*_order_payments_dataset.csv",
 )
 REVIEWS = Table(
@@ -82,6 +90,7 @@ REVIEWS = Table(
         "review_creation_date": TIME,
         "review_answer_timestamp": TIME,
     },
+    event=("review_id", "order_id"),
     download="*_order_reviews_dataset.csv",
 )
 CUSTOMERS = Table(
@@ -131,6 +140,7 @@ GEOLOCATION = Table(
         "geolocation_city": TEXT,
         "geolocation_state": TEXT,
     },
+    event=("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"),
     download="*_geolocation_dataset.csv",
 )
 CATEGORY_TRANSLATION = Table(

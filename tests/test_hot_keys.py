@@ -54,6 +54,7 @@ JOBS = [
     advice.final_recommendations,
     advice.recommendation_figure_check,
     quality.join_path_audit,
+    ingestion.merge_exports,
     ingestion.order_status_history,
     ingestion.refresh_monthly_series,
     estimates.approx_distinct_buyers,
