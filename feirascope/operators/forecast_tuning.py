@@ -77,7 +77,8 @@ def forecast_ranges(
     return (
         forecast(series, holdout)
         .withColumn("is_idle", predicted == 0)
-        .join(bounds, pool, "left")
+        # There are two pools per lead, however many series there are.
+        .join(F.broadcast(bounds), pool, "left")
         .select(
             *by,
             "month",

@@ -33,7 +33,7 @@ def stream_order_files(
     current = KeyedTable(run.outputs, "current_orders", ["order_id"], combine={"versions": "sum", "latest": "max"})
     quarantine = KeyedTable(run.outputs, "rejected_order_records", ["file_id", "record_no"])
     # The export order comes first, so the greatest version is the latest whenever it arrives.
-    version = f"struct({', '.join(csv_exports.EXPORT_ORDER)}, order_status, {PURCHASED}, {DELIVERED})"
+    version = F.struct(*csv_exports.EXPORT_ORDER, "order_status", PURCHASED, DELIVERED)
 
     def ingest(batch: DataFrame, number: int) -> None:
         new_files = side_by_side([batch], ["file_id"]).where("is_new")
