@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path as Spark understands it, for libraries that have other defaults."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a relative pattern, sorted. They start with `folder` as given."""
     filesystem, location = _locate(spark, f"{folder}/{pattern}")
