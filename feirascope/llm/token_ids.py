@@ -4,62 +4,80 @@ Between operators, ids travel in binary columns as little-endian unsigned 32-bit
 `numpy.frombuffer(ids, "<u4")` reads them.
 """
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from feirascope.llm.arrays import Memo, from_lists, offsets_of, split_words, to_binary, to_lists
+from feirascope.llm.arrays import Memo, from_binary, from_lists, split_words, to_binary, to_lists
 from feirascope.llm.frames import per_worker
 
 ID_BYTES = 4
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+_DIVIDER = "~"
+_CLOSING_MARKS = ".,"
 _EVERY_SEPARATOR = " One, two\tthree\n4\x0bfive's\x0csix\r\n  (seven) . "
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 class BatchTokenizer:
     """Encodes texts whole, adding no special tokens and neither truncating nor padding.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Then the
-    library sees each distinct word once per Python worker, which is many times faster. Any other
-    tokenizer sees the texts themselves.
+    A tokenizer that drops white space and splits off punctuation gives a word the same ids wherever
+    it stands. Then the library sees each distinct word once per Python worker, which is many times
+    faster. Any other tokenizer sees the texts themselves.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.max_id = max(self._tokenizer.get_vocab().values())
-        self._word_ids = Memo(self._encode_words) if self._drops_white_space() else None
+        self._divider = self._ids(_DIVIDER)
+        self._word_ids = Memo(self._encode_words) if self._words_stand_alone() else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets into them."""
         if self._word_ids is None:
-            return from_lists(pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32())))
+            return from_lists(pa.array(map(self._ids, texts.to_pylist()), _ID_LISTS))
         words, text_bounds = split_words(texts)
-        ids, word_bounds = from_lists(self._word_ids(words))
+        coded = pc.dictionary_encode(words)
+        ids, part_bounds = from_lists(self._word_ids(_stems_and_marks(coded.dictionary)))
+        ids, word_bounds = from_lists(to_lists(ids, part_bounds[::2]).take(coded.indices))
         return ids, word_bounds[text_bounds]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _drops_white_space(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        word_by_word = [token_id for word in _EVERY_SEPARATOR.split() for token_id in self._ids(word)]
-        return self._ids(_EVERY_SEPARATOR) == word_by_word and all(token.split() == [token] for token in added)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _words_stand_alone(self) -> bool:
+        splitter = self._tokenizer.pre_tokenizer
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return (
+            splitter is not None
+            and all(len(splitter.pre_tokenize_str(f"word{mark}")) == 2 for mark in _CLOSING_MARKS)
+            and self._ids(_EVERY_SEPARATOR) == [i for word in _EVERY_SEPARATOR.split() for i in self._ids(word)]
+            and not any(character.isspace() or character in _CLOSING_MARKS for character in added)
+            and len(self._divider) == 1
+        )
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        words = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return to_lists(np.array(ids, np.uint32), offsets_of(lengths))
+        words = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        return pa.concat_arrays(map(self._encode_together, np.array_split(words, 1 + len(words) // _WORDS_PER_CALL)))
+
+    def _encode_together(self, words: np.ndarray) -> pa.Array:
+        """Many words in one call, told apart by a divider; one by one if any of them holds the divider's id."""
+        ids = np.array(self._ids("".join(f"{word} {_DIVIDER} " for word in words)), np.uint32)
+        ends = np.flatnonzero(ids == self._divider[0])
+        if len(ends) != len(words):
+            return pa.array(map(self._ids, words), _ID_LISTS)
+        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def shared_tokenizer(spark: SparkSession, tokenizer_file: str | Path) -> Callable[[], BatchTokenizer]:
@@ -74,3 +92,10 @@ def with_end_id(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.n
 
 def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return to_binary(np.ascontiguousarray(ids, "<u4"), offsets * ID_BYTES)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.BinaryArray:
+    """Each word as two parts. The second is a closing mark after an ASCII letter, or else empty."""
+    data, offsets = from_binary(words)
+    closed = pc.match_substring_regex(words, f"[A-Za-z][{_CLOSING_MARKS}]$").to_numpy(zero_copy_only=False)
+    return to_binary(data, np.insert(offsets, np.arange(1, len(offsets)), offsets[1:] - closed))

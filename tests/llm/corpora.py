@@ -16,7 +16,7 @@ CLASHING = "key row text_hash fold block verdict good prompt fingerprint root no
 # Fragments that meet at every kind of token boundary.
 TRICKY_TEXTS = st.lists(
     st.sampled_from(
-        [*"'''   stmdrevl\n\t\r\x0b\x0c\x1c\x85\xa0　\x00.!A7½éΣİ日🙂́", "'re", "'ll", "<|endoftext|>", " the"]
+        [*"'''   stmdrevl\n\t\r\x0b\x0c\x1c\x85\xa0　\x00.,~!A7½éΣİ日🙂́", "'re", "'ll", "<|endoftext|>", " the"]
     )
     | st.characters(codec="utf-8"),
     max_size=24,
