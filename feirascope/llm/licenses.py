@@ -111,10 +111,10 @@ def _template_postings(spark: SparkSession, templates: Mapping[str, Sequence[str
 def _cue_terms(postings: Sequence[Row], threshold: float) -> set[str]:
     """Terms of which every match must hold one: what remains of any template is too short to reach the threshold.
 
-    Long words are taken first, being the least likely in ordinary text.
+    Long words are taken first, being unlikely in ordinary text, and of the short ones the heaviest.
     """
     cues, remaining = set(), defaultdict(lambda: 1.0)
-    for posting in sorted(postings, key=lambda posting: (-len(posting.term), posting.term)):
+    for posting in sorted(postings, key=lambda posting: (-max(len(posting.term), 4), -posting.weight, posting.term)):
         if remaining[posting.template] >= threshold**2 - 1e-9:
             cues.add(posting.term)
             remaining[posting.template] -= posting.weight**2
@@ -122,7 +122,7 @@ def _cue_terms(postings: Sequence[Row], threshold: float) -> set[str]:
 
 
 def _candidates(rows: DataFrame, postings: Sequence[Row], threshold: float, min_terms: int) -> DataFrame:
-    """The passages that could match: their `known` terms, and the summed squared tf of all others."""
+    """Each file's passages that could match, as a `vector` of `known` terms and the squared tf of all others."""
     cues, vocabulary = sorted(_cue_terms(postings, threshold)), sorted({posting.term for posting in postings})
 
     def has_cue(text: Column) -> Column:
@@ -146,29 +146,33 @@ def _candidates(rows: DataFrame, postings: Sequence[Row], threshold: float, min_
     parts = F.flatten(F.transform(F.split("text", _PARAGRAPH_BREAK), passages))
     whole = F.when(F.col("file.path").rlike(_LICENSE_FILE), F.col("text"))
     vectors = F.transform(F.array_append(parts, whole), lambda text: let(_term_frequencies(text), within_reach))
-    found = rows.select("file", F.posexplode(F.array_compact(vectors)).alias("passage", "vector"))
-    return found.select("file", "passage", "vector.*")
+    found = rows.select("file", F.explode(F.array_compact(vectors)).alias("vector"))
+    return found.withColumn("passage", F.unhex(F.md5(F.to_json("vector"))))
 
 
 def _best_matches(rows: DataFrame, postings: DataFrame, licenses: int, threshold: float, min_terms: int) -> DataFrame:
-    """(file, license, score) for the files with a match. The templates bound what is collected and broadcast."""
+    """(file, license, score) for the files with a match. The templates bound what is collected and broadcast.
+
+    Notices are copied word for word into many files, so each distinct passage is scored once.
+    """
+    candidates = settle(_candidates(rows, postings.collect(), threshold, min_terms))
     weight = F.col("tf") * F.col("idf")
     unknown_idf = 1 + math.log(1 + licenses)
-    known_mass = F.sum(weight**2).over(Window.partitionBy("file", "passage"))
+    known_mass = F.sum(weight**2).over(Window.partitionBy("passage"))
     scored = (
-        _candidates(rows, postings.collect(), threshold, min_terms)
-        .dropDuplicates(["file", "passage"])
-        .select("file", "passage", "unknown_mass", F.inline("known"))
+        candidates.dropDuplicates(["passage"])
+        .select("passage", "vector.unknown_mass", F.inline("vector.known"))
         .join(F.broadcast(postings.select("term", "idf").distinct()), "term")
         .withColumn("share", weight / F.sqrt(known_mass + F.col("unknown_mass") * unknown_idf**2))
         .join(F.broadcast(postings.drop("idf")), "term")
-        .groupBy("file", "passage", "license", "template")
+        .groupBy("passage", "license", "template")
         .agg(F.round(F.sum(F.col("share") * F.col("weight")), 9).alias("score"), F.count("*").alias("terms"))
         .where((F.col("score") >= threshold) & (F.col("terms") >= min_terms))
     )
-    per_passage = scored.groupBy("file", "passage").agg(F.expr("min(struct(-score, license, score, terms)) AS best"))
+    per_passage = scored.groupBy("passage").agg(F.expr("min(struct(-score, license, score, terms)) AS best"))
     fullest = F.expr("min(struct(-best.score * best.terms, best.license, best.score)) AS best")
-    return per_passage.groupBy("file").agg(fullest).select("file", "best.license", "best.score")
+    matched = candidates.select("file", "passage").join(settle(per_passage), "passage")
+    return matched.groupBy("file").agg(fullest).select("file", "best.license", "best.score")
 
 
 def _directory(path: Column) -> Column:
