@@ -7,6 +7,7 @@ replacement, in proportion to their weights.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -34,35 +35,46 @@ _DITTO = 1
 _SLICE_BYTES = 2 << 20
 
 
-def resample(
-    docs: DataFrame,
-    labels: DataFrame,
-    k: int | None = None,
-    buckets: int = 10_000,
-    max_labels: int = 200_000,
-    seed: int = 0,
-) -> DataFrame:
-    """Weigh every document and draw `k`. `labels` has `doc_id` and the boolean `good` for some of them.
+@dataclass(frozen=True)
+class ImportanceModel:
+    """Per bucket, the log of its target over its raw probability; and the log weight below which texts are poor."""
 
-    Returns `doc_id`, `text_hash`, `n_ngrams`, `log_weight`, the noisy `sampling_key`, its `rank`
-    and `kept`. Without `k`, as many are drawn as lie above the weight that best separates good
-    labels from poor ones, so a corpus that is already clean is kept whole. The target model and that
-    weight come from at most `max_labels` labels, picked by hash. The raw model counts all documents.
-
-    A null or empty text has no n-grams and a log weight of 0, as has every text if nothing is
-    labelled good. Null labels are ignored, and an id is good only if all its labels are. Equal
-    keys rank by id. Repeated rows and null ids are weighed and ranked once each, other columns
-    are ignored and no rows give no rows. The draw depends on `seed`, not on partitioning.
+    log_ratios: np.ndarray
+    separating_weight: float
+
+
+def fit_importance_model(
+    raw: DataFrame, labels: DataFrame, buckets: int = 10_000, max_labels: int = 200_000
+) -> ImportanceModel:
+    """Fit on the documents `raw`. `labels` has `doc_id` and the boolean `good` for some of them.
+
+    The raw model counts all documents. The target model and the separating weight come from at
+    most `max_labels` labels, picked by hash, which also bounds what is broadcast. Null labels are
+    ignored, and an id is good only if all its labels are. Without good labels every log weight
+    is 0, and unless poor labels weigh less than good ones no text counts as poor.
     """
     known = labels.dropna(subset=["doc_id", "good"]).groupBy("doc_id").agg(F.every("good").alias("good"))
     draw = F.xxhash64(F.col("doc_id").cast("long"))
     sample = settle(known.orderBy(draw, "doc_id").limit(max_labels))
     in_target = F.col("good") & (draw % _HELD_OUT_ONE_IN != 0)
-    log_ratios = fit_log_ratios(id_and_text(docs).join(F.broadcast(sample.where(in_target)), "doc_id", "left"), buckets)
-    weighed = settle(weigh(docs, log_ratios))
+    texts = id_and_text(raw)
+    log_ratios = _fit_log_ratios(texts.join(F.broadcast(sample.where(in_target)), "doc_id", "left"), buckets)
+    unseen = F.broadcast(sample.where(~in_target))
+    weighed = weigh(texts.join(unseen, "doc_id", "left_semi"), log_ratios)
+    return ImportanceModel(log_ratios, _separating_weight(weighed.join(unseen, "doc_id")))
+
+
+def resample(docs: DataFrame, model: ImportanceModel, k: int | None = None, seed: int = 0) -> DataFrame:
+    """Weigh every document and draw `k`; by default as many as reach the model's separating weight.
+
+    Returns `doc_id`, `text_hash`, `n_ngrams`, `log_weight`, the noisy `sampling_key`, its `rank`
+    and `kept`. A null or empty text has no n-grams and a log weight of 0. Equal keys rank by id.
+    Repeated rows and null ids are weighed and ranked once each, other columns are ignored and no
+    rows give no rows. The draw depends on `seed`, not on partitioning.
+    """
+    weighed = settle(weigh(docs, model.log_ratios))
     if k is None:
-        unseen = weighed.join(F.broadcast(sample.where(~in_target)), "doc_id")
-        k = weighed.where(F.col("log_weight") >= _separating_weight(unseen)).count()
+        k = weighed.where(F.col("log_weight") >= model.separating_weight).count()
     return gumbel_top_k(weighed, k, seed)
 
 
@@ -74,13 +86,13 @@ def gumbel_top_k(weighed: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return ranked.select(*keyed.columns, "rank", (F.col("rank") <= k).alias("kept"))
 
 
-def keep_resampled(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def keep_resampled(docs: DataFrame, model: ImportanceModel, k: int | None = None, seed: int = 0) -> DataFrame:
     """The rows that `resample` draws, with all their columns. Repeats of a row stay only if all were drawn."""
-    rejected = resample(docs, labels, **options).where("NOT kept").select(F.struct("doc_id", "text_hash").alias("key"))
+    rejected = resample(docs, model, k, seed).where("NOT kept").select(F.struct("doc_id", "text_hash").alias("key"))
     return with_row_key(docs).join(settle(rejected.distinct()), "key", "left_anti").select("row.*")
 
 
-def fit_log_ratios(docs: DataFrame, buckets: int) -> np.ndarray:
+def _fit_log_ratios(docs: DataFrame, buckets: int) -> np.ndarray:
     """Per bucket, the log of its probability in the texts where `good` is true over that in all texts."""
     pretokenizer = per_worker(docs.sparkSession, Pretokenizer)
 

@@ -15,7 +15,7 @@ from feirascope.llm.byte_bpe import encode_documents
 from feirascope.llm.collisions import CollisionSearch
 from feirascope.llm.deleted_interpolation import fit_interpolated_model
 from feirascope.llm.embedding_dedup import near_duplicate_vectors
-from feirascope.llm.importance_resampling import resample
+from feirascope.llm.importance_resampling import ImportanceModel, fit_importance_model, resample
 from feirascope.llm.packing import Limits, cut_examples, place_pieces
 from feirascope.llm.quality_rules import RATIOS, assess_documents
 from feirascope.llm.simhash import near_duplicate_classes
@@ -37,6 +37,11 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> ImportanceModel:
+    """What sets the good documents apart from the unfiltered corpus."""
+    return fit_importance_model(read_table(spark, data_dir), quality_labels(spark, data_dir))
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -64,7 +69,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to those labelled good, and mark the ones drawn."""
-    return resample(read_table(spark, data_dir), quality_labels(spark, data_dir)).drop("text_hash")
+    return resample(read_table(spark, data_dir), quality_model(spark, data_dir)).drop("text_hash")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

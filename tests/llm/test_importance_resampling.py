@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feirascope.llm import jobs
-from feirascope.llm.importance_resampling import PASSAGE_NGRAMS, gumbel_top_k, hashed_ngrams, keep_resampled, resample
+from feirascope.llm.importance_resampling import (
+    PASSAGE_NGRAMS,
+    fit_importance_model,
+    gumbel_top_k,
+    hashed_ngrams,
+    keep_resampled,
+    resample,
+)
 from feirascope.llm.pretokenizer import Pretokenizer
 from tests.compare import assert_rows, rows
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose
@@ -37,7 +44,8 @@ def test_weights_of_odd_rows_are_ratios_of_plain_counts(spark):
     shares = {bucket: count / raw.total() for bucket, count in raw.items()}
     ratios = {bucket: (target[bucket] + 200 * p) / (target.total() + 200) / p for bucket, p in shares.items()}
 
-    found = resample(documents(spark, ODD_ROWS), labels, k=5, buckets=50)
+    docs = documents(spark, ODD_ROWS)
+    found = resample(docs, fit_importance_model(docs, labels, buckets=50), k=5)
 
     def log_weight(bag):
         return sum(math.log(ratios[bucket]) for bucket in bag) / max(1, len(bag) / PASSAGE_NGRAMS)
@@ -63,23 +71,28 @@ def test_draws_are_in_proportion_to_the_weights_and_fixed_by_the_seed(spark):
 def test_filter_drops_unlabelled_junk_and_keeps_all_columns(spark):
     labels = labels_of(spark, [(doc_id, doc_id < 300) for doc_id in range(100, 360, 2)])
     clean = [*CLEAN, CLEAN[0], (None, prose(1))]
+    docs = documents(spark, clean + JUNK)
 
-    assert_rows(keep_resampled(documents(spark, clean + JUNK), labels), [(*row, *CLASHING) for row in clean])
+    assert_rows(keep_resampled(docs, fit_importance_model(docs, labels)), [(*row, *CLASHING) for row in clean])
 
 
 @pytest.mark.parametrize("pairs", [[], [(100, False)], [(doc_id, True) for doc_id in range(100, 200)]])
 def test_all_stay_unless_labels_separate_good_from_poor(spark, pairs):
-    assert keep_resampled(documents(spark, CLEAN), labels_of(spark, pairs)).count() == len(CLEAN)
+    docs = documents(spark, CLEAN)
+
+    assert keep_resampled(docs, fit_importance_model(docs, labels_of(spark, pairs))).count() == len(CLEAN)
 
 
 def test_empty_table(spark):
-    assert resample(documents(spark, []), labels_of(spark, [(1, True)])).collect() == []
+    docs = documents(spark, [])
+
+    assert resample(docs, fit_importance_model(docs, labels_of(spark, [(1, True)]))).collect() == []
 
 
 def test_accuracy_on_held_out_labels(spark, large_dir):
-    labels = jobs.quality_labels(spark, large_dir)
+    docs, labels = jobs.read_table(spark, large_dir), jobs.quality_labels(spark, large_dir)
 
-    drawn = resample(jobs.read_table(spark, large_dir), labels.where("doc_id % 2 = 0"), max_labels=1500)
+    drawn = resample(docs, fit_importance_model(docs, labels.where("doc_id % 2 = 0"), max_labels=1500))
 
     unseen = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept_share = dict(unseen.groupBy("good").agg(F.avg(F.col("kept").cast("int"))).collect())
