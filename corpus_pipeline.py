@@ -26,8 +26,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents drawn for resembling those labelled good. Where the labels show nothing poor, all stay."""
-    return keep_resampled(docs, jobs.quality_labels(spark, sf_dir))
+    """Keep the documents drawn for resembling those labelled good. Where the labels show nothing poor, all stay.
+
+    The model is fitted on the unfiltered corpus, since the rules leave too little junk to learn from.
+    """
+    return keep_resampled(docs, jobs.quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
