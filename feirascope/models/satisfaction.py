@@ -14,6 +14,8 @@ from feirascope.operators.delivery import delivery_facts
 from feirascope.sources.scratch import materialize
 
 _HASHED_TERMS = 2**16
+# A word in any script, a number, or a symbol such as an emoji.
+_TOKEN = r"\p{L}+|\p{N}+|\p{So}"
 
 
 def low_score_odds(reviews: DataFrame, orders: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def low_score_from_text(reviews: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT)
         reviews.dropna(subset=["review_comment_message", "review_creation_date"])
         # Tokenising costs far more than a shuffle, so it should not depend on how the files are split.
         .hint("rebalance")
-        .withColumns({"is_low": is_low_score(), "words": F.expr(rf"regexp_extract_all({text}, r'[a-z]+|\p{{So}}', 0)")})
+        .withColumns({"is_low": is_low_score(), "words": F.regexp_extract_all(F.expr(text), F.lit(_TOKEN), 0)})
         .selectExpr("review_id", "order_id", "is_low", "review_creation_date", f"concat(words, {pairs}) AS terms")
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)

@@ -1,94 +1,71 @@
 """The themes of complaints, found by spectral clustering of the words that occur together.
 
 Comments are too short for topic models such as LDA, which tend to settle on stock phrases. The
-leading eigenvectors of the co-occurrence matrix of the common words give the broad themes, and
-come out the same on every run. Every other word then joins the theme of the comments that it
-occurs in, so no word is ignored for being rare.
+leading eigenvectors of the words' co-occurrence matrix give the broad themes, and come out the same
+on every run. That matrix is never formed. Multiplying by it is a sum from words to comments and
+back, so the whole vocabulary takes part and only matrices of a few numbers per theme are collected.
 """
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feirascope.functions.dates import month_of
 from feirascope.functions.measures import is_low_score
 from feirascope.functions.text import folded, sql_string
+from feirascope.operators.ranking import top_k
 from feirascope.operators.reshaping import no_rows, stacked
 from feirascope.sources.scratch import materialize
 
+UNASSIGNED = 0
 _WORDS_PER_LABEL = 6
-_RESULT = "month DATE, topic_id INT, top_words STRING, reviews BIGINT, topic_share DOUBLE"
+# Vectors beyond one per theme, which speed up the iteration.
+_SPARE_VECTORS = 7
+# Iteration ends once every eigenvector's residual is this share of its eigenvalue. Should the limit
+# come first, the eigenvalues are so close that one mix of their vectors is as good as another.
+_RESIDUAL = 0.05
+_MAX_ITERATIONS = 40
+# A word belongs to a theme if it leans to it at least this much, compared with the theme's anchor word.
+_LEAST_LEANING = 0.1
 
 
-def complaint_topics(reviews: DataFrame, topics: int = 5, common_words: int = 2_000) -> DataFrame:
+def complaint_topics(reviews: DataFrame, topics: int = 5) -> DataFrame:
     """Per month and topic of the low-score comments: its `top_words`, `reviews` and `topic_share`.
 
-    A comment is divided between the topics of its words. `topic_share` is a topic's mean part of
-    the month's comments, and `reviews` counts those in which it has the largest part. A comment
-    without any word of a topic, such as a blank one, has no part in either. `common_words` sets
-    the size of the matrix, whatever the size of the vocabulary.
+    A comment, its title included, is divided between the topics of its words. `topic_share` is a
+    topic's mean part of the month's comments, and `reviews` counts those in which it has the largest
+    part. Comments without any word of a topic, such as blank ones, make up the topic `UNASSIGNED`, which
+    has no words. Undated comments have a null month. So every comment is counted exactly once.
     """
     complaints = materialize(_complaint_words(reviews))
-    usage = complaints.selectExpr("explode(words) AS word").groupBy("word").count()
-    common = [row.word for row in usage.orderBy(F.desc("count"), "word").take(common_words)]
-    if not common:
-        return no_rows(reviews.sparkSession, _RESULT)
-
-    clusters = _spectral_clusters(_co_occurrence(complaints, common), topics)
-    themes = [np.array(common)[clusters == cluster].tolist() for cluster in dict.fromkeys(clusters)]
-    labels = ", ".join(sql_string(", ".join(theme[:_WORDS_PER_LABEL])) for theme in themes)
-    return (
-        _words_per_theme(complaints, themes)
-        .selectExpr(
-            "month",
-            "array_position(hits, array_max(hits)) - 1 AS main_theme",
-            "nullif(aggregate(hits, 0L, (sum, n) -> sum + n), 0) AS known_words",
-            "posexplode_outer(hits) AS (theme, theme_words)",
-        )
-        .groupBy("month", F.expr("theme + 1 AS topic_id"), F.expr(f"elt(theme + 1, {labels}) AS top_words"))
+    # A comment of n words counts 1 / n for each pair of them, so rants weigh little.
+    uses = complaints.where("size(words) > 0").selectExpr("comment", "1 / size(words) AS weight", "explode(words) word")
+    themes = materialize(_word_themes(uses, topics))
+
+    per_topic = ", ".join(f"count_if(topic_id = {n})" for n in range(1, topics + 1))
+    hits = (
+        stacked([complaints.drop("words"), uses.join(themes, "word").select("comment", "topic_id")])
+        .groupBy("comment")
         .agg(
-            F.expr("count_if(theme = main_theme AND theme_words > 0) AS reviews"),
-            F.expr("avg(theme_words / known_words) AS topic_share"),
+            F.max("month").alias("month"),
+            F.expr(f"array(bigint(count(topic_id) = 0), {per_topic}) AS hits"),
         )
-        .where("topic_share IS NOT NULL")
-    )
-
-
-def _words_per_theme(complaints: DataFrame, themes: list[list[str]]) -> DataFrame:
-    """Each comment's `month` and `hits`, its number of words in each theme.
-
-    Common words are looked up in place, so only the rare ones, which are no hot keys, are joined.
-    A rare word has no theme only if it never shares a comment with a common one.
-    """
-
-    def is_one_of(words: list[str]) -> str:
-        return f"word IN ({', '.join(map(sql_string, words))})"
-
-    numbers = range(len(themes))
-    common = [word for theme in themes for word in theme]
-    comments = complaints.selectExpr(
-        "comment",
-        "month",
-        f"filter(words, word -> NOT {is_one_of(common)}) AS rare_words",
-        *(f"size(filter(words, word -> {is_one_of(themes[n])})) AS hits_{n}" for n in numbers),
-    )
-    rare_uses = comments.withColumn("word", F.explode("rare_words"))
-    common_hits = sum(F.col(f"hits_{n}") for n in numbers)
-    rare_themes = (
-        rare_uses.groupBy("word")
-        .agg(F.array(*(F.sum(F.try_divide(f"hits_{n}", common_hits)) for n in numbers)).alias("affinity"))
-        .selectExpr("word", "array_position(affinity, array_max(affinity)) - 1 AS theme")
-    )
-    rare_hits = rare_uses.join(rare_themes, "word").selectExpr(
-        "comment", "month", *(f"int(theme = {n}) AS hits_{n}" for n in numbers)
     )
+    listed = "array_join(sort_array(collect_list(struct(rank, word))).word, ', ') AS top_words"
+    labels = top_k(themes, "degree", "word", _WORDS_PER_LABEL, ["topic_id"]).groupBy("topic_id").agg(F.expr(listed))
     return (
-        stacked([comments.drop("rare_words"), rare_hits])
-        .groupBy("comment", "month")
-        .agg(F.array(*(F.sum(f"hits_{n}") for n in numbers)).alias("hits"))
+        hits.selectExpr(
+            "month",
+            "array_position(hits, array_max(hits)) - 1 AS main_topic",
+            "aggregate(hits, 0L, (sum, n) -> sum + n) AS all_hits",
+            "posexplode(hits) AS (topic_id, topic_hits)",
+        )
+        .groupBy("month", "topic_id")
+        .agg(F.expr("count_if(topic_id = main_topic) AS reviews"), F.expr("avg(topic_hits / all_hits) AS topic_share"))
+        .join(labels, "topic_id", "left")
+        .where("top_words IS NOT NULL OR reviews > 0")
+        .select("month", "topic_id", "top_words", "reviews", "topic_share")
     )
 
 
@@ -96,41 +73,91 @@ def _complaint_words(reviews: DataFrame) -> DataFrame:
     """Each distinct low-score `comment`, as a digest, with its `month` and its set of meaningful `words`."""
 
     def words(text: str) -> str:
-        return f"regexp_extract_all({folded(text)}, '[a-z]{{3,}}', 0)"
+        return rf"regexp_extract_all({folded(text)}, r'[\p{{L}}\p{{N}}]+', 0)"
 
     stop_words = words(sql_string(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    parts = ["review_comment_title", "review_comment_message"]
     return (
         reviews.where(is_low_score())
-        .dropna(subset=["review_comment_message", "review_creation_date"])
-        .select("review_id", "review_comment_message", month_of("review_creation_date").alias("month"))
+        .dropna(how="all", subset=parts)
+        .select("review_id", F.concat_ws(" ", *parts).alias("text"), month_of("review_creation_date").alias("month"))
         .distinct()
         .selectExpr(
-            "unhex(md5(concat(md5(review_id), review_comment_message))) AS comment",
+            "unhex(md5(to_json(struct(review_id, text, month)))) AS comment",
             "month",
-            f"array_except({words('review_comment_message')}, {stop_words}) AS words",
+            f"array_except({words('text')}, {stop_words}) AS words",
         )
     )
 
 
-def _co_occurrence(complaints: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two words share a comment. A comment of n words counts 1 / n, so rants weigh little."""
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(complaints)
-    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counted).select("unit")
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
-    return matrix.computeGramianMatrix().toArray()
-
-
-def _spectral_clusters(affinity: np.ndarray, count: int) -> np.ndarray:
-    """A cluster number per word, by the pivoted-QR method of Damle, Minden and Ying (2019)."""
-    # Adding the mean degree keeps rare words, typos above all, from forming clusters of their own.
-    degree = affinity.sum(axis=1)
-    scale = 1 / np.sqrt(degree + degree.mean())
-    embedding = np.linalg.eigh(affinity * scale * scale[:, None]).eigenvectors[:, -count:]
-
-    anchors, rest = [], embedding
-    for _ in range(embedding.shape[1]):
-        anchors.append(np.argmax((rest**2).sum(axis=1)))
-        pivot = rest[anchors[-1]]
-        rest = rest - np.outer(rest @ pivot, pivot) / (pivot @ pivot)
-    left, _, right = np.linalg.svd(embedding[anchors].T)
-    return np.argmax(embedding @ left @ right, axis=1)
+def _word_themes(uses: DataFrame, topics: int) -> DataFrame:
+    """The words that have a theme, by the pivoted-QR method of Damle, Minden and Ying (2019)."""
+    degrees = materialize(uses.groupBy("word").agg(F.count("*").alias("degree")))
+    mean_degree = degrees.agg(F.avg("degree")).first()[0]
+    if mean_degree is None:
+        return no_rows(uses.sparkSession, "word STRING, degree BIGINT, topic_id INT")
+    # Adding the mean degree keeps single rare words, typos above all, from forming themes of their own.
+    words, themes = _eigenvectors(uses, degrees.withColumn("scale", 1 / F.sqrt(F.col("degree") + mean_degree)), topics)
+
+    anchors, unexplained = [], np.eye(themes)
+    for _ in range(themes):
+        length = F.aggregate(_times("vector", unexplained), F.lit(0.0), lambda total, x: total + x * x)
+        anchors.append(words.orderBy(F.round(length, 12).desc(), "word").first())
+        pivot = np.array(anchors[-1].vector) @ unexplained
+        unexplained -= np.outer(pivot, pivot) / (pivot @ pivot)
+    anchors.sort(key=lambda anchor: (-anchor.degree, anchor.word))
+    left, _, right = np.linalg.svd(np.array([anchor.vector for anchor in anchors]).T)
+    # Within a theme, a word's loading is in proportion to its scaled degree.
+    full_leaning = F.lit([float(np.linalg.norm(anchor.vector)) / (anchor.degree * anchor.scale) for anchor in anchors])
+    leaning = F.array_max("loadings") / (F.col("degree") * F.col("scale"))
+    return (
+        words.withColumn("loadings", _times("vector", left @ right))
+        .withColumn("topic_id", F.expr("int(array_position(loadings, array_max(loadings)))"))
+        .where(leaning >= _LEAST_LEANING * F.element_at(full_leaning, F.col("topic_id")))
+        .select("word", "degree", "topic_id")
+    )
+
+
+def _eigenvectors(uses: DataFrame, words: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """The words with their `vector` of entries in the leading eigenvectors, and how many of those there are.
+
+    This is subspace iteration from a random start. There are fewer than `count` if the matrix has no more.
+    """
+    width = count + _SPARE_VECTORS
+    words = words.withColumn("vector", F.array(*(F.xxhash64("word", F.lit(i)) / 2.0**63 for i in range(width))))
+    for iteration in range(_MAX_ITERATIONS):
+        multiplied = materialize(_with_image(uses, words, width))
+        entries = multiplied.select("image", F.posexplode(F.concat("vector", "image")).alias("row", "entry"))
+        products = sorted(entries.groupBy("row").agg(_weighted_sum("image", "entry", width)).collect())
+        projected, gram = np.split(np.array([values for _, values in products]), 2)
+        squares, axes = np.linalg.eigh(gram)
+        kept = np.flatnonzero(squares > 1e-10 * squares[-1])[::-1]
+        basis, width = axes[:, kept] / np.sqrt(squares[kept]), len(kept)
+        words = multiplied.withColumn("vector", _times("image", basis)).drop("image")
+
+        values, mixes = np.linalg.eigh(projected)
+        squared_residuals = ((gram @ mixes) * mixes).sum(axis=0) - values**2
+        if iteration and (squared_residuals <= (_RESIDUAL * values) ** 2)[-count:].all():
+            break
+    return materialize(words.withColumn("vector", F.slice("vector", 1, count))), min(count, width)
+
+
+def _with_image(uses: DataFrame, words: DataFrame, width: int) -> DataFrame:
+    """The words with the `image` of their vectors under the scaled co-occurrence matrix."""
+    spoken = uses.join(words, "word").withColumn("weight", F.col("weight") * F.col("scale"))
+    comments = spoken.groupBy("comment").agg(_weighted_sum("vector", "weight", width).alias("total"))
+    images = uses.join(comments, "comment").groupBy("word").agg(_weighted_sum("total", "1", width).alias("image"))
+    return words.join(images, "word").withColumn("image", F.expr("transform(image, x -> x * scale)"))
+
+
+def _weighted_sum(vector: str, weight: str, width: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}])' for i in range(width))})")
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    """A row vector times a small matrix."""
+
+    def dot(column: Column) -> Column:
+        return F.aggregate(F.zip_with(vector, column, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    return F.transform(F.from_json(F.lit(str(matrix.T.tolist())), "array<array<double>>"), dot)
