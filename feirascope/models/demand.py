@@ -36,7 +36,8 @@ _CORRECTIONS = {
     "seller_availability": _outgrowth("sellers_latest", "sellers_recent"),
     "season": "baseline * (season_index - 1)",
 }
-_TRAINING_ORIGINS = 12
+# Every past month is learned from, but one that is this much older counts half.
+_HALF_LIFE_MONTHS = 6
 
 
 def pooled_forecast(labelled: DataFrame, placed: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
@@ -51,7 +52,9 @@ def pooled_forecast(labelled: DataFrame, placed: DataFrame, holdout: Holdout = D
     )
     examples = materialize(_examples(sales, holdout))
     cutoff = f"DATE '{holdout.last_training_month}'"
-    past = examples.where(f"month <= {cutoff}").selectExpr("*", "actual_orders - baseline AS label")
+    weight = F.pow(0.5, months_apart("origin", cutoff) / _HALF_LIFE_MONTHS)
+    label = F.expr("actual_orders - baseline")
+    past = examples.where(f"month <= {cutoff}").withColumns({"label": label, "weight": weight})
     model = LinearModel.fit(past, list(_CORRECTIONS), "gaussian", ridge=1e-6, intercept=False)
     predicted = F.greatest(F.col("baseline") + model.margin(), F.lit(0))
     return examples.where(f"origin = {cutoff}").select(
@@ -60,7 +63,7 @@ def pooled_forecast(labelled: DataFrame, placed: DataFrame, holdout: Holdout = D
 
 
 def _examples(sales: DataFrame, holdout: Holdout) -> DataFrame:
-    """Per pair, recent `origin` and later `month`: what was known at the origin, and what came."""
+    """Per pair, `origin` and later `month`: what was known at the origin, and what came."""
     demand = materialize(sales.groupBy(*PAIR, "month").agg(F.count_distinct("order_id").alias("order_count")))
     market = pack(demand.groupBy("month").agg(F.sum("order_count").alias("order_count")))
     before, then, after = (f"nullif(get(market.counts, year_ago + {n}), 0)" for n in (-1, 0, 1))
@@ -89,7 +92,7 @@ def _examples(sales: DataFrame, holdout: Holdout) -> DataFrame:
 
 
 def _origins(demand: DataFrame, sales: DataFrame, holdout: Holdout) -> DataFrame:
-    """Per pair and recent month: trailing demand at every level, and the `coming` counts."""
+    """Per pair and month up to the cutoff: trailing demand at every level, and the `coming` counts."""
     in_time = f"PARTITION BY {', '.join(PAIR)} ORDER BY month"
     coming = (f"lead(order_count, {lead}) OVER ({in_time})" for lead in range(1, holdout.horizon + 1))
     pairs = materialize(
@@ -102,7 +105,7 @@ def _origins(demand: DataFrame, sales: DataFrame, holdout: Holdout) -> DataFrame
             f"{_trailing('order_count', 12, PAIR)} AS year",
             f"CAST(array({', '.join(coming)}) AS ARRAY<BIGINT>) AS coming",
         )
-        .where(f"month BETWEEN DATE '{holdout.month(-_TRAINING_ORIGINS)}' AND DATE '{holdout.last_training_month}'")
+        .where(f"month <= DATE '{holdout.last_training_month}'")
     )
     spans = ("latest", "recent", "year")
     levels = {

@@ -1,13 +1,14 @@
 """The geometric median of each zip prefix's points, for prefixes of any size.
 
-A large prefix's points never meet in one task. Spark reduces them to the weighted centroids of the
+A prefix's points never meet in one task. Spark reduces them to the weighted centroids of the
 cells of a polar grid, whose cells grow with the distance from a first guess, and the median is
 solved on those. Merging points into their centroid can only shorten a sum of distances, so the
 cells also give a lower bound on the best possible sum. A prefix is finished when its true sum is
-within tolerance of that bound. For any other, a grid around the new guess divides the cells further.
+within tolerance of that bound. For any other, a finer grid around the new guess divides the cells.
 """
 
 import sys
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,17 +29,15 @@ TOLERANCE = 0.001
 
 # A cell's width in radians, which is also its depth as a share of its distance from the centre.
 _CELL = 0.05
-# Points nearer to the centre than this many degrees share the innermost ring. That limits a grid
-# to about 85,000 cells, of which the points of a real prefix fill a few thousand.
+# Points nearer to the centre than this many degrees share the innermost ring. That limits the first
+# grid to about 85,000 cells, of which the points of a real prefix fill a few thousand.
 _INNERMOST = 1e-12
-# A prefix with no more points than this needs no grid: each point is a cell of its own.
-_FEW_POINTS = 5_000
 _MAX_PASSES = 10
 _MAX_STEPS = 500
 _SMOOTHING = 1e-5
 
 
-def geometric_medians(points: DataFrame, few_points: int = _FEW_POINTS) -> DataFrame:
+def geometric_medians(points: DataFrame) -> DataFrame:
     """Per prefix of `zip_points`: its number of `points`, its median and their `total_distance`."""
     points = materialize(points.selectExpr(f"{PREFIX} AS place", "lat AS y", "lng AS x"))
     first_guess = "struct(percentile_approx(y, 0.5, 100) AS lat, percentile_approx(x, 0.5, 100) AS lng)"
@@ -47,7 +46,7 @@ def geometric_medians(points: DataFrame, few_points: int = _FEW_POINTS) -> DataF
     is_proven = f"total_distance <= {1 + TOLERANCE} * lower_bound + points * {_INNERMOST}"
     finished = []
     for grids in range(1, _MAX_PASSES + 1):
-        solved = materialize(_solve_on_grids(_beside(points, unsolved), grids, few_points))
+        solved = materialize(_solve_on_grids(_beside(points, unsolved), grids))
         checked = materialize(
             _beside(points, solved)
             .groupBy(*solved.columns)
@@ -56,10 +55,13 @@ def geometric_medians(points: DataFrame, few_points: int = _FEW_POINTS) -> DataF
         finished.append(checked.where(is_proven))
         unproven = checked.where(f"NOT ({is_proven})")
         if unproven.isEmpty():
-            return stacked(finished).select(PREFIX, "points", "lat", "lng", "total_distance")
+            break
         retried = unproven.join(unsolved.drop("points"), PREFIX)
         unsolved = materialize(retried.selectExpr(PREFIX, "points", "guesses || array(struct(lat, lng)) AS guesses"))
-    raise ArithmeticError(f"some medians were not within tolerance after {_MAX_PASSES} passes")
+    else:
+        warnings.warn(f"{unproven.count()} medians are the best found, but not proven within tolerance", stacklevel=2)
+        finished.append(unproven)
+    return stacked(finished).select(PREFIX, "points", "lat", "lng", "total_distance")
 
 
 def _beside(points: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -71,14 +73,14 @@ def _beside(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     return points.join(prefixes.withColumn("place", F.col(PREFIX)), "place")
 
 
-def _solve_on_grids(points: DataFrame, grids: int, few_points: int) -> DataFrame:
+def _solve_on_grids(points: DataFrame, grids: int) -> DataFrame:
     """Per prefix: the median of its cells, and the `lower_bound` that they give."""
     cell = []
     for grid in range(grids):
         offset = f"y - guesses[{grid}].lat, x - guesses[{grid}].lng"
-        ring = f"floor(ln(greatest(hypot({offset}), {_INNERMOST})) / {_CELL})"
-        sector = f"floor(atan2({offset}) / {_CELL})"
-        cell += [F.expr(f"IF(points > {few_points}, {ring}, y)"), F.expr(f"IF(points > {few_points}, {sector}, x)")]
+        ring = f"floor(ln(greatest(hypot({offset}), {_INNERMOST})) / {_CELL / (grid + 1)})"
+        sector = f"floor(atan2({offset}) / {_CELL / (grid + 1)})"
+        cell += [F.expr(ring), F.expr(sector)]
     return (
         points.groupBy(PREFIX, *cell)
         .agg(F.expr("struct(avg(y), avg(x), double(count(*))) AS cell"))
