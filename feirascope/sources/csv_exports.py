@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feirascope.functions.text import sql_string
+from feirascope.sources import csv_text
 from feirascope.sources.csv_cells import typed_cell
 from feirascope.sources.csv_text import fields_in, records_in
-from feirascope.sources.schemas import BUSINESS_TABLE_NAMES, Table
+from feirascope.sources.schemas import BUSINESS_TABLE_NAMES, BUSINESS_TABLES, Table
 
 # The columns that put all exported records in one order, from oldest to newest.
 EXPORT_ORDER = ("exported_at", "file_id", "record_no")
+_ID_BUCKETS = 1 << 20
+_TEXT = "IF(startswith(content, '\N{BYTE ORDER MARK}'), substring(content, 2), content) AS text"
 
 
 def export_position() -> Column:
@@ -24,8 +27,45 @@ def export_position() -> Column:
 
 
 def files_of(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The files of the given tables, each once however often it was delivered."""
-    return files.where(F.col("table_name").isin([table.name for table in tables])).dropDuplicates(["file_id"])
+    """The files of the given tables, each once however often it was delivered.
+
+    Repeats are found from the ids alone, and only their contents are shuffled. They are marked by hash
+    bucket, which bounds the broadcast. A file that merely shares a marked bucket is shuffled in vain.
+    """
+    wanted = files.where(F.col("table_name").isin([table.name for table in tables]))
+    bucketed = wanted.withColumn("bucket", F.pmod(F.hash("file_id"), F.lit(_ID_BUCKETS)))
+    repeated = bucketed.groupBy("bucket", "file_id").count().where("count > 1")
+    marked = F.broadcast(repeated.select("bucket").distinct())
+    single, suspect = (bucketed.join(marked, "bucket", how).drop("bucket") for how in ("left_anti", "left_semi"))
+    return single.unionByName(suspect.dropDuplicates(["file_id"]))
+
+
+def file_verdicts(files: DataFrame) -> DataFrame:
+    """Per file of a business table: its `verdict`, its first `broken_record` and its `accepted_records`.
+
+    The header is record 0. A record is broken if the file ends inside one of its quoted fields, or else
+    if it has more fields than the header. Only a file that is neither empty nor broken has any accepted.
+    """
+    flaw = f"""CASE
+        WHEN {csv_text.leaves_quote_open("record")} THEN '{csv_text.UNCLOSED_QUOTE}'
+        WHEN size({fields_in("record")}) > width THEN '{csv_text.TOO_MANY_FIELDS}'
+    END"""
+    flaws = f"transform(records, (record, number) -> struct(number, {flaw} AS flaw))"
+    file = ("file_id", "table_name")
+    return (
+        files_of(files, BUSINESS_TABLES)
+        .selectExpr(*file, _TEXT)
+        .selectExpr(*file, f"coalesce({records_in('text')}, array()) AS records")
+        # As a generator's output, the width is worked out once and not again for every record.
+        .selectExpr("*", f"explode(array(size({fields_in('get(records, 0)')}))) AS width")
+        .selectExpr(*file, "size(records) AS records", f"get(filter({flaws}, r -> r.flaw IS NOT NULL), 0) AS broken")
+        .selectExpr(
+            *file,
+            f"IF(records = 0, '{csv_text.EMPTY}', coalesce(broken.flaw, '{csv_text.OK}')) AS verdict",
+            "bigint(broken.number) AS broken_record",
+            "IF(records > 0 AND broken IS NULL, records - 1L, 0) AS accepted_records",
+        )
+    )
 
 
 def exported_tables(files: DataFrame) -> set[str]:
@@ -50,7 +90,7 @@ def split_records(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     file = ("table_name", "file_id", "exported_at")
     return (
         files_of(files, tables)
-        .selectExpr(*file, "IF(startswith(content, '\N{BYTE ORDER MARK}'), substring(content, 2), content) AS text")
+        .selectExpr(*file, _TEXT)
         .selectExpr(*file, f"{records_in('text')} AS records")
         .selectExpr(*file, "records", f"{fields_in('get(records, 0)')} AS header")
         .selectExpr(

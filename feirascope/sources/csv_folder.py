@@ -1,4 +1,6 @@
-"""Tables kept as ordinary headed CSV files."""
+"""Tables kept as ordinary headed CSV files. A damaged file is refused, never read in part."""
+
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +8,13 @@ from pyspark.sql import functions as F
 from feirascope.functions.text import sql_name
 from feirascope.sources import csv_multiline, filesystem
 from feirascope.sources.csv_cells import MISSING_TOKENS, TOOL_TOKENS, typed_cell
-from feirascope.sources.csv_text import fields_in
+from feirascope.sources.csv_text import EMPTY, TOO_MANY_FIELDS, fields_in
 from feirascope.sources.schemas import TEXT, TIME, Table
+from feirascope.sources.scratch import materialize
+
+
+class BrokenCsvError(ValueError):
+    """CSV files cannot be read without losing or misplacing data."""
 
 
 def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
@@ -18,29 +25,68 @@ def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
 
 
 def read_csv(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
-    """Read the columns that the files have, typed by their header names.
+    """Check the files, and type their columns by header name into Parquet in the shared folder.
+
+    The text is scanned once, by many tasks even if records span lines, and later scans are pruned.
+    Columns that the schema does not know stay text. The files must share one header. One that is
+    empty, leaves a quote open or has a record wider than the header fails the read, which names it.
+    """
+    records = csv_multiline.read_records(spark, paths).withColumn("fields", F.expr(fields_in("record")))
+    header = _shared_header(records, spark.read.text(paths).inputFiles())
+    cells = ", ".join(
+        f"{_typed(f'get(fields, {i})', table.columns.get(name, TEXT))} AS {sql_name(name)}"
+        for i, name in enumerate(header)
+    )
+    flaw = f"coalesce(flaw, IF(size(fields) > {len(header)}, '{TOO_MANY_FIELDS}', NULL))"
+    typed = materialize(records.selectExpr("file", "record_no", f"{flaw} AS flaw", f"struct({cells}) AS cells"))
+    for broken in typed.where("flaw IS NOT NULL").drop("cells").orderBy("file", "record_no").take(1):
+        raise _refusal(*broken)
+    return typed.where("record_no > 0").select("cells.*")
+
 
-    Columns that the schema does not know stay text, and fields beyond the header are ignored.
-    The files must share one header; a file that does not fails the read instead of filling the
-    wrong columns. A large file is shared among tasks, even if its records span lines.
+def conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """The result of `read_csv` with exactly the declared columns, and one row per key if there is a key.
+
+    Exact copies of a row count once. A row without its key, or rows that disagree under one, fail the read.
     """
-    cells = spark.read.csv(paths, header=True, escape='"', enforceSchema=False)
-    if csv_multiline.has_quoted_line_breaks(spark, paths):
-        cells = _multiline_cells(spark, paths, cells.columns)
-
-    def typed(name: str) -> str:
-        cell, kind = sql_name(name), table.columns.get(name, TEXT)
-        # Unlike the nightly exports, these files may write times in any ISO 8601 form.
-        value = f"try_cast({cell} AS {TIME})" if kind == TIME else typed_cell(cell, kind, MISSING_TOKENS + TOOL_TOKENS)
-        return f"{value} AS {cell}"
-
-    return cells.selectExpr(*map(typed, cells.columns))
-
-
-def _multiline_cells(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
-    """The text cells of files that Spark's own reader could not split among tasks."""
-    records = csv_multiline.read_records(spark, paths).selectExpr("record_no", f"{fields_in('record')} AS fields")
-    header_widths = records.where("record_no = 0").distinct().select(F.size("fields"))
-    if [width for (width,) in header_widths.take(2)] != [len(columns)]:
-        raise ValueError(f"the CSV files do not share one header line ending in LF or CRLF: {', '.join(paths)}")
-    return records.where("record_no > 0").select(*(F.get("fields", i).alias(name) for i, name in enumerate(columns)))
+    present = set(rows.columns)
+    declared = rows.selectExpr(
+        *(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    )
+    if table.key is None or not _unusable_keys(declared, table.key):
+        return declared
+    distinct = materialize(declared.distinct())
+    for key, versions in _unusable_keys(distinct, table.key):
+        problem = f"rows without {table.key}" if key is None else f"{versions} different rows for {table.key} {key!r}"
+        raise BrokenCsvError(f"the CSV files of {table.name} hold {problem}")
+    return distinct
+
+
+def _unusable_keys(rows: DataFrame, key: str) -> list:
+    """The first key that is null or repeated, if any, with its number of rows."""
+    return rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").orderBy(key).take(1)
+
+
+def _shared_header(records: DataFrame, files: list[str]) -> list[str]:
+    """The column names. One that is blank or repeats an earlier one is replaced by its position."""
+    headers = {urlparse(row.file).path: row for row in records.where("record_no = 0").collect()}
+    for file in sorted(files):
+        first = headers.get(urlparse(file).path)
+        if first is None or first.flaw:
+            raise _refusal(file, 0, first.flaw if first else EMPTY)
+    variants = {tuple(row.fields) for row in headers.values()}
+    if len(variants) != 1 or "\r" in "".join(names := variants.pop()):
+        raise BrokenCsvError(f"the CSV files do not share one header line ending in LF or CRLF: {', '.join(files[:9])}")
+    lowered = [name.lower() for name in names]
+    return [name if name and lowered.index(name.lower()) == i else f"_c{i}" for i, name in enumerate(names)]
+
+
+def _refusal(file: str, record_no: int, verdict: str) -> BrokenCsvError:
+    return BrokenCsvError(f"{file} is refused: {verdict} at record {record_no}")
+
+
+def _typed(cell: str, kind: str) -> str:
+    if kind == TIME:
+        # Unlike the nightly exports, these files may write times in any ISO 8601 form with a full date.
+        return rf"IF({cell} RLIKE r'\A\d{{4}}-\d\d-\d\d', try_cast({cell} AS {TIME}), NULL)"
+    return typed_cell(cell, kind, MISSING_TOKENS + TOOL_TOKENS)

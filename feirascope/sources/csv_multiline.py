@@ -8,35 +8,42 @@ assumptions. One summary row per block then shows which of the two readings is t
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feirascope.sources.csv_text import leaves_quote_open
+from feirascope.sources.csv_text import UNCLOSED_QUOTE, leaves_quote_open
 from feirascope.sources.scratch import materialize
 
 _BLOCK = ["file", "block"]
+_RECORD = ["file", "record_no"]
 _BLANK_LINES = ("", "\r")
+# No real record is this long. Two stray quotes can enclose any part of a file, though.
+_MAX_RECORD_BYTES = 64 << 20
 
 
-def has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether some record of the files takes more than one line."""
-    return not spark.read.text(paths).where(leaves_quote_open("value")).isEmpty()
+def read_records(spark: SparkSession, paths: list[str], max_record_bytes: int = _MAX_RECORD_BYTES) -> DataFrame:
+    """Every non-blank `record` as written, with its `file` and its `record_no` there, from 0.
 
-
-def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every non-blank `record` as written, with its `file` and its `record_no` there, from 0."""
+    The lines of a record that never closes its quote, or that is too long, are not gathered. It has
+    a `flaw` in place of its text.
+    """
     lines = materialize(_lines_read_both_ways(spark, paths))
-    placed = lines.join(_block_starts(lines), _BLOCK).select(
+    placed = lines.join(materialize(_block_starts(lines)), _BLOCK).select(
         "file",
         (F.col("records_before") + _true_reading("record_no")).alias("record_no"),
-        _true_reading("is_whole").alias("is_whole"),
+        *(_true_reading(member).alias(member) for member in ("is_whole", "is_open")),
         F.struct("block", "line_no", "line").alias("part"),
     )
     one_line = placed.where(F.col("is_whole") & ~F.col("part.line").isin(*_BLANK_LINES))
+    parts = placed.where("NOT is_whole")
+    is_too_long = F.sum(F.octet_length("part.line") + 1) > max_record_bytes
+    flaw = F.when(F.every("is_open"), UNCLOSED_QUOTE).when(is_too_long, "record_too_long")
+    flawed = materialize(parts.groupBy(*_RECORD).agg(flaw.alias("flaw")).dropna())
     several_lines = (
-        placed.where("NOT is_whole")
-        .groupBy("file", "record_no")
+        parts.join(flawed, _RECORD, "left_anti")
+        .groupBy(*_RECORD)
         .agg(F.array_join(F.sort_array(F.collect_list("part"))["line"], "\n").alias("line"))
     )
-    records = one_line.select("file", "record_no", "part.line").unionByName(several_lines)
-    return records.selectExpr("file", "record_no", r"trim(TRAILING '\r' FROM line) AS record")
+    records = one_line.select(*_RECORD, "part.line").unionByName(several_lines)
+    whole = records.selectExpr(*_RECORD, r"trim(TRAILING '\r' FROM line) AS record")
+    return whole.unionByName(flawed, allowMissingColumns=True)
 
 
 def _true_reading(member: str) -> Column:

@@ -5,6 +5,9 @@ A quote opens a field only at the field's start; anywhere else it is plain text.
 
 from feirascope.functions.text import sql_string
 
+# The verdicts on a file.
+OK, EMPTY, UNCLOSED_QUOTE, TOO_MANY_FIELDS = "ok", "empty", "unclosed_quote", "too_many_fields"
+
 # Possessive quantifiers never backtrack, so a comment of any length takes linear time and no stack.
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}")?+(?:[^,\r\n]++|\r(?!\n))*+'

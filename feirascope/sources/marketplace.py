@@ -5,7 +5,6 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feirascope.operators.reshaping import no_rows
 from feirascope.sources import csv_exports, csv_folder, filesystem, schemas
@@ -53,8 +52,8 @@ class Marketplace:
         """The marketplace in a folder of Parquet tables or CSV files; Parquet is preferred.
 
         Tables come with exactly their declared columns. Parquet tables are trusted to keep
-        their key; CSV files are not, and keep one row per key. `as_stored` turns both off, to
-        show the data as it is.
+        their key; CSV files are checked for it. `as_stored` turns both off, to show the data
+        as it is.
         """
         if not filesystem.exists(spark, str(folder)):
             raise FileNotFoundError(f"there is no data folder {folder}")
@@ -66,7 +65,7 @@ class Marketplace:
             if paths == [parquet_path(folder, table)]:
                 return (spark.read if as_stored else spark.read.schema(table.ddl)).parquet(*paths)
             rows = csv_folder.read_csv(spark, paths, table)
-            return rows if as_stored else _conformed(rows, table)
+            return rows if as_stored else csv_folder.conformed(rows, table)
 
         return cls(spark, load, str(folder))
 
@@ -152,15 +151,3 @@ class Marketplace:
     def translation(self) -> DataFrame | None:
         """English category names. No job requires them."""
         return self.optional(schemas.CATEGORY_TRANSLATION)
-
-
-def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    present = set(rows.columns)
-    declared = rows.selectExpr(
-        *(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-    )
-    if table.key is None:
-        return declared
-    # Taking the greatest row makes the choice between conflicting rows repeatable.
-    keyed = declared.where(f"{table.key} IS NOT NULL")
-    return keyed.groupBy(table.key).agg(F.expr("max(struct(*)) AS kept")).select("kept.*")

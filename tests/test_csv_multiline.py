@@ -38,6 +38,15 @@ def test_records_are_those_of_a_sequential_parser(spark, tmp_path, ending):
     assert_rows(found, enumerate(filter(None, csv.reader(io.StringIO(text, newline="")))))
 
 
+@pytest.mark.parametrize(("ending", "flaw"), [("", "unclosed_quote"), ('"', "record_too_long")])
+def test_the_lines_after_a_stray_quote_are_not_gathered(spark, tmp_path, ending, flaw):
+    (tmp_path / "payments.csv").write_text('a,b\n"one\ntwo",3\n4,"stray\n' + "5,6\n" * 2000 + ending)
+
+    found = csv_multiline.read_records(spark, [str(tmp_path / "payments.csv")], max_record_bytes=1000)
+
+    assert_rows(found.drop("file"), [(0, "a,b", None), (1, '"one\ntwo",3', None), (2, None, flaw)])
+
+
 def test_a_table_of_several_files_keeps_every_comment(spark, tmp_path):
     (tmp_path / "reviews.csv").mkdir()
     comments = [comment for comment in markets.COMMENTS if len(comment) < 100]
