@@ -59,6 +59,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cutoff", type=_cutoff, help=f"the last training day, or {AUTOMATIC} to find it in the data")
     parser.add_argument("--horizon", type=int, help="the number of months to forecast")
     parser.add_argument("--chat-url", help="a chat-completions URL; executors read its key from FEIRASCOPE_API_KEY")
+    parser.add_argument("--chat-tasks", type=int, default=ChatService.tasks, help="the tasks that send requests")
+    parser.add_argument(
+        "--chat-requests", type=int, default=ChatService.requests_per_task, help="the requests in flight per task"
+    )
     parser.add_argument("--model", help="the language model to ask")
     parser.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
     return parser
@@ -78,7 +82,8 @@ def _options(job: Job, arguments: argparse.Namespace) -> dict:
     if arguments.exports:
         options["exports_dir"] = arguments.exports
     if arguments.chat_url:
-        options["service"] = ChatService(HttpTransport(arguments.chat_url))
+        transport = HttpTransport(arguments.chat_url)
+        options["service"] = ChatService(transport, arguments.chat_tasks, arguments.chat_requests)
     if arguments.model:
         options["model"] = arguments.model
     signature.bind(None, arguments.data_dir, **options)

@@ -2,7 +2,7 @@
 
 import hashlib
 import http.client
-import math
+import json
 import os
 import sys
 import time
@@ -10,11 +10,13 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from feirascope.operators.prompts import chat_requests
 from feirascope.operators.reshaping import no_rows
 from feirascope.operators.responses import ATTEMPTS, IS_ACCEPTABLE, parse
+from feirascope.sources import filesystem
 from feirascope.sources.outputs import Outputs
 from feirascope.sources.schemas import MODEL_RESPONSES
 from feirascope.sources.scratch import materialize
@@ -30,12 +33,17 @@ from feirascope.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPLY_LOG = "model_replies"
+RECEIPTS = "model_receipts"
 
 # Takes a request's JSON and a key that is the same whenever that attempt is sent. Returns the
 # HTTP status and the body, both None if no reply came.
 Transport = Callable[[str, str], tuple[int | None, str | None]]
 
 
+class NoCredentialsError(Exception):
+    """Raised by a transport that cannot authenticate, before it has sent anything."""
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """POSTs to a chat-completions URL.
@@ -49,9 +57,12 @@ class HttpTransport:
     timeout_seconds: float = 45
 
     def __call__(self, request_json: str, attempt_key: str) -> tuple[int | None, str | None]:
+        key = os.environ.get(self.key_variable, "").strip()
+        if not key:
+            raise NoCredentialsError(f"{self.key_variable} is not set")
         headers = {"Content-Type": "application/json", "Idempotency-Key": attempt_key}
         request = urllib.request.Request(self.url, request_json.encode(), headers)
-        request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable]}")
+        request.add_unredirected_header("Authorization", f"Bearer {key}")
         try:
             try:
                 reply = urllib.request.urlopen(request, timeout=self.timeout_seconds)
@@ -70,24 +81,26 @@ class ChatService:
     transport: Transport
     tasks: int = 8
     requests_per_task: int = 4
-    requests_per_wave: int = 5_000
     retry_pause_seconds: float = 2
 
 
 def reply_log(outputs: Outputs) -> DataFrame:
     """Every reply logged in `outputs` so far, in the shape of the `model_responses` table."""
-    waves = outputs.versions(REPLY_LOG)
+    parts = outputs.versions(REPLY_LOG)
     spark = outputs.spark
-    return spark.read.schema(MODEL_RESPONSES.ddl).parquet(*waves) if waves else no_rows(spark, MODEL_RESPONSES.ddl)
+    return spark.read.schema(MODEL_RESPONSES.ddl).parquet(*parts) if parts else no_rows(spark, MODEL_RESPONSES.ddl)
 
 
 def ask_model(briefs: DataFrame, service: ChatService, outputs: Outputs) -> DataFrame:
     """Send each brief until it has an acceptable answer or no attempts left; return the log.
 
-    Replies are logged wave by wave, and a logged attempt is never sent again. After a failure,
-    only the wave that was in flight is repeated, under the same idempotency keys.
+    A task stores each reply as a receipt in `outputs` the moment it arrives, and looks for a receipt
+    before it sends. So a retried task or a resumed run repeats only the requests that were in flight,
+    under the same idempotency keys. The log gets an attempt's replies when all have come. Without
+    credentials nothing is sent or logged, which leaves the briefs to the rules.
     """
     requests = chat_requests(briefs).selectExpr("brief_id", "to_json(request) AS request_json")
+    receipts = filesystem.arrow_uri(outputs.spark, f"{outputs.folder}/{RECEIPTS}")
     for attempt in ATTEMPTS:
         settled = (
             parse(reply_log(outputs))
@@ -95,27 +108,38 @@ def ask_model(briefs: DataFrame, service: ChatService, outputs: Outputs) -> Data
             .agg(F.expr(f"bool_or(attempt = {attempt} OR {IS_ACCEPTABLE}) AS settled"))
             .where("settled")
         )
-        unsent = requests.join(settled, "brief_id", "left_anti").selectExpr("*", "hash(brief_id) AS ticket")
-        # Sorted by ticket, a wave's range of tickets lets the reader skip the rest of each file.
-        pending = materialize(unsent.sortWithinPartitions("ticket"))
-        waves = math.ceil(pending.count() / service.requests_per_wave)
-        if waves and attempt != ATTEMPTS[0]:
+        pending = materialize(requests.join(settled, "brief_id", "left_anti"))
+        if pending.isEmpty():
+            continue
+        if attempt != ATTEMPTS[0]:
             time.sleep(service.retry_pause_seconds)
-        for wave in range(waves):
-            first, following = (2**32 * n // waves - 2**31 for n in (wave, wave + 1))
-            due = pending.where(f"ticket BETWEEN {first} AND {following - 1}").repartition(service.tasks, "brief_id")
-            replies = due.mapInPandas(partial(_send, service, attempt), MODEL_RESPONSES.ddl)
-            outputs.publish(REPLY_LOG, replies.write.parquet)
+        due = pending.repartition(service.tasks, "brief_id")
+        outputs.table(REPLY_LOG, due.mapInPandas(partial(_send, service, attempt, receipts), MODEL_RESPONSES.ddl))
     return reply_log(outputs)
 
 
-def _send(service: ChatService, attempt: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def exchange(brief_id: int, request_json: str) -> dict:
+def _send(service: ChatService, attempt: int, receipts: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    storage, root = FileSystem.from_uri(receipts)
+
+    def exchange(brief_id: int, request_json: str) -> dict | None:
         attempt_key = hashlib.sha256(f"{brief_id} {attempt} {request_json}".encode()).hexdigest()
-        status, body = service.transport(request_json, attempt_key)
-        received_at = datetime.now(UTC).replace(tzinfo=None)
-        return {"brief_id": brief_id, "attempt": attempt, "received_at": received_at, "status": status, "body": body}
+        folder = f"{root}/{attempt_key[:3]}"
+        # A receipt that was cut off in mid-write counts as none.
+        with suppress(FileNotFoundError, json.JSONDecodeError):
+            with storage.open_input_stream(f"{folder}/{attempt_key}") as receipt:
+                return json.load(receipt)
+        try:
+            status, body = service.transport(request_json, attempt_key)
+        except NoCredentialsError:
+            return None
+        received_at = f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}"
+        reply = {"brief_id": brief_id, "attempt": attempt, "received_at": received_at, "status": status, "body": body}
+        storage.create_dir(folder)
+        with storage.open_output_stream(f"{folder}/{attempt_key}") as receipt:
+            receipt.write(json.dumps(reply).encode())
+        return reply
 
     with ThreadPoolExecutor(service.requests_per_task) as pool:
         for batch in batches:
-            yield pd.DataFrame(pool.map(exchange, batch["brief_id"], batch["request_json"])).astype({"status": "Int32"})
+            if replies := list(filter(None, pool.map(exchange, batch["brief_id"].tolist(), batch["request_json"]))):
+                yield pd.DataFrame(replies).astype({"status": "Int32", "received_at": "datetime64[us]"})

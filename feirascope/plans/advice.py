@@ -89,7 +89,8 @@ def hosted_model_recommendations(
 ) -> DataFrame:
     """Ask a hosted model about every archived brief, and publish the final recommendations.
 
-    Run it again with the same `output_dir` to resume: logged attempts are not sent twice.
+    Run it again with the same `output_dir` to resume: no request that was answered is sent twice.
+    Without an API key nothing is sent, and the rules answer.
     """
     briefs = Marketplace.at(spark, data_dir).stored_briefs
     outputs = Outputs(spark, output_dir)

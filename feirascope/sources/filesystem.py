@@ -1,5 +1,7 @@
 """Path operations through Hadoop, so that they work on any storage that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The full address of a path as Spark understands it, for libraries that have other defaults."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address at which PyArrow, inside a task, finds what Spark means by `path`."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", filesystem.makeQualified(location).toUri().toASCIIString())
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
