@@ -12,7 +12,6 @@ Every attempt of a task writes files under new names, and Spark commits the inde
 only. So a lost or duplicated task can leave an unlisted file behind, but never a wrong store.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
@@ -69,7 +68,8 @@ def write_token_store(
     spark = docs.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    tokenizer, shards_uri = shared_tokenizer(spark, tokenizer_file), _shards_uri(spark, folder)
+    tokenizer = shared_tokenizer(spark, tokenizer_file)
+    shards_uri = filesystem.arrow_uri(spark, f"{folder}/shards")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
@@ -98,7 +98,7 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: range | None = N
 
     With a consecutive range of `doc_ids`, only the chunks that hold those documents are read.
     """
-    shards_uri = _shards_uri(spark, folder)
+    shards_uri = filesystem.arrow_uri(spark, f"{folder}/shards")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch))):
@@ -123,10 +123,6 @@ def read_ids(file: pa.NativeFile, shard: dict, start: int, stop: int) -> np.ndar
     return np.concatenate(chunks)[start % size :][: stop - start]
 
 
-def _shards_uri(spark: SparkSession, folder: str) -> str:
-    return re.sub("^s3a:", "s3:", filesystem.uri(spark, f"{folder}/shards"))
-
-
 def _write_shard(encoded: Iterable[tuple], uri: str, codec: PlaneCodec, chunk_ids: int, shard_ids: int) -> dict:
     """Stream batches of (doc ids, token ids, offsets) into one new file until it is full, and return its index row."""
     storage, path = FileSystem.from_uri(uri)
