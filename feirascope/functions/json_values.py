@@ -1,5 +1,12 @@
 """Strict access to JSON of unknown shape. Each function maps SQL expressions to another."""
 
+from feirascope.functions.text import sql_string
+
+_NUMBER = "[-0-9][-+.0-9eE]*+"
+_UP_TO_A_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++)*+)({_NUMBER})'
+# Two code points that Unicode sets aside for a program's internal use.
+_NUMBER_MARK = "\ufdd0\ufdef"
+
 
 def with_end_marker(text: str) -> str:
     """The variant array `[<text>, <marker>]`, for `whole_document` to check.
@@ -17,14 +24,15 @@ def whole_document(marked: str, text: str) -> str:
 
 def string_at(document: str, path: str) -> str:
     """The member of a variant at `path` if it is a JSON string, and null otherwise."""
-    return _text_of_kind(document, path, "= 'STRING'")
-
+    member = f"try_variant_get({document}, '{path}')"
+    return f"IF(schema_of_variant({member}) = 'STRING', CAST({member} AS STRING), NULL)"
 
-def fraction_at(document: str, path: str) -> str:
-    """The member of a variant at `path` in plain digits if it is a decimal fraction, and null otherwise."""
-    return _text_of_kind(document, path, r"RLIKE r'^DECIMAL\(\d+,[1-9]'")
 
+def spelling_at(text: str, path: str) -> str:
+    """The member of valid JSON text at the expression `path`: compact, in its order, with its numbers as written.
 
-def _text_of_kind(document: str, path: str, is_kind: str) -> str:
-    member = f"try_variant_get({document}, '{path}')"
-    return f"IF(schema_of_variant({member}) {is_kind}, CAST({member} AS STRING), NULL)"
+    A variant would reorder an object's members, and `get_json_object` would respell numbers. So they
+    pass through the latter as marked strings.
+    """
+    quoted = f"""regexp_replace({text}, {sql_string(_UP_TO_A_NUMBER)}, '$1"{_NUMBER_MARK}$2"')"""
+    return f"""regexp_replace(get_json_object({quoted}, {path}), '"?{_NUMBER_MARK}({_NUMBER})"?', '$1')"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feirascope.functions.dates import month_of
-from feirascope.functions.json_values import fraction_at, string_at, whole_document, with_end_marker
+from feirascope.functions.json_values import spelling_at, string_at, whole_document, with_end_marker
 from feirascope.functions.numbers import ratio
 from feirascope.functions.text import sql_string, stripped, unfenced
 from feirascope.operators.brief_sections import BRIEF
@@ -41,7 +41,11 @@ def distinct_attempts(responses: DataFrame, key: Sequence[str] = BRIEF) -> DataF
 
 
 def unwrap(responses: DataFrame) -> DataFrame:
-    """Responses with their `outcome` and, where it is 'ok', the answer's `content` and `model`."""
+    """Responses with their `outcome` and, where it is 'ok', the answer's `content` and `model`.
+
+    JSON may repeat a member's name, and then the last counts. Spark has that as a session setting only.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     carried = [column for column in responses.columns if column != "body"]
     outcome = """CASE
         WHEN status IS NULL THEN 'no_reply'
@@ -79,10 +83,8 @@ def parse(responses: DataFrame) -> DataFrame:
     """
 
     def member(name: str, default: str = "") -> str:
-        # A variant reorders an object's members, and `get_json_object` gives large fractions an exponent.
-        string, fraction = (value_at("element", f"$.{name}") for value_at in (string_at, fraction_at))
-        other = f"get_json_object(answer, concat(list_path, '[', i, '].{name}'))"
-        return stripped(f"coalesce({string}, {fraction}, {other}, '{default}')")
+        other = spelling_at("answer", f"concat(list_path, '[', i, '].{name}')")
+        return stripped(f"coalesce({string_at('element', f'$.{name}')}, {other}, '{default}')")
 
     elements = "try_variant_get(document, list_path, 'ARRAY<VARIANT>')"
     members = f"""transform(slice({elements}, 1, {MOST_RECOMMENDATIONS}), (element, i) -> struct(
@@ -143,7 +145,7 @@ def choose_recommendations(briefs: DataFrame, responses: DataFrame, key: Sequenc
     """
     answer = "struct(attempt, model, recommendations)"
     answers = (
-        parse(distinct_attempts(responses, key))
+        parse(_counted_attempts(responses, key))
         .groupBy(*key)
         .agg(F.expr(f"min_by({answer}, attempt) FILTER (WHERE {IS_ACCEPTABLE}) AS accepted"), F.expr("true AS asked"))
     )
@@ -165,6 +167,17 @@ def choose_recommendations(briefs: DataFrame, responses: DataFrame, key: Sequenc
     )
 
 
+def _counted_attempts(responses: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For every brief that was asked, one row for each of `ATTEMPTS`, empty if it was not logged.
+
+    Copies and further attempts drop out before the shuffle, and what follows by brief needs no other.
+    """
+    replies = (f"any_value(struct(status, body)) FILTER (WHERE attempt = {n}) AS reply_{n}" for n in ATTEMPTS)
+    numbered = ", ".join(f"{n}, reply_{n}.status, reply_{n}.body" for n in ATTEMPTS)
+    by_brief = responses.groupBy(*key).agg(*map(F.expr, replies))
+    return by_brief.selectExpr(*key, f"stack({len(ATTEMPTS)}, {numbered}) AS (attempt, status, body)")
+
+
 def decisions(responses: DataFrame, key: Sequence[str] = BRIEF) -> DataFrame:
     """Per brief: 'accepted', 'fallback' once every attempt has failed, or else 'pending'.
 

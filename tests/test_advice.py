@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 import urllib.error
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -100,6 +101,12 @@ def test_cleaning_of_single_answers(spark):
         json.dumps([six[0], 2, *six[2:]]): ["act 1", "act 3", "act 4", "act 5"],
         '[{"action": 2.0, "rationale": {"b": 1, "a": null}}, {"action": null, "rationale": "r"}]': ["2.0"],
         '[{"action": 16008872.12, "rationale": true}, {"action": 0.0001, "rationale": 1}]': ["16008872.12", "0.0001"],
+        '[{"action": 12345678.0, "rationale": 1}, {"action": [16008872.12], "rationale": 1}]': [
+            "12345678.0",
+            "[16008872.12]",
+        ],
+        '[{"action": {"z": -1e+21, "a\\"1": "2.50"}, "rationale": false}]': ['{"z":-1e+21,"a\\"1":"2.50"}'],
+        '[{"id": 1, "id": 2, "action": "first", "action": "last", "rationale": "r"}]': ["last"],
         f"```JSON\n{three}\n```": [],
         f"{three} I hope this helps!": [],
         f"{three}]": [],
@@ -117,7 +124,15 @@ def test_cleaning_of_single_answers(spark):
     assert_rows(cleaned.select("brief_id", "rank", "action"), expected)
 
 
-def scripted_service(folder, **pace):
+def test_a_reply_may_repeat_a_member_name(spark):
+    body = '{"id": 1, "id": 2, ' + markets.reply("fine")[1:]
+
+    unwrapped = responses.unwrap(markets.frame(spark, MODEL_RESPONSES, [(1, 1, None, 200, body)]))
+
+    assert_rows(unwrapped.select("outcome", "content"), [("ok", "fine")])
+
+
+def scripted_service(folder):
     """A made-up model that notes each request in `folder` and behaves as the brief's last word says."""
     folder.mkdir()
     good, short = markets.reply(markets.advice(3), model="served"), markets.reply(markets.advice(2))
@@ -126,6 +141,8 @@ def scripted_service(folder, **pace):
         text = json.loads(request_json)["messages"][1]["content"]
         *_, name, behaviour = text.split()
         if behaviour == "crash" and not (folder / "repaired").exists():
+            # The other requests get time to be answered, so that this is the only one in flight.
+            time.sleep(3)
             raise RuntimeError("executor lost")
         notes = folder / f"{name}.sent"
         first_try = not notes.exists()
@@ -134,7 +151,7 @@ def scripted_service(folder, **pace):
         failures = {"slow": (None, None), "busy": (429, good)} if first_try else {}
         return (200, short) if behaviour == "terse" else failures.get(behaviour, (200, good))
 
-    return ChatService(transport, retry_pause_seconds=0, **pace)
+    return ChatService(transport, retry_pause_seconds=0)
 
 
 def requests_sent(folder):
@@ -160,21 +177,38 @@ def test_hosted_model_is_asked_until_it_answers_well(spark, tmp_path):
         assert requests_sent(tmp_path / "sent") == {"b0": 1, "b1": 2, "b2": 2, "b3": 2}
 
 
-def test_a_resumed_run_does_not_repeat_logged_requests(spark, tmp_path):
-    last_wave = spark.range(12).selectExpr("max_by(id, hash(id))").first()[0]
-    briefs = [(n, None, "2018-01-01", "asked", f"b{n} {'crash' if n == last_wave else 'fine'}") for n in range(12)]
+def test_a_resumed_run_repeats_no_request_that_was_answered(spark, tmp_path):
+    briefs = [(n, None, "2018-01-01", "asked", f"b{n} {'crash' if n == 183 else 'fine'}") for n in range(200)]
     folder = markets.write(tmp_path / "data", {"stored_briefs": briefs})
-    service = scripted_service(tmp_path / "sent", tasks=1, requests_per_wave=4)
+    service = scripted_service(tmp_path / "sent")
     outputs = Outputs(spark, tmp_path / "out")
 
     with pytest.raises(Exception, match="executor lost"):
         advice.hosted_model_recommendations(spark, folder, service, outputs.folder)
-    logged = [row.brief_id for row in chat.reply_log(outputs).collect()]
+    answered = requests_sent(tmp_path / "sent")
     (tmp_path / "sent" / "repaired").touch()
     advice.hosted_model_recommendations(spark, folder, service, outputs.folder)
 
-    assert logged and all(requests_sent(tmp_path / "sent")[f"b{n}"] == 1 for n in logged)
-    assert_rows(chat.reply_log(outputs).select("brief_id", "attempt"), [(n, 1) for n in range(12)])
+    assert 100 < len(answered) < 200
+    assert requests_sent(tmp_path / "sent") == {f"b{n}": 1 for n in range(200)}
+    assert_rows(chat.reply_log(outputs).select("brief_id", "attempt"), [(n, 1) for n in range(200)])
+
+
+def test_without_a_key_the_rules_answer(spark, tmp_path):
+    folder = markets.write(tmp_path / "data", {"stored_briefs": [(1, None, "2018-01-01", "asked", "text")]})
+    service = ChatService(HttpTransport("https://chat.invalid/v1", "FEIRASCOPE_UNSET_KEY"), retry_pause_seconds=0)
+
+    found = advice.hosted_model_recommendations(spark, folder, service)
+
+    assert_rows(found.groupBy("model_used").count(), [(responses.NOT_ASKED, 5)])
+
+
+def test_a_blank_key_sends_nothing(monkeypatch):
+    monkeypatch.setattr("urllib.request.urlopen", lambda *_, **__: pytest.fail("a request was sent"))
+    monkeypatch.setenv("FEIRASCOPE_API_KEY", " ")
+
+    with pytest.raises(chat.NoCredentialsError):
+        HttpTransport("https://chat.invalid/v1")("{}", "attempt-1")
 
 
 def test_published_outputs_can_carry_a_models_advice(spark, typical_dir, tmp_path):
