@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feirascope.functions.measures import DELIVERED, PROMISED, PURCHASED
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.operators import briefs, categories, customers, delivery, forecast, payments, revenue, reviews, series
 from feirascope.operators.chat import ChatService, ask_model
@@ -34,8 +35,8 @@ class Analysis:
     to no segment. Orders and payments are required. A result that needs another table is empty
     when that table is absent, and the brief leaves its section out.
 
-    Results are lazy, but for the monthly totals and the brief's bullets: several results are
-    derived from each, so they are computed on first use and kept in the shared folder.
+    Results are lazy, but for the orders' segments, the monthly totals and the brief's bullets: several
+    results are derived from each, so they are computed on first use and kept in the shared folder.
     """
 
     def __init__(self, market: Marketplace, holdout: Holdout = DEFAULT_HOLDOUT, by: Sequence[str] = ()):
@@ -163,8 +164,9 @@ class Analysis:
 
     @cached_property
     def _orders(self) -> DataFrame:
-        orders = self.market.orders
-        return customers.with_customer(orders, self.market.customers, self.by) if self.by else orders
+        """The orders with their segment. Every metric needs that, so the join is made once."""
+        orders = self.market.orders.select("order_id", "customer_id", PURCHASED, DELIVERED, PROMISED)
+        return materialize(customers.with_customer(orders, self.market.customers, self.by)) if self.by else orders
 
     @cached_property
     def _category_totals(self) -> DataFrame:

@@ -57,8 +57,8 @@ RULES = (
         "states",
         "medium",
         {"states": 3},
-        "Start regional logistics and campaigns in the busiest states.",
-        "An improvement there reaches the most customers.",
+        "Size regional logistics and campaigns to each state's orders.",
+        "An improvement pays in proportion to the customers that it reaches.",
     ),
 )
 

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from feirascope import Marketplace
-from feirascope.operators import revenue, series
+from feirascope import Analysis, Marketplace
+from feirascope.operators import responses, revenue, series
 from feirascope.plans import advice, forecasts, sales, service
-from feirascope.sources import schemas
+from feirascope.sources import csv_exports, schemas
 from tests.compare import rows, settings
 
 
@@ -67,6 +67,30 @@ def test_tables_bucketed_by_order_are_never_shuffled_by_order(spark, typical_dir
             assert rows(bucketed) == rows(plain)
 
 
+def test_replies_are_shuffled_once_for_the_final_choice(spark, typical_dir, capsys):
+    market = Marketplace.at(spark, typical_dir)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(responses.choose_recommendations(market.stored_briefs, market.model_responses), capsys)
+
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["brief_id"] * plan.count("+- Exchange")
+    assert plan.count("+- Exchange") == 2
+
+
+def test_only_exports_that_may_be_repeats_are_shuffled(spark, typical_dir, capsys):
+    plan = plan_of(csv_exports.files_of(Marketplace.at(spark, typical_dir).csv_files, [schemas.ORDERS]), capsys)
+
+    single, suspect = re.split("BroadcastHashJoin Left(?:Anti|Semi)", plan)[:2]
+    assert "Exchange" not in single and "SortAggregate" in suspect
+
+
+def test_segmented_metrics_share_one_join_with_the_customers(spark, typical_dir, capsys):
+    analysis = Analysis(Marketplace.at(spark, typical_dir), by=["customer_state"])
+
+    for metric in (analysis.top_categories(), analysis.payment_mix(), analysis.review_summary()):
+        assert "customers.parquet" not in plan_of(metric, capsys)
+
+
 def test_rankings_keep_only_the_best_rows_of_each_task(spark, typical_dir, capsys):
     assert "TakeOrderedAndProject" in plan_of(sales.top_categories(spark, typical_dir), capsys)
     assert "WindowGroupLimit" in plan_of(sales.top_categories_by_state(spark, typical_dir), capsys)
