@@ -6,21 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feirascope.functions.numbers import money
 from feirascope.operators import changes
-from feirascope.operators.reshaping import side_by_side, stacked
-from feirascope.operators.revenue import monthly_totals
+from feirascope.operators.reshaping import stacked
+from feirascope.operators.series_refresh import refresh_series
 from feirascope.operators.status_history import status_history
 from feirascope.session import concurrently
-from feirascope.sources import csv_exports, filesystem, schemas
-from feirascope.sources.keyed_table import KeyedTable
-from feirascope.sources.marketplace import Marketplace, MissingTableError, parquet_path, table_paths
+from feirascope.sources import csv_exports, schemas
+from feirascope.sources.marketplace import Marketplace, MissingTableError, parquet_path
 from feirascope.sources.outputs import Outputs
 from feirascope.sources.schemas import ORDERS, PAYMENTS, Table
 from feirascope.sources.scratch import materialize
 
 QUARANTINE = "rejected_records"
 MERGED_MARKETPLACE = "marketplace"
+_ARCHIVES = (schemas.CSV_FILES, schemas.STORED_BRIEFS, schemas.MODEL_RESPONSES)
 
 
 def load_exports(files: DataFrame, tables: Sequence[Table], outputs: Outputs) -> dict[str, DataFrame]:
@@ -58,9 +57,10 @@ def load_all_tables(
         lambda: load_exports(files, tables, outputs),
         lambda: outputs.table("unknown_files", csv_exports.unknown_files(files)),
     )
+    listed = files.select("file_id", "table_name").where(F.col("table_name").isin(*names))
     tallies = [
         spark.sql(f"SELECT explode(array({', '.join(map(repr, names))})) AS table_name"),
-        csv_exports.files_of(files.select("file_id", "table_name"), tables).selectExpr("table_name", "1 AS files"),
+        listed.distinct().selectExpr("table_name", "1 AS files"),
         loaded[QUARANTINE].selectExpr("table_name", "1 AS rejected_rows"),
     ]
     for table in tables:
@@ -72,6 +72,15 @@ def load_all_tables(
     return stacked(tallies).groupBy("table_name").agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in counts))
 
 
+def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept or refuse every export as a whole, and name its first broken record.
+
+    Run it before a load to find the files that should be sent again. A plain folder of CSV files gets the
+    same check whenever a job reads it, and there a refused file fails the job.
+    """
+    return csv_exports.file_verdicts(Marketplace.at(spark, data_dir).csv_files)
+
+
 def load_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the order exports into a table with parsed timestamps.
 
@@ -148,7 +157,8 @@ def merge_exports(
 
     Every other job can then run on `Outputs.path("marketplace")`, whose tables appear together or not
     at all. Keyed tables take the latest version of a row; items, payments, reviews and points are added
-    once. The exports are read from `exports_dir`, if that is not the data folder itself.
+    once. The folder's archives of exports, briefs and replies are carried over as they are. The exports
+    to apply are read from `exports_dir`, if that is not the data folder itself.
     """
     market, outputs = Marketplace.at(spark, data_dir), Outputs(spark, output_dir)
     files = Marketplace.at(spark, exports_dir or data_dir).csv_files
@@ -162,20 +172,19 @@ def merge_exports(
     set_aside = [csv_exports.as_rejected(changes.unidentified(exported[t.name], t), t, "no identity") for t in tables]
     outputs.table(QUARANTINE, stacked([csv_exports.rejected_records(records), *set_aside]))
 
-    def write_table(folder: str, table: Table) -> None:
-        changes.merge(market.or_empty(table), exported[table.name], table).write.parquet(parquet_path(folder, table))
+    def merge(table: Table) -> DataFrame:
+        return materialize(changes.merge(market.or_empty(table), exported[table.name], table))
 
-    def write_tables(folder: str) -> None:
-        concurrently(spark, *(partial(write_table, folder, table) for table in tables))
-
-    merged_dir = outputs.publish(MERGED_MARKETPLACE, write_tables)
-    return stacked(_outcome_counts(spark, merged_dir, table) for table in tables)
+    merged = list(zip(tables, concurrently(spark, *(partial(merge, table) for table in tables)), strict=True))
+    archives = [(table, rows) for table in _ARCHIVES if (rows := market.optional(table)) is not None]
 
+    def write_tables(folder: str) -> None:
+        writers = [(rows.select(*t.columns).write, parquet_path(folder, t)) for t, rows in merged + archives]
+        concurrently(spark, *(partial(writer.parquet, path) for writer, path in writers))
 
-def _outcome_counts(spark: SparkSession, merged_dir: str, table: Table) -> DataFrame:
-    outcomes = spark.read.schema("outcome STRING").parquet(parquet_path(merged_dir, table))
-    counts = (F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_rows") for outcome in changes.OUTCOMES)
-    return outcomes.select(F.lit(table.name).alias("table_name"), *counts)
+    outputs.publish(MERGED_MARKETPLACE, write_tables)
+    counts = [F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_rows") for outcome in changes.OUTCOMES]
+    return stacked(rows.select(F.lit(table.name).alias("table_name"), *counts) for table, rows in merged)
 
 
 def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -190,40 +199,7 @@ def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_monthly_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored monthly orders and revenue for the exports, and compare before with after.
 
-    The series of the stored tables is computed again only if their files have changed. A refresh
-    works out how the exported orders and payments move it, and writes only the months that moved.
+    Give every run the same `output_dir`. It then parses only the exports that are new, looks only at
+    the orders that those touch, and writes only the months that move.
     """
-    market = Marketplace.at(spark, data_dir)
-    stored = KeyedTable(Outputs(spark, output_dir), "monthly_series", key=["month"])
-    before = _series_before_exports(market, data_dir, stored)
-
-    revised = csv_exports.latest_per_key(csv_exports.exported_rows(market.csv_files, ORDERS), ORDERS)
-    added = changes.new_events(market.payments, csv_exports.exported_rows(market.csv_files, PAYMENTS), PAYMENTS)
-    moves = changes.monthly_changes(market.orders, market.payments, revised, added)
-    stored.upsert(changes.changed_months(before, moves), 1)
-
-    sides = [before.selectExpr("month", "order_count AS count_before", "revenue AS revenue_before"), stored.read()]
-    return (
-        side_by_side(sides, ["month"])
-        .select(
-            "month",
-            F.expr("coalesce(count_before, 0) AS order_count_before"),
-            money("revenue_before").alias("revenue_before"),
-            "order_count",
-            "revenue",
-        )
-        .selectExpr("*", "order_count != order_count_before OR revenue != revenue_before AS changed")
-    )
-
-
-def _series_before_exports(market: Marketplace, data_dir: str, stored: KeyedTable) -> DataFrame:
-    """Batch 0 of the stored series, which is marked with the files that it was computed from."""
-    spark = market.spark
-    orders, payments = market.require(ORDERS, PAYMENTS)
-    sources = [*table_paths(spark, data_dir, ORDERS), *table_paths(spark, data_dir, PAYMENTS)]
-    marker = f"_SOURCE-{filesystem.fingerprint(spark, sources)}"
-    if stored.last_batch() is None or not filesystem.exists(spark, f"{stored.batch_path(0)}/{marker}"):
-        totals = monthly_totals(orders, payments).where("month IS NOT NULL")
-        stored.upsert(totals.select("month", "order_count", "revenue"), 0)
-        filesystem.touch(spark, f"{stored.batch_path(0)}/{marker}")
-    return stored.read(through_batch=0)
+    return refresh_series(data_dir, Outputs(spark, output_dir))

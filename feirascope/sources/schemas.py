@@ -1,6 +1,7 @@
 """The tables that the jobs read, with their columns and types."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 TEXT = "STRING"
 INTEGER = "INT"
@@ -33,6 +34,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    def narrowed(self, *columns: str) -> Self:
+        """The table with only its identity and the given columns."""
+        return replace(self, columns={name: self.columns[name] for name in (*self.identity, *columns)})
+
 
 ORDERS = Table(
     "orders",

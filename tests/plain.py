@@ -1,5 +1,7 @@
 """The analyses worked out the slow, obvious way, on lists of dicts and with exact fractions."""
 
+import csv
+import io
 import json
 import math
 import re
@@ -225,3 +227,15 @@ def rule_evidence(text):
 def json_lines(folder):
     """The records in the JSON files of a folder."""
     return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_bytes().splitlines()]
+
+
+def csv_verdict(content):
+    """A file's verdict, first broken record and accepted records. An added last line shows an open quote."""
+    text = (content or "").removeprefix("\N{BYTE ORDER MARK}") + "\nthe end"
+    *records, last = filter(None, csv.reader(io.StringIO(text, newline="")))
+    for number, record in enumerate(records):
+        if len(record) > len(records[0]):
+            return "too_many_fields", number, 0
+    if last != ["the end"]:
+        return "unclosed_quote", len(records), 0
+    return ("ok", None, len(records) - 1) if records else ("empty", None, 0)

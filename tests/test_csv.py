@@ -2,17 +2,18 @@
 
 import csv
 import io
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from feirascope import Analysis, Holdout, Marketplace, MissingTableError, Outputs
+from feirascope import Analysis, BrokenCsvError, Holdout, Marketplace, MissingTableError, Outputs
 from feirascope.plans import ingestion, quality, reports, sales
 from feirascope.sources import csv_exports, schemas
 from feirascope.sources.csv_cells import typed_cell
-from tests import markets
+from tests import markets, plain
 from tests.compare import assert_rows, rows
 
 
@@ -216,6 +217,57 @@ def test_spreadsheet_spellings_of_nothing_are_missing_in_a_csv_folder(spark, tmp
     assert_rows(cities, [("s1", None), ("s2", None), ("s3", None), ("s4", "nanuque")])
 
 
+def payments_with(third_record):
+    """A thousand payments, of which the third is deliberately broken."""
+    records = [third_record if n == 3 else f"o{n},1,card,10" for n in range(1, 1001)]
+    return "\n".join(["order_id,payment_sequential,payment_type,payment_value", *records])
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "complaint"),
+    [
+        ("payments", payments_with('o3,1,"card,10'), "payments.csv is refused: unclosed_quote at record 3"),
+        ("payments", payments_with('o3,1,card,1,234.50\no4,"'), "payments.csv is refused: too_many_fields at record 3"),
+        ("payments", 'order_id,"payment_value\no1,1', "unclosed_quote at record 0"),
+        ("payments", "", "payments.csv is refused: empty"),
+        ("orders", "order_id,order_status\no1,shipped\no1,delivered", "2 different rows for order_id 'o1'"),
+        ("orders", "order_id,order_status\no1,shipped\n,delivered", "rows without order_id"),
+    ],
+    ids=["open quote", "wide record", "broken header", "empty", "conflict", "no key"],
+)
+def test_a_broken_csv_folder_fails_before_anything_is_published(spark, tmp_path, name, text, complaint):
+    other = "orders" if name == "payments" else "payments"
+    folder = markets.write(tmp_path / "data", {other: []}, only_given=True)
+    Path(folder, f"{name}.csv").write_text(text)
+
+    with pytest.raises(BrokenCsvError, match=complaint):
+        reports.published_outputs(spark, folder, tmp_path / "out")
+
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_csv_table_is_typed_once_and_then_scanned_by_column(spark, tmp_path, capsys):
+    (tmp_path / "orders.csv").write_text("order_id,order_purchase_timestamp,,x,x\no1,2018\no2,2018-01-02T03:04")
+
+    times = Marketplace.at(spark, str(tmp_path)).orders.select("order_purchase_timestamp")
+
+    times.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "order_id" not in plan and "Exchange" not in plan
+    assert_rows(times, [(None,), (datetime(2018, 1, 2, 3, 4),)])
+
+
+def test_verdicts_on_exports_are_those_of_a_sequential_parser(spark, tmp_path):
+    # Made-up contents of every shape that a few characters can form.
+    dice = random.Random(5)
+    contents = [None, *("".join(dice.choices([*'aa,,""\n\\', "\r\n"], k=n % 15)) for n in range(3000))]
+    files = [(n, "orders", "2018-01-01", content) for n, content in enumerate(contents)]
+    folder = markets.write(tmp_path, {"csv_files": [*files, *files[:40], (-1, "coupons", "2018-01-01", "a")]})
+
+    expected = [(n, "orders", *plain.csv_verdict(content)) for n, content in enumerate(contents)]
+    assert_rows(ingestion.csv_file_verdicts(spark, folder), expected)
+
+
 def test_an_unreadable_table_is_not_taken_for_an_absent_one(spark, tmp_path):
     folder = markets.write(tmp_path, markets.awkward())
     (tmp_path / "products.parquet").write_text("deliberately not Parquet")

@@ -6,10 +6,10 @@ import pytest
 
 from feirascope import Marketplace, Outputs
 from feirascope.operators import changes
-from feirascope.plans import ingestion, sales
+from feirascope.plans import advice, ingestion, quality, sales
 from feirascope.sources import schemas
 from tests import markets
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows
 
 
 @pytest.fixture
@@ -43,6 +43,17 @@ def test_other_jobs_run_on_the_merged_folder_and_a_second_merge_changes_nothing(
     assert_rows(reasons, [(2, 4, "no identity"), (2, 5, "more fields than the header")])
 
 
+def test_the_merged_folder_has_every_table_with_exactly_its_declared_columns(spark, awkward_dir, tmp_path):
+    ingestion.merge_exports(spark, awkward_dir, tmp_path)
+
+    merged = Outputs(spark, tmp_path).path(ingestion.MERGED_MARKETPLACE)
+    stored = Marketplace.at(spark, merged, as_stored=True)
+    assert all(stored.optional(table).columns == list(table.columns) for table in markets.TABLES)
+    before, after = (quality.table_profile(spark, folder) for folder in (awkward_dir, merged))
+    assert rows(after.select("table_name", "column_count")) == rows(before.select("table_name", "column_count"))
+    assert rows(advice.model_reliability(spark, merged)) == rows(advice.model_reliability(spark, awkward_dir))
+
+
 def test_a_merge_that_stops_half_way_publishes_no_table(spark, folder, tmp_path, monkeypatch):
     outputs = Outputs(spark, tmp_path / "out")
     monkeypatch.setattr(changes, "new_events", lambda *_: 1 / 0)

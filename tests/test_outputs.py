@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from feirascope import Outputs
-from feirascope.plans import forecasts, ingestion, quality, sales
+from feirascope.plans import forecasts, ingestion, ingestion_sql, quality, sales
 from feirascope.sources import scratch
 from feirascope.sources.keyed_table import KeyedTable
 from tests import markets
-from tests.compare import assert_rows, rows
+from tests.compare import assert_matches_sql, assert_rows, rows
 
 
 def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
@@ -99,6 +99,18 @@ def test_a_refresh_writes_only_the_months_that_move(spark, tmp_path):
     assert_rows(rewritten.select("month"), [(january,), (april,)])
 
 
+def test_refreshes_in_steps_equal_a_recomputation_and_parse_no_export_twice(spark, awkward_dir, tmp_path):
+    tables = markets.awkward()
+
+    for step in range(3):
+        # Exports that were applied are deliberately wiped, so parsing one again would change the result.
+        landed = [file if file[0] % 3 == step else file[:3] for file in tables["csv_files"] if file[0] % 3 <= step]
+        folder = markets.write(tmp_path / "data", ({} if step else tables) | {"csv_files": landed}, only_given=True)
+        refreshed = ingestion.refresh_monthly_series(spark, folder, tmp_path / "out")
+
+    assert_matches_sql(refreshed, ingestion_sql.REFRESH_MONTHLY_SERIES, awkward_dir)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
 
