@@ -13,6 +13,9 @@ from feirascope.operators.series import pack
 
 COMPLETE = "complete"
 
+# A month has real volume from this share of the size of the average order's month. Stray orders with
+# mistyped dates hardly move that size, however many months they are spread over.
+_REAL_VOLUME = 0.05
 # A day is compared with the same weekday in this many weeks before it.
 _BASELINE_WEEKS = 4
 
@@ -27,30 +30,31 @@ def month_completeness(orders: DataFrame, least_share: float = 0.5) -> DataFrame
     """Every month from the first purchase to the last, with a `finding` on whether it is whole.
 
     The finding is the first that applies: 'empty'; 'starts_late' or 'ends_early' if the records
-    begin or end inside the month; 'low_volume' if it has under `least_share` of `usual_orders`,
-    the mean of up to twelve months before; and otherwise 'complete'.
+    begin or end inside the month; 'low_volume' if it has no real volume or under `least_share` of
+    `usual_orders`, the median of the last twelve months before it that had; and otherwise 'complete'.
     """
     daily = daily_order_counts(orders)
     monthly = daily.groupBy(F.trunc("day", "month").alias("month")).agg(F.sum("order_count").alias("order_count"))
     period = daily.select(F.struct(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
 
     position, month, count = F.col("position"), F.col("month"), F.col("order_count")
-    compared = F.least(position, F.lit(SEASON_MONTHS))
-    earlier = F.slice("counts", position - compared + 1, compared)
-    earlier_orders = F.aggregate(earlier, F.lit(0).cast("long"), lambda total, orders: total + orders)
+    typical = monthly.select(F.sum(count.cast("double") * count) / F.sum(count))
+    earlier = F.filter(F.slice("counts", 1, position), lambda orders: orders >= F.col("least_real"))
+    median = "(get(compared, int((size(compared) - 1) / 2)) + get(compared, int(size(compared) / 2))) / 2"
     finding = (
         F.when(count == 0, "empty")
         .when(F.col("period.first_day") > month, "starts_late")
         .when(F.col("period.last_day") < F.last_day(month), "ends_early")
-        .when(count < F.col("usual_orders") * least_share, "low_volume")
+        .when(count < F.greatest(F.col("usual_orders") * least_share, "least_real"), "low_volume")
         .otherwise(COMPLETE)
     )
     return (
         pack(monthly)
-        .withColumn("period", period.scalar())
+        .withColumns({"period": period.scalar(), "least_real": typical.scalar() * _REAL_VOLUME})
         .select("*", F.posexplode("counts").alias("position", "order_count"))
         .withColumn("month", F.add_months("first_month", position))
-        .withColumn("usual_orders", F.try_divide(earlier_orders, compared))
+        .withColumn("compared", F.sort_array(F.slice(F.reverse(earlier), 1, SEASON_MONTHS)))
+        .withColumn("usual_orders", F.expr(median))
         .select("month", "order_count", "usual_orders", finding.alias("finding"))
     )
 

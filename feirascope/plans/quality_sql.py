@@ -72,16 +72,22 @@ WITH dated AS (
     SELECT {PURCHASE_MONTH} AS month, order_purchase_timestamp::DATE AS day FROM market_orders
 ), counted AS (
     SELECT month, count(day) AS order_count,
-        avg(count(day)) OVER (ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS usual_orders
+        count(day) >= 0.05 * (sum(count(day) ** 2) OVER () / sum(count(day)) OVER ()) AS is_real
     FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM dated)
     LEFT JOIN dated USING (month) GROUP BY month
+), compared AS (
+    SELECT *, (
+        SELECT median(order_count)
+        FROM (FROM counted e WHERE e.is_real AND e.month < c.month ORDER BY e.month DESC LIMIT 12)
+    ) AS usual_orders
+    FROM counted c
 )
-SELECT *, CASE
+SELECT month, order_count, usual_orders, CASE
     WHEN order_count = 0 THEN 'empty'
     WHEN month < (SELECT min(day) FROM dated) THEN 'starts_late'
     WHEN last_day(month) > (SELECT max(day) FROM dated) THEN 'ends_early'
-    WHEN 2 * order_count < usual_orders THEN 'low_volume'
+    WHEN NOT is_real OR 2 * order_count < usual_orders THEN 'low_volume'
     ELSE 'complete'
 END AS finding
-FROM counted
+FROM compared
 """
