@@ -1,9 +1,10 @@
-"""Jobs that fit models: of demand, of deliveries, of reviews and of geography."""
+"""Jobs that fit models: of demand, of deliveries, of reviews, of the catalogue and of geography."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
-from feirascope.models import blend_weights, demand, hubs, medians, satisfaction, smoothing, topics
+from feirascope.models import blend_weights, categories, demand, hubs, medians, satisfaction, smoothing, topics
 from feirascope.models.delivery import DeliveryModel, past_and_holdout
 from feirascope.operators.customers import with_customer
 from feirascope.operators.geography import zip_points
@@ -12,6 +13,7 @@ from feirascope.plans.forecasts import seller_series
 from feirascope.plans.sales import labelled_items
 from feirascope.sources.marketplace import Marketplace
 from feirascope.sources.outputs import Outputs
+from feirascope.sources.scratch import materialize
 
 
 def smoothed_demand_forecast(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
@@ -95,6 +97,19 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.complaint_topics(Marketplace.at(spark, data_dir).reviews)
 
 
+def infer_product_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict every product's category, and publish the products with the missing ones filled in.
+
+    Revenue that is ranked as 'unknown' can then be attributed. A product's own category never informs its
+    prediction, so comparing the two columns of the result shows how far to trust the filled ones.
+    """
+    market = Marketplace.at(spark, data_dir)
+    predicted = materialize(categories.predicted_categories(market.products, market.items))
+    filled = predicted.withColumn(categories.CATEGORY, F.coalesce(categories.CATEGORY, "predicted_category"))
+    Outputs(spark, output_dir).table("categorised_products", filled.select(*market.products.columns))
+    return predicted.select("product_id", categories.CATEGORY, "predicted_category")
+
+
 def zip_median_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zip prefix at the geometric median of its points, which stray ones cannot drag away.
 

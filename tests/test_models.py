@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from feirascope import Marketplace, Outputs
-from feirascope.models import hubs, medians, topics
+from feirascope.models import categories, hubs, medians, topics
 from feirascope.models.delivery import DeliveryModel, parcels
 from feirascope.plans import modelling
 from feirascope.plans.shared_sql import ITEMS, LOCATIONS, ORDERS, POINTS
@@ -240,8 +240,10 @@ def test_topics_recover_planted_themes_and_their_shift(spark):
     reviews += reviews[:9]
     reviews += [("happy", "o", 5, None, "adorei", "2018-01-09"), ("blank", "o", 1, None, " ", "2018-01-09")]
 
-    found = topics.complaint_topics(markets.frame(spark, schemas.REVIEWS, reviews), topics=2).collect()
+    found = topics.complaint_topics(markets.frame(spark, schemas.REVIEWS, reviews), topics=2)
 
+    blank, *found = found.orderBy("topic_id").collect()
+    assert blank[1:4] == (topics.UNASSIGNED, None, 1)
     assert {(row.month.month, frozenset(row.top_words.split(", "))): row.reviews for row in found} == {
         (1, frozenset(delay)): 80,
         (1, frozenset(damage)): 20,
@@ -258,15 +260,64 @@ def test_rare_words_join_the_theme_that_they_occur_with(spark):
     comments = [(text, "2018-01-09") for text in january] + [(text, "2018-03-09") for text in march]
     reviews = markets.frame(spark, schemas.REVIEWS, [(f"r{n}", "o", 1, None, *c) for n, c in enumerate(comments)])
 
-    found = topics.complaint_topics(reviews, topics=2, common_words=4).where("month(month) = 3")
+    found = topics.complaint_topics(reviews, topics=2).where("month(month) = 3")
 
-    assert_rows(found.drop("month", "topic_id"), [("atraso, prazo", 2, 2 / 3), ("caixa, quebrada", 1, 1 / 3)])
+    expected = [("atraso, prazo, extraviado", 2, 0.5), ("caixa, quebrada, lascada", 1, 0.25), (None, 1, 0.25)]
+    assert_rows(found.drop("month", "topic_id"), expected)
+
+
+def test_a_theme_is_found_among_the_rarest_of_thousands_of_words(spark):
+    # Made-up comments. Each word of the third theme is rarer than any other, and they stand in titles only.
+    dice, reviews = random.Random(4), []
+    for month, (stem, size, uses) in enumerate([("atraso", 1100, 12), ("dano", 1100, 12), ("сбой", 200, 8)], start=1):
+        for words in (dice.sample(range(size), size) for _ in range(uses)):
+            for text in (" ".join(f"{stem}{n}" for n in words[start : start + 20]) for start in range(0, size, 20)):
+                parts = (text, None) if month == 3 else (None, text)
+                reviews.append((f"r{len(reviews)}", "o", 1, *parts, f"2018-0{month}-09"))
+
+    found = topics.complaint_topics(markets.frame(spark, schemas.REVIEWS, reviews), topics=3).where("reviews > 0")
+
+    assert_rows(
+        found.selectExpr("month(month)", "left(top_words, 4)", "reviews", "topic_share"),
+        [(1, "atra", 660, 1.0), (2, "dano", 660, 1.0), (3, "сбой", 80, 1.0)],
+    )
 
 
 def test_topic_shares_add_up_in_every_month(spark, data_dir):
-    shares = modelling.review_complaint_topics(spark, data_dir).groupBy("month").sum("topic_share")
+    sums = modelling.review_complaint_topics(spark, data_dir).groupBy("month").sum("reviews", "topic_share")
+
+    sql = """SELECT month, count(*) AS reviews, 1.0::DOUBLE AS share FROM (
+        SELECT DISTINCT review_id, concat_ws(' ', review_comment_title, review_comment_message),
+            date_trunc('month', review_creation_date)::DATE AS month
+        FROM order_reviews
+        WHERE review_score <= 2 AND coalesce(review_comment_title, review_comment_message) IS NOT NULL
+    ) GROUP BY month"""
+    assert_matches_sql(sums.toDF("month", "reviews", "share"), sql, data_dir)
+
+
+@pytest.mark.parametrize(("size", "least_accuracy"), [("sf0.01", 0.3), ("sf0.1", 0.38)])
+def test_categories_are_inferred_and_only_missing_ones_filled(spark, data_root, tmp_path, size, least_accuracy):
+    inferred = modelling.infer_product_categories(spark, str(data_root / size), tmp_path)
+
+    found = {row.product_id: row for row in inferred.collect()}
+    tables = markets.read(data_root / size)
+    sold = [found[key] for key in {item["product_id"] for item in tables["order_items"]} & found.keys()]
+    assert statistics.fmean(known == guess for _, known, guess in sold if known) >= least_accuracy
+    products = (product.values() for product in tables["products"])
+    expected = [(key, known or found[key].predicted_category, *rest) for key, known, *rest in products]
+    assert_rows(Outputs(spark, tmp_path).read("categorised_products"), expected)
+
+
+def test_a_products_own_category_never_informs_its_prediction(spark):
+    tables = markets.awkward()
+    items = markets.frame(spark, schemas.ORDER_ITEMS, tables["order_items"])
+
+    def prediction(category):
+        changed = [(key, category if key == "p7" else known, *rest) for key, known, *rest in tables["products"]]
+        predicted = categories.predicted_categories(markets.frame(spark, schemas.PRODUCTS, changed), items)
+        return predicted.where("product_id = 'p7'").first().predicted_category
 
-    assert all(total == pytest.approx(1) for _, total in shares.collect())
+    assert prediction(None) == prediction("mesa") == prediction("its own") is not None
 
 
 def least_distance_sum(points):
@@ -318,7 +369,7 @@ def test_medians_of_gridded_prefixes(spark):
     points = [(name, *point) for name, group in shapes.items() for point in group]
     table = spark.createDataFrame(points, "zip_code_prefix STRING, lat DOUBLE, lng DOUBLE")
 
-    assert_medians(medians.geometric_medians(table, few_points=0).collect(), points)
+    assert_medians(medians.geometric_medians(table).collect(), points)
 
 
 def assert_stable(sites, wanted):
