@@ -1,13 +1,17 @@
 """Delivery promises that the carriers' record supports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feirascope.functions.measures import DELIVERED, PROMISED, PURCHASED, is_delivered, is_late
 from feirascope.functions.numbers import ratio
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
+from feirascope.sources.scratch import materialize
 
 LANE = ("seller_state", "customer_state")
+# A lane's record is blended with its destination state's, and that with the marketplace's, as if by this
+# many further parcels. A few parcels say nothing about the slowest one in twenty.
+_BORROWED_PARCELS = 50
 
 
 def lane_deliveries(placed: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -25,8 +29,9 @@ def calibrate_promises(deliveries: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT
     """Per lane of `lane_deliveries`: the shortest promise that `percent` of past parcels met, on trial.
 
     `proposed_days` counts from the day of purchase to a promised midnight, and is learned from the
-    `past_orders` delivered by the cutoff. On the `holdout_orders` it is set against the mean
-    `current_days` that were really promised, each with the share of parcels that miss it.
+    `past_orders` delivered by the cutoff; the fewer a lane has, the more it leans on other lanes. On
+    the `holdout_orders` it is set against the mean `current_days` that were really promised, each with
+    the share of parcels that miss it.
     """
     bought, arrived, promised = (F.col(time).cast("date") for time in (PURCHASED, DELIVERED, PROMISED))
     is_past = F.greatest(bought, arrived) < holdout.first_month
@@ -39,12 +44,9 @@ def calibrate_promises(deliveries: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT
         F.count_if(is_held_out & promised.isNotNull()).alias("promises"),
         F.sum(F.when(is_held_out, F.datediff(promised, bought))).alias("promised_days"),
     )
-    lane = Window.partitionBy(*LANE)
-    met, past = F.sum("past").over(lane.orderBy("needed_days")), F.sum("past").over(lane)
-    is_enough = (met > 0) & (met * 100 >= past * percent)
+    histogram = materialize(histogram)
     return (
-        histogram.withColumn("enough_days", F.when(is_enough, F.col("needed_days")))
-        .withColumn("proposed_days", F.min("enough_days").over(lane))
+        histogram.join(_proposals(histogram, percent), list(LANE))
         .groupBy(*LANE, "proposed_days")
         .agg(
             F.sum("past").alias("past_orders"),
@@ -54,3 +56,25 @@ def calibrate_promises(deliveries: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT
             ratio("sum(late)", "sum(held_out)").alias("current_late_share"),
         )
     )
+
+
+def _proposals(histogram: DataFrame, percent: int) -> DataFrame:
+    """Each lane's `proposed_days`, which is null only if no lane has any past parcel."""
+    all_days = histogram.agg(F.collect_set("needed_days")).scalar()
+    lanes = histogram.select(*LANE).distinct().withColumn("days", all_days)
+    grid = lanes.select(*LANE, F.explode("days").alias("needed_days")).join(histogram, [*LANE, "needed_days"], "left")
+    lane, past = Window.partitionBy(*LANE), F.coalesce("past", F.lit(0))
+
+    def pooled(*level: str) -> list[Column]:
+        return [F.sum(count).over(Window.partitionBy("needed_days", *level)) for count in ("met", "parcels")]
+
+    def blended(met: Column, parcels: Column, wider_share: Column) -> Column:
+        return (met + _BORROWED_PARCELS * wider_share) / (parcels + _BORROWED_PARCELS)
+
+    share = blended(F.col("met"), F.col("parcels"), blended(*pooled("customer_state"), F.try_divide(*pooled())))
+    return (
+        grid.withColumns({"met": F.sum(past).over(lane.orderBy("needed_days")), "parcels": F.sum(past).over(lane)})
+        .withColumn("is_enough", F.round(share * 100, 9) >= percent)
+        .groupBy(*LANE)
+        .agg(F.expr("min(needed_days) FILTER (WHERE is_enough) AS proposed_days"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
-from feirascope.operators import calendar, categories, forecast_tuning, payments, promises
+from feirascope.operators import baskets, calendar, categories, forecast_tuning, payments, promises, reach, track_record
 from feirascope.operators.customers import STATE, with_customer
 from feirascope.operators.sellers import SELLER
 from feirascope.plans.forecasts import seller_series
@@ -67,3 +67,29 @@ def payment_friction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = Marketplace.at(spark, data_dir)
     return payments.approval_friction(market.payments, market.orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often bought with each product, for bundles and promotions.
+
+    A `lift` well above 1 shows a real affinity, and not just a companion that everybody buys.
+    """
+    return baskets.bought_together(Marketplace.at(spark, data_dir).items)
+
+
+def seller_reach_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer zip prefix, the distance to the nearest seller and the sellers within 50 km.
+
+    Prefixes with many orders and no seller nearby are where recruiting one would shorten the most journeys.
+    """
+    market = Marketplace.at(spark, data_dir)
+    return reach.seller_reach(market.orders, market.customers, market.sellers, market.geolocation)
+
+
+def seller_record_at_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order and seller, the seller's deliveries and reviews as they stood at the purchase.
+
+    A model trained on today's scorecard would learn from the future. These figures never look ahead.
+    """
+    market = Marketplace.at(spark, data_dir)
+    return track_record.record_at_checkout(market.orders, market.items, market.reviews)

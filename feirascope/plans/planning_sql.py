@@ -1,6 +1,6 @@
 """The results of `planning`, stated in DuckDB's SQL."""
 
-from feirascope.plans.shared_sql import ITEMS, ORDERS
+from feirascope.plans.shared_sql import ITEMS, LOCATIONS, ORDERS
 
 DEMAND_PEAKS_BY_STATE = f"""
 WITH daily AS (
@@ -37,10 +37,20 @@ WITH parcels AS (
         month BETWEEN DATE '2018-06-01' AND DATE '2018-08-01' AS is_held_out
     FROM {ORDERS} JOIN order_items USING (order_id) JOIN sellers USING (seller_id)
     WHERE delivery_days IS NOT NULL AND seller_state IS NOT NULL AND customer_state IS NOT NULL
+), market AS (
+    SELECT days, avg((needed <= days)::INTEGER) AS share
+    FROM (SELECT DISTINCT needed AS days FROM parcels), parcels WHERE is_past GROUP BY days
+), states AS (
+    SELECT customer_state, days,
+        (count(*) FILTER (is_past AND needed <= days) + 50 * max(share)) / (count(*) FILTER (is_past) + 50) AS share
+    FROM market, parcels GROUP BY customer_state, days
+), tried AS (
+    SELECT seller_state, customer_state, days,
+        (count(*) FILTER (is_past AND needed <= days) + 50 * max(share)) / (count(*) FILTER (is_past) + 50) AS share
+    FROM states JOIN parcels USING (customer_state) GROUP BY seller_state, customer_state, days
 ), lanes AS (
-    SELECT seller_state, customer_state,
-        list(needed ORDER BY needed)[(count(*) * 95 + 99) // 100]::INTEGER AS proposed_days
-    FROM parcels WHERE is_past GROUP BY ALL
+    SELECT seller_state, customer_state, min(days)::INTEGER AS proposed_days
+    FROM tried WHERE round(share * 100, 9) >= 95 GROUP BY ALL
 )
 SELECT seller_state, customer_state, proposed_days,
     count(*) FILTER (is_past) AS past_orders, count(*) FILTER (is_held_out) AS holdout_orders,
@@ -65,3 +75,48 @@ SELECT month, payment_type, count(*) AS orders, count(*) FILTER (waited IS NULL)
     coalesce(sum(amount) FILTER (is_abandoned), 0) AS abandoned_value
 FROM timed GROUP BY ALL
 """
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH held AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets
+    FROM (SELECT DISTINCT order_id, product_id FROM order_items)
+)
+SELECT a.product_id, b.product_id AS companion_id,
+    (row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id))::INTEGER AS rank,
+    count(*) AS shared_orders, count(*) / a.baskets AS confidence,
+    count(*) / a.baskets / (b.baskets / (SELECT count(DISTINCT order_id) FROM held)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id != b.product_id
+GROUP BY a.product_id, b.product_id, a.baskets, b.baskets QUALIFY rank <= 5
+"""
+
+SELLER_REACH_BY_ZIP = f"""
+WITH demand AS (
+    SELECT customer_zip_code_prefix AS prefix, count(*) AS orders
+    FROM market_orders JOIN customers USING (customer_id) WHERE customer_zip_code_prefix IS NOT NULL GROUP BY ALL
+), distances AS (
+    SELECT c.prefix, 2 * 6371 * asin(sqrt(least(1,
+        sin(radians(s.lat - c.lat) / 2) ** 2
+        + cos(radians(c.lat)) * cos(radians(s.lat)) * sin(radians(s.lng - c.lng) / 2) ** 2
+    ))) AS km
+    FROM {LOCATIONS} c, sellers JOIN {LOCATIONS} s ON s.prefix = seller_zip_code_prefix
+)
+SELECT prefix AS zip_code_prefix, orders, min(km) AS nearest_seller_km,
+    IF(lat IS NULL, NULL, count(*) FILTER (km <= 50)) AS nearby_sellers
+FROM demand LEFT JOIN {LOCATIONS} USING (prefix) LEFT JOIN distances USING (prefix) GROUP BY prefix, orders, lat
+"""
+
+SELLER_RECORD_AT_CHECKOUT = """
+WITH sales AS (
+    SELECT DISTINCT order_id, seller_id, order_purchase_timestamp AS bought,
+        order_delivered_customer_date AS arrived, order_estimated_delivery_date AS promised
+    FROM order_items JOIN market_orders USING (order_id) WHERE order_purchase_timestamp IS NOT NULL
+)
+SELECT s.order_id, s.seller_id, count(DISTINCT p.order_id) AS past_orders,
+    count(DISTINCT p.order_id) FILTER (p.arrived < s.bought) AS delivered_orders,
+    count(DISTINCT p.order_id) FILTER (p.arrived < s.bought AND p.arrived > p.promised) AS late_orders,
+    count(review_score) AS review_rows, avg(review_score) AS avg_review_score
+FROM sales s
+LEFT JOIN sales p ON p.seller_id = s.seller_id AND p.bought < s.bought
+LEFT JOIN order_reviews r ON r.order_id = p.order_id AND r.review_answer_timestamp < s.bought
+GROUP BY s.order_id, s.seller_id
+"""

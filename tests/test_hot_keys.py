@@ -24,6 +24,7 @@ from feirascope.plans import (
 )
 from feirascope.streaming import jobs
 from tests import markets
+from tests.compare import settings
 
 ROWS = 60_000
 # A hot key has ROWS / 3 rows. An even share of the largest shuffle is about ROWS / 8.
@@ -49,11 +50,14 @@ JOBS = [
     planning.delivery_promises_by_lane,
     planning.forecast_ranges_by_seller,
     planning.payment_friction,
+    planning.products_bought_together,
+    planning.seller_reach_by_zip,
     reports.state_briefs,
     reports.seller_briefs,
     advice.final_recommendations,
     advice.recommendation_figure_check,
     quality.join_path_audit,
+    ingestion.append_new_payments,
     ingestion.merge_exports,
     ingestion.order_status_history,
     ingestion.refresh_monthly_series,
@@ -106,7 +110,8 @@ def hot_dir(spark, tmp_path_factory):
 
     state, amount = "IF(id % 3 = 0, 'SP', string(id % 26))", "id % 997"
     prefix = "IF(id % 3 = 0, '01001', string(10000 + id % 500))"
-    export = f"concat('order_id,order_status\\n', {key('o', 8)}, ',', pmod(hash(id), 2))"
+    header = "order_id,order_status,payment_sequential,payment_value"
+    export = f"concat_ws(',', concat('{header}\\n', {key('o', 8)}), pmod(hash(id), 2), -id, {amount})"
     columns = {
         "orders": [key("o"), key("c", 1), "'delivered'", time(), time(1), time(5), time(20), time(21)],
         "order_items": [key("o", 2), "id", key("p", 3), key("s", 4), time(4), amount, amount],
@@ -117,7 +122,7 @@ def hot_dir(spark, tmp_path_factory):
         "sellers": [key("s"), prefix, "NULL", state],
         "geolocation": [prefix, "hash(id) / 1e9", "hash(-id) / 1e9", "id", state],
         "category_translation": ["id", "-id"],
-        "csv_files": ["id", "'orders'", time(), export],
+        "csv_files": ["id", "IF(id % 4 = 1, 'payments', 'orders')", time(), export],
         "stored_briefs": ["id", "NULL", time(), "'model'", "NULL"],
         "model_responses": ["id", "1", "NULL", "500", key("b")],
     }
@@ -140,20 +145,35 @@ def events(spark, hot_dir, event_dir):
         yield log
 
 
-def most_rows_in_a_task(result, events):
-    """Compute a result, and return the most shuffled rows that a task has read since the last call."""
+def rows_per_task(result, events):
+    """Compute a result, and return the shuffled rows that each task has read since the last call."""
     result.write.format("noop").mode("append").save()
     result.sparkSession.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     tasks = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-    return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    return [task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
 
 
 def test_a_plain_window_does_put_a_hot_key_in_one_task(spark, hot_dir, events):
     units = Marketplace.at(spark, hot_dir).items.selectExpr("count(*) OVER (PARTITION BY product_id)")
 
-    assert most_rows_in_a_task(units, events) > MOST_ROWS_PER_TASK
+    assert max(rows_per_task(units, events)) > MOST_ROWS_PER_TASK
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_jobs_spread_hot_keys_over_tasks(spark, hot_dir, events, job):
-    assert most_rows_in_a_task(job(spark, hot_dir), events) <= MOST_ROWS_PER_TASK
+    assert max(rows_per_task(job(spark, hot_dir), events)) <= MOST_ROWS_PER_TASK
+
+
+def test_a_refresh_shuffles_only_the_orders_that_new_exports_touch(spark, hot_dir, events, tmp_path):
+    for name in ("market_orders.parquet", "order_payments.parquet"):
+        (tmp_path / name).symlink_to(f"{hot_dir}/{name}")
+    order_id = Marketplace.at(spark, hot_dir).orders.selectExpr("max(order_id)").first()[0]
+    correction = (1, "orders", "2018-09-01", f"order_id,order_purchase_timestamp\n{order_id},2019-01-01")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        for landed in ([], [correction]):
+            folder = markets.write(tmp_path, {"csv_files": landed}, only_given=True)
+            refreshed = ingestion.refresh_monthly_series(spark, folder, tmp_path / "out")
+            shuffled = sum(rows_per_task(refreshed, events))
+
+    assert shuffled < 500 and refreshed.where("changed").count() == 2

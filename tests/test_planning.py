@@ -8,14 +8,14 @@ from fractions import Fraction
 import pytest
 
 from feirascope import Holdout, Marketplace
-from feirascope.operators import calendar, forecast_tuning
+from feirascope.operators import baskets, calendar, forecast_tuning
 from feirascope.operators.sellers import SELLER
 from feirascope.operators.series import item_series
-from feirascope.plans import planning
+from feirascope.plans import planning, planning_sql
 from feirascope.plans.shared_sql import ORDERS
 from feirascope.sources import schemas
 from tests import markets, plain
-from tests.compare import assert_rows, duck, rows
+from tests.compare import assert_matches_sql, assert_rows, duck, rows
 
 
 def seller_trials(folder):
@@ -108,6 +108,30 @@ def test_partial_months_are_found_and_kept_out_of_the_holdout(spark):
     assert calendar.latest_holdout(orders, horizon=2) == Holdout(date(2020, 4, 30), 2)
 
 
+def test_stray_orders_years_away_do_not_move_the_cutoff(spark, typical_dir):
+    strays = orders_on(spark, ["2009-01-01", "2012-05-09", "2020-03-09", "2021-07-09", "2030-12-31"])
+    orders = Marketplace.at(spark, typical_dir).orders.union(strays)
+
+    assert calendar.latest_holdout(orders) == Holdout(date(2018, 5, 31))
+    assert calendar.month_completeness(orders).where("finding = 'complete' AND order_count = 1").isEmpty()
+
+
+def test_every_lane_gets_a_promise_and_thin_lanes_miss_it_no_more_than_today(spark, large_dir):
+    lanes = planning.delivery_promises_by_lane(spark, large_dir).toPandas()
+
+    assert lanes.proposed_days.notna().all()
+    for group in (lanes[lanes.past_orders < 20], lanes[lanes.past_orders >= 20]):
+        proposed, current = group[["proposed_late_share", "current_late_share"]].mul(group.holdout_orders, axis=0).sum()
+        assert proposed <= current
+
+
+@pytest.mark.parametrize("small_basket", [0, 2])
+def test_companions_are_exact_whichever_baskets_count_as_large(spark, awkward_dir, small_basket):
+    found = baskets.bought_together(Marketplace.at(spark, awkward_dir).items, small_basket=small_basket)
+
+    assert_matches_sql(found, planning_sql.PRODUCTS_BOUGHT_TOGETHER, awkward_dir)
+
+
 def test_no_cutoff_is_guessed_without_a_complete_month(spark):
     with pytest.raises(ValueError, match="no complete month"):
         calendar.latest_holdout(orders_on(spark, ["2020-07-09"]))
