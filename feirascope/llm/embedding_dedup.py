@@ -40,10 +40,12 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch) -> DataF
     usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
     ).eqNullSafe(True)
-    rows = vectors.select("vec_id", "label", "embedding")
+    # A 128-bit digest leads back from a node to its rows, so the vectors are not shuffled again for that.
+    digest = F.struct(*(F.xxhash64(F.lit(salt), "label", "embedding") for salt in (0, 1)))
+    rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
     nodes = settle(
         rows.where(usable)
-        .groupBy("label", "embedding")
+        .groupBy("digest", "label", "embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")})
     )
@@ -54,9 +56,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch) -> DataF
     verdicts = (
         members.join(degrees, "node", "left")
         .join(smallest, "root")
-        .selectExpr("label", "embedding", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
+        .selectExpr("digest", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
     )
-    searched = rows.where(usable).join(verdicts, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    searched = rows.where(usable).join(verdicts, "digest").select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return searched.unionByName(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
@@ -65,26 +67,28 @@ def _search(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     """Rows of (node, other, links): a node that it is connected with, and its links within one tile."""
     groups = settle(nodes.groupBy("label", "dimensions").agg(F.count("*").alias("group_size")))
     rounds = search.rounds(search.cuts(groups.agg(F.max("group_size")).first()[0] or 0))
-    placed = settle(_with_cells(nodes.drop("first_id").join(groups, ["label", "dimensions"]), search))
-    in_cells = placed.select("*", F.posexplode("cells").alias("round", "cell"))
+    placed = settle(_with_cells(nodes.drop("first_id", "digest").join(groups, ["label", "dimensions"]), search))
+    findings = (_search_rounds(placed, first, search) for first in range(0, rounds, _ROUNDS_AT_ONCE))
+    return reduce(DataFrame.unionByName, map(settle, findings))
+
+
+def _search_rounds(placed: DataFrame, first: int, search: CollisionSearch) -> DataFrame:
+    cells = F.posexplode(F.slice("cells", first + 1, _ROUNDS_AT_ONCE)).alias("round", "cell")
+    in_cells = placed.select("*", cells).withColumn("round", F.col("round") + first)
     parts = F.ceil(F.count("*") / (2 * search.cell_size))
     crowded = settle(in_cells.groupBy(*_CELL).agg(parts.alias("parts")).where("parts > 1"))
-    in_tiles = (
+    tile = (*_CELL, "low_part", "high_part")
+    return (
         in_cells.join(crowded, list(_CELL), "left")
         .withColumn("part", F.expr("pmod(xxhash64(node), coalesce(parts, 1))"))
         .withColumn("partner", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
         .drop("group_size", "parts", "partner")
+        .repartition(shuffle_partitions(placed.sparkSession), *tile)
+        .groupBy(*tile)
+        .applyInArrow(lambda rows: _search_tile(rows, search), "node long, other long, links long")
     )
 
-    def some_rounds(first: int) -> DataFrame:
-        tile = (*_CELL, "low_part", "high_part")
-        own = in_tiles.where(F.col("round").between(first, first + _ROUNDS_AT_ONCE - 1))
-        tiles = own.repartition(shuffle_partitions(nodes.sparkSession), *tile).groupBy(*tile)
-        return settle(tiles.applyInArrow(lambda rows: _search_tile(rows, search), "node long, other long, links long"))
-
-    return reduce(DataFrame.unionByName, map(some_rounds, range(0, rounds, _ROUNDS_AT_ONCE)))
-
 
 def _with_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
