@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a data folder with the tables `documents`, `labels` and `embeddings`.
+"""The corpus operators as jobs on a folder's tables `documents`, `labels`, `embeddings` and `files`.
 
 Jobs that tokenise read public vocabulary files from `tokenizer_dir`, by default the folder named in
 the environment variable TOKENIZER_DIR. Where an operator returns token ids, its job reports their
@@ -16,6 +16,7 @@ from feirascope.llm.collisions import CollisionSearch
 from feirascope.llm.deleted_interpolation import fit_interpolated_model
 from feirascope.llm.embedding_dedup import near_duplicate_vectors
 from feirascope.llm.importance_resampling import ImportanceModel, fit_importance_model, resample
+from feirascope.llm.licenses import scan_licenses
 from feirascope.llm.packing import Limits, cut_examples, place_pieces
 from feirascope.llm.quality_rules import RATIOS, assess_documents
 from feirascope.llm.simhash import near_duplicate_classes
@@ -116,6 +117,11 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licence of every row of `files`, which are documents with a path."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def stored_token_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

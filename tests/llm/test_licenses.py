@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feirascope import Outputs
 from feirascope.llm import licenses
+from feirascope.llm.__main__ import main
 from feirascope.llm.license_templates import PUBLISHED_TEXTS, TEMPLATES
 from feirascope.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.compare import assert_rows
@@ -117,5 +119,14 @@ def test_odd_rows_get_one_row_each_from_built_in_functions_only(spark, monkeypat
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, plan_of(found)]))
 
 
+def test_scan_from_the_command_line(spark, tmp_path):
+    files(spark, [(1, "p/LICENSE", full_text("MIT")), (2, "p/a.py", "")]).write.parquet(str(tmp_path / "files.parquet"))
+
+    main(["file_licenses", str(tmp_path), str(tmp_path / "out")])
+
+    stored = Outputs(spark, tmp_path / "out").read("results/file_licenses")
+    assert_rows(stored.select("doc_id", "license"), [(1, "MIT"), (2, "MIT")])
+
+
 def test_empty_table(spark):
     assert scan_licenses(files(spark, [])).collect() == []
