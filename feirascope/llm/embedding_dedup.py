@@ -5,15 +5,18 @@
 - Identical vectors are searched as one node that knows its number of copies.
 - A cell that is crowded all the same, as by a large group of near copies, is salted into parts, and
   every two parts make one task-sized tile.
+- The vectors within half the threshold angle of the centre of a label's most crowded cell are its core.
+  They all link with each other by the triangle inequality, so no tile compares two parts of a core.
 - A tile reports each node's number of links and a spanning forest, never its pairs.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -24,7 +27,8 @@ from feirascope.llm.frames import settle, shuffle_partitions
 
 # Every round shuffles all vectors, so this bounds the disk that the search needs.
 _ROUNDS_AT_ONCE = 2
-_CELL = ("label", "dimensions", "round", "cell")
+_GROUP = ["label", "dimensions"]
+_CELL = [*_GROUP, "round", "cell"]
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch) -> DataFrame:
@@ -64,26 +68,68 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch) -> DataF
 
 
 def _search(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Rows of (node, other, links): a node that it is connected with, and its links within one tile."""
-    groups = settle(nodes.groupBy("label", "dimensions").agg(F.count("*").alias("group_size")))
+    """Rows of (node, other, links): a node that it is connected with, and its links within one tile or core."""
+    groups = settle(nodes.groupBy(*_GROUP).agg(F.count("*").alias("group_size")))
     rounds = search.rounds(search.cuts(groups.agg(F.max("group_size")).first()[0] or 0))
-    placed = settle(_with_cells(nodes.drop("first_id", "digest").join(groups, ["label", "dimensions"]), search))
-    findings = (_search_rounds(placed, first, search) for first in range(0, rounds, _ROUNDS_AT_ONCE))
-    return reduce(DataFrame.unionByName, map(settle, findings))
+    placed = settle(_with_cells(nodes.drop("first_id", "digest").join(groups, _GROUP), search).drop("group_size"))
+    placed = _with_core(placed, search)
+
+    core = placed.where("core")
+    cores = core.groupBy(*_GROUP).agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    within_cores = core.join(cores, _GROUP).selectExpr("node", "other", "rows - copies AS links")
+    within_tiles = (_search_rounds(placed, first, search) for first in range(0, rounds, _ROUNDS_AT_ONCE))
+    return reduce(DataFrame.unionByName, map(settle, within_tiles), within_cores)
+
+
+def _with_core(placed: DataFrame, search: CollisionSearch) -> DataFrame:
+    def dot(left: str, right: str) -> Column:
+        return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (sum, z) -> sum + z)")
+
+    in_cells = placed.withColumn("cell", F.col("cells")[0])
+    crowded = in_cells.groupBy(*_GROUP, "cell").count().where(F.col("count") > _part_size(search))
+    fullest = settle(crowded.groupBy(*_GROUP).agg(F.max(F.struct("count", "cell"))["cell"].alias("cell")))
+    if fullest.isEmpty():
+        return placed.withColumn("core", F.lit(False))
+    length = F.sqrt(dot("embedding", "embedding"))
+    centres = (
+        in_cells.join(fullest, [*_GROUP, "cell"])
+        .withColumn("length", length)
+        .select(*_GROUP, "length", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy(*_GROUP, "axis")
+        .agg(F.sum(F.try_divide("value", "length")).alias("value"))
+        .groupBy(*_GROUP)
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+    cosine = F.try_divide(dot("embedding", "centre"), length * F.sqrt(dot("centre", "centre")))
+    in_core = cosine.between(math.cos(math.acos(search.threshold) / 2) + 1e-9, 1 + 1e-9).eqNullSafe(True)
+    return settle(placed.join(settle(centres), _GROUP, "left").withColumn("core", in_core).drop("centre"))
+
+
+def _part_size(search: CollisionSearch) -> int:
+    """Cells vary around their intended size, and only a far larger one is worth splitting."""
+    return 2 * search.cell_size
 
 
 def _search_rounds(placed: DataFrame, first: int, search: CollisionSearch) -> DataFrame:
     cells = F.posexplode(F.slice("cells", first + 1, _ROUNDS_AT_ONCE)).alias("round", "cell")
     in_cells = placed.select("*", cells).withColumn("round", F.col("round") + first)
-    parts = F.ceil(F.count("*") / (2 * search.cell_size))
-    crowded = settle(in_cells.groupBy(*_CELL).agg(parts.alias("parts")).where("parts > 1"))
+    # A crowded cell's parts are numbered from 0 for the outer vectors, and then go on for the core.
+    sizes = in_cells.groupBy(*_CELL).agg(F.expr("count_if(NOT core) AS outside"), F.count_if("core").alias("inside"))
+    crowded = sizes.where(F.col("outside") + F.col("inside") > _part_size(search)).select(
+        *_CELL,
+        (F.floor(F.col("outside") / _part_size(search)) + 1).alias("outer_parts"),
+        F.ceil(F.col("inside") / _part_size(search)).alias("core_parts"),
+    )
+    outer_parts, core_parts, salt = F.col("outer_parts"), F.col("core_parts"), F.xxhash64("node")
+    set_apart = F.col("core") & (core_parts > 0)
+    part = F.when(set_apart, outer_parts + F.pmod(salt, core_parts)).otherwise(F.pmod(salt, outer_parts))
+    partners = F.sequence(F.lit(0), F.when(set_apart, outer_parts).otherwise(outer_parts + core_parts) - 1)
     tile = (*_CELL, "low_part", "high_part")
     return (
-        in_cells.join(crowded, list(_CELL), "left")
-        .withColumn("part", F.expr("pmod(xxhash64(node), coalesce(parts, 1))"))
-        .withColumn("partner", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
+        in_cells.join(settle(crowded), _CELL, "left")
+        .fillna({"outer_parts": 1, "core_parts": 0})
+        .select(*in_cells.columns, part.alias("part"), F.explode(partners).alias("partner"))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
-        .drop("group_size", "parts", "partner")
         .repartition(shuffle_partitions(placed.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: _search_tile(rows, search), "node long, other long, links long")
@@ -108,6 +154,8 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     nodes, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
     queries, others = (np.flatnonzero(part == tile[name][0].as_py()) for name in ("low_part", "high_part"))
     eligible = (queries[:, None] < others) | (tile["low_part"][0] != tile["high_part"][0])
+    core = tile["core"].to_numpy()
+    eligible &= ~(core[queries, None] & core[others])
     # A pair belongs to the first round in which it shares a cell, so that it is counted once.
     for cells in _matrix(tile["cells"]).T[: tile["round"][0].as_py()]:
         eligible &= cells[queries, None] != cells[others]

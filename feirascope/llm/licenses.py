@@ -1,10 +1,10 @@
 """Finds the licence of every file: from its own text, or else from the nearest licence file above it.
 
-A notice can stand anywhere, so every paragraph and every sentence of every text is a passage, as is a
-licence file as a whole. Passages and templates are sparse TF-IDF vectors, compared by cosine through
-a join on their terms. A term weighs (1 + ln tf) x (1 + ln((1 + L) / (1 + df))), where df of the L
-licences use it, so what tells licences apart counts most, and a file's result does not depend on
-other projects in the corpus.
+A notice can stand anywhere, so every sentence and every paragraph of every text is a passage. So is a
+header, a run of paragraphs that all use licence terms, and so is a licence file as a whole. Passages
+and templates are sparse TF-IDF vectors, compared by cosine through a join on their terms. A term weighs
+(1 + ln tf) x (1 + ln((1 + L) / (1 + df))), where df of the L licences use it. So what tells licences
+apart counts most, and a file's result does not depend on other projects in the corpus.
 
 Everything is built-in Spark functions, and texts are never shuffled: two bounds on the cosine discard
 ordinary prose within the scan, and can never discard a match.
@@ -139,11 +139,16 @@ def _candidates(rows: DataFrame, postings: Sequence[Row], threshold: float, min_
 
         return let(F.filter(terms, lambda entry: entry["term"].isin(vocabulary)), keep)
 
-    def passages(paragraph: Column) -> Column:
+    def cued_parts(paragraph: Column) -> Column:
+        """The sentences with a cue and then the paragraph itself, or nothing."""
         sentences = F.filter(F.split(paragraph, _SENTENCE_BREAK), has_cue)
         return let(sentences, lambda cued: F.when(F.size(cued) > 0, F.array_append(cued, paragraph)).otherwise(cued))
 
-    parts = F.flatten(F.transform(F.split("text", _PARAGRAPH_BREAK), passages))
+    def with_headers(paragraphs: Column) -> Column:
+        runs = F.array_join(F.transform(paragraphs, lambda parts: F.try_element_at(parts, F.lit(-1))), " ", "\n\n")
+        return F.array_union(F.flatten(paragraphs), F.transform(F.split(runs, "\n\n"), lambda run: F.trim(run)))
+
+    parts = let(F.transform(F.split("text", _PARAGRAPH_BREAK), cued_parts), with_headers)
     whole = F.when(F.col("file.path").rlike(_LICENSE_FILE), F.col("text"))
     vectors = F.transform(F.array_append(parts, whole), lambda text: let(_term_frequencies(text), within_reach))
     found = rows.select("file", F.explode(F.array_compact(vectors)).alias("vector"))

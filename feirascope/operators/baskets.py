@@ -22,8 +22,8 @@ def bought_together(items: DataFrame, limit: int = 5, small_basket: int = 32) ->
     """
     held = materialize(items.select("order_id", "product_id").distinct())
     sizes = materialize(held.groupBy("order_id").count())
-    large = materialize(sizes.where(F.col("count") > small_basket).select("order_id"))
-    in_small, in_large = (held.join(large, "order_id", how) for how in ("left_anti", "left_semi"))
+    sized, is_small = materialize(held.join(sizes, "order_id")), F.col("count") <= small_basket
+    in_small, in_large = sized.where(is_small).drop("count"), sized.where(~is_small).drop("count")
 
     signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "order_id")) for salt in (0, 1)))
     classes = materialize(in_large.groupBy("product_id").agg(signature.alias("class")))

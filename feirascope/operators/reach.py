@@ -24,7 +24,8 @@ def seller_reach(
     """Per customer prefix with `orders`: the `nearest_seller_km` and the `nearby_sellers`, null without a location."""
     locations = materialize(zip_locations(geolocation))
     buyers = customers.select("customer_id", F.col(f"customer_{PREFIX}").alias(PREFIX)).dropna()
-    ordered = orders.join(buyers, "customer_id").groupBy(PREFIX).agg(F.count("*").alias("orders"))
+    per_customer = orders.groupBy("customer_id").count()
+    ordered = per_customer.join(buyers, "customer_id").groupBy(PREFIX).agg(F.sum("count").alias("orders"))
     demand = materialize(ordered.join(locations, PREFIX, "left"))
     supply = materialize(
         sellers.groupBy(F.col(f"seller_{PREFIX}").alias(PREFIX))

@@ -39,9 +39,10 @@ def refresh_series(data_dir: str, outputs: Outputs) -> DataFrame:
     applied = spark.read.schema(_APPLIED).parquet(*paths) if paths else no_rows(spark, _APPLIED)
 
     files = market.csv_files.where(F.col("table_name").isin(ORDERS.name, PAYMENTS.name))
-    new_ids = materialize(files.select("file_id").subtract(applied.where("table_name IS NULL").select("file_id")))
+    applied_files = applied.where("table_name IS NULL")
+    new_ids = materialize(files.select("file_id").distinct().join(applied_files, "file_id", "left_anti"))
     if not new_ids.isEmpty():
-        parsed = _parsed(files.join(new_ids, "file_id", "left_semi"))
+        parsed = _parsed(materialize(csv_exports.files_with_ids(files, new_ids)))
         fresh = outputs.table(f"{series.name}/exports-{batch}", stacked([new_ids, parsed]))
         series.upsert(changes.changed_months(series.read(), _moves(market, applied, fresh)), batch)
 

@@ -9,52 +9,69 @@ from feirascope.operators.reshaping import stacked
 from feirascope.sources.scratch import materialize
 
 _COUNTS = ("past_orders", "delivered_orders", "late_orders", "review_rows")
-_TALLIES = (*_COUNTS, "score_sum")
 
 
-def record_at_checkout(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def record_at_checkout(orders: DataFrame, items: DataFrame, reviews: DataFrame, many: int = 16) -> DataFrame:
     """Per dated order and seller: the seller's earlier orders, deliveries, late ones and review scores.
 
-    Only what happened strictly before the purchase counts. Every fact is an event at the moment that
-    it becomes known, which is never before its own order was placed. Running sums go over the hours and
-    then within each, so a dominant seller's history is never sorted in one task.
+    Only what happened strictly before the purchase counts. Every fact is an event of its sellers at the
+    moment that it becomes known, which is never before its own order was placed. An order with over
+    `many` sellers and as many reviews would make too many events, so its sellers look it up instead.
+    That affects the cost only, never the result.
     """
     dated = orders.where(F.col(PURCHASED).isNotNull()).select("order_id", PURCHASED, DELIVERED, is_late().alias("late"))
     sales = materialize(items.select("order_id", "seller_id").distinct().join(dated, "order_id"))
-    posted = (
+    posted = materialize(
         reviews.dropna(subset=["review_score", "review_answer_timestamp"])
-        .groupBy("order_id", F.col("review_answer_timestamp").alias("posted"))
+        .groupBy("order_id", F.col("review_answer_timestamp").alias("moment"))
         .agg(F.count("*").alias("review_rows"), F.sum("review_score").alias("score_sum"))
     )
+    crowded = [rows.groupBy("order_id").count().where(F.col("count") > many).drop("count") for rows in (sales, posted)]
+    vast = materialize(crowded[0].join(crowded[1], "order_id"))
+    usual_reviews = materialize(posted.join(vast, "order_id", "anti"))
 
     def events(rows: DataFrame, time: str, *tallies: str) -> DataFrame:
         return rows.dropna(subset=time).selectExpr("seller_id", f"greatest({PURCHASED}, {time}) AS moment", *tallies)
 
+    checkouts = sales.select("order_id", "seller_id", F.col(PURCHASED).alias("moment"))
+    history = [
+        events(sales, PURCHASED, "1 AS past_orders"),
+        events(sales, DELIVERED, "1 AS delivered_orders", "int(late) AS late_orders"),
+        events(sales.join(usual_reviews, "order_id"), "moment", "review_rows", "score_sum"),
+    ]
+    records = [_with_earlier_totals(checkouts, stacked(history), "seller_id")]
+    if not vast.isEmpty():
+        shares = sales.join(vast, "order_id", "semi").selectExpr("seller_id", "order_id AS vast_id", PURCHASED)
+        lookups = checkouts.join(shares, "seller_id").where(f"{PURCHASED} < moment")
+        vast_reviews = posted.join(vast, "order_id", "semi").withColumnRenamed("order_id", "vast_id")
+        records.append(_with_earlier_totals(lookups, vast_reviews, "vast_id"))
+    mean_score = ratio("sum(score_sum)", "sum(review_rows)").alias("avg_review_score")
+    return stacked(records).groupBy("order_id", "seller_id").agg(*(F.sum(c).alias(c) for c in _COUNTS), mean_score)
+
+
+def _with_earlier_totals(asking: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """The `asking` rows with the sums of the events of their key that lie strictly before their `moment`.
+
+    Running sums go over the days and then within each, so a dominant key is never sorted in one task.
+    """
+    tallies = [column for column in events.columns if column not in (key, "moment")]
+    sums = [F.sum(tally).alias(tally) for tally in tallies]
+
+    def sums_before(time: str, *group: str) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(time)
+        return F.struct(*((F.sum(tally).over(so_far) - F.col(tally)).alias(tally) for tally in tallies))
+
     moments = materialize(
-        stacked(
-            [
-                events(sales, PURCHASED, "1 AS past_orders"),
-                events(sales, DELIVERED, "1 AS delivered_orders", "int(late) AS late_orders"),
-                events(sales.join(posted, "order_id"), "posted", "review_rows", "score_sum"),
-            ]
-        )
-        .fillna(0, _TALLIES)
-        .groupBy("seller_id", "moment", F.expr("unix_date(CAST(moment AS DATE)) * 24L + hour(moment) AS hour"))
-        .agg(*(F.sum(tally).alias(tally) for tally in _TALLIES))
+        stacked([events, asking.select(key, "moment", F.lit(True).alias("asked"))])
+        .fillna(0, tallies)
+        .groupBy(key, "moment", F.col("moment").cast("date").alias("day"))
+        .agg(F.max("asked").alias("asked"), *sums)
     )
-    hours = moments.groupBy("seller_id", "hour").agg(*(F.sum(tally).alias(tally) for tally in _TALLIES))
-    earlier_hours = hours.select("seller_id", "hour", _sums_before("hour", "seller_id").alias("earlier"))
+    days = moments.groupBy(key, "day").agg(*sums).select(key, "day", sums_before("day", key).alias("earlier"))
     known = (
-        moments.withColumn("lately", _sums_before("moment", "seller_id", "hour"))
-        .where("past_orders > 0")
-        .join(earlier_hours, ["seller_id", "hour"])
-        .selectExpr("seller_id", f"moment AS {PURCHASED}", *(f"earlier.{t} + lately.{t} AS {t}" for t in _TALLIES))
-    )
-    return sales.join(known, ["seller_id", PURCHASED]).select(
-        "order_id", "seller_id", *_COUNTS, ratio("score_sum", "review_rows").alias("avg_review_score")
+        moments.withColumn("lately", sums_before("moment", key, "day"))
+        .where("asked")
+        .join(days, [key, "day"])
+        .selectExpr(key, "moment", *(f"earlier.{tally} + lately.{tally} AS {tally}" for tally in tallies))
     )
-
-
-def _sums_before(time: str, *group: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(time)
-    return F.struct(*((F.sum(tally).over(so_far) - F.col(tally)).alias(tally) for tally in _TALLIES))
+    return asking.join(known, [key, "moment"])

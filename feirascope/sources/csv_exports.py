@@ -29,17 +29,25 @@ def export_position() -> Column:
 def files_of(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The files of the given tables, each once however often it was delivered.
 
-    Repeats are found from the ids alone, and only their contents are shuffled. They are marked by hash
-    bucket, which bounds the broadcast. A file that merely shares a marked bucket is shuffled in vain.
+    Repeats are found from the ids alone, and only their contents are shuffled.
     """
     wanted = files.where(F.col("table_name").isin([table.name for table in tables]))
-    bucketed = wanted.withColumn("bucket", F.pmod(F.hash("file_id"), F.lit(_ID_BUCKETS)))
-    repeated = bucketed.groupBy("bucket", "file_id").count().where("count > 1")
-    marked = F.broadcast(repeated.select("bucket").distinct())
-    single, suspect = (bucketed.join(marked, "bucket", how).drop("bucket") for how in ("left_anti", "left_semi"))
+    repeated = wanted.groupBy("file_id").count().where("count > 1")
+    single, suspect = (_by_id_bucket(wanted, repeated, how) for how in ("left_anti", "left_semi"))
     return single.unionByName(suspect.dropDuplicates(["file_id"]))
 
 
+def files_with_ids(files: DataFrame, ids: DataFrame) -> DataFrame:
+    """The files with the given `file_id`s, each once. The other files' contents are not shuffled."""
+    return _by_id_bucket(files, ids, "left_semi").dropDuplicates(["file_id"]).join(ids, "file_id", "left_semi")
+
+
+def _by_id_bucket(files: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Filter by the hash buckets of some ids, which bounds the broadcast. A few other files share those."""
+    bucket = F.pmod(F.hash("file_id"), F.lit(_ID_BUCKETS)).alias("bucket")
+    return files.select("*", bucket).join(F.broadcast(ids.select(bucket).distinct()), "bucket", how).drop("bucket")
+
+
 def file_verdicts(files: DataFrame) -> DataFrame:
     """Per file of a business table: its `verdict`, its first `broken_record` and its `accepted_records`.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feirascope.llm import jobs
+from feirascope.llm import embedding_dedup, jobs
 from feirascope.llm.collisions import CollisionSearch, unit_vectors
 from feirascope.llm.embedding_dedup import near_duplicate_vectors
 from tests.compare import assert_rows
@@ -51,7 +51,8 @@ def test_crowded_cells_chains_and_copies_match_brute_force(spark):
     chain = [spread[:1]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.96, rng))
-    crowd, copies = turned(spread[[1] * 200], 0.99, rng), spread[[2] * 150]
+    crowd = np.vstack([turned(spread[[centre] * 300], cosine, rng) for centre, cosine in ((1, 0.99), (3, 0.995))])
+    copies = spread[[2] * 150]
     vectors = np.vstack([spread, *chain, crowd, copies, 5 * turned(spread, 0.96, rng), turned(spread[9:], 0.92, rng)])
     rows = [(int(i), vectors[n].tolist(), int(n % 7 == 0)) for n, i in enumerate(rng.permutation(len(vectors)))]
 
@@ -60,6 +61,21 @@ def test_crowded_cells_chains_and_copies_match_brute_force(spark):
     assert_rows(found, brute_force(rows, 0.93))
 
 
+def test_a_tight_crowd_is_linked_in_full_without_comparing_its_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    spread = unit_vectors(rng.standard_normal((500, 32)))
+    vectors = np.vstack([spread[1:], turned(spread[[0] * 5000], 0.995, rng)])
+    searched, original = spark.sparkContext.accumulator(0), embedding_dedup._search_tile
+    monkeypatch.setattr(embedding_dedup, "_search_tile", lambda rows, s: searched.add(len(rows)) or original(rows, s))
+    search = CollisionSearch(0.93, recall=0.9, cell_size=64)
+
+    table = spark.createDataFrame([(i, vector.tolist(), 0) for i, vector in enumerate(vectors)], SCHEMA)
+    found = near_duplicate_vectors(table, search).where("n_links > 0").groupBy("n_links", "component_id").count()
+
+    assert_rows(found, [(4999, 499, 5000)])
+    assert 0 < searched.value < 1.5 * len(vectors) * search.rounds(search.cuts(len(vectors)))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     alone = [(100 + i, vector, 1) for i, vector in enumerate(unusable * 2)]

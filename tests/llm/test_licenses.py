@@ -44,6 +44,7 @@ def test_notices_headers_and_license_files_are_identified(spark):
         ("a.py", "# SPDX-License-Identifier: LGPL-2.1\nimport os\n", "LGPL-2.1"),
         ("a.txt", "Mit.\nThe driving license of the MIT professor was under the table.", None),
         *(("a.c", commented(full_text(name)), name) for name in PUBLISHED_TEXTS),
+        *(("a.py", f'"""{full_text(name)}"""\n\n{prose(5, 500)}', name) for name in PUBLISHED_TEXTS),
         *(("LICENSE", full_text(name), name) for name in PUBLISHED_TEXTS),
     ]
 

@@ -52,6 +52,7 @@ JOBS = [
     planning.payment_friction,
     planning.products_bought_together,
     planning.seller_reach_by_zip,
+    planning.seller_record_at_checkout,
     reports.state_briefs,
     reports.seller_briefs,
     advice.final_recommendations,

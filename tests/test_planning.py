@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from feirascope import Holdout, Marketplace
-from feirascope.operators import baskets, calendar, forecast_tuning
+from feirascope.operators import baskets, calendar, forecast_tuning, track_record
 from feirascope.operators.sellers import SELLER
 from feirascope.operators.series import item_series
 from feirascope.plans import planning, planning_sql
@@ -132,6 +132,15 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, awkward_di
     assert_matches_sql(found, planning_sql.PRODUCTS_BOUGHT_TOGETHER, awkward_dir)
 
 
+@pytest.mark.parametrize("many", [0, 2])
+def test_records_at_checkout_are_exact_whichever_orders_are_looked_up(spark, awkward_dir, many):
+    market = Marketplace.at(spark, awkward_dir)
+
+    found = track_record.record_at_checkout(market.orders, market.items, market.reviews, many)
+
+    assert_matches_sql(found, planning_sql.SELLER_RECORD_AT_CHECKOUT, awkward_dir)
+
+
 def test_no_cutoff_is_guessed_without_a_complete_month(spark):
     with pytest.raises(ValueError, match="no complete month"):
         calendar.latest_holdout(orders_on(spark, ["2020-07-09"]))
