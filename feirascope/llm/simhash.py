@@ -36,11 +36,19 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each class, with all its columns: that of the smallest id, null ids last."""
-    key = F.struct("doc_id", "text_hash")
-    first = F.min(F.struct(F.isnull("doc_id"), key.alias("key")))["key"]
-    leaders = _members(docs, shingle_words, max_distance).groupBy("root").agg(first.alias("key"))
-    return with_row_key(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
+    """Exactly one row of each class, with all its columns: that of the smallest id, null ids last.
+
+    Which rows go is decided on their keys alone, so the texts pass through one anti join and no aggregation.
+    """
+    members, key = _members(docs, shingle_words, max_distance), F.struct("doc_id", "text_hash").alias("key")
+    leaders = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), key))["key"].alias("key"))
+    counted = members.groupBy(key).count().join(leaders.selectExpr("key", "true AS leads"), "key", "left")
+    surplus, rows = settle(counted.where("leads IS NULL OR count > 1")), with_row_key(docs)
+    kept = rows.join(surplus, "key", "left_anti")
+    # The repeats of a leading row share its key, so one of them is put back.
+    if not (repeated := surplus.where("leads")).isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
