@@ -14,6 +14,7 @@ import xxhash
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even slices of about `size` bytes of text, which bounds working memory."""
+    release_memory()
     for batch in batches:
         if batch.num_rows:
             texts = [column for column in batch.columns if column.type in (pa.string(), pa.large_string())]
@@ -21,6 +22,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Itera
             shares = np.linspace(0, ends[-1], -(-ends[-1] // size) + 1)
             for start, stop in pairwise(np.unique(np.searchsorted(ends, shares, side="right"))):
                 yield batch.slice(start, stop - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. In a reused worker, every allocator would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import gc
 from collections.abc import Callable
 
 from pyspark import cloudpickle
@@ -67,6 +68,8 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     def get() -> T:
         slot = shared.value
         if "built" not in slot:
+            # Array code seldom triggers a collection, so the caches of earlier jobs would pile up.
+            gc.collect()
             slot["built"] = cloudpickle.loads(slot["build"])()
         return slot["built"]
 
