@@ -26,6 +26,15 @@ CARD_PANELS = {
     "reviews": ("review_count", "avg_review_score", "low_score_share"),
     "delivery": ("delivered_orders", "avg_delivery_days", "late_delivery_share"),
 }
+_BRIEF_TABLES = (
+    schemas.ORDERS,
+    schemas.PAYMENTS,
+    schemas.ORDER_ITEMS,
+    schemas.PRODUCTS,
+    schemas.CATEGORY_TRANSLATION,
+    schemas.REVIEWS,
+    schemas.CUSTOMERS,
+)
 
 
 class Analysis:
@@ -198,6 +207,7 @@ class Analysis:
 
     @cached_property
     def _bullets(self) -> DataFrame:
+        self.market.preload(*_BRIEF_TABLES)
         metrics = {
             "overview": self.overview(),
             "revenue": revenue.recent_complete_revenue(self._monthly_totals, self.holdout, by=self.by),

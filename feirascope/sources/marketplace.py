@@ -1,12 +1,14 @@
 """One marketplace's tables, wherever they come from."""
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, partial
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feirascope.operators.reshaping import no_rows
+from feirascope.session import concurrently
 from feirascope.sources import csv_exports, csv_folder, filesystem, schemas
 from feirascope.sources.schemas import Table
 from feirascope.sources.scratch import materialize
@@ -89,7 +91,7 @@ class Marketplace:
         Keyed tables keep the latest record per key, and the others keep every record. The files
         are split once, when the first table is asked for.
         """
-        exported = csv_exports.exported_tables(files)
+        exported, splitting = csv_exports.exported_tables(files), Lock()
 
         @cache
         def records() -> DataFrame:
@@ -98,7 +100,8 @@ class Marketplace:
         def load(table: Table) -> DataFrame | None:
             if table.name not in exported:
                 return None
-            rows = csv_exports.typed_rows(records(), table)
+            with splitting:
+                rows = csv_exports.typed_rows(records(), table)
             return csv_exports.latest_per_key(rows, table) if table.key else rows.select(*table.columns)
 
         return cls(files.sparkSession, load, "the CSV exports")
@@ -109,6 +112,11 @@ class Marketplace:
             self._loaded[table.name] = self._load(table)
         return self._loaded[table.name]
 
+    def preload(self, *tables: Table) -> None:
+        """Load tables side by side. Checking and typing a CSV table takes several jobs, most of them small."""
+        waiting = [table for table in tables if table.name not in self._loaded]
+        concurrently(self.spark, *(partial(self.optional, table) for table in waiting))
+
     def or_empty(self, table: Table) -> DataFrame:
         """A table, or one with its columns and no rows if it is absent."""
         rows = self.optional(table)
@@ -127,6 +135,7 @@ class Marketplace:
 
     def business_tables(self) -> dict[str, DataFrame]:
         """All nine business tables under their stored names; fails if any is absent."""
+        self.preload(*schemas.BUSINESS_TABLES)
         names = (table.stored_name for table in schemas.BUSINESS_TABLES)
         return dict(zip(names, self.require(*schemas.BUSINESS_TABLES), strict=True))
 

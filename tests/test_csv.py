@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -209,6 +210,31 @@ def test_csv_files_keep_their_text_and_are_profiled_as_stored(spark, download_di
     assert profile["sellers"] == (1, 2, 0)
 
 
+def test_all_tables_are_loaded_side_by_side_and_only_once(spark):
+    everyone, loaded = Barrier(len(schemas.BUSINESS_TABLES), timeout=30), []
+
+    def load(table):
+        loaded.append(table.name)
+        everyone.wait()
+        return spark.range(0)
+
+    market = Marketplace(spark, load, "a test")
+
+    assert market.business_tables() == market.business_tables()
+    assert sorted(loaded) == sorted(schemas.BUSINESS_TABLE_NAMES)
+
+
+def test_exports_are_split_once_for_tables_that_load_side_by_side(spark, monkeypatch):
+    files = [(1, "orders", "2018-01-01", "order_id\no1"), (2, "payments", "2018-01-01", "order_id\no1\no1")]
+    splits, split = [], csv_exports.split_records
+    monkeypatch.setattr(csv_exports, "split_records", lambda *given: splits.append(given) or split(*given))
+    market = Marketplace.from_exports(markets.frame(spark, schemas.CSV_FILES, files))
+
+    market.preload(*schemas.BUSINESS_TABLES)
+
+    assert (market.orders.count(), market.payments.count(), len(splits)) == (1, 2, 1)
+
+
 def test_spreadsheet_spellings_of_nothing_are_missing_in_a_csv_folder(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,seller_city\ns1,#N/A\ns2,nan\ns3,<NA>\ns4,nanuque")
 
