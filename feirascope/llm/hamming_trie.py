@@ -4,6 +4,11 @@ A node is a prefix. The walk starts with the root paired with itself and replace
 by the pairs of their children, adding up the bits in which the two prefixes differ. A pair is
 dropped, with everything beneath it, as soon as that sum exceeds the budget.
 
+Near the root every node exists, so the pairs there multiply with each error allowed. But two keys that
+spend more than half the budget in their first half have less than half left for the second. So there
+are two walks, one of them over keys with their halves swapped, and each starts on a smaller budget.
+With two bits and subtries 24 levels down, a key is sent to 26 node pairs rather than 301.
+
 Spark walks the top of the trie, a few levels per join, until both nodes of a pair are small enough
 for one task, which walks the rest. A crowded branch is simply descended further, so no task holds more
 than two bounded subtries however the keys cluster, and no link is lost.
@@ -21,8 +26,11 @@ from feirascope.llm.components import local_roots
 from feirascope.llm.frames import settle, shuffle_partitions
 
 _KEY_BITS = 64
+_HEAD_BITS = _KEY_BITS // 2
 _LEVELS_PER_JOIN = 4
 _PAIRS_AT_ONCE = 1 << 16
+_NODE = ["swapped", "node"]
+_PAIR = ["swapped", "left", "right"]
 
 
 def link_keys(keys: DataFrame, budget: int, subtrie_size: int = 1 << 15) -> DataFrame:
@@ -34,19 +42,26 @@ def link_keys(keys: DataFrame, budget: int, subtrie_size: int = 1 << 15) -> Data
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(batch["left_keys"], batch["right_keys"], strict=True):
-                left, right = close_pairs(*(side.values.to_numpy().view(np.uint64) for side in pair), budget)
-                linked, ends = np.unique(np.stack([left, right]).view(np.int64), return_inverse=True)
+            pairs = zip(batch["swapped"].to_pylist(), batch["left_keys"], batch["right_keys"], strict=True)
+            for swapped, *sides in pairs:
+                left, right = (side.values.to_numpy().view(np.uint64) for side in sides)
+                found = np.stack(close_pairs(left, right, budget, _head_budget(budget, swapped)))
+                if swapped:
+                    found = found << _HEAD_BITS | found >> _HEAD_BITS
+                linked, ends = np.unique(found.view(np.int64), return_inverse=True)
                 yield pa.record_batch({"node": linked, "other": linked[local_roots(len(linked), *ends)]})
 
     pairs = reduce(DataFrame.unionByName, _subtrie_pairs(keys, budget, subtrie_size))
-    spread = pairs.repartition(shuffle_partitions(keys.sparkSession), "left", "right")
+    spread = pairs.repartition(shuffle_partitions(keys.sparkSession), *_PAIR)
     return spread.mapInArrow(walk, "node long, other long")
 
 
-def close_pairs(left_keys: np.ndarray, right_keys: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(
+    left_keys: np.ndarray, right_keys: np.ndarray, budget: int, head_budget: int = _HEAD_BITS
+) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a left and a larger right key, both unsigned, that differ in at most `budget` bits.
 
+    No more than `head_budget` of those bits may lie in the first half of the keys.
     The walk takes a bounded number of node pairs at a time, deepest first. Where both nodes are
     down to one key each, the rest of their two paths is compared at once.
     """
@@ -60,19 +75,26 @@ def close_pairs(left_keys: np.ndarray, right_keys: np.ndarray, budget: int) -> t
         low, high = a_low[a], b_high[b]
         ordered, leaves = low < high, (low == a_high[a]) & (b_low[b] == high)
         close = ordered & leaves & (np.bitwise_count(low ^ high) <= budget)
+        close &= np.bitwise_count((low ^ high) >> _HEAD_BITS) <= head_budget
         found.append(np.stack([low[close], high[close]]))
         inner = np.flatnonzero(ordered & ~leaves)
         # The four pairs of children, by their next bits: 00, 01, 10 and 11.
         a = np.repeat(a_children[:, a[inner]], 2, axis=0).ravel()
         b = np.tile(b_children[:, b[inner]], (2, 1)).ravel()
         errors = (errors[inner] + np.array([[0], [1], [1], [0]], np.int8)).ravel()
-        alive = np.flatnonzero((a >= 0) & (b >= 0) & (errors <= budget))
+        allowed = min(head_budget, budget) if depth < _HEAD_BITS else budget
+        alive = np.flatnonzero((a >= 0) & (b >= 0) & (errors <= allowed))
         for start in range(0, len(alive), _PAIRS_AT_ONCE):
             some = alive[start : start + _PAIRS_AT_ONCE]
             stack.append((depth + 1, a[some], b[some], errors[some]))
     return tuple(np.concatenate(found, axis=1))
 
 
+def _head_budget(budget: int, swapped: bool) -> int:
+    """The errors that a walk allows in a key's first half. Exceeding it in both walks takes `budget` + 1."""
+    return (budget - swapped) // 2
+
+
 class _Trie:
     """A trie as arrays over sorted keys. A level is built when the walk first reaches it."""
 
@@ -99,34 +121,37 @@ def _subtrie_pairs(keys: DataFrame, budget: int, subtrie_size: int) -> Iterator[
     """For each depth, the node pairs within budget that have just become small enough, with their keys."""
     fan_out = 1 << _LEVELS_PER_JOIN
     flips = [flip for flip in range(fan_out) if flip.bit_count() <= budget]
-    open_pairs = keys.sparkSession.sql("SELECT 0L AS left, 0L AS right")
+    head_budget = f"if(swapped, {_head_budget(budget, True)}, {_head_budget(budget, False)})"
+    swapped_key = f"shiftleft(key, {_HEAD_BITS}) | shiftrightunsigned(key, {_HEAD_BITS})"
+    keys = keys.selectExpr(f"stack(2, false, key, true, {swapped_key}) AS (swapped, key)")
+    open_pairs = keys.sparkSession.sql("SELECT explode(array(false, true)) AS swapped, 0L AS left, 0L AS right")
     for depth in range(_LEVELS_PER_JOIN, _KEY_BITS + 1, _LEVELS_PER_JOIN):
-        members = keys.select("key", F.shiftrightunsigned("key", _KEY_BITS - depth).alias("node"))
-        nodes = settle(members.groupBy("node").agg((F.count("*") <= subtrie_size).alias("small")))
+        members = keys.withColumn("node", F.shiftrightunsigned("key", _KEY_BITS - depth))
+        nodes = settle(members.groupBy(*_NODE).agg((F.count("*") <= subtrie_size).alias("small")))
         children = (
             open_pairs.select("*", F.explode(F.lit(list(range(fan_out)))).alias("bits"))
             .select("*", F.explode(F.lit(flips)).alias("flip"))
             .selectExpr(
+                "swapped",
                 f"shiftleft(left, {_LEVELS_PER_JOIN}) | bits AS left",
                 f"shiftleft(right, {_LEVELS_PER_JOIN}) | (bits ^ flip) AS right",
                 "left != right OR bits <= (bits ^ flip) AS in_order",
             )
-            .where(f"in_order AND bit_count(left ^ right) <= {budget}")
+            .where(f"in_order AND bit_count(left ^ right) <= {head_budget if depth <= _HEAD_BITS else budget}")
         )
         pairs = _on_both_sides(children, nodes, "small")
-        small = nodes.where("small").select("node")
-        subtries = members.join(small, "node", "left_semi").groupBy("node").agg(F.collect_list("key"))
+        subtries = members.join(nodes.where("small"), _NODE, "left_semi").groupBy(*_NODE).agg(F.collect_list("key"))
         yield _on_both_sides(pairs.where("left_small AND right_small"), subtries, "keys")
         if nodes.where("NOT small").isEmpty():
             return
-        open_pairs = settle(pairs.where("NOT (left_small AND right_small)").select("left", "right"))
-        open_nodes = open_pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-        keys = settle(members.join(open_nodes, "node", "left_semi").select("key"))
+        open_pairs = settle(pairs.where("NOT (left_small AND right_small)").select(*_PAIR))
+        open_nodes = open_pairs.select("swapped", F.explode(F.array("left", "right")).alias("node")).distinct()
+        keys = settle(members.join(open_nodes, _NODE, "left_semi").drop("node"))
 
 
 def _on_both_sides(pairs: DataFrame, per_node: DataFrame, name: str) -> DataFrame:
-    """Attach a table of (node, value) to both nodes of each pair. Pairs with a node that it lacks are dropped."""
-    pairs = pairs.select("left", "right")
+    """Attach a table of (swapped, node, value) to both nodes of each pair. A pair with a node that it lacks goes."""
+    pairs = pairs.select(*_PAIR)
     for side in ("left", "right"):
-        pairs = pairs.join(per_node.toDF(side, f"{side}_{name}"), side)
+        pairs = pairs.join(per_node.toDF("swapped", side, f"{side}_{name}"), ["swapped", side])
     return pairs

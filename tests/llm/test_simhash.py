@@ -60,6 +60,30 @@ def test_the_walk_finds_every_close_pair_once(budget):
     assert sorted(zip(left.tolist(), right.tolist(), strict=True)) == plain_pairs(keys.tolist(), budget)
 
 
+@pytest.mark.parametrize("head_budget", [0, 1, 2])
+def test_the_walk_keeps_to_a_smaller_budget_in_the_first_half(head_budget):
+    keys = np.array(list(clustered_keys(head_budget)), np.uint64)
+
+    left, right = close_pairs(keys, keys, 4, head_budget)
+
+    expected = [(a, b) for a, b in plain_pairs(keys.tolist(), 4) if ((a ^ b) >> 32).bit_count() <= head_budget]
+    assert sorted(zip(left.tolist(), right.tolist(), strict=True)) == expected
+
+
+@pytest.mark.parametrize("budget", [0, 1, 2, 3])
+def test_keys_link_however_their_errors_fall_between_the_halves(spark, budget):
+    rng, keys = random.Random(budget), set()
+    for errors in range(1, 5):
+        for bits in combinations([0, 1, 30, 31, 32, 33, 62, 63], errors):
+            key = rng.getrandbits(64)
+            keys |= {key, key ^ sum(1 << bit for bit in bits)}
+    table = spark.createDataFrame([(signed(key),) for key in keys], "key long")
+
+    links = link_keys(table, budget).where("node != other").collect()
+
+    assert {tuple(sorted(key % 2**64 for key in link)) for link in links} == set(plain_pairs(keys, budget))
+
+
 def test_crowded_branches_are_descended_without_losing_links(spark):
     keys = clustered_keys(7)
     table = spark.createDataFrame([(signed(key),) for key in keys], "key long")
