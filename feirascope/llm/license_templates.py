@@ -2,6 +2,7 @@
 
 A licence has one-line notices, made from its names, and its published header or text. Long licences
 are represented by their title and their standard header, both of which their full texts contain.
+A GNU header is listed whole, and by its first paragraph, which is often quoted alone.
 """
 
 _NOTICES = (
@@ -106,11 +107,37 @@ _GNU = """This {} is free software: you can redistribute it and/or modify it und
 License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
 
+_GNU_CLOSING = """This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for
+more details.
+
+You should have received a copy of the GNU {kind} Public License along with this {work}{source}"""
+
+_GNU_SOURCES = (
+    ". If not, see <https://www.gnu.org/licenses/>.",
+    "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "; if not, write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+)
+
 _UNLICENSE = """This is free and unencumbered software released into the public domain.
 
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
 form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
 
+
+def _gnu_headers(usual_work: str, kind: str, version: str) -> tuple[str, ...]:
+    """The first paragraph alone, and then the whole header in each of its wordings.
+
+    Every licence gets every wording, or else an address would outweigh the name and the version.
+    """
+    whole = (
+        f"{_GNU.format(work, kind, version)}\n\n{_GNU_CLOSING.format(work=work, kind=kind, source=source)}"
+        for work in ("program", "library")
+        for source in _GNU_SOURCES
+    )
+    return (_GNU.format(usual_work, kind, version), *whole)
+
+
 PUBLISHED_TEXTS = {
     "MIT": (_MIT,),
     "ISC": (_ISC,),
@@ -119,18 +146,18 @@ PUBLISHED_TEXTS = {
     "Apache-2.0": (_APACHE, "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     "MPL-2.0": (_MPL,),
     "EPL-2.0": (_EPL,),
-    "GPL-2.0": (_GNU.format("program", "General", "2"), "GNU General Public License Version 2, June 1991"),
-    "GPL-3.0": (_GNU.format("program", "General", "3"), "GNU General Public License Version 3, 29 June 2007"),
+    "GPL-2.0": (*_gnu_headers("program", "General", "2"), "GNU General Public License Version 2, June 1991"),
+    "GPL-3.0": (*_gnu_headers("program", "General", "3"), "GNU General Public License Version 3, 29 June 2007"),
     "LGPL-2.1": (
-        _GNU.format("library", "Lesser General", "2.1"),
+        *_gnu_headers("library", "Lesser General", "2.1"),
         "GNU Lesser General Public License Version 2.1, February 1999",
     ),
     "LGPL-3.0": (
-        _GNU.format("library", "Lesser General", "3"),
+        *_gnu_headers("library", "Lesser General", "3"),
         "GNU Lesser General Public License Version 3, 29 June 2007",
     ),
     "AGPL-3.0": (
-        _GNU.format("program", "Affero General", "3"),
+        *_gnu_headers("program", "Affero General", "3"),
         "GNU Affero General Public License Version 3, 19 November 2007",
     ),
     "Unlicense": (_UNLICENSE,),

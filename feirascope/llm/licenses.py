@@ -25,6 +25,8 @@ from feirascope.llm.license_templates import TEMPLATES
 UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?\z"
 _PARAGRAPH_BREAK = r"\n[^\S\n]*+\n"
+# Inside a comment, the line between two paragraphs still holds the comment marks.
+_COMMENT_BREAK = r"(?i)\n[^\p{L}\p{N}]*((dnl|rem|c)[^\S\n]*+)?\n"
 _SENTENCE_BREAK = r"\n|[.!?] "
 
 
@@ -148,7 +150,10 @@ def _candidates(rows: DataFrame, postings: Sequence[Row], threshold: float, min_
         runs = F.array_join(F.transform(paragraphs, lambda parts: F.try_element_at(parts, F.lit(-1))), " ", "\n\n")
         return F.array_union(F.flatten(paragraphs), F.transform(F.split(runs, "\n\n"), lambda run: F.trim(run)))
 
-    parts = let(F.transform(F.split("text", _PARAGRAPH_BREAK), cued_parts), with_headers)
+    # A comment counts both as one paragraph and as the paragraphs within it.
+    splits = F.array_distinct(F.array(F.split("text", _PARAGRAPH_BREAK), F.split("text", _COMMENT_BREAK)))
+    per_split = F.transform(splits, lambda paragraphs: let(F.transform(paragraphs, cued_parts), with_headers))
+    parts = F.array_distinct(F.flatten(per_split))
     whole = F.when(F.col("file.path").rlike(_LICENSE_FILE), F.col("text"))
     vectors = F.transform(F.array_append(parts, whole), lambda text: let(_term_frequencies(text), within_reach))
     found = rows.select("file", F.explode(F.array_compact(vectors)).alias("vector"))

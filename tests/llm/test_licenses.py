@@ -15,6 +15,7 @@ from feirascope.llm.license_templates import PUBLISHED_TEXTS, TEMPLATES
 from feirascope.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, plan_of, prose
+from tests.llm.license_headers import GPL_2, GPL_3, LGPL_2_1
 
 
 def files(spark, rows):
@@ -30,6 +31,10 @@ def commented(text):
     return "/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\n\nint main() { return 0; }\n"
 
 
+def marked(mark, text):
+    return "".join(f"{mark}{line}".rstrip() + "\n" for line in text.splitlines())
+
+
 def terms(text):
     return re.findall(r"[a-z]+|\d+", text.lower())
 
@@ -53,6 +58,39 @@ def test_notices_headers_and_license_files_are_identified(spark):
     assert_rows(found.select("doc_id", "own_license"), [(i, case[2]) for i, case in enumerate(cases)])
 
 
+def test_whole_gnu_headers_in_comments_override_the_directory(spark):
+    headers = [
+        (GPL_2, "GPL-2.0"),
+        (GPL_3, "GPL-3.0"),
+        (LGPL_2_1, "LGPL-2.1"),
+        (GPL_3.replace("GNU General", "GNU Lesser General"), "LGPL-3.0"),
+        (GPL_3.replace("GNU General", "GNU Affero General"), "AGPL-3.0"),
+        (GPL_3.replace("version 3", "version 2"), "GPL-2.0"),
+        (GPL_2.replace("version 2", "version 3"), "GPL-3.0"),
+        (GPL_3.replace("program", "library"), "GPL-3.0"),
+    ]
+    cases = [
+        (marked(mark, f"Copyright (C) 2021 Example Authors\n\n{text}") + f"\n{prose(6)}", name)
+        for text, name in headers
+        for mark in ("# ", " * ")
+    ]
+    rows = [(-1, "p/LICENSE", full_text("MIT")), *((i, f"p/{i}.c", text) for i, (text, _) in enumerate(cases))]
+
+    found = scan_licenses(files(spark, rows))
+
+    assert_rows(found.select("doc_id", "license"), [(-1, "MIT"), *enumerate(name for _, name in cases)])
+
+
+def test_lines_of_comment_marks_part_paragraphs(spark):
+    comment = "\n\n".join([prose(7), GPL_3.split("\n\n")[0], prose(8)])
+    marks = ("# ", " * ", "// ", "-- ", ";; ", "dnl ", "REM ")
+    texts = [marked(mark, comment).replace("\n", end) for mark in marks for end in ("\n", "\r\n")]
+
+    found = scan_licenses(files(spark, [(i, None, text) for i, text in enumerate(texts)]))
+
+    assert_rows(found.select("doc_id", "own_license"), [(i, "GPL-3.0") for i in range(len(texts))])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match_of_the_dense_cosine(spark, threshold):
     used_by = Counter(term for texts in TEMPLATES.values() for term in set(terms(" ".join(texts))))
