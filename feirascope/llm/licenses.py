@@ -1,13 +1,17 @@
 """Finds the licence of every file: from its own text, or else from the nearest licence file above it.
 
 A notice can stand anywhere, so every sentence and every paragraph of every text is a passage. So is a
-header, a run of paragraphs that all use licence terms, and so is a licence file as a whole. Passages
-and templates are sparse TF-IDF vectors, compared by cosine through a join on their terms. A term weighs
-(1 + ln tf) x (1 + ln((1 + L) / (1 + df))), where df of the L licences use it. So what tells licences
+header, a run of paragraphs that all use licence terms, and so is a licence file as a whole. A notice need
+not be set off from its surroundings, so every run of consecutive lines or sentences is a passage too,
+up to the length of the longest template. A run of several sentences is compared only with templates of
+several sentences, or else a stray "SA." after a notice would turn CC BY into CC BY-SA.
+
+Passages and templates are sparse TF-IDF vectors, compared by cosine through a join on their terms. A term
+weighs (1 + ln tf) x (1 + ln((1 + L) / (1 + df))), where df of the L licences use it. So what tells licences
 apart counts most, and a file's result does not depend on other projects in the corpus.
 
-Everything is built-in Spark functions, and texts are never shuffled: two bounds on the cosine discard
-ordinary prose within the scan, and can never discard a match.
+Everything is built-in Spark functions, and only passages that could match are shuffled: bounds on the
+cosine discard ordinary prose within the scan, and can never discard a match.
 """
 
 import json
@@ -27,7 +31,10 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|les
 _PARAGRAPH_BREAK = r"\n[^\S\n]*+\n"
 # Inside a comment, the line between two paragraphs still holds the comment marks.
 _COMMENT_BREAK = r"(?i)\n[^\p{L}\p{N}]*((dnl|rem|c)[^\S\n]*+)?\n"
-_SENTENCE_BREAK = r"\n|[.!?] "
+_SENTENCE_BREAK = r"\n| (?<=[.!?] )"
+_SEVERAL_SENTENCES = r"[.!?]\s[^\p{L}\p{N}.!?]*+\p{Lu}"
+# The most that a term's squared tf can be per occurrence: (1 + ln n)^2 / n is highest at n = 3.
+_MASS_PER_OCCURRENCE = (1 + math.log(3)) ** 2 / 3
 
 
 def scan_licenses(
@@ -94,7 +101,10 @@ def _term_frequencies(text: Column | str) -> Column:
 
 
 def _template_postings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Rows of (term, idf, license, template, weight), where each template's weights have unit length."""
+    """Rows of (term, idf, license, template, weight), where each template's weights have unit length.
+
+    `span` is the template's number of terms, and `several_sentences` tells whether it has more than one sentence.
+    """
     listed = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
     entries = F.from_json(F.lit(json.dumps(listed)), "array<struct<license: string, text: string>>")
     licenses_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
@@ -103,7 +113,9 @@ def _template_postings(spark: SparkSession, templates: Mapping[str, Sequence[str
         spark.range(1)
         .coalesce(1)
         .select(F.posexplode(entries).alias("template", "entry"))
-        .select("template", "entry.license", F.inline(_term_frequencies("entry.text")))
+        .withColumn("span", F.size(_terms("entry.text")))
+        .withColumn("several_sentences", F.col("entry.text").rlike(_SEVERAL_SENTENCES))
+        .select("template", "span", "several_sentences", "entry.license", F.inline(_term_frequencies("entry.text")))
         .withColumn("idf", 1 + F.ln((1 + len(templates)) / (1 + licenses_using)))
         .withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
         .drop("tf")
@@ -123,12 +135,29 @@ def _cue_terms(postings: Sequence[Row], threshold: float) -> set[str]:
     return cues
 
 
-def _candidates(rows: DataFrame, postings: Sequence[Row], threshold: float, min_terms: int) -> DataFrame:
-    """Each file's passages that could match, as a `vector` of `known` terms and the squared tf of all others."""
-    cues, vocabulary = sorted(_cue_terms(postings, threshold)), sorted({posting.term for posting in postings})
+def _covers_template(text: Column, postings: Sequence[Row], vocabulary: Sequence[Column], threshold: float) -> Column:
+    """Whether a text holds enough of some template's weight for any passage of it to reach the threshold."""
+    cues, by_template, by_cue = _cue_terms(postings, threshold), defaultdict(list), defaultdict(list)
+    for posting in postings:
+        by_template[posting.template].append({"term": posting.term, "mass": posting.weight**2})
+        if posting.term in cues:
+            by_cue[posting.term].append(posting.template)
+    listed = [by_template[template] for template in range(max(by_template, default=-1) + 1)]
+    templates = F.from_json(F.lit(json.dumps(listed)), "array<array<struct<term: string, mass: double>>>")
+    using = F.from_json(F.lit(json.dumps(by_cue)), "map<string, array<int>>")
 
-    def has_cue(text: Column) -> Column:
-        return F.exists(_terms(text), lambda term: term.isin(cues))
+    def covers(held: Column) -> Column:
+        def add(total: Column, entry: Column) -> Column:
+            return total + F.when(F.array_contains(held, entry["term"]), entry["mass"]).otherwise(0.0)
+
+        cued = F.array_distinct(F.flatten(F.array_compact(F.transform(held, lambda term: using[term]))))
+        return F.exists(cued, lambda i: F.aggregate(templates[i], F.lit(0.0), add) >= threshold**2 - 1e-9)
+
+    return let(F.filter(F.array_distinct(_terms(text)), lambda term: term.isin(vocabulary)), covers)
+
+
+def _vector(text: Column | str, vocabulary: Sequence[Column], threshold: float, min_terms: int) -> Column:
+    """A passage as its `known` terms and the squared tf of all others, or null if it cannot match."""
 
     def mass(terms: Column) -> Column:
         return F.aggregate(terms, F.lit(0.0), lambda total, entry: total + entry["tf"] * entry["tf"])
@@ -141,6 +170,80 @@ def _candidates(rows: DataFrame, postings: Sequence[Row], threshold: float, min_
 
         return let(F.filter(terms, lambda entry: entry["term"].isin(vocabulary)), keep)
 
+    return let(_term_frequencies(text), within_reach)
+
+
+def _stretches(lines: Column, longest: int) -> Column:
+    """Overlapping slices of the lines, so that the runs of a long file are never all in one row.
+
+    Every line has a term, so a run that starts in the first `longest` lines of a slice also ends in that slice.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1)), F.lit(longest))
+    return F.transform(starts, lambda start: F.slice(lines, start, 2 * longest))
+
+
+def _line_runs(stretch: Column, longest: int, unknown_idf: float, threshold: float) -> Column:
+    """The texts of a stretch's runs of two or more lines that have at most `longest` terms and could match."""
+
+    def running(values: Column) -> Column:
+        return F.aggregate(
+            values, F.array(F.lit(0.0)), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value)
+        )
+
+    def runs_from(lines: Column, first: Column) -> Column:
+        def total(field: str, last: Column) -> Column:
+            return lines[field][last + 1] - lines[field][first]
+
+        def entries(field: str, last: Column) -> Column:
+            return F.slice(lines[field], first + 1, last - first + 1)
+
+        def could_match(last: Column) -> Column:
+            # The known terms' mass is overstated and that of the others understated, so no match is lost.
+            known = total("known_mass", last) * _MASS_PER_OCCURRENCE
+            unknown = F.size(F.array_distinct(F.flatten(entries("unknown", last)))) * unknown_idf**2
+            fits = (last > first) & (total("terms", last) <= longest) & (total("cued", last) > 0)
+            return fits & (known >= (threshold**2 - 1e-9) * (known + unknown))
+
+        lasts = F.sequence(first, F.least(first + longest, F.size(stretch)) - 1)
+        return F.transform(F.filter(lasts, could_match), lambda last: F.array_join(entries("text", last), " "))
+
+    sums = (running(stretch[field].cast("array<double>")).alias(field) for field in ("terms", "cued", "known_mass"))
+    columns = F.struct(stretch["text"].alias("text"), stretch["unknown"].alias("unknown"), *sums)
+    firsts = F.sequence(F.lit(0), F.least(F.size(stretch), F.lit(longest)) - 1)
+    return let(columns, lambda lines: F.flatten(F.transform(firsts, lambda first: runs_from(lines, first))))
+
+
+def _candidates(
+    rows: DataFrame,
+    postings: Sequence[Row],
+    vocabulary: Sequence[Column],
+    unknown_idf: float,
+    threshold: float,
+    min_terms: int,
+) -> DataFrame:
+    """Each file's passages that could match, as `text`, whether it `joins_sentences`, and a hash, `passage`."""
+    cues = [F.lit(term) for term in sorted(_cue_terms(postings, threshold))]
+    longest = max((posting.span for posting in postings), default=1)
+    # A map is searched from its start, so the commonest terms come first.
+    by_idf = {posting.term: posting.idf**2 for posting in sorted(postings, key=lambda posting: posting.idf)}
+    masses = F.from_json(F.lit(json.dumps(by_idf)), "map<string, double>")
+
+    def has_cue(text: Column) -> Column:
+        return F.exists(_terms(text), lambda term: term.isin(cues))
+
+    def describe(line: Column) -> Column:
+        def fields(terms: Column) -> Column:
+            known = F.filter(terms, lambda term: term.isin(vocabulary))
+            return F.struct(
+                line.alias("text"),
+                F.size(terms).alias("terms"),
+                F.exists(terms, lambda term: term.isin(cues)).alias("cued"),
+                F.aggregate(known, F.lit(0.0), lambda total, term: total + masses[term]).alias("known_mass"),
+                F.filter(terms, lambda term: ~term.isin(vocabulary)).alias("unknown"),
+            )
+
+        return let(_terms(line), fields)
+
     def cued_parts(paragraph: Column) -> Column:
         """The sentences with a cue and then the paragraph itself, or nothing."""
         sentences = F.filter(F.split(paragraph, _SENTENCE_BREAK), has_cue)
@@ -155,9 +258,23 @@ def _candidates(rows: DataFrame, postings: Sequence[Row], threshold: float, min_
     per_split = F.transform(splits, lambda paragraphs: let(F.transform(paragraphs, cued_parts), with_headers))
     parts = F.array_distinct(F.flatten(per_split))
     whole = F.when(F.col("file.path").rlike(_LICENSE_FILE), F.col("text"))
-    vectors = F.transform(F.array_append(parts, whole), lambda text: let(_term_frequencies(text), within_reach))
-    found = rows.select("file", F.explode(F.array_compact(vectors)).alias("vector"))
-    return found.withColumn("passage", F.unhex(F.md5(F.to_json("vector"))))
+    passages = F.filter(
+        F.array_append(parts, whole), lambda text: _vector(text, vocabulary, threshold, min_terms).isNotNull()
+    )
+    lines = F.filter(F.transform(F.split("text", _SENTENCE_BREAK), describe), lambda line: line["terms"] > 0)
+    stretches = let(lines, lambda described: _stretches(described, longest))
+    stretch = F.col("stretch")
+    promising = _covers_template(F.array_join(stretch["text"], " "), postings, vocabulary, threshold)
+    runs = F.when(promising, _line_runs(stretch, longest, unknown_idf, threshold)).otherwise(F.array())
+    # Passages and stretches are zipped only so that one scan gives both.
+    return (
+        rows.where(_covers_template(F.col("text"), postings, vocabulary, threshold))
+        .select("file", F.inline(F.arrays_zip(passages.alias("text"), stretches.alias("stretch"))))
+        .select("file", F.posexplode(F.concat(F.array("text"), runs)).alias("run", "text"))
+        .where(F.col("text").isNotNull())
+        .select("file", "text", ((F.col("run") > 0) & F.col("text").rlike(_SEVERAL_SENTENCES)).alias("joins_sentences"))
+        .withColumn("passage", F.unhex(F.md5(F.concat(F.col("joins_sentences").cast("string"), "text"))))
+    )
 
 
 def _best_matches(rows: DataFrame, postings: DataFrame, licenses: int, threshold: float, min_terms: int) -> DataFrame:
@@ -165,16 +282,21 @@ def _best_matches(rows: DataFrame, postings: DataFrame, licenses: int, threshold
 
     Notices are copied word for word into many files, so each distinct passage is scored once.
     """
-    candidates = settle(_candidates(rows, postings.collect(), threshold, min_terms))
-    weight = F.col("tf") * F.col("idf")
+    listed = postings.collect()
+    vocabulary = [F.lit(term) for term in sorted({posting.term for posting in listed})]
     unknown_idf = 1 + math.log(1 + licenses)
+    candidates = settle(_candidates(rows, listed, vocabulary, unknown_idf, threshold, min_terms))
+    weight = F.col("tf") * F.col("idf")
     known_mass = F.sum(weight**2).over(Window.partitionBy("passage"))
     scored = (
-        candidates.dropDuplicates(["passage"])
-        .select("passage", "vector.unknown_mass", F.inline("vector.known"))
+        candidates.drop("file")
+        .distinct()
+        .withColumn("vector", _vector("text", vocabulary, threshold, min_terms))
+        .select("passage", "joins_sentences", "vector.unknown_mass", F.inline("vector.known"))
         .join(F.broadcast(postings.select("term", "idf").distinct()), "term")
         .withColumn("share", weight / F.sqrt(known_mass + F.col("unknown_mass") * unknown_idf**2))
         .join(F.broadcast(postings.drop("idf")), "term")
+        .where(F.col("several_sentences") | ~F.col("joins_sentences"))
         .groupBy("passage", "license", "template")
         .agg(F.round(F.sum(F.col("share") * F.col("weight")), 9).alias("score"), F.count("*").alias("terms"))
         .where((F.col("score") >= threshold) & (F.col("terms") >= min_terms))

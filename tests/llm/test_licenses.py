@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -91,6 +92,39 @@ def test_lines_of_comment_marks_part_paragraphs(spark):
     assert_rows(found.select("doc_id", "own_license"), [(i, "GPL-3.0") for i in range(len(texts))])
 
 
+def test_headers_that_run_straight_into_a_long_body_are_scored_whole(spark):
+    headers = [(PUBLISHED_TEXTS[name][0], name) for name in ("ISC", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0")]
+    headers += [(GPL_2, "GPL-2.0"), (GPL_3, "GPL-3.0"), (LGPL_2_1, "LGPL-2.1")]
+    cases = [
+        (before + marked("# ", textwrap.fill(text, width)) + prose(9, 600), name)
+        for text, name in headers
+        for before, width in (("", 72), (f"{prose(10, 600)}\n", 72), (f"{prose(11, 600)} ", 10_000))
+    ]
+
+    found = scan_licenses(files(spark, [(i, None, text) for i, (text, _) in enumerate(cases)]))
+
+    assert_rows(found.select("doc_id", "own_license", "score"), [(i, name, 1.0) for i, (_, name) in enumerate(cases)])
+
+
+def test_a_run_as_long_as_the_longest_template_is_found_at_every_line(spark):
+    words = "share share share this freely with everyone".split()
+    texts = ["\n".join([*["x"] * before, *words, *["y"] * after]) for before in range(22) for after in (0, 1, 9)]
+    table = files(spark, [(i, None, text) for i, text in enumerate(texts)])
+
+    found = scan_licenses(table, {"Sharing": [" ".join(words)]}, threshold=1.0)
+
+    assert_rows(found.select("own_license", "score"), [("Sharing", 1.0)] * len(texts))
+
+
+def test_a_notice_is_joined_across_lines_but_not_with_the_next_sentence(spark):
+    notices = ["Licensed under\nCC BY\n4.0.", "Licensed under CC BY 4.0.\nSA.", "ND. Licensed under CC BY 4.0."]
+    rows = [(i, None, f"{prose(12)}\n{notice}\n{prose(13)}") for i, notice in enumerate(notices)]
+
+    found = scan_licenses(files(spark, rows))
+
+    assert_rows(found.select("own_license", "score"), [("CC-BY-4.0", 1.0)] * len(notices))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match_of_the_dense_cosine(spark, threshold):
     used_by = Counter(term for texts in TEMPLATES.values() for term in set(terms(" ".join(texts))))
