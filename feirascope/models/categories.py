@@ -3,8 +3,14 @@
 Sellers specialise, and categories differ in what their products cost and weigh. The model is a table of
 counts, so a product's own contribution can be subtracted exactly: each is predicted as if it had no
 category, and the agreement with the known categories is an honest estimate of the accuracy.
+
+Nearly every category occurs in every band of price or size. A product's scores are therefore added up
+within its own row, and no table ever holds a row for each product and category.
 """
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,43 +22,133 @@ _MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "prod
 _BANDS_PER_DOUBLING = 2
 # A clue's counts are blended with the categories' overall shares, as if by this many further products.
 _SELLER_PRIOR, _BAND_PRIOR = 2, 60
+# A product has no category, another one than the candidate, or the candidate as its own.
+_CASES = ("if_none", "if_other", "if_own")
 
 
 def predicted_categories(products: DataFrame, items: DataFrame) -> DataFrame:
     """The products with a `predicted_category`, which is null only if no other product has a category."""
-    clues = materialize(_clues(products, items))
     labelled = products.where(F.col(CATEGORY).isNotNull())
-    sizes = labelled.groupBy(CATEGORY).agg(F.count("*").alias("size"))
-    counts = clues.groupBy("clue", CATEGORY).agg(F.count("*").alias("together")).join(sizes, CATEGORY)
+    sizes = materialize(_numbered_sizes(labelled))
+    numbers = F.broadcast(sizes.drop("size"))
+    clues = materialize(_clues(products, items))
+    each_clue = clues.withColumn("clue", F.explode("clues"))
+    counts = each_clue.groupBy("clue", "of_seller", CATEGORY).agg(F.count("*").alias("together")).join(sizes, CATEGORY)
+    evidence = materialize(counts.select("clue", "of_seller", "candidate", *_evidence(labelled.count())))
 
-    own = F.col("candidate").eqNullSafe(F.col(CATEGORY)).cast("int")
-    others = labelled.count() - F.col(CATEGORY).isNotNull().cast("int")
-    evidence = F.log1p(F.col("together") / F.col("size") * others / F.col("prior"))
+    clues = clues.join(numbers, CATEGORY, "left").withColumnRenamed("candidate", "own")
+    by_sellers = _seller_scores(clues.where("of_seller"), evidence.where("of_seller"))
     best = (
-        clues.join(materialize(counts.withColumnRenamed(CATEGORY, "candidate")), "clue")
-        .withColumns({"together": F.col("together") - own, "size": F.col("size") - own})
-        .where("together > 0")
+        clues.where("NOT of_seller")
+        .groupBy("product_id")
+        .agg(F.expr("flatten(collect_list(transform(clues, clue -> named_struct('clue', clue, 'own', own)))) AS bands"))
+        .join(by_sellers.hint("merge"), "product_id", "left")
+        .withColumn("scores", _scores(sizes, evidence.where("NOT of_seller")))
+        .selectExpr("product_id", "array_position(scores, array_max(scores)) - 1 AS candidate")
+        .join(numbers, "candidate", "left")
+        .selectExpr("product_id", f"{CATEGORY} AS predicted_category")
+    )
+    return products.join(best.hint("merge"), "product_id", "left")
+
+
+def _numbered_sizes(labelled: DataFrame) -> DataFrame:
+    """Each category's `size` and its number as a `candidate`. Numbers follow the names, so ties go to the first."""
+    return (
+        labelled.groupBy(CATEGORY)
+        .agg(F.count("*").alias("size"))
+        .selectExpr(f"sort_array(collect_list(struct({CATEGORY}, size))) AS categories")
+        .selectExpr("posexplode(categories) AS (candidate, category)")
+        .select("candidate", "category.*")
+    )
+
+
+def _evidence(labelled: int) -> list[Column]:
+    """What a clue says for a candidate in each of the cases, with the product itself left out of the counts."""
+    prior = F.when(F.col("of_seller"), _SELLER_PRIOR).otherwise(_BAND_PRIOR)
+
+    def weight(others: int, own: int) -> Column:
+        share = F.try_divide(F.col("together") - own, F.col("size") - own)
+        return F.coalesce(_in_fixed_point(F.log1p(share * others / prior)), F.lit(0))
+
+    return [
+        weight(labelled, 0).alias("if_none"),
+        weight(labelled - 1, 0).alias("if_other"),
+        weight(labelled - 1, 1).alias("if_own"),
+    ]
+
+
+def _seller_scores(clues: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Per product, a map `by_sellers` of the summed evidence for the candidates that its sellers carry."""
+    carried = evidence.groupBy("clue").agg(F.expr("collect_list(struct(candidate, if_none, if_other, if_own)) carried"))
+    return (
+        clues.withColumn("clue", F.explode("clues"))
+        .join(carried.hint("merge"), "clue")
+        .selectExpr(
+            "product_id",
+            """transform(carried, c -> struct(c.candidate, CASE
+                WHEN own IS NULL THEN c.if_none WHEN own = c.candidate THEN c.if_own ELSE c.if_other
+            END AS evidence)) AS carried""",
+        )
+        # Shuffled while a seller's candidates are still one row.
+        .repartition("product_id")
+        .select("product_id", F.inline_outer("carried"))
         .groupBy("product_id", "candidate")
-        .agg((F.sum(_in_fixed_point(evidence)) + _in_fixed_point(F.ln(F.max("size")))).alias("score"))
+        .agg(F.sum("evidence").alias("evidence"))
         .groupBy("product_id")
-        .agg(F.expr("min_by(candidate, struct(-score, candidate)) AS predicted_category"))
+        .agg(F.expr("map_from_entries(collect_list(struct(candidate, evidence))) AS by_sellers"))
     )
-    return products.join(best, "product_id", "left")
+
+
+def _scores(sizes: DataFrame, band_evidence: DataFrame) -> Column:
+    """A product's score for every candidate, from its `bands` and `by_sellers`. Null if no other product has it.
+
+    What is collected is bounded by the categories times the bands, however many products there are.
+    """
+    log_sizes = (_in_fixed_point(F.ln(F.col("size") - int(case == "if_own"))).alias(case) for case in _CASES)
+    candidates = sorted(sizes.select("candidate", *log_sizes).collect())
+    by_size = {case: [row[case] for row in candidates] for case in _CASES}
+    by_band = defaultdict(lambda: {case: [0] * len(candidates) for case in _CASES})
+    for row in band_evidence.collect():
+        for case in _CASES:
+            by_band[row.clue][case][row.candidate] = row[case]
+    cases = f"struct<{', '.join(f'{case}: array<long>' for case in _CASES)}>"
+    size_weights = F.from_json(F.lit(json.dumps(by_size)), cases)
+    band_weights = F.from_json(F.lit(json.dumps(by_band)), f"map<string, {cases}>")
+
+    def seen_from(own: Column, weights: Column) -> Column:
+        before, after = F.slice(weights["if_other"], 1, own), F.slice(weights["if_other"], own + 2, len(candidates))
+        labelled = F.concat(before, F.array(weights["if_own"][own]), after)
+        return F.when(own.isNull(), weights["if_none"]).otherwise(labelled)
+
+    def add_band(scores: Column, band: Column) -> Column:
+        added = F.zip_with(scores, seen_from(band["own"], band["weights"]), lambda x, y: x + y)
+        # A band in which no product has a category has no weights.
+        return F.coalesce(added, scores)
+
+    own = F.expr("IF(size(array_distinct(bands.own)) = 1, bands[0].own, NULL)")
+    bands = F.transform("bands", lambda band: band.withField("weights", band_weights[band["clue"]]))
+    scores = F.aggregate(bands, seen_from(own, size_weights), add_band)
+    return F.transform(scores, lambda score, candidate: score + F.coalesce(F.col("by_sellers")[candidate], F.lit(0)))
 
 
 def _clues(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Each product's clues with its category. One clue is common to all, and makes every category a candidate."""
+    """Each product's `clues` with its category, in a few lists. One clue is common to all products."""
 
     def band(name: str) -> Column:
         return F.concat(F.lit(f"{name} "), F.floor(F.log2(name) * _BANDS_PER_DOUBLING))
 
-    def banded(rows: DataFrame, *clues: Column) -> DataFrame:
-        return rows.select("product_id", F.explode(F.array(*clues)).alias("clue"), F.lit(_BAND_PRIOR).alias("prior"))
+    def listed(rows: DataFrame, *clues: Column, of_seller: bool = False) -> DataFrame:
+        present = F.array_compact(F.array(*clues))
+        return rows.select("product_id", present.alias("clues"), F.lit(of_seller).alias("of_seller"))
 
-    sellers = items.selectExpr("product_id", "concat('seller ', seller_id) AS clue", f"{_SELLER_PRIOR} AS prior")
+    sellers = items.select("product_id", "seller_id").distinct()
     prices = items.where("price > 0").groupBy("product_id").agg(F.expr("sqrt(min(price) * max(price)) AS price"))
-    clues = [sellers.distinct(), banded(prices, band("price")), banded(products, F.lit("any"), *map(band, _MEASURES))]
-    return stacked(clues).dropna().join(products.select("product_id", CATEGORY), "product_id")
+    clues = [
+        listed(sellers, F.concat(F.lit("seller "), "seller_id"), of_seller=True),
+        listed(prices, band("price")),
+        listed(products, F.lit("any"), *map(band, _MEASURES)),
+    ]
+    return stacked(clues).join(products.select("product_id", CATEGORY), "product_id")
 
 
 def _in_fixed_point(value: Column) -> Column:

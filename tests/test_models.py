@@ -4,7 +4,7 @@ import math
 import random
 import statistics
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -320,6 +320,36 @@ def test_a_products_own_category_never_informs_its_prediction(spark):
     assert prediction(None) == prediction("mesa") == prediction("its own") is not None
 
 
+def test_categories_are_those_of_a_model_refitted_without_each_product(spark):
+    dice = random.Random(3)
+    known = [None, "alone", *dice.choices(["mesa", "Mesa", "cama", "sofá", None], k=150)]
+    weights = [30_000, *(dice.choice([None, 0, 100, 300, 900, 5000]) for _ in known[1:])]
+    sellers = [dice.sample(range(12), dice.randrange(4)) for _ in known]
+    products = [(f"p{n}", name, None, None, None, weights[n]) for n, name in enumerate(known)]
+    items = [(f"o{n}", seller, f"p{n}", f"s{seller}") for n, own in enumerate(sellers) for seller in own]
+    priors = [
+        {"any": 60} | ({f"{weight} g": 60} if weight else {}) | dict.fromkeys(own, 2)
+        for weight, own in zip(weights, sellers, strict=True)
+    ]
+
+    def refitted(n):
+        others = [other for other, name in enumerate(known) if name and other != n]
+        sizes = Counter(known[other] for other in others)
+        together = Counter((clue, known[other]) for other in others for clue in priors[other])
+
+        def score(name):
+            ratios = (together[clue, name] / sizes[name] * len(others) / prior for clue, prior in priors[n].items())
+            return math.log(sizes[name]) + math.fsum(map(math.log1p, ratios))
+
+        return max(sorted(sizes), key=score)
+
+    found = categories.predicted_categories(
+        markets.frame(spark, schemas.PRODUCTS, products), markets.frame(spark, schemas.ORDER_ITEMS, items * 2)
+    )
+
+    assert_rows(found.select("product_id", "predicted_category"), [(f"p{n}", refitted(n)) for n in range(len(known))])
+
+
 def least_distance_sum(points):
     """By nested ternary search, which a convex function allows."""
 
