@@ -4,6 +4,9 @@ Comments are too short for topic models such as LDA, which tend to settle on sto
 leading eigenvectors of the words' co-occurrence matrix give the broad themes, and come out the same
 on every run. That matrix is never formed. Multiplying by it is a sum from words to comments and
 back, so the whole vocabulary takes part and only matrices of a few numbers per theme are collected.
+
+Spark takes the exploded words for as small as the compressed comments that they come from, and would
+broadcast them. So every join with them names its strategy, and only a small vocabulary is broadcast.
 """
 
 import numpy as np
@@ -28,6 +31,8 @@ _RESIDUAL = 0.05
 _MAX_ITERATIONS = 40
 # A word belongs to a theme if it leans to it at least this much, compared with the theme's anchor word.
 _LEAST_LEANING = 0.1
+# A larger vocabulary is joined by a shuffle. This many words and their vectors take some tens of megabytes.
+_MAX_BROADCAST_WORDS = 200_000
 
 
 def complaint_topics(reviews: DataFrame, topics: int = 5) -> DataFrame:
@@ -39,13 +44,15 @@ def complaint_topics(reviews: DataFrame, topics: int = 5) -> DataFrame:
     has no words. Undated comments have a null month. So every comment is counted exactly once.
     """
     complaints = materialize(_complaint_words(reviews))
-    # A comment of n words counts 1 / n for each pair of them, so rants weigh little.
-    uses = complaints.where("size(words) > 0").selectExpr("comment", "1 / size(words) AS weight", "explode(words) word")
-    themes = materialize(_word_themes(uses, topics))
+    comments = complaints.where("size(words) > 0").drop("month")
+    degrees = materialize(_uses(comments).groupBy("word").agg(F.count("*").alias("degree")))
+    strategy = "broadcast" if degrees.count() <= _MAX_BROADCAST_WORDS else "merge"
+    themes = materialize(_word_themes(comments, degrees, topics, strategy))
+    themed = _uses(comments).join(themes.hint(strategy), "word")
 
     per_topic = ", ".join(f"count_if(topic_id = {n})" for n in range(1, topics + 1))
     hits = (
-        stacked([complaints.drop("words"), uses.join(themes, "word").select("comment", "topic_id")])
+        stacked([complaints.drop("words"), themed.select("comment", "topic_id")])
         .groupBy("comment")
         .agg(
             F.max("month").alias("month"),
@@ -90,14 +97,19 @@ def _complaint_words(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _word_themes(uses: DataFrame, topics: int) -> DataFrame:
+def _uses(comments: DataFrame) -> DataFrame:
+    """A row per comment and word. A comment of n words counts 1 / n for each pair of them, so rants weigh little."""
+    return comments.selectExpr("comment", "1 / size(words) AS weight", "explode(words) word")
+
+
+def _word_themes(comments: DataFrame, degrees: DataFrame, topics: int, strategy: str) -> DataFrame:
     """The words that have a theme, by the pivoted-QR method of Damle, Minden and Ying (2019)."""
-    degrees = materialize(uses.groupBy("word").agg(F.count("*").alias("degree")))
     mean_degree = degrees.agg(F.avg("degree")).first()[0]
     if mean_degree is None:
-        return no_rows(uses.sparkSession, "word STRING, degree BIGINT, topic_id INT")
+        return no_rows(comments.sparkSession, "word STRING, degree BIGINT, topic_id INT")
     # Adding the mean degree keeps single rare words, typos above all, from forming themes of their own.
-    words, themes = _eigenvectors(uses, degrees.withColumn("scale", 1 / F.sqrt(F.col("degree") + mean_degree)), topics)
+    scaled = degrees.withColumn("scale", 1 / F.sqrt(F.col("degree") + mean_degree))
+    words, themes = _eigenvectors(comments, scaled, topics, strategy)
 
     anchors, unexplained = [], np.eye(themes)
     for _ in range(themes):
@@ -118,7 +130,7 @@ def _word_themes(uses: DataFrame, topics: int) -> DataFrame:
     )
 
 
-def _eigenvectors(uses: DataFrame, words: DataFrame, count: int) -> tuple[DataFrame, int]:
+def _eigenvectors(comments: DataFrame, words: DataFrame, count: int, strategy: str) -> tuple[DataFrame, int]:
     """The words with their `vector` of entries in the leading eigenvectors, and how many of those there are.
 
     This is subspace iteration from a random start. There are fewer than `count` if the matrix has no more.
@@ -126,7 +138,7 @@ def _eigenvectors(uses: DataFrame, words: DataFrame, count: int) -> tuple[DataFr
     width = count + _SPARE_VECTORS
     words = words.withColumn("vector", F.array(*(F.xxhash64("word", F.lit(i)) / 2.0**63 for i in range(width))))
     for iteration in range(_MAX_ITERATIONS):
-        multiplied = materialize(_with_image(uses, words, width))
+        multiplied = materialize(_with_image(comments, words, width, strategy))
         entries = multiplied.select("image", F.posexplode(F.concat("vector", "image")).alias("row", "entry"))
         products = sorted(entries.groupBy("row").agg(_weighted_sum("image", "entry", width)).collect())
         projected, gram = np.split(np.array([values for _, values in products]), 2)
@@ -142,11 +154,13 @@ def _eigenvectors(uses: DataFrame, words: DataFrame, count: int) -> tuple[DataFr
     return materialize(words.withColumn("vector", F.slice("vector", 1, count))), min(count, width)
 
 
-def _with_image(uses: DataFrame, words: DataFrame, width: int) -> DataFrame:
+def _with_image(comments: DataFrame, words: DataFrame, width: int, strategy: str) -> DataFrame:
     """The words with the `image` of their vectors under the scaled co-occurrence matrix."""
-    spoken = uses.join(words, "word").withColumn("weight", F.col("weight") * F.col("scale"))
-    comments = spoken.groupBy("comment").agg(_weighted_sum("vector", "weight", width).alias("total"))
-    images = uses.join(comments, "comment").groupBy("word").agg(_weighted_sum("total", "1", width).alias("image"))
+    words = words.hint(strategy)
+    spoken = _uses(comments).join(words, "word").withColumn("weight", F.col("weight") * F.col("scale"))
+    totals = spoken.groupBy("comment").agg(_weighted_sum("vector", "weight", width).alias("total"))
+    echoed = comments.join(totals.hint("merge"), "comment").selectExpr("total", "explode(words) word")
+    images = echoed.groupBy("word").agg(_weighted_sum("total", "1", width).alias("image"))
     return words.join(images, "word").withColumn("image", F.expr("transform(image, x -> x * scale)"))
 
 

@@ -1,14 +1,16 @@
 """What the models move between machines, as Spark's event log tells it."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import SparkSession
 
 from feirascope import build_session
-from feirascope.models import categories
+from feirascope.models import categories, topics
 from feirascope.sources import schemas
 from tests import markets
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -45,3 +47,40 @@ def test_products_are_not_shuffled_once_for_every_category(spark, tmp_path):
     assert len(found) == count and all(row.predicted_category for row in found)
     tasks = [event["Task Metrics"] for event in events_of(spark, tmp_path) if "Task Metrics" in event]
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 25 * count
+
+
+def broadcast_rows(events):
+    """The number of rows of every broadcast table."""
+
+    def counters(node):
+        if node["nodeName"] == "BroadcastExchange":
+            yield from (m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows")
+        for child in node["children"]:
+            yield from counters(child)
+
+    wanted = {counter for event in events if "sparkPlanInfo" in event for counter in counters(event["sparkPlanInfo"])}
+    return [value for event in events for counter, value in event.get("accumUpdates", []) if counter in wanted]
+
+
+def complaints(spark):
+    # Made-up comments of twelve words in all: 400 about delays and 200 about damage.
+    dice = random.Random(2)
+    stems = ["atraso"] * 400 + ["dano"] * 200
+    texts = (" ".join(f"{stem}{n}" for n in dice.sample(range(6), 4)) for stem in stems)
+    return markets.frame(spark, schemas.REVIEWS, [(f"r{n}", "o", 1, None, text) for n, text in enumerate(texts)])
+
+
+def test_topics_broadcast_the_vocabulary_but_never_the_comments(spark, tmp_path):
+    found = topics.complaint_topics(complaints(spark), topics=2)
+
+    assert_rows(found.selectExpr("left(top_words, 4)", "reviews"), [("atra", 400), ("dano", 200)])
+    assert max(broadcast_rows(events_of(spark, tmp_path))) == 12
+
+
+def test_topics_do_not_broadcast_a_large_vocabulary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "_MAX_BROADCAST_WORDS", 11)
+
+    found = topics.complaint_topics(complaints(spark), topics=2)
+
+    assert_rows(found.selectExpr("left(top_words, 4)", "reviews"), [("atra", 400), ("dano", 200)])
+    assert max(broadcast_rows(events_of(spark, tmp_path)), default=0) <= 2
