@@ -135,8 +135,13 @@ def _cue_terms(postings: Sequence[Row], threshold: float) -> set[str]:
     return cues
 
 
-def _covers_template(text: Column, postings: Sequence[Row], vocabulary: Sequence[Column], threshold: float) -> Column:
-    """Whether a text holds enough of some template's weight for any passage of it to reach the threshold."""
+def _covers_template(
+    text: Column, postings: Sequence[Row], vocabulary: Sequence[Column], threshold: float, min_terms: int
+) -> Column:
+    """Whether a text holds enough of some template's weight, and of its terms, for any passage of it to match.
+
+    Weight alone would let much prose through: the German word "mit" carries most of a one-line MIT notice.
+    """
     cues, by_template, by_cue = _cue_terms(postings, threshold), defaultdict(list), defaultdict(list)
     for posting in postings:
         by_template[posting.template].append({"term": posting.term, "mass": posting.weight**2})
@@ -147,13 +152,17 @@ def _covers_template(text: Column, postings: Sequence[Row], vocabulary: Sequence
     using = F.from_json(F.lit(json.dumps(by_cue)), "map<string, array<int>>")
 
     def covers(held: Column) -> Column:
-        def add(total: Column, entry: Column) -> Column:
-            return total + F.when(F.array_contains(held, entry["term"]), entry["mass"]).otherwise(0.0)
+        def shared(template: Column) -> Column:
+            return F.filter(template, lambda entry: F.array_contains(held, entry["term"]))
+
+        def enough(entries: Column) -> Column:
+            mass = F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["mass"])
+            return (F.size(entries) >= min_terms) & (mass >= threshold**2 - 1e-9)
 
         cued = F.array_distinct(F.flatten(F.array_compact(F.transform(held, lambda term: using[term]))))
-        return F.exists(cued, lambda i: F.aggregate(templates[i], F.lit(0.0), add) >= threshold**2 - 1e-9)
+        return F.exists(cued, lambda i: let(shared(templates[i]), enough))
 
-    return let(F.filter(F.array_distinct(_terms(text)), lambda term: term.isin(vocabulary)), covers)
+    return let(F.array_distinct(F.filter(_terms(text), lambda term: term.isin(vocabulary))), covers)
 
 
 def _vector(text: Column | str, vocabulary: Sequence[Column], threshold: float, min_terms: int) -> Column:
@@ -264,11 +273,11 @@ def _candidates(
     lines = F.filter(F.transform(F.split("text", _SENTENCE_BREAK), describe), lambda line: line["terms"] > 0)
     stretches = let(lines, lambda described: _stretches(described, longest))
     stretch = F.col("stretch")
-    promising = _covers_template(F.array_join(stretch["text"], " "), postings, vocabulary, threshold)
+    promising = _covers_template(F.array_join(stretch["text"], " "), postings, vocabulary, threshold, min_terms)
     runs = F.when(promising, _line_runs(stretch, longest, unknown_idf, threshold)).otherwise(F.array())
     # Passages and stretches are zipped only so that one scan gives both.
     return (
-        rows.where(_covers_template(F.col("text"), postings, vocabulary, threshold))
+        rows.where(_covers_template(F.col("text"), postings, vocabulary, threshold, min_terms))
         .select("file", F.inline(F.arrays_zip(passages.alias("text"), stretches.alias("stretch"))))
         .select("file", F.posexplode(F.concat(F.array("text"), runs)).alias("run", "text"))
         .where(F.col("text").isNotNull())

@@ -156,6 +156,21 @@ def test_pruning_loses_no_match_of_the_dense_cosine(spark, threshold):
     assert_rows(found.select("doc_id", "score"), enumerate(map(best_score, garbled)))
 
 
+def test_prose_that_shares_too_few_terms_with_every_template_is_not_cut_into_passages(spark, monkeypatch):
+    texts = ["Wir fahren mit dem Zug.\nEr kommt mit.", "The Apache helicopter.", "Licensed under MIT."]
+    stretches = licenses._stretches
+
+    def guarded(lines, longest):
+        refusal = F.raise_error(F.concat(F.lit("prose was cut into passages: "), "text"))
+        return F.when(F.col("text") == texts[-1], stretches(lines, longest)).otherwise(refusal)
+
+    monkeypatch.setattr(licenses, "_stretches", guarded)
+
+    found = scan_licenses(files(spark, [(i, None, text) for i, text in enumerate(texts)]))
+
+    assert_rows(found.select("doc_id", "own_license"), [(0, None), (1, None), (2, "MIT")])
+
+
 def test_files_inherit_from_the_nearest_license_file(spark):
     tree = [
         ("p/LICENSE", full_text("MIT"), "MIT", "p/LICENSE"),
