seller_briefs: shuffle items by order only once

Symptom: seller_briefs wrote and read 220 MB of shuffle for 46 MB of input.
Evidence: seller_sales doubled the items into two grouping sets, shuffled them by order, seller and category (52 MB), then again by order for the join (60 MB). Most orders have an item or two, so the first shuffle removed little.
Fix: count distinct orders in the sort that the join needs anyway, and derive a seller's month totals from the summed cells. One scan of order_id finds the partitions that a huge order would crowd; only their items are still summed first and joined in a shape that Spark can split. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 397 -> 328 s, shuffle 2.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.54 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 354 -> 210 MB; at 6 GB of input CPU 1124 -> 853 s, shuffle 14.52 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 873 -> 337 MB; with hot keys, at 1 GB of input CPU 392 -> 339 s, shuffle 2.34 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.53 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -1,10 +1,12 @@
 """Seller performance. One payment can span sellers, so their revenue is that of their items."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feirascope.functions.measures import SHIPPED, is_late, item_revenue, purchase_month
 from feirascope.functions.numbers import money, ratio, total
+from feirascope.operators.order_lines import crowded_orders, is_first_of
+from feirascope.operators.reshaping import stacked
 from feirascope.operators.reviews import score_sums
 from feirascope.sources.scratch import materialize
 
@@ -47,17 +49,56 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
     )
 
 
-def seller_sales(labelled: DataFrame, orders: DataFrame) -> DataFrame:
+def seller_sales(labelled: DataFrame, orders: DataFrame, crowded: Column | None = None) -> DataFrame:
     """`revenue` and `order_count` per seller, purchase month and category, over known orders.
 
     An order can span categories, so distinct orders do not add up over them. Rows with a null
-    category hold the seller's totals for the month.
+    category hold the seller's totals for the month, in which an order counts for its first category
+    only.
+
+    Most items are shuffled once, by order. Those of `crowded` orders (see `crowded_orders`) are summed
+    first and spread by seller, and meet their order in a join that adaptive execution can split.
     """
-    parcel = ["order_id", *SELLER]
+    crowded = crowded_orders(labelled) if crowded is None else crowded
+    line = ("order_id", *SELLER, "category")
+    usual = labelled.where(~crowded).select(*line, "item_revenue")
+    summed = labelled.where(crowded).groupBy(*line).agg(F.sum("item_revenue").alias("item_revenue"))
+    months = orders.select("order_id", purchase_month())
+    lines = stacked(
+        [
+            _mark_firsts(usual, "order_id").join(months.where(~crowded), "order_id"),
+            _mark_firsts(summed, "order_id", *SELLER).join(months.where(crowded), "order_id"),
+        ]
+    )
+    cells = lines.groupBy(*SELLER, "month", "category").agg(
+        total("item_revenue").alias("revenue"),
+        F.count_if("first_of_category").alias("order_count"),
+        F.count_if("first_of_seller").alias("first_counts"),
+    )
+    return _with_month_totals(cells)
+
+
+def _mark_firsts(lines: DataFrame, *together: str) -> DataFrame:
+    """Mark an order's first line of each seller, and of each category of a seller, shuffling by `together`."""
+    window = Window.partitionBy(*together).orderBy(*SELLER, "category")
+    return lines.withColumns(
+        {"first_of_seller": is_first_of(window, *SELLER), "first_of_category": is_first_of(window, *SELLER, "category")}
+    )
+
+
+def _with_month_totals(cells: DataFrame) -> DataFrame:
+    """Add a row without category for each seller and month. A window holds one row per category at most."""
+    same_month = Window.partitionBy(*SELLER, "month")
+    totalled = cells.withColumns(
+        {
+            "month_revenue": F.sum("revenue").over(same_month),
+            "month_orders": F.sum("first_counts").over(same_month),
+            "first_of_month": F.col("category") == F.min("category").over(same_month),
+        }
+    )
+    cell_and_total = "stack(2, category, revenue, order_count, NULL, month_revenue, month_orders)"
     return (
-        labelled.groupingSets([[*parcel, "category"], parcel], *parcel, "category")
-        .agg(F.sum("item_revenue").alias("item_revenue"))
-        .join(orders.select("order_id", purchase_month()), "order_id")
-        .groupBy(*SELLER, "month", "category")
-        .agg(total("item_revenue").alias("revenue"), F.count("*").alias("order_count"))
+        totalled.selectExpr(*SELLER, "month", "first_of_month", f"{cell_and_total} AS (category, revenue, order_count)")
+        .where("category IS NOT NULL OR first_of_month")
+        .drop("first_of_month")
     )

@@ -8,6 +8,7 @@ from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.operators import briefs, profile
 from feirascope.operators.chat import ChatService
 from feirascope.operators.customers import STATE
+from feirascope.operators.order_lines import crowded_orders
 from feirascope.operators.rules import RULES
 from feirascope.operators.sellers import SELLER, seller_sales
 from feirascope.plans.sales import labelled_items
@@ -60,7 +61,7 @@ def seller_briefs(
     one payment can span several sellers.
     """
     market = Marketplace.at(spark, data_dir)
-    sales = materialize(seller_sales(labelled_items(market), market.orders))
+    sales = materialize(seller_sales(labelled_items(market), market.orders, crowded_orders(market.items)))
     bullets = materialize(briefs.seller_bullets(sales, holdout))
     Outputs(spark, output_dir).table("seller_briefs", briefs.brief_texts(bullets, SELLER, briefs.SELLER_SECTIONS))
     return bullets
