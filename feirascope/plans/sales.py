@@ -7,6 +7,7 @@ from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.operators import categories, customers, payments, products, revenue, sellers
 from feirascope.operators.customers import STATE, with_customer
 from feirascope.operators.order_facts import order_facts
+from feirascope.operators.order_lines import crowded_orders
 from feirascope.sources.marketplace import Marketplace
 from feirascope.sources.outputs import Outputs
 
@@ -107,7 +108,8 @@ def item_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     categories. A totalled column shows 'all', and a missing value 'unknown'.
     """
     market = Marketplace.at(spark, data_dir)
-    return categories.revenue_cube(labelled_items(market), market.orders, market.customers)
+    crowded = crowded_orders(market.items)
+    return categories.revenue_cube(labelled_items(market), market.orders, market.customers, crowded)
 
 
 def category_revenue_growth(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:

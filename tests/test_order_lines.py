@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feirascope import Marketplace
+from feirascope.operators.categories import revenue_cube
 from feirascope.operators.order_lines import crowded_orders
 from feirascope.operators.sellers import seller_sales
-from feirascope.plans.sales import labelled_items
+from feirascope.plans.sales import item_revenue_cube, labelled_items
 from tests import markets
 from tests.compare import assert_rows, rows, settings
 
@@ -109,3 +110,28 @@ def test_seller_sales_of_odd_rows(odd_market, crowded):
             (None, JANUARY, None, 4, 1),
         ],
     )
+
+
+def test_the_cube_shuffles_items_and_orders_once_by_order(spark, typical_dir, capsys):
+    assert order_shuffles(item_revenue_cube(spark, typical_dir), capsys) == ["order_id"] * 2
+
+
+def test_the_cube_of_odd_rows(odd_market, crowded):
+    cube = revenue_cube(labelled_items(odd_market), odd_market.orders, odd_market.customers, crowded)
+
+    # The items without an order id count as one order, and an order that is listed twice as two.
+    assert_rows(
+        cube.where("level IN (0, 2, 7)"),
+        [
+            (0, "SP", "beds", "2018-01", 22, 1),
+            (0, "SP", "lamps", "2018-01", 23, 1),
+            (0, "SP", "unknown", "2018-01", 4, 1),
+            (0, "RJ", "beds", "2018-03", 140, 2),
+            (0, "unknown", "beds", "unknown", 7000, 2),
+            (0, "unknown", "rugs", "unknown", 14, 1),
+            (2, "SP", "all", "2018-01", 49, 1),
+            (2, "RJ", "all", "2018-03", 140, 2),
+            (2, "unknown", "all", "unknown", 7014, 3),
+            (7, "all", "all", "all", 7203, 6),
+        ],
+    )
