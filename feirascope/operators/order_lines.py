@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 _MOST_SHARES = 1.5
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def crowded_orders(items: DataFrame) -> Column:
     """A test of `order_id`, never null: whether a shuffle by order would put its items in a crowded partition.
 
     It decides how items are shuffled and never changes a result. This scans `order_id` at once and
     collects one count per shuffle partition, so give it the items before they are joined to anything.
     """
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(items)
     partition = F.pmod(F.hash("order_id"), F.lit(partitions))
     sizes = dict(items.groupBy(partition).count().collect())
     most = _MOST_SHARES * sum(sizes.values()) / partitions

@@ -8,6 +8,7 @@ from feirascope.holdout import DEFAULT_HOLDOUT, Holdout
 from feirascope.operators import forecast, forecast_evaluation, series
 from feirascope.operators.categories import UNKNOWN
 from feirascope.operators.customers import STATE, with_customer
+from feirascope.operators.order_lines import crowded_orders
 from feirascope.operators.sellers import SELLER
 from feirascope.plans.sales import labelled_items
 from feirascope.sources.marketplace import Marketplace
@@ -22,6 +23,11 @@ def seller_series(market: Marketplace, through: date) -> DataFrame:
     return series.item_series(market.items, market.orders, SELLER, through)
 
 
+def product_series(market: Marketplace, through: date | None = None) -> DataFrame:
+    """The packed demand series of every product that has sold, up to the month `through` if given."""
+    return series.item_series(market.items, market.orders, PRODUCT, through, crowded_orders(market.items))
+
+
 def monthly_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish orders per month, without gaps, as CSV.
 
@@ -103,7 +109,7 @@ def train_holdout_split_by_product(spark: SparkSession, data_dir: str, holdout:
     to its own last.
     """
     market = Marketplace.at(spark, data_dir)
-    return series.split_at_cutoff(series.item_series(market.items, market.orders, PRODUCT), holdout, PRODUCT)
+    return series.split_at_cutoff(product_series(market), holdout, PRODUCT)
 
 
 def forecast_components_by_product(spark: SparkSession, data_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
@@ -112,7 +118,7 @@ def forecast_components_by_product(spark: SparkSession, data_dir: str, holdout:
     They explain a surprising prediction. Products first sold after the cutoff have no rows.
     """
     market = Marketplace.at(spark, data_dir)
-    demand = series.item_series(market.items, market.orders, PRODUCT, holdout.last_training_month)
+    demand = product_series(market, holdout.last_training_month)
     return forecast.components(demand, holdout, PRODUCT)
 
 
@@ -122,7 +128,7 @@ def forecast_accuracy_by_product(spark: SparkSession, data_dir: str, holdout: Ho
     It tells which products' forecasts can be trusted. A month without sales is scored as 0.
     """
     market = Marketplace.at(spark, data_dir)
-    demand = series.item_series(market.items, market.orders, PRODUCT, holdout.last_month)
+    demand = product_series(market, holdout.last_month)
     return forecast_evaluation.accuracy(demand, holdout, PRODUCT)
 
 

@@ -46,6 +46,7 @@ JOBS = [
     service.zip_centroids,
     forecasts.demand_forecast_by_category,
     forecasts.demand_forecast_by_seller,
+    forecasts.forecast_accuracy_by_product,
     planning.category_supply_risk,
     planning.delivery_promises_by_lane,
     planning.forecast_ranges_by_seller,

@@ -13,6 +13,8 @@ from feirascope import Marketplace
 from feirascope.operators.categories import revenue_cube
 from feirascope.operators.order_lines import crowded_orders
 from feirascope.operators.sellers import seller_sales
+from feirascope.operators.series import item_series
+from feirascope.plans.forecasts import forecast_accuracy_by_product
 from feirascope.plans.sales import item_revenue_cube, labelled_items
 from tests import markets
 from tests.compare import assert_rows, rows, settings
@@ -135,3 +137,17 @@ def test_the_cube_of_odd_rows(odd_market, crowded):
             (7, "all", "all", "all", 7203, 6),
         ],
     )
+
+
+def test_product_series_shuffle_items_and_orders_once_by_order(spark, typical_dir, capsys):
+    assert order_shuffles(forecast_accuracy_by_product(spark, typical_dir), capsys) == ["order_id"] * 2
+
+
+def test_item_series_of_odd_rows(odd_market, crowded):
+    def series(*by):
+        return item_series(odd_market.items, odd_market.orders, by, MARCH, crowded)
+
+    assert_rows(series(), [(JANUARY, [1, 0, 2])])
+    assert_rows(
+        series("product_id"), [("bed", JANUARY, [1, 0, 2]), ("lamp", JANUARY, [1, 0, 0]), (None, JANUARY, [1, 0, 0])]
+    )
